@@ -1,0 +1,75 @@
+"""Scratch space on storage that every executor shares and that outlives any of them."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="blotter-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows and take aggregates of all of them in the same pass."""
+    observation = Observation()
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    stored = materialize(rows.observe(observation, *aggregates))
+    return stored, observation.get
+
+
+def _on_file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and working folder spelled out."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, location = _on_file_system(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path."""
+    file_system, location = _on_file_system(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+    return path
+
+
+class FreshFolder:
+    """A folder under a name that nobody else has. These are all that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        parent = (parent or shared_folder(spark)).rstrip("/")
+        self.path = make_folder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _on_file_system(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with everything that was written into it."""
+        self._file_system.delete(self._location, True)
