@@ -5,6 +5,7 @@ It reads the dataset's tables by name, and may use the shared views below.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -12,26 +13,30 @@ _PACKAGE = Path(__file__).parent
 
 def equivalent_sql() -> dict[str, str]:
     """A self-contained SELECT statement for every query that has one."""
-    views = _shared_views()
     paths = [path for part in ("plans", "streaming") for path in (_PACKAGE / part).rglob("*.sql")]
-    return {path.stem: _with_views(path.read_text(), views) for path in sorted(paths)}
+    return {path.stem: with_shared_views(path.read_text("utf-8")) for path in sorted(paths)}
 
 
+def with_shared_views(query: str) -> str:
+    """Put the definitions of the shared views that a statement uses in front of it."""
+    used: list[str] = []
+    for name, view in reversed(_shared_views().items()):
+        if re.search(rf"\b{name}\b", "".join([query, *used])):
+            used.insert(0, f"{name} AS (\n{view})")
+    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{query})" if used else query
+
+
+@cache
 def _shared_views() -> dict[str, str]:
     """The views by name; each uses only those before it."""
-    typed = (_PACKAGE / "operators" / "typed_fields.sql").read_text()
+    records, typed, versions = (
+        (_PACKAGE / f"{name}.sql").read_text("utf-8")
+        for name in ("sources/csv_records", "operators/typed_fields", "operators/ranked_versions")
+    )
     return {
-        "csv_records": (_PACKAGE / "sources" / "csv_records.sql").read_text(),
+        "csv_records": records,
         "typed_records": typed.replace("$source", "csv_records"),
         "typed_incidents": typed.replace("$source", "incidents"),
         "typed_updates": typed.replace("$source", "(SELECT DISTINCT * FROM incident_updates)"),
-        "ranked_versions": (_PACKAGE / "operators" / "ranked_versions.sql").read_text(),
+        "ranked_versions": versions,
     }
-
-
-def _with_views(query: str, views: dict[str, str]) -> str:
-    used: list[str] = []
-    for name, view in reversed(views.items()):
-        if re.search(rf"\b{name}\b", "".join([query, *used])):
-            used.insert(0, f"{name} AS (\n{view})")
-    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{query})" if used else query

@@ -9,9 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How the export writes a time, with leading zeros optional and with all of them present.
+# How the export writes a time. Leading zeros are usually there, but may be missing.
 TIME_FORMAT = "M/d/yyyy h:m:s a"
-PADDED_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
@@ -50,9 +49,7 @@ def parse_time(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The day of :func:`parse_time`. Fully padded text, the usual case, is cut up by position."""
-    year, month, day = (
-        F.substring(text, start, length).cast("int") for start, length in ((7, 4), (1, 2), (4, 2))
-    )
+    year, month, day, *_ = _padded_numbers(text)
     return F.when(text.rlike(_PADDED_TIME), F.make_date(year, month, day)).otherwise(
         parse_time(text).cast("date")
     )
@@ -66,8 +63,10 @@ def require_day(text: Column) -> Column:
 
 def parse_instant(text: Column, time_zone: str) -> Column:
     """The instant that fully padded text names in ``time_zone``; null for any other text."""
-    zoned = F.concat(text, F.lit(f" {time_zone}"))
-    return F.when(text.rlike(_PADDED_TIME), F.to_timestamp(zoned, f"{PADDED_TIME_FORMAT} VV"))
+    year, month, day, hour, minute, second = _padded_numbers(text)
+    midnight = F.unix_date(F.make_date(year, month, day)).cast("long") * SECONDS_PER_DAY
+    as_if_utc = F.timestamp_seconds(midnight + hour * SECONDS_PER_HOUR + minute * 60 + second)
+    return F.when(text.rlike(_PADDED_TIME), F.to_utc_timestamp(as_if_utc, time_zone))
 
 
 def month_of(day: Column) -> Column:
@@ -109,3 +108,11 @@ def wall_seconds(time: Column) -> Column:
     """Whole seconds on the wall clock since 1970, for a zone-less timestamp."""
     elapsed = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.floor(elapsed.cast("decimal(18, 6)")).cast("long")
+
+
+def _padded_numbers(text: Column) -> list[Column]:
+    """Year, month, day, hour (0 to 23), minute and second of ``MM/dd/yyyy hh:mm:ss a``."""
+    places = ((7, 4), (1, 2), (4, 2), (12, 2), (15, 2), (18, 2))
+    year, month, day, hour, minute, second = (F.substring(text, *at).cast("int") for at in places)
+    afternoon = F.substring(text, 21, 1).isin("P", "p").cast("int")
+    return [year, month, day, hour % 12 + afternoon * 12, minute, second]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from blotter.sources.storage import materialize_measured
+from blotter.sources.storage import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -23,15 +23,20 @@ class TooManyRows(ValueError):
     """A table that a job has to hold in memory is larger than the job allows."""
 
 
-def sized_for_join(rows: DataFrame) -> DataFrame:
-    """Materialize one side of a join, and have it broadcast if it measures small enough.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure one side of a join, which must be cheap to read, and hint how to join it.
 
     The planner cannot know how small an aggregate is, and would shuffle the large side first.
     Above the limit the join is a shuffle join, whose hot keys adaptive execution splits.
     """
     row_bytes = sum(_stored_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    stored, measured = materialize_measured(rows, size=F.sum(row_bytes))
-    return stored.hint("broadcast" if (measured["size"] or 0) <= BROADCAST_BYTES else "merge")
+    ((size,),) = rows.agg(F.sum(row_bytes)).collect()
+    return rows.hint("broadcast" if (size or 0) <= BROADCAST_BYTES else "merge")
+
+
+def sized_for_join(rows: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` for rows that are too costly to compute twice."""
+    return broadcast_if_small(materialize(rows))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

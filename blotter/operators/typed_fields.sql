@@ -11,9 +11,9 @@ SELECT *,
     occurred_at::DATE AS new_date,
     date_trunc('month', occurred_at)::DATE AS month,
     year(occurred_at)::INT AS calendar_year,
-    upper(trim(primary_type, ' ')) AS category,
-    upper(trim(location_description, ' ')) AS place,
-    upper(trim(block, ' ')) AS street_block,
+    upper(replace(trim(primary_type, ' '), 'ß', 'SS')) AS category,
+    upper(replace(trim(location_description, ' '), 'ß', 'SS')) AS place,
+    upper(replace(trim(block, ' '), 'ß', 'SS')) AS street_block,
     lpad(upper(trim(iucr, ' ')), greatest(length(trim(iucr, ' ')), 4)::INT, '0') AS offense_code,
     CASE upper(trim(arrest, ' ')) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_arrest,
     CASE upper(trim(domestic, ' ')) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_domestic,

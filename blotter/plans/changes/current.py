@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import partition_values, sized_for_join
+from blotter.operators.bounded import partition_values, broadcast_if_small
 from blotter.operators.versions import as_versions, ranked_version, winning_versions
 from blotter.plans.refresh.dates import with_dates
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.datasets import read_incidents, read_updates
+from blotter.sources.storage import materialize
 from blotter.sources.warehouse import (
     CURATED,
     append_rows,
@@ -80,12 +81,14 @@ def merge_messages(messages: DataFrame, tables: CurrentTables) -> list[date | No
     """
     spark = messages.sparkSession
     stored = read_table(spark, tables.current)
-    changes = sized_for_join(_newer_versions(messages, stored, read_table(spark, tables.deletions)))
+    changes = materialize(_newer_versions(messages, stored, read_table(spark, tables.deletions)))
     arriving = _stored_form(changes.where(~F.col("deleted")))
-    vacated = changes.where(F.col("stored").isNotNull()).select("stored.month")
-    months = partition_values(vacated.union(arriving.select("month")), "month")
+    displacing = changes.where(F.col("stored").isNotNull())
+    touched = displacing.select("stored.month").union(arriving.select("month"))
+    months = partition_values(touched, "month")
     if months:
-        staying = stored.where(CURATED.holding(months)).join(changes, "id", "left_anti")
+        leaving = broadcast_if_small(displacing.select("id"))
+        staying = stored.where(CURATED.holding(months)).join(leaving, "id", "left_anti")
         replace_partitions(staying.unionByName(arriving), tables.current, CURATED, months)
 
     # Deletions are noted after they are applied; the other way, a rerun would take them as stale.
@@ -120,11 +123,11 @@ def _stored_form(winners: DataFrame) -> DataFrame:
 
 def _newer_versions(messages: DataFrame, stored: DataFrame, deletions: DataFrame) -> DataFrame:
     """The winning messages that beat what is known, each with the ``stored`` row it displaces."""
-    winners = sized_for_join(winning_versions(as_versions(messages)))
+    winners = materialize(winning_versions(as_versions(messages)))
     known = (
         stored.select("id", *_RANK, F.struct("month").alias("stored"))
         .unionByName(deletions, allowMissingColumns=True)
-        .join(winners, "id", "left_semi")
+        .join(broadcast_if_small(winners.select("id")), "id", "left_semi")
         .groupBy("id")
         .agg(F.max(F.struct(*_RANK)).alias("standing"), F.max("stored").alias("stored"))
     )

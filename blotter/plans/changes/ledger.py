@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.batches import publication_batches
-from blotter.operators.bounded import sized_for_join
+from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import field
 from blotter.operators.versions import as_versions, winning_versions
 from blotter.plans.refresh.marts import MartTables
 from blotter.sources.datasets import read_incidents, read_updates
+from blotter.sources.storage import materialize
 from blotter.sources.warehouse import (
     Layout,
     read_table,
@@ -42,10 +43,10 @@ def record_batch(messages: DataFrame, ledger: str) -> None:
     """Add the messages that beat their report's standing version to the ledger."""
     spark = messages.sparkSession
     batch = _last_batch(spark, ledger) + 1
-    entries = sized_for_join(_entries(messages))
+    entries = materialize(_entries(messages))
     standing = (
         read_table(spark, ledger)
-        .join(entries, "id", "left_semi")
+        .join(broadcast_if_small(entries.select("id")), "id", "left_semi")
         .groupBy("id")
         .agg(F.max(F.struct("rank", "counted")).alias("standing"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import sized_for_join
+from blotter.operators.bounded import broadcast_if_small, sized_for_join
 from blotter.operators.fields import computed_once
 from blotter.sources.datasets import read_incidents
 from blotter.sources.storage import materialize
@@ -34,7 +34,7 @@ def stratified_sample(table: DataFrame, stratum: str, fraction: float, seed: int
             F.when(F.sum(drawn) == 0, F.min_by(luck, luck / copies)).alias("_stand_in"),
         )
     )
-    repeated = sized_for_join(tickets.where((copies > 1) & (drawn > 0)))
+    repeated = broadcast_if_small(tickets.where((copies > 1) & (drawn > 0)))
     sample = (
         rows.join(repeated, ["_stratum", "_luck"], "left")
         .fillna(1, ["_copies"])

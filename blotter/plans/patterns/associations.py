@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import sized_for_join
+from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
 from blotter.sources.storage import materialize
@@ -24,12 +24,12 @@ def association_rules(incidents: DataFrame, min_baskets: int = 2, one_in: int =
 
     def frequent(candidates: DataFrame) -> DataFrame:
         support = candidates.groupBy("itemset").agg(F.sum("weight").alias("baskets"))
-        return sized_for_join(support.where(F.col("baskets") >= needed))
+        return materialize(support.where(F.col("baskets") >= needed))
 
     items = items.withColumns({"itemset": F.array("category"), "weight": F.lit(1)})
     singles = frequent(items)
     baskets = materialize(
-        items.join(singles, "itemset", "left_semi")
+        items.join(broadcast_if_small(singles), "itemset", "left_semi")
         .groupBy(*_BASKET)
         .agg(F.sort_array(F.collect_list("category")).alias("rest"))
         .where(F.size("rest") > 1)
@@ -38,7 +38,7 @@ def association_rules(incidents: DataFrame, min_baskets: int = 2, one_in: int =
     )
     of_two = _extended(_extended(baskets.withColumn("itemset", F.array().cast("array<string>"))))
     pairs = frequent(of_two)
-    triples = frequent(_extended(of_two.join(pairs, "itemset", "left_semi")))
+    triples = frequent(_extended(of_two.join(broadcast_if_small(pairs), "itemset", "left_semi")))
 
     antecedents = singles.union(pairs).toDF("antecedent", "with_antecedent")
     consequents = singles.select(F.col("itemset")[0], "baskets").toDF("consequent", "with_consequent")

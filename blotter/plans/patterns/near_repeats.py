@@ -1,21 +1,28 @@
-"""Offenses of one kind that lie close together in both space and time."""
+"""The near-repeat (Knox) table: pairs of like offenses by distance and by days apart.
 
-from collections.abc import Sequence
+The pairs grow with the square of the reports, so they are counted without being formed. A point's
+reports over a few weeks become one vector of daily counts, and the product of two nearby points'
+vectors counts their pairs at every lag at once. The work then depends on the number of distinct
+points, which the map bounds, and no longer on the number of reports.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import grid_cell
-from blotter.operators.bounded import sized_for_join
-from blotter.operators.components import connected_components
-from blotter.operators.fields import field, typed_fields
-from blotter.operators.proximity import clique_side, within_reach
+from blotter.functions.geometry import cell_index
+from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
 from blotter.sources.storage import materialize
 
-SERIAL_CATEGORIES = ("BURGLARY", "ROBBERY", "VEHICLE THEFT", "ARSON")
-
-_CLIQUE = ["category", "slot", "cell_x", "cell_y"]
+_RADII_PER_TILE = 8
+_SPOTS_PER_BUNDLE = 20_000
+_PAIRS_PER_BLOCK = 100_000
+_TILE = ["category", "slot", "tile_x", "tile_y"]
+_COUNTS = "primary_type string, distance_band long, days_apart long, pairs long"
 
 
 def pair_counts(
@@ -23,102 +30,94 @@ def pair_counts(
 ) -> DataFrame:
     """The exact number of pairs of like offenses per band of distance and number of days apart.
 
-    The reports of one category, point and day become one weighted spot, and pairs are counted as
-    products of weights. A busy address therefore costs no more than a quiet one.
+    Space and time are cut into tiles, each with a copy of the margin around it and of the days after
+    it. Tiles are independent, and are counted in small bundles so that sparse ones stay cheap.
     """
     spots = materialize(
         typed_fields(incidents, ["category", "day_number", "x", "y"])
         .groupBy("category", "day_number", "x", "y")
         .count()
-    ).withColumn("slot", F.floor(F.col("day_number") / (days + 1)))
-    later = spots.withColumnsRenamed(
-        {"x": "site_x", "y": "site_y", "day_number": "site_day", "count": "site_count"}
-    )
-    apart, count = F.col("site_day") - F.col("day_number"), F.col("count")
-    x, y, site_x, site_y = map(F.col, ("x", "y", "site_x", "site_y"))
-    in_map_order = (x < site_x) | ((x == site_x) & (y <= site_y))
-    same_spot = (apart == 0) & (F.col("squared_distance") == 0)
-    pairs = F.when(same_spot, F.shiftright(count * (count - 1), 1)).otherwise(
-        count * F.col("site_count")
     )
+    bundles = spots.count() // _SPOTS_PER_BUNDLE + 1
+    tasks = min(bundles, 4 * incidents.sparkSession.sparkContext.defaultParallelism)
+    classes = [F.col(name).cast("int").alias(name) for name in ("distance_band", "days_apart")]
     return (
-        within_reach(_also_in_next_slot(spots), later, radius, on=["slot", "category"])
-        .where(apart.between(1, days) | ((apart == 0) & in_map_order))
-        .groupBy(
-            F.col("category").alias("primary_type"),
-            F.ceil(F.sqrt("squared_distance") / band_feet).cast("int").alias("distance_band"),
-            apart.alias("days_apart"),
-        )
-        .agg(F.sum(pairs).alias("pairs"))
+        _tiled(spots, radius, days + 1)
+        .withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)).cast("int"))
+        .repartitionById(tasks, "bundle")
+        .groupBy("bundle")
+        .applyInArrow(_tile_counter(radius, days + 1, band_feet), _COUNTS)
+        .groupBy("primary_type", *classes)
+        .agg(F.sum("pairs").alias("pairs"))
+        # A pair on one day was counted from both of its ends.
+        .withColumn("pairs", F.expr("if(days_apart = 0, pairs div 2, pairs)"))
         .where(F.col("pairs") > 0)
     )
 
 
-def link_series(
-    incidents: DataFrame,
-    categories: Sequence[str] = SERIAL_CATEGORIES,
-    radius: int = 1000,
-    days: int = 7,
-) -> DataFrame:
-    """Chain reports of one category within ``radius`` feet and ``days`` days into series.
-
-    Space and time are cut into boxes so small that all reports in one are linked. Each box is one
-    node, named by its smallest id, so the graph is bounded by the map and the calendar.
-    """
-    of_interest = incidents.where(field("category").isin(list(categories)))
-    rows = materialize(
-        typed_fields(of_interest, ["id", "category", "day_number", "x", "y"]).select(
-            "*",
-            F.floor(F.col("day_number") / (days + 1)).alias("slot"),
-            *grid_cell(clique_side(radius)),
-        )
-    )
-    spots = materialize(
-        rows.groupBy(*_CLIQUE, "x", "y")
-        .agg(
-            F.min("day_number").alias("first_day"),
-            F.max("day_number").alias("last_day"),
-            F.min("id").alias("id"),
-        )
-        .withColumn("node", F.min("id").over(Window.partitionBy(*_CLIQUE)))
-    )
-    nodes = sized_for_join(spots.select(*_CLIQUE, "node").distinct())
-    members = rows.join(nodes, _CLIQUE).select("id", "node")
-    homes = materialize(
-        members.groupBy("id").agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
-    )
-    # A report whose versions lie in several boxes ties those boxes together.
-    straddling = homes.where("node != last_node").select("id", F.col("node").alias("a"))
-    bridges = members.join(sized_for_join(straddling), "id").select("a", F.col("node").alias("b"))
-    components = connected_components(_links(spots, radius, days).union(bridges))
-    series = homes.join(sized_for_join(components), "node", "left").select(
-        "id", F.coalesce("component", "node").alias("series_id")
-    )
-    sizes = series.groupBy("series_id").agg(F.count("*").alias("series_size"))
-    return series.join(sized_for_join(sizes), "series_id").select("id", "series_id", "series_size")
-
-
 def near_repeat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of like offenses within 1,000 feet and two weeks, by distance and days apart."""
     return pair_counts(read_incidents(spark, data_dir))
 
 
-def linked_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possible series of burglaries, robberies, vehicle thefts and arsons."""
-    return link_series(read_incidents(spark, data_dir))
-
-
-def _also_in_next_slot(spots: DataFrame) -> DataFrame:
-    return spots.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-
-
-def _links(spots: DataFrame, radius: int, days: int) -> DataFrame:
-    earlier = spots.select("category", "slot", "x", "y", "last_day", F.col("node").alias("a"))
-    later = spots.select("category", "slot", "x", "y", "first_day", "node").withColumnsRenamed(
-        {"x": "site_x", "y": "site_y", "node": "b"}
-    )
-    return (
-        within_reach(_also_in_next_slot(earlier), later, radius, on=["slot", "category"])
-        .where(F.col("first_day") - F.col("last_day") <= days)
-        .select("a", "b")
-    )
+def _tiled(spots: DataFrame, radius: int, slot_days: int) -> DataFrame:
+    """Copy each spot to the tiles that need it, with its point and day relative to the tile."""
+    side = radius * _RADII_PER_TILE
+    own_slot = cell_index("day_number", slot_days)
+    tiled = spots.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+    for axis in ("x", "y"):
+        span = (cell_index(F.col(axis) + reach, side) for reach in (-radius, radius))
+        tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*span)))
+        tiled = tiled.withColumn(axis, F.col(axis) - F.col(f"tile_{axis}") * side)
+    day = F.col("day_number") - F.col("slot") * slot_days
+    return tiled.select(*_TILE, "x", "y", day.alias("day"), "count")
+
+
+def _tile_counter(radius: int, slot_days: int, band_feet: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that counts, for a bundle of tiles, the pairs that begin inside each tile."""
+    side, bands = radius * _RADII_PER_TILE, -(-radius // band_feet) + 1
+    strips, strip_length = _RADII_PER_TILE + 2, side + 2 * radius
+
+    def index_pairs(left: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """Each of ``left`` with every index of its range, in blocks of bounded size."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // _PAIRS_PER_BLOCK)) + 1
+        for block in np.split(np.arange(len(left)), cuts):
+            sizes = ends[block] - starts[block]
+            shifts = np.repeat(ends[block] - np.cumsum(sizes), sizes)
+            yield np.repeat(left[block], sizes), np.arange(len(shifts)) + shifts
+
+    def count(table: pa.Table) -> pa.Table:
+        labels = table["category"].combine_chunks().dictionary_encode()
+        spots = table.set_column(0, "category", labels.indices).to_pandas()
+
+        # Points are ordered by tile, north-south strip and y, which makes neighbours three ranges.
+        strip = spots.groupby(_TILE).ngroup() * strips + spots.x // radius + 1
+        key = ((strip * strip_length + spots.y + radius) * radius + spots.x % radius).to_numpy()
+        key, first, point = np.unique(key, return_index=True, return_inverse=True)
+        category, x, y = (spots[name].to_numpy()[first] for name in ("category", "x", "y"))
+        daily = np.zeros((len(key), 2 * slot_days), dtype=np.int64)
+        daily[point, spots.day] = spots["count"]
+        inside = (np.minimum(x, y) >= 0) & (np.maximum(x, y) < side)
+        own = np.flatnonzero(inside & daily[:, :slot_days].any(axis=1))
+
+        totals = np.zeros((len(labels.dictionary) * bands, slot_days), dtype=np.int64)
+        np.subtract.at(totals[:, 0], category[own] * bands, daily[own, :slot_days].sum(axis=1))
+        # Floating point multiplies much faster, and is exact while no sum can pass 2^53.
+        daily = daily.astype(float) if int(daily.sum()) ** 2 < 2**53 else daily
+        position = key // radius
+        for strip_offset in (-strip_length, 0, strip_length):
+            starts = np.searchsorted(position, position[own] + strip_offset - radius)
+            ends = np.searchsorted(position, position[own] + strip_offset + radius, side="right")
+            for a, b in index_pairs(own, starts, ends):
+                squared = (x[a] - x[b]) ** 2 + (y[a] - y[b]) ** 2
+                a, b, squared = (values[squared <= radius**2] for values in (a, b, squared))
+                kinds = category[a] * bands + np.ceil(np.sqrt(squared) / band_feet).astype(int)
+                for kind in np.flatnonzero(np.bincount(kinds)):
+                    by_days = daily[a[kinds == kind], :slot_days].T @ daily[b[kinds == kind]]
+                    totals[kind] += [int(by_days.trace(lag)) for lag in range(slot_days)]
+
+        kind, lag = np.nonzero(totals)
+        columns = [labels.dictionary.take(kind // bands), kind % bands, lag, totals[kind, lag]]
+        return pa.table(columns, names=["primary_type", "distance_band", "days_apart", "pairs"])
+
+    return count

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import SECONDS_PER_DAY, wall_seconds
-from blotter.operators.bounded import sized_for_join
+from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
 from blotter.sources.storage import materialize
@@ -35,10 +35,16 @@ def suspected_double_filings(incidents: DataFrame, within_seconds: int = 900) ->
     reports = reports.withColumn(
         "filing", F.struct(wall_seconds(F.col("occurred_at")).alias("second"), "case_number")
     )
-    candidates = sized_for_join(_earliest_two_cases(reports, within_seconds))
+    leading = materialize(_leading_reports(reports, within_seconds))
+    # Whatever else was filed at a crowded instant has the same reports in reach as its third.
+    thirds = leading.where(F.col("place") == 3).select(
+        *_INSTANT, "earliest", "runner_up", F.col("case_number").alias("third")
+    )
+    further = reports.join(broadcast_if_small(thirds), _INSTANT).where("case_number > third")
     same_case = F.col("earliest.case_number") == F.col("case_number")
     return (
-        reports.join(candidates, _INSTANT)
+        leading.drop("place")
+        .unionByName(further.drop("third"))
         .withColumn("first", F.when(same_case, F.col("runner_up")).otherwise(F.col("earliest")))
         .where(F.col("first") < F.col("filing"))
         .select(
@@ -60,11 +66,11 @@ def double_filed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspected_double_filings(read_incidents(spark, data_dir))
 
 
-def _earliest_two_cases(reports: DataFrame, reach: int) -> DataFrame:
-    """The ``earliest`` and ``runner_up`` filing of each instant that has two cases in reach.
+def _leading_reports(reports: DataFrame, reach: int) -> DataFrame:
+    """The first three reports of each instant, with the ``earliest`` and ``runner_up`` in reach.
 
-    Only the first two cases of an instant can be either, which bounds a window by its seconds. The
-    timeline of a block is cut into days, and the end of each day is copied into the next.
+    No later report of an instant can be either, which bounds a window by its seconds. The timeline
+    of a block is cut into days, and the end of each day is copied into the next.
     """
     stretch = max(reach, SECONDS_PER_DAY)
     second = F.col("filing.second")
@@ -79,11 +85,12 @@ def _earliest_two_cases(reports: DataFrame, reach: int) -> DataFrame:
     )
     return (
         reports.withColumn("place", F.row_number().over(at_instant))
-        .where(F.col("place") <= 2)
+        .where(F.col("place") <= 3)
         .withColumn("stretch", F.explode(stretches))
         .withColumn("in_reach", F.collect_list("filing").over(in_reach))
-        .where((F.col("stretch") == own_stretch) & (F.col("place") == 1) & (F.size("in_reach") > 1))
+        .where((F.col("stretch") == own_stretch) & (F.size("in_reach") > 1))
         .withColumn("earliest", F.array_min("in_reach"))
-        .select(*_INSTANT, "earliest", F.array_min(of_other_cases).alias("runner_up"))
+        .withColumn("runner_up", F.array_min(of_other_cases))
         .where(F.col("runner_up").isNotNull())
+        .drop("stretch", "in_reach")
     )

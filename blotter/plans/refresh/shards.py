@@ -11,7 +11,10 @@ from blotter.sources.csv_records import STANDARD_CSV
 from blotter.sources.datasets import read_incidents
 from blotter.sources.storage import FreshFolder, matching_paths
 
-_OPTIONS = {**STANDARD_CSV.options, "header": "true", "lineSep": "\n"}
+_OPTIONS = {**STANDARD_CSV.options, "lineSep": "\n"}
+
+# A file whose values may hold line breaks can only be read by one task, so none may grow large.
+_RECORDS_PER_FILE = 250_000
 
 
 def write_year_shards(
@@ -24,9 +27,8 @@ def write_year_shards(
     reports = incidents.select(*INCIDENT_COLUMNS).where(F.col("incident_year").isin(list(years)))
     (
         reports.withColumn("shard_year", F.col("incident_year"))
-        .hint("rebalance", "shard_year")
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_OPTIONS)
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_RECORDS_PER_FILE, **_OPTIONS)
         .partitionBy("shard_year")
         .csv(destination)
     )

@@ -11,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM's own Unicode case tables spare every executor the seconds that loading ICU takes.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -1,8 +1,8 @@
 """CSV records of reports: binding fields by position and naming what is wrong with a line.
 
-Spark's CSV reader forgives misplaced quotes, takes ``NaN`` for a number and checks only the columns
-that a query selects. The checks here see the raw line, so no fault slips through, and one broken
-quote never swallows the lines after it.
+Spark's CSV reader forgives misplaced quotes, takes ``NaN`` for a number, checks only the columns
+that a query selects, and can carry the rest of an odd line over into the next. A load therefore
+checks and splits each raw line on its own, with built-in string functions.
 """
 
 import re
@@ -12,7 +12,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField
+from pyspark.sql.types import IntegralType, NumericType
 
 from blotter.functions.times import is_valid_time
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
@@ -20,11 +20,9 @@ from blotter.sources.text_files import read_record_lines
 
 FAULTS = ("bad_shape", "bad_number", "bad_date")
 
-_ALL_TEXT = ", ".join(f"{name} string" for name in INCIDENT_COLUMNS)
-_NUMBER_PATTERNS = {
-    LongType(): r"^[+-]?\d++\z",
-    DoubleType(): r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
-}
+_NUMBERS = [field for field in INCIDENT_SCHEMA if isinstance(field.dataType, NumericType)]
+_INTEGER = r"^[+-]?\d++\z"
+_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 @dataclass(frozen=True)
@@ -36,53 +34,60 @@ class Dialect:
     header: bool = True
 
     @property
-    def options(self) -> dict[str, str]:
+    def options(self) -> dict[str, str | bool]:
         """Options under which Spark reads and writes this dialect without changing a value."""
         return {
             "sep": self.separator,
             "quote": self.quote,
             "escape": self.quote,
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
+            "header": self.header,
+            "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False,
         }
 
-    def record_pattern(self, fields: int) -> str:
-        """A pattern for a well-quoted line of that many fields, matched without backtracking."""
+    def split(self, line: Column, fields: int) -> Column:
+        """The line's values, null where empty; or null unless it is that many well-quoted fields."""
         separator, quote = re.escape(self.separator), re.escape(self.quote)
-        field = f"(?:(?:{quote}[^{quote}]*+{quote})++|[^{quote}{separator}]*+)"
-        return rf"^{field}(?:{separator}{field}){{{fields - 1}}}+\z"
+        bare = f"[^{quote}{separator}]*+"
+        field = f"(?:(?:{quote}[^{quote}]*+{quote})++|{bare})"
+
+        def leads_with(kind: str) -> Column:
+            return line.rlike(rf"^(?:{kind}{separator}){{{fields - 1}}}+{field}\z")
+
+        # Most lines quote only their last field, and can simply be cut at the separators before it.
+        ended = F.concat(line, F.lit(self.separator))
+        pieces = F.when(leads_with(bare), F.split(line, separator, fields)).when(
+            leads_with(field), F.regexp_extract_all(ended, F.lit(f"({field}){separator}"))
+        )
+        return F.transform(pieces, self._unquoted)
+
+    def _unquoted(self, field: Column) -> Column:
+        quote, doubled = F.lit(self.quote), F.lit(self.quote * 2)
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), doubled, quote)
+        return F.when(field.startswith(quote), F.when(field != doubled, inside)).when(
+            field != "", field
+        )
 
 
 STANDARD_CSV = Dialect()
 
 
 def scan_csv(spark: SparkSession, pattern: str, dialect: Dialect = STANDARD_CSV) -> DataFrame:
-    """Read all matching files as one table of 22 text columns, for a look at unchecked data."""
-    reader = spark.read.schema(_ALL_TEXT).options(**dialect.options)
-    return reader.csv(pattern, header=dialect.header)
+    """Read all matching files as one table of 22 text columns; a malformed line is all null."""
+    lines = read_record_lines(spark, pattern, dialect.header, allow_no_files=True)
+    return _with_text_fields(lines, dialect).select(*INCIDENT_COLUMNS)
 
 
 def parse_records(
     lines: DataFrame, dialect: Dialect = STANDARD_CSV, check_dates: bool = True
 ) -> DataFrame:
     """Add the 22 typed fields of ``line_text``, and ``fault``: the first of FAULTS, or null."""
-    line = F.col("line_text")
-    well_formed = line.rlike(dialect.record_pattern(len(INCIDENT_COLUMNS)))
-    split = F.when(well_formed, F.from_csv(line, _ALL_TEXT, dialect.options))
-    # Behind a generator the line is split once, however many filters later use its fields.
-    records = lines.withColumn("fields", F.explode(F.array(split)))
-
-    fields = F.col("fields")
-    unreadable_numbers = (
-        fields[field.name].isNotNull() & _typed(fields, field).isNull()
-        for field in INCIDENT_SCHEMA
-        if field.dataType in _NUMBER_PATTERNS
-    )
-    fault = F.when(fields.isNull(), "bad_shape").when(reduce(or_, unreadable_numbers), "bad_number")
+    bad_number = reduce(or_, (~_is_number(F.col(field.name), field.dataType) for field in _NUMBERS))
+    fault = F.when(F.col("fields").isNull(), "bad_shape").when(bad_number, "bad_number")
     if check_dates:
-        fault = fault.when(~is_valid_time(fields["date_text"]), "bad_date")
-    values = [_typed(fields, field).alias(field.name) for field in INCIDENT_SCHEMA]
-    return records.select(*lines.columns, *values, fault.alias("fault"))
+        fault = fault.when(~is_valid_time(F.col("date_text")), "bad_date")
+    numbers = {field.name: F.col(field.name).try_cast(field.dataType) for field in _NUMBERS}
+    return _with_text_fields(lines, dialect).withColumns({**numbers, "fault": fault}).drop("fields")
 
 
 def read_reports(
@@ -100,8 +105,15 @@ def read_reports(
     return parse_records(lines, dialect, check_dates).where(sound).select(*INCIDENT_COLUMNS)
 
 
-def _typed(fields: Column, field: StructField) -> Column:
-    text = fields[field.name]
-    if field.dataType not in _NUMBER_PATTERNS:
-        return text
-    return F.when(text.rlike(_NUMBER_PATTERNS[field.dataType]), text.try_cast(field.dataType))
+def _with_text_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    split = dialect.split(F.col("line_text"), len(INCIDENT_COLUMNS))
+    values = [f"get(fields, {at}) AS {name}" for at, name in enumerate(INCIDENT_COLUMNS)]
+    # Behind a generator the line is split once, however many filters later use its fields.
+    return lines.withColumn("fields", F.explode(F.array(split))).selectExpr("*", *values)
+
+
+def _is_number(text: Column, kind: NumericType) -> Column:
+    """Null for null text. A cast alone would also take spaces, ``NaN`` and hexadecimal digits."""
+    if isinstance(kind, IntegralType):
+        return text.rlike(_INTEGER) & (text.isNull() | text.try_cast(kind).isNotNull())
+    return text.rlike(_DECIMAL)

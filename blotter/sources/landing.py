@@ -82,6 +82,8 @@ def land_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Land
     )
     folder = F.regexp_extract("file_name", "(?s)^(.*)/", 1)
     place = ["piece", "folder", "name"]
+    # A line whose own last character is a CR ends in CRLF, since a reader takes one CR off.
+    text = F.col("line_text")
     root = FreshFolder(lines.sparkSession, "landing")
     (
         lines.where(F.col("line_no") > 1)
@@ -90,11 +92,11 @@ def land_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Land
         .withColumn("name", F.substring_index("file_name", "/", -1))
         .repartition(*place)
         .sortWithinPartitions(*place, "line_no")
-        .select(*place, "line_text")
+        .select(*place, F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text))
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy(*place)
-        .text(root.path, lineSep="\r\n")
+        .text(root.path, lineSep="\n")
     )
     return LandedFiles(root)
 

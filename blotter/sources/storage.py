@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize the rows and take aggregates of all of them in the same pass."""
-    observation = Observation()
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    stored = materialize(rows.observe(observation, *aggregates))
-    return stored, observation.get
+    """Materialize the rows and take the named aggregates of all of them."""
+    stored = materialize(rows)
+    (measured,) = stored.agg(*(total.alias(name) for name, total in totals.items())).collect()
+    return stored, measured.asDict()
 
 
 def _on_file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -42,7 +42,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
         .withColumn("lines_before", F.sum("count").over(through_split) - F.col("count"))
     )
     return lines.join(sized_for_join(offsets), ["file_name", "split_start"]).select(
-        "file_name", (F.col("lines_before") + F.col("position") + 1).alias("line_no"), "line_text"
+        "file_name", (F.col("lines_before") + F.col("position") + 1).alias("line_no"), _line_text()
     )
 
 
@@ -50,21 +50,26 @@ def _record_lines(text: DataFrame, header: bool) -> DataFrame:
     lines = _placed_lines(text)
     if header:
         lines = lines.where((F.col("split_start") > 0) | (F.col("position") > 0))
-    return lines.where(F.col("line_text") != "").select("file_name", "line_text")
+    return lines.where(~F.col("value").isin("", "\r")).select("file_name", _line_text())
 
 
 def _placed_lines(text: DataFrame) -> DataFrame:
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    line = F.col("value")
-    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         path.alias("file_name"),
         start.alias("split_start"),
         _position_in_run(F.xxhash64(path, start)).alias("position"),
-        without_line_end.alias("line_text"),
+        "value",
     )
 
 
+def _line_text() -> Column:
+    """Lines end in LF or CRLF. A carriage return anywhere else is part of the line."""
+    line = F.col("value")
+    without_return = F.left(line, F.length(line) - 1)
+    return F.when(line.endswith("\r"), without_return).otherwise(line).alias("line_text")
+
+
 def _position_in_run(key: Column) -> Column:
     """Number a task's rows in scan order, starting from 0 again whenever the key changes.
 

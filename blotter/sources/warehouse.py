@@ -11,13 +11,20 @@ import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.sources.storage import FreshFolder, make_folder, matching_paths, shared_folder
+from blotter.sources.storage import (
+    FreshFolder,
+    absolute_path,
+    make_folder,
+    matching_paths,
+    shared_folder,
+)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COLUMN_ORDER = "blotter.columns"
@@ -51,9 +58,9 @@ class Layout:
 
     def holding(self, values: Collection) -> Column:
         """A filter that prunes a scan to the given partitions; ``None`` is the null partition."""
-        column = F.col(self.partition_by)
-        named = column.isin([value for value in values if value is not None])
-        return named | column.isNull() if None in values else named
+        literals = ", ".join(_literal(value) for value in values if value is not None)
+        named = F.expr(f"{self.partition_by} IN ({literals})") if literals else F.lit(False)
+        return named | F.col(self.partition_by).isNull() if None in values else named
 
 
 FLAT = Layout()
@@ -210,13 +217,13 @@ def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     """
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {_published_name(spark, name)}")
     location = details.where(F.col("col_name") == "Location").collect()[-1].data_type
-    in_use = {
-        part
-        for folder in (location, *_data_folders(read_table(spark, name)))
-        for part in folder.split("/")
-    }
-    versions = matching_paths(spark, f"{_versions_folder(spark, name)}/version-*")
-    return sorted(folder for folder in versions if posixpath.basename(folder) not in in_use)
+    in_use = {absolute_path(spark, folder) for folder in _data_folders(read_table(spark, name))}
+    needed = {absolute_path(spark, location), *in_use, *map(posixpath.dirname, in_use)}
+    versions = f"{_versions_folder(spark, name)}/version-*"
+    partitions = matching_paths(spark, f"{versions}/*=*")
+    folders = matching_paths(spark, versions)
+    folders += [folder for folder in partitions if posixpath.dirname(folder) in needed]
+    return sorted(set(folders) - needed)
 
 
 def _checked(name: str) -> str:
@@ -229,6 +236,12 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _literal(value: date | int | str) -> str:
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return _quoted(value) if isinstance(value, str) else str(value)
+
+
 def _versions_folder(spark: SparkSession, name: str) -> str:
     namespace, _, table = _checked(name).rpartition(".")
     database = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase())
