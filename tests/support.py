@@ -1,20 +1,26 @@
 """Helpers for building small inputs and comparing results. All reports built here are made up."""
 
+import contextlib
 import csv
 import io
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from blotter.equivalent_sql import with_shared_views
 from blotter.schema import DATASET_SCHEMAS, INCIDENT_COLUMNS
+from blotter.sources.warehouse import read_table
 
 HEADER = ",".join(INCIDENT_COLUMNS)
 
@@ -38,9 +44,10 @@ def report(at: datetime | None = None, point: tuple[int, int] | None = None, **v
     return {**dict.fromkeys(INCIDENT_COLUMNS), **values}
 
 
-def message(update_id: int, kind: str, published: datetime = datetime(2023, 1, 1), **values) -> dict:
+def message(update_id: int, kind: str, published: datetime | None = None, **values) -> dict:
     """A change message around a :func:`report`."""
-    return {**report(**values), "update_id": update_id, "change_kind": kind, "published_at": published}
+    published = published or datetime(2023, 1, 1)
+    return dict(report(**values), update_id=update_id, change_kind=kind, published_at=published)
 
 
 def csv_line(values: Mapping) -> str:
@@ -76,6 +83,28 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, reports: Iterable[Mapping], extra_lines: Sequence[str] = ()) -> None:
+    """Write reports as a delivered CSV file, with any further lines after them."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([HEADER, *map(csv_line, reports), *extra_lines]) + "\n")
+
+
+def files_by_partition(spark: SparkSession, table: str) -> dict[str, set[str]]:
+    """The data files that a partitioned table reads, under each partition's value."""
+    files = defaultdict(set)
+    for uri in read_table(spark, table).inputFiles():
+        path = Path(urlparse(uri).path)
+        files[path.parent.name.partition("=")[2]].add(str(path))
+    return dict(files)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan in full."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in a fixed order, in which floating-point values count last."""
     if isinstance(result, DataFrame):
@@ -98,6 +127,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def typed_incidents(data_dir: str) -> pd.DataFrame:
+    """A dataset's reports with their typed readings, worked out by DuckDB."""
+    return run_sql(with_shared_views("FROM typed_incidents"), data_dir).to_pandas()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare two results as multisets, floating-point values to nine digits."""
     actual, expected = rows_of(actual), rows_of(expected)
