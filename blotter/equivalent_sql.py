@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, against which they are tested.
 
-Each lies beside its query as ``<query name>.sql`` and favours being obviously right over being fast.
-It reads the dataset's tables by name, and may use the shared views below.
+Each lies beside its query as ``<query name>.sql`` and favours being obviously right over being
+fast. It reads the dataset's tables by name, and may use the shared views below.
 """
 
 import re

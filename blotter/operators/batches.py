@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.storage import FreshFolder, matching_paths
+from blotter.storage import FreshFolder, matching_paths
 
 
 def publication_batches(messages: DataFrame, period: str) -> Iterator[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 

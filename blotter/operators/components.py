@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import sized_for_join
-from blotter.sources.storage import materialize, materialize_measured
+from blotter.storage import materialize, materialize_measured
 
 # A graph that has shrunk to this many edges (16 MB) is finished by one task within a second.
 FINISHING_EDGES = 1_000_000

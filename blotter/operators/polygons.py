@@ -23,10 +23,11 @@ def with_enclosing_polygon(points: DataFrame, polygons: DataFrame, label: str) -
     side = (polygons.agg(F.max(extent)).first()[0] or 0) // _CELLS_ACROSS + 1
     x, y = F.col("x"), F.col("y")
     holding = F.filter("_outlines", lambda polygon: encloses(polygon.edges, x, y))
+    smallest = F.least("_covering", F.array_min(holding.label))
     return (
         points.withColumns({"_cell_x": cell_index(x, side), "_cell_y": cell_index(y, side)})
         .join(sized_for_join(_grid_index(polygons, label, side)), _CELL, "left")
-        .select(*points.columns, F.least("_covering", F.array_min(holding.label)).alias("enclosing"))
+        .select(*points.columns, smallest.alias("enclosing"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geometry import cell_index, each_within, squared_length
 from blotter.operators.bounded import sized_for_join, small_table
-from blotter.sources.storage import materialize_measured
+from blotter.storage import materialize_measured
 
 # Up to this many sites are compared inside one expression; more are searched through the grid.
 INLINE_SITES = 200
@@ -46,7 +46,7 @@ def within_reach_of_sites(points: DataFrame, sites: DataFrame, radius: int) -> D
 def within_reach(
     points: DataFrame, sites: DataFrame, radius: int, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Join points ``x``, ``y`` to sites ``site_x``, ``site_y`` within ``radius``; both may be large.
+    """Like :func:`within_reach_of_sites`, for sites that are as many as the points.
 
     Points are copied to three columns of cells and sites to three rows of them. Each candidate then
     meets in exactly one cell, at the price of six copies instead of ten.

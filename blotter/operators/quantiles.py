@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.bounded import sized_for_join
+
 _BAND_BITS = 16
 
 
@@ -42,7 +44,7 @@ def order_statistics(
     through_value = F.sum("count").over(Window.partitionBy("group", "band").orderBy(value))
     picks = [F.max(F.when(holds(at), F.col(value))).alias(name) for name, at in wanted.items()]
     return (
-        banded.join(bands, ["group", "band"])
+        banded.join(sized_for_join(bands), ["group", "band"])
         .withColumn("below", F.col("below_band") + through_value - F.col("count"))
         .groupBy(F.col("group")[key].alias(key))
         .agg(F.max("n").alias("n"), *picks)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.storage import materialize_measured
+
 
 def commonest(value: Column, count: str = "count") -> Column:
     """An aggregate over counted values: the most frequent non-null one, the smallest on a tie."""
@@ -19,3 +21,18 @@ def top_counts(counts: DataFrame, key: str, ties: Sequence[str], limit: int) ->
     """
     order = Window.partitionBy(key).orderBy(F.desc("count"), *ties)
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+
+
+def heavy_hitters(rows: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The value combinations on more than one in ``one_in`` rows, without counting all the others.
+
+    The first pass counts a fixed number of hash buckets. A heavy combination makes its bucket
+    heavy, and fewer than ``one_in`` buckets can be, so the second pass counts only what falls into
+    those.
+    """
+    keys = rows.columns
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(64 * one_in)))
+    buckets, measured = materialize_measured(rows.groupBy("bucket").count(), rows=F.sum("count"))
+    is_heavy = F.col("count") > (measured["rows"] or 0) // one_in
+    heavy_buckets = F.broadcast(buckets.where(is_heavy))
+    return rows.join(heavy_buckets, "bucket", "left_semi").groupBy(*keys).count().where(is_heavy)

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from blotter.operators.bounded import sized_for_join
+from blotter.storage import materialize
+
 
 def with_previous_time(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``previous_time``, that of the key's preceding event. A key's times must be distinct."""
@@ -51,26 +54,27 @@ def collapse_runs(states: DataFrame, keys: Sequence[str], time: str, state: str)
 def with_next_marked_time(
     events: DataFrame, keys: Sequence[str], time: str, marked: Column
 ) -> DataFrame:
-    """Add ``next_marked``: the key's first marked time at or after the row's own (an as-of join)."""
-    backwards = Window.partitionBy(*keys, "_stretch").orderBy(F.desc(time))
-    local = events.withColumn("_stretch", _stretch(time)).withColumn(
-        "next_marked", F.min(F.when(marked, F.col(time))).over(backwards)
-    )
+    """Add ``next_marked``: the key's first marked time from the row's own on (an as-of join)."""
+    own_time_if_marked = F.min(F.when(marked, F.col(time)))
+    instants = materialize(events.groupBy(*keys, time).agg(own_time_if_marked.alias("_marked")))
+    instants = instants.withColumn("_stretch", _stretch(time))
+    rest_of_stretch = Window.partitionBy(*keys, "_stretch").orderBy(F.desc(time))
     later_stretches = (
         Window.partitionBy(*keys)
         .orderBy(F.desc("_stretch"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        events.groupBy(*keys, _stretch(time).alias("_stretch"))
-        .agg(F.min(F.when(marked, F.col(time))).alias("_first"))
+        instants.groupBy(*keys, "_stretch")
+        .agg(F.min("_marked").alias("_first"))
         .select(*keys, "_stretch", F.min("_first").over(later_stretches).alias("_later"))
     )
-    return (
-        local.join(carried, [*keys, "_stretch"])
-        .withColumn("next_marked", F.coalesce("next_marked", "_later"))
-        .select(*events.columns, "next_marked")
+    answers = instants.join(carried, [*keys, "_stretch"]).select(
+        *keys,
+        time,
+        F.coalesce(F.min("_marked").over(rest_of_stretch), "_later").alias("next_marked"),
     )
+    return events.join(sized_for_join(answers), [*keys, time])
 
 
 def _stretch(time: str) -> Column:

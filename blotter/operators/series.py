@@ -43,8 +43,8 @@ def for_each(rows: DataFrame, step: str, steps: range) -> DataFrame:
 def recorded_days(counts: DataFrame, longest_pause: int = 90) -> dict[int, int]:
     """The total ``count`` per ``day_number``, in order, over the period that the records cover.
 
-    That is the fullest stretch of days without a longer pause, so that a report with a mistyped year
-    is not taken for the beginning or the end of the records.
+    That is the fullest stretch of days without a longer pause, so that a report with a mistyped
+    year is not taken for the beginning or the end of the records.
     """
     totals = collect_at_most(counts.groupBy("day_number").sum("count"), CALENDAR_DAYS, "days")
     stretches: list[dict[int, int]] = [{}]

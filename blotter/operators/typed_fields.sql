@@ -16,7 +16,8 @@ SELECT *,
     upper(replace(trim(block, ' '), 'ß', 'SS')) AS street_block,
     lpad(upper(trim(iucr, ' ')), greatest(length(trim(iucr, ' ')), 4)::INT, '0') AS offense_code,
     CASE upper(trim(arrest, ' ')) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_arrest,
-    CASE upper(trim(domestic, ' ')) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END AS is_domestic,
+    CASE upper(trim(domestic, ' ')) WHEN 'TRUE' THEN true WHEN 'FALSE' THEN false END
+        AS is_domestic,
     try_cast(regexp_extract(beat, '^ *(\d{1,9})(\.0)? *$', 1) AS INT) AS beat_no,
     try_cast(regexp_extract(district, '^ *(\d{1,9})(\.0)? *$', 1) AS INT) AS district_no,
     try_cast(regexp_extract(ward, '^ *(\d{1,9})(\.0)? *$', 1) AS INT) AS ward_no,

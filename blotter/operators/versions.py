@@ -51,3 +51,11 @@ def distinct_inserts(messages: DataFrame, columns: Sequence[str] | None = None)
     inserts = messages.where(F.col("change_kind") == "insert")
     # A repeated message is an exact copy, and dropping whole copies needs no sort.
     return (inserts.select("update_id", *columns) if columns else inserts).distinct()
+
+
+def arrest_events(messages: DataFrame) -> DataFrame:
+    """The new reports without an arrest and the updates with one, told apart by ``is_arrest``."""
+    expected_kind = F.when(F.col("is_arrest"), "update").when(~F.col("is_arrest"), "insert")
+    return messages.withColumn("is_arrest", field("arrest")).where(
+        F.col("id").isNotNull() & (F.col("change_kind") == expected_kind)
+    )

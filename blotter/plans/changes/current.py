@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import partition_values, broadcast_if_small
+from blotter.operators.bounded import broadcast_if_small, partition_values
+from blotter.operators.dating import with_dates
 from blotter.operators.versions import as_versions, ranked_version, winning_versions
-from blotter.plans.refresh.dates import with_dates
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.datasets import read_incidents, read_updates
-from blotter.sources.storage import materialize
 from blotter.sources.warehouse import (
     CURATED,
     append_rows,
@@ -22,6 +21,7 @@ from blotter.sources.warehouse import (
     replace_table,
     scratch_namespace,
 )
+from blotter.storage import materialize
 
 # What a later message has to beat. Equal ids of messages mean copies, so nothing more is needed.
 _RANK = ("updated_at", "update_id")

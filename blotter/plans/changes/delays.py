@@ -9,7 +9,7 @@ from blotter.operators.quantiles import nearest_rank, order_statistics
 from blotter.operators.series import fill_gaps
 from blotter.operators.versions import distinct_inserts
 from blotter.sources.datasets import read_updates
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 
 def delay_percentiles(messages: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def chain_ladder(messages: DataFrame, year: int) -> DataFrame:
     """Each month's reports published within the year, and the total that they will grow to.
 
     The months that have already been seen one month longer show by which factor a count grows at
-    each lag. A month's count is multiplied by the factors of all lags that it has yet to go through.
+    each lag. A month's count is multiplied by the factors of all lags that it has yet to go
+    through.
     """
     january = year * 12
     inserts = distinct_inserts(messages, ["published_at", "date_text"])

@@ -2,7 +2,8 @@
 
 A ledger records every version that took effect: what it counts for and what it takes back. A batch
 adds one partition to the ledger, and each count table remembers the last partition added into it.
-So a batch that comes again finds nothing newer, and a count table left behind by a crash catches up.
+So a batch that comes again finds nothing newer, and a count table left behind by a crash catches
+up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from blotter.operators.fields import field
 from blotter.operators.versions import as_versions, winning_versions
 from blotter.plans.refresh.marts import MartTables
 from blotter.sources.datasets import read_incidents, read_updates
-from blotter.sources.storage import materialize
 from blotter.sources.warehouse import (
     Layout,
     read_table,
@@ -23,6 +23,7 @@ from blotter.sources.warehouse import (
     scratch_namespace,
     table_properties,
 )
+from blotter.storage import materialize
 
 _BY_BATCH = Layout("batch", gather=False)
 _LAST_BATCH = "blotter.last_batch"

@@ -13,6 +13,7 @@ from blotter.plans.dashboards.districts import (
     district_period_comparison,
     top_blocks_per_district,
 )
+from blotter.plans.dashboards.release import public_release_counts
 
 __all__ = [
     "area_rates_per_resident",
@@ -24,5 +25,6 @@ __all__ = [
     "district_period_comparison",
     "hour_weekday_heatmap",
     "monthly_year_over_year",
+    "public_release_counts",
     "top_blocks_per_district",
 ]

@@ -15,8 +15,9 @@ def filter_cube(incidents: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for every dimension left out, the first dimension's being the highest.
 
-    A distinct count would shuffle every case once per subset. But nearly every case lies in a single
-    cell, and such cases simply add up. Only the few that span cells are counted the expensive way.
+    A distinct count would shuffle every case once per subset. But nearly every case lies in a
+    single cell, and such cases simply add up. Only the few that span cells are counted the
+    expensive way.
     """
     case = F.col("case_number")
     sums = [F.sum(name).alias(name) for name in ("count", "arrests")]

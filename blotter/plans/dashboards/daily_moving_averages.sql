@@ -8,7 +8,8 @@ WITH counts AS (
     FROM (
         SELECT * FROM counts
         UNION ALL
-        SELECT district, unnest(range(DATE '2001-01-01', DATE '2023-01-01', INTERVAL 1 DAY))::DATE, 0
+        SELECT district,
+            unnest(range(DATE '2001-01-01', DATE '2023-01-01', INTERVAL 1 DAY))::DATE, 0
         FROM (SELECT DISTINCT district FROM counts)
     )
     GROUP BY ALL
@@ -16,6 +17,7 @@ WITH counts AS (
 SELECT *,
     if(new_date >= '2001-01-07', avg(count) OVER (days ROWS 6 PRECEDING), NULL) AS mean_7,
     if(new_date >= '2001-01-28', avg(count) OVER (days ROWS 27 PRECEDING), NULL) AS mean_28,
-    (sum(count) OVER (PARTITION BY district, year(new_date) ORDER BY new_date))::BIGINT AS year_to_date
+    (sum(count) OVER (PARTITION BY district, year(new_date) ORDER BY new_date))::BIGINT
+        AS year_to_date
 FROM series
 WINDOW days AS (PARTITION BY district ORDER BY new_date)

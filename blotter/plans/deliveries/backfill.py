@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import partition_values
-from blotter.plans.refresh.dates import with_dates
+from blotter.operators.dating import with_dates
 from blotter.schema import INCIDENT_COLUMNS
 from blotter.sources.csv_records import parse_records
 from blotter.sources.landing import (
@@ -15,7 +15,6 @@ from blotter.sources.landing import (
     name_matches,
     read_delivery,
 )
-from blotter.sources.storage import materialize
 from blotter.sources.warehouse import (
     CURATED,
     Layout,
@@ -24,6 +23,7 @@ from blotter.sources.warehouse import (
     replace_table,
     scratch_namespace,
 )
+from blotter.storage import materialize
 
 _BY_FILE_YEAR = Layout("file_year")
 

@@ -3,32 +3,33 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.batches import publication_batches
-from blotter.operators.bounded import partition_values
+from blotter.operators.dating import with_dates
 from blotter.operators.versions import distinct_inserts
-from blotter.plans.refresh.dates import with_dates
 from blotter.sources.datasets import read_updates
 from blotter.sources.warehouse import (
     CURATED,
     append_rows,
     create_empty_table,
+    partition_folders,
     read_table,
     replace_partitions,
     scratch_namespace,
 )
+from blotter.storage import folder_size
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
-def fragmented_months(stored: DataFrame, small_file_bytes: int) -> list[date | None]:
-    """The months that are spread over several files of a small mean size."""
-    files = stored.select("month", "_metadata.file_name", "_metadata.file_size").distinct()
-    months = files.groupBy("month").agg(
-        ((F.count("*") > 1) & (F.avg("file_size") < small_file_bytes)).alias("fragmented")
-    )
-    return partition_values(months.where("fragmented"), "month")
+def fragmented_months(spark: SparkSession, table: str, small_file_bytes: int) -> list[date | None]:
+    """The months that are spread over several files of a small mean size. No data is read."""
+    months = []
+    for month, folder in partition_folders(spark, table).items():
+        files, size = folder_size(spark, folder)
+        if files > 1 and size / files < small_file_bytes:
+            months.append(date.fromisoformat(month) if month else None)
+    return months
 
 
 def compact_table(
@@ -39,10 +40,10 @@ def compact_table(
     The new files replace the old ones in a single step once all are written, so a stop at any
     moment neither loses nor doubles a row.
     """
-    stored = read_table(spark, table)
-    months = fragmented_months(stored, small_file_bytes)
+    months = fragmented_months(spark, table, small_file_bytes)
     if months:
-        replace_partitions(stored.where(CURATED.holding(months)), table, CURATED, months)
+        rows = read_table(spark, table).where(CURATED.holding(months))
+        replace_partitions(rows, table, CURATED, months)
     return months
 
 

@@ -14,7 +14,8 @@ WITH latest AS (
         location_text DESC) = 1
 )
 SELECT id,
-    CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed'
+        ELSE 'changed' END AS change,
     CASE WHEN change = 'changed' THEN concat_ws(',',
         if(a.case_number IS DISTINCT FROM b.case_number, 'case_number', NULL),
         if(a.date_text IS DISTINCT FROM b.date_text, 'date_text', NULL),

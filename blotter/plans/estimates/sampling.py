@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from blotter.operators.bounded import broadcast_if_small, sized_for_join
 from blotter.operators.fields import computed_once
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
 from blotter.sources.warehouse import write_and_read_back
+from blotter.storage import materialize
 
 _COPIES_PER_TASK = 100_000
 
@@ -17,7 +17,8 @@ def stratified_sample(table: DataFrame, stratum: str, fraction: float, seed: int
 
     A row's luck is a hash of the seed and its content, so the sample is the same however the input
     is ordered or split, and a retried task draws the same rows. Exact copies share their luck: of
-    ``n`` copies ``ceil(n * fraction - luck)`` are drawn, which gives each the same chance as any row.
+    ``n`` copies ``ceil(n * fraction - luck)`` are drawn, which gives each the same chance as any
+    row.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
@@ -60,10 +61,11 @@ def _luck(columns: list[str], seed: int) -> Column:
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
     """Repeat each row, sharing the copies of a much repeated one among tasks."""
-    first, last = F.col("_first"), F.col("_times")
+    firsts = F.sequence(F.lit(1), "_times", F.lit(_COPIES_PER_TASK))
+    last = F.least(F.col("_first") + _COPIES_PER_TASK - 1, "_times")
     return (
         rows.withColumn("_times", times)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_PER_TASK))))
+        .withColumn("_first", F.explode(firsts))
         .repartition("_luck", "_first")
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last))))
+        .withColumn("_copy", F.explode(F.sequence("_first", last)))
     )

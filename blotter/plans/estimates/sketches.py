@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import month_number
 from blotter.operators.fields import typed_fields
+from blotter.operators.ranking import heavy_hitters
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize_measured
 from blotter.sources.warehouse import write_and_read_back
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8% in at most 16 KB.
@@ -57,20 +57,6 @@ def edit_lag_quantiles(incidents: DataFrame, percents: tuple[int, ...] = (50, 90
     )
 
 
-def heavy_hitters(rows: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The value combinations on more than one in ``one_in`` rows, without counting all the others.
-
-    The first pass counts a fixed number of hash buckets. A heavy combination makes its bucket heavy,
-    and fewer than ``one_in`` buckets can be, so the second pass counts only what falls into those.
-    """
-    keys = rows.columns
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(64 * one_in)))
-    buckets, measured = materialize_measured(rows.groupBy("bucket").count(), rows=F.sum("count"))
-    is_heavy = F.col("count") > (measured["rows"] or 0) // one_in
-    heavy_buckets = F.broadcast(buckets.where(is_heavy))
-    return rows.join(heavy_buckets, "bucket", "left_semi").groupBy(*keys).count().where(is_heavy)
-
-
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct cases lie behind the row counts of each year and category."""
     return estimate_cases(read_incidents(spark, data_dir))

@@ -9,7 +9,7 @@ from blotter.functions.geometry import each_within, grid_cell
 from blotter.operators.fields import typed_fields
 from blotter.operators.ranking import top_counts
 from blotter.sources.datasets import read_dataset, read_incidents
-from blotter.sources.storage import materialize, materialize_measured
+from blotter.storage import materialize, materialize_measured
 
 _CELL = ["cell_x", "cell_y"]
 

@@ -1,6 +1,7 @@
 WITH reports AS (
     SELECT x, y, hour(occurred_at) >= 22 OR hour(occurred_at) < 6 AS is_night,
-        offense_code IN (SELECT iucr FROM offense_codes WHERE offense_group = 'violent') AS is_violent
+        offense_code IN (SELECT iucr FROM offense_codes WHERE offense_group = 'violent')
+            AS is_violent
     FROM typed_incidents
 )
 SELECT facility_id, facility_kind, count(r.x) AS count, count(*) FILTER (is_violent) AS violent,

@@ -10,7 +10,8 @@ WITH RECURSIVE points AS MATERIALIZED (
     FROM (
         SELECT step, facility_id, c.x, c.y, p.x AS point_x, p.y AS point_y,
             if(row_number() OVER (PARTITION BY p.x, p.y ORDER BY
-                (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y), facility_id) = 1, n, NULL) AS n
+                (p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y), facility_id) = 1,
+                n, NULL) AS n
         FROM centres c
         LEFT JOIN points p ON true
         WHERE step < 10

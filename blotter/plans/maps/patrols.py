@@ -12,7 +12,7 @@ from blotter.operators.fields import point_counts
 from blotter.operators.proximity import Site, with_nearest_site, within_reach_of_sites
 from blotter.plans.maps.facilities import located_sites, station_sites
 from blotter.sources.datasets import read_dataset, read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 
 def move_centres(points: DataFrame, centres: list[Site], iterations: int = 10) -> DataFrame:
@@ -48,8 +48,8 @@ def choose_posts(
 ) -> DataFrame:
     """Greedy maximum coverage: each post adds the most reports that no earlier post has in reach.
 
-    Points with the same facilities in reach are merged into one region, so there are no more regions
-    than the circles cut the map into. One pass over them usually settles every pick, see
+    Points with the same facilities in reach are merged into one region, so there are no more
+    regions than the circles cut the map into. One pass over them usually settles every pick, see
     :func:`_next_posts`; the size of the ``shortlist`` affects the speed but never the result.
     """
     sites = located_sites(facilities).select("facility_id", "site_x", "site_y")

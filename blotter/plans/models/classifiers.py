@@ -17,7 +17,7 @@ from blotter.operators.fields import typed_fields
 from blotter.operators.proximity import search_nearest_site
 from blotter.operators.ranking import commonest
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize, materialize_measured
+from blotter.storage import materialize, materialize_measured
 
 # The first year whose reports are scored instead of learned from.
 _SCORED_FROM = 2020

@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geometry import each_within, grid_cell
 from blotter.functions.times import day_from_number
-from blotter.operators.bounded import collect_at_most, sized_for_join, small_table
+from blotter.operators.bounded import (
+    broadcast_if_small,
+    collect_at_most,
+    sized_for_join,
+    small_table,
+)
 from blotter.operators.fields import typed_fields
 from blotter.operators.series import recorded_days
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 # The first and last day of each band of time since a triggering report.
 LAG_BANDS = ((1, 3), (4, 10), (11, 28))
@@ -78,13 +83,13 @@ class ContagionModel:
 def fit_contagion(incidents: DataFrame, side: int = 500) -> ContagionModel:
     """Fit all categories at once by maximum likelihood.
 
-    The likelihood is concave in the weights. Each Newton step takes one aggregation of the exposures
-    and yields a small matrix per category.
+    The likelihood is concave in the weights. Each Newton step takes one aggregation of the
+    exposures and yields a small matrix per category.
     """
     exposures = materialize(_exposures(incidents, side))
     in_use = collect_at_most(exposures.select("category").distinct(), _MAX_CATEGORIES, "categories")
-    start = np.array([0.9 / len(BACKGROUND)] * len(BACKGROUND) + [0.1 / len(TRIGGERS)] * len(TRIGGERS))
-    weights = {category: start for (category,) in in_use}
+    start = np.array([1 if source in TRIGGERS else 20 for source in SOURCES])
+    weights = {category: start / start.sum() for (category,) in in_use}
     unsettled = dict(weights)
     for _ in range(_MAX_STEPS):
         if not unsettled:
@@ -122,7 +127,7 @@ def _exposures(incidents: DataFrame, side: int) -> DataFrame:
     first, last = min(city, default=0), max(city, default=0)
     daily = daily.where(F.col("day_number").between(first, last))
     cells = daily.select("cell_x", "cell_y").distinct().count()
-    floors = daily.groupBy("category").agg((F.sum("count") / max(cells, 1)).alias("per_cell"))
+    floors = daily.groupBy("category").agg((F.sum("count") / max(cells, 1)).alias("floor"))
     tomorrow = daily.groupBy(*_PLACE).agg(
         F.lit(last + 1).alias("day_number"), F.lit(0).alias("here")
     )
@@ -151,21 +156,23 @@ def _exposures(incidents: DataFrame, side: int) -> DataFrame:
         for newest, oldest in LAG_BANDS
     ]
     ever = (Window.unboundedPreceding, Window.unboundedFollowing)
-    day_share = F.get(F.lit(_day_shares(city, first, last)), F.col("day_number") - first)
+    shares = enumerate(_day_shares(city, first, last), start=first)
+    calendar = small_table(incidents.sparkSession, shares, "day_number int, day_share double")
     return (
         spread.unionByName(tomorrow, allowMissingColumns=True)
         .select(
             *_PLACE,
             F.col("here").alias("count"),
-            day_share.alias("day_share"),
+            "day_number",
             # A day's own reports must not explain themselves.
-            ((per_cell("here", *ever) - F.col("here")) * day_share).alias("usual_here"),
-            (per_cell("around", *ever) * day_share).alias("usual_around"),
+            (per_cell("here", *ever) - F.col("here")).alias("usual_here"),
+            per_cell("around", *ever).alias("usual_around"),
             *(source.alias(name) for name, source in zip(TRIGGERS, recent)),
         )
         .where(F.col("count").isNotNull())
         .join(sized_for_join(floors), "category")
-        .withColumn("floor", F.col("per_cell") * F.col("day_share"))
+        .join(broadcast_if_small(calendar), "day_number")
+        .withColumns({name: F.col(name) * F.col("day_share") for name in BACKGROUND})
         .select(*_PLACE, "count", *SOURCES)
     )
 

@@ -1,4 +1,4 @@
-"""Forecasts of counts. Each is a local level times a calendar pattern that the whole city shares."""
+"""Forecasts of counts. Each is a local level times a calendar pattern of the whole city."""
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from blotter.operators.bounded import CALENDAR_MONTHS, collect_at_most
 from blotter.operators.fields import typed_fields
 from blotter.operators.series import fill_gaps, for_each, recorded_days
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 _FORECAST_YEAR = 2022
 _DAYS_PER_YEAR = 365.25
@@ -58,7 +58,8 @@ def forecast_cells(
 ) -> DataFrame:
     """Each known cell's count for every month of a year, using only what came before that month.
 
-    The city's forecast for the month is shared out by the cells' exponentially weighted past counts.
+    The city's forecast for the month is shared out by the cells' exponentially weighted past
+    counts.
     """
     january = year * 12
     cell, month = ["cell_x", "cell_y"], F.col("month")
@@ -152,7 +153,7 @@ def _share_out(city: dict[int, int], target: int, half_life_months: float) -> fl
     span = target - min(known)
     if span < 12:
         return sum(known.values()) / span / weight
-    # Whole years counted back from the target, so that each begins with the target's calendar month.
+    # Whole years counted back from the target, so that each begins with its calendar month.
     months = range(target - span // 12 * 12, target)
     years = np.array([known.get(month, 0) for month in months], dtype=float).reshape(-1, 12)
     return years[-1].sum() * (years[:, 0].sum() + 1) / (years.sum() + 12) / weight

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.operators.bounded import collect_at_most
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 _MAX_CATEGORIES = 100_000
 _MAX_ITERATIONS = 300

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 _BASKET = ["block", "month_number"]
 
@@ -14,9 +14,9 @@ _BASKET = ["block", "month_number"]
 def association_rules(incidents: DataFrame, min_baskets: int = 2, one_in: int = 2000) -> DataFrame:
     """Rules from one or two categories to another, found level by level (Apriori).
 
-    A basket is the set of categories of a block's month. A rule must hold in ``min_baskets`` baskets
-    and in one in ``one_in`` of all. Rare categories go before baskets are formed, equal baskets are
-    counted once with a weight, and only frequent pairs are extended to triples.
+    A basket is the set of categories of a block's month. A rule must hold in ``min_baskets``
+    baskets and in one in ``one_in`` of all. Rare categories go before baskets are formed, equal
+    baskets are counted once with a weight, and only frequent pairs are extended to triples.
     """
     items = materialize(typed_fields(incidents, [*_BASKET, "category"]).distinct())
     total = items.select(*_BASKET).distinct().count()
@@ -41,7 +41,7 @@ def association_rules(incidents: DataFrame, min_baskets: int = 2, one_in: int =
     triples = frequent(_extended(of_two.join(broadcast_if_small(pairs), "itemset", "left_semi")))
 
     antecedents = singles.union(pairs).toDF("antecedent", "with_antecedent")
-    consequents = singles.select(F.col("itemset")[0], "baskets").toDF("consequent", "with_consequent")
+    consequents = singles.selectExpr("itemset[0] AS consequent", "baskets AS with_consequent")
     confidence = F.col("baskets") / F.col("with_antecedent")
     return (
         pairs.union(triples)
@@ -65,7 +65,7 @@ def category_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extended(itemsets: DataFrame) -> DataFrame:
-    """Grow each ``itemset`` by every one of the greater categories in the ``rest`` of its basket."""
+    """Grow each ``itemset`` by each of the greater categories in the ``rest`` of its basket."""
     return itemsets.select("*", F.posexplode("rest").alias("place", "category")).select(
         F.array_append("itemset", F.col("category")).alias("itemset"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),

@@ -8,7 +8,7 @@ from blotter.operators.fields import typed_fields
 from blotter.operators.quantiles import order_statistics
 from blotter.operators.sequences import with_previous_time
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 
 def yearly_concentration(incidents: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.fields import point_counts
 from blotter.operators.proximity import clique_side, within_reach
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize, materialize_measured
+from blotter.storage import materialize, materialize_measured
 
 _CELL = ["cell_x", "cell_y"]
 _AS_SITE = {"x": "site_x", "y": "site_y"}
@@ -28,7 +28,8 @@ def cluster_points(
 ) -> DataFrame:
     """Give each point its role and its cluster, which is named by its smallest core point.
 
-    A core point has ``min_rows`` rows within ``radius``, and at least one in ``one_in`` of all rows.
+    A core point has ``min_rows`` rows within ``radius``, and at least one in ``one_in`` of all
+    rows.
     """
     points, measured = materialize_measured(
         points.select("*", *grid_cell(clique_side(radius))), rows=F.sum("count")
@@ -90,7 +91,11 @@ def _with_core_flag(points: DataFrame, radius: int, needed: int) -> DataFrame:
 
 
 def _with_cluster(core: DataFrame, radius: int) -> DataFrame:
-    """The closest points of two cells each end a row or a column of theirs; only those are paired."""
+    """Connect the cells of core points that are within ``radius`` of each other.
+
+    The closest points of two cells are outermost in their row or column, so only those are
+    compared.
+    """
     x, y = F.col("x"), F.col("y")
     cell, row, column = (Window.partitionBy(*_CELL, *axes) for axes in ((), ("y",), ("x",)))
     outermost = x.isin(F.min(x).over(row), F.max(x).over(row))

@@ -20,7 +20,7 @@ from blotter.operators.bounded import sized_for_join, small_table
 from blotter.operators.fields import typed_fields
 from blotter.operators.series import for_each, recorded_days
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize, materialize_measured
+from blotter.storage import materialize, materialize_measured
 
 _CELL = ["cell_x", "cell_y"]
 _CLUSTERS = (
@@ -47,8 +47,8 @@ def emerging_clusters(
 ) -> DataFrame:
     """The most striking clusters that last until ``last_day`` and do not overlap, best first.
 
-    ``last_day`` is the end of the records unless given. ``p_value`` is the chance that shuffled dates
-    give so high a ``score``, the log likelihood ratio, anywhere on the map.
+    ``last_day`` is the end of the records unless given. ``p_value`` is the chance that shuffled
+    dates give so high a ``score``, the log likelihood ratio, anywhere on the map.
     """
     daily = materialize(
         typed_fields(incidents, ["day_number", "x", "y"])
@@ -98,7 +98,7 @@ def emerging_clusters(
 
 
 def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places with the greatest excess of reports in the last weeks, and how significant it is."""
+    """The places with the greatest excess of reports in the last weeks, with its significance."""
     return emerging_clusters(read_incidents(spark, data_dir))
 
 

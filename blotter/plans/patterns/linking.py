@@ -17,7 +17,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.fields import computed_once, field, typed_fields
 from blotter.operators.proximity import clique_side, within_reach
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 SERIAL_CATEGORIES = ("BURGLARY", "ROBBERY", "VEHICLE THEFT", "ARSON")
 
@@ -79,7 +79,7 @@ def _boxes(rows: DataFrame) -> DataFrame:
 
 
 def _links(boxes: DataFrame, radius: int, days: int) -> DataFrame:
-    """The edges ``a``, ``b`` between boxes; the search in two boxes ends at the first close pair."""
+    """The edges ``a``, ``b`` between boxes; searching two boxes ends at their first close pair."""
     placed = boxes.select("category", "slot", "box.west", "box.south", "node", "box")
     earlier = placed.toDF("category", "slot", "x", "y", "a", "earlier")
     earlier = earlier.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))

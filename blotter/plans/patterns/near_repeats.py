@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import cell_index
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 _RADII_PER_TILE = 8
 _SPOTS_PER_BUNDLE = 20_000
@@ -30,8 +30,9 @@ def pair_counts(
 ) -> DataFrame:
     """The exact number of pairs of like offenses per band of distance and number of days apart.
 
-    Space and time are cut into tiles, each with a copy of the margin around it and of the days after
-    it. Tiles are independent, and are counted in small bundles so that sparse ones stay cheap.
+    Space and time are cut into tiles, each with a copy of the margin around it and of the days
+    after it. Tiles are independent, and are counted in small bundles so that sparse ones stay
+    cheap.
     """
     spots = materialize(
         typed_fields(incidents, ["category", "day_number", "x", "y"])

@@ -7,7 +7,7 @@ from blotter.functions.times import SECONDS_PER_DAY, wall_seconds
 from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import materialize
+from blotter.storage import materialize
 
 _INSTANT = ["block", "iucr", "occurred_at"]
 

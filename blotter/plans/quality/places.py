@@ -1,8 +1,9 @@
-"""Repairing where reports took place: missing points, missing areas and outdated beats."""
+"""Repairing where reports took place: missing or wrong points, missing areas and outdated beats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.geometry import squared_length
 from blotter.functions.text import folded
 from blotter.operators.bounded import sized_for_join
 from blotter.operators.fields import computed_once, field, typed_fields
@@ -13,13 +14,7 @@ from blotter.sources.datasets import read_dataset, read_incidents
 
 def fill_points_from_blocks(incidents: DataFrame) -> DataFrame:
     """Give each report without a point the point that its block is most often recorded at."""
-    usual = (
-        typed_fields(incidents, ["block", "x", "y"])
-        .groupBy("block", "x", "y")
-        .count()
-        .groupBy(F.col("block").alias("lookup"))
-        .agg(commonest(F.struct("x", "y")).alias("usual"))
-    )
+    usual = _usual_points(incidents).withColumnRenamed("block", "lookup")
     rows = computed_once(incidents.select("id", "block", field("x"), field("y")), ["x", "y"])
     source = (
         F.when(F.col("x").isNotNull(), "recorded")
@@ -39,6 +34,18 @@ def fill_points_from_blocks(incidents: DataFrame) -> DataFrame:
     )
 
 
+def points_off_their_block(incidents: DataFrame, feet: int = 1320, min_rows: int = 3) -> DataFrame:
+    """Reports more than ``feet`` from their block's usual point, if ``min_rows`` rows back that."""
+    distance = F.sqrt(squared_length(F.col("x") - F.col("usual.x"), F.col("y") - F.col("usual.y")))
+    return (
+        typed_fields(incidents, ["block", "x", "y"], ["id"])
+        .join(sized_for_join(_usual_points(incidents, min_rows)), "block")
+        .where(distance > feet)
+        .select("id", "block", "x", "y", "usual.*", distance)
+        .toDF("id", "block", "x", "y", "block_x", "block_y", "feet_off")
+    )
+
+
 def fill_community_areas(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """Keep each report's area if it is a listed one, and otherwise find it on the map."""
     areas = areas.select(field("community_area").alias("listed"), "boundary")
@@ -75,6 +82,19 @@ def counts_on_beat_map(incidents: DataFrame, beats: DataFrame) -> DataFrame:
     )
 
 
+def beat_shares(incidents: DataFrame, beats: DataFrame, redrawn_in: int) -> DataFrame:
+    """How each beat's located reports from before a redrawing divide among today's beats."""
+    rows = typed_fields(incidents, ["calendar_year", "beat", "x", "y"])
+    rows = rows.where(F.col("calendar_year") < redrawn_in)
+    return (
+        with_enclosing_polygon(rows, beats.select(field("beat"), "boundary"), "beat")
+        .groupBy(F.col("beat").alias("old_beat"), F.col("enclosing").alias("current_beat"))
+        .agg(F.count("enclosing").alias("count"))
+        .where(F.col("count") > 0)
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("old_beat")))
+    )
+
+
 def coordinate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with its own point or, lacking one, the usual point of its block."""
     return fill_points_from_blocks(read_incidents(spark, data_dir))
@@ -92,3 +112,25 @@ def recount_on_current_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts_on_beat_map(
         read_incidents(spark, data_dir), read_dataset(spark, data_dir, "beats")
     )
+
+
+def misplaced_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose point lies over a quarter mile from their block, to be located again."""
+    return points_off_their_block(read_incidents(spark, data_dir))
+
+
+def beat_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights for restating figures kept by the beats of before 2011 on today's beats."""
+    beats = read_dataset(spark, data_dir, "beats")
+    return beat_shares(read_incidents(spark, data_dir), beats, redrawn_in=2011)
+
+
+def _usual_points(incidents: DataFrame, min_rows: int = 1) -> DataFrame:
+    return (
+        typed_fields(incidents, ["block", "x", "y"])
+        .groupBy("block", "x", "y")
+        .count()
+        .where(F.col("count") >= min_rows)
+        .groupBy("block")
+        .agg(commonest(F.struct("x", "y")).alias("usual"))
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import month_of
+from blotter.operators.dating import with_dates
 from blotter.operators.fields import field
-from blotter.plans.refresh.dates import with_dates
 from blotter.plans.refresh.tables import register_raw_table
 from blotter.sources.datasets import read_incidents
 from blotter.sources.warehouse import (

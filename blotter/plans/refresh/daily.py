@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.refresh.dates import with_dates
+from blotter.operators.dating import with_dates
 from blotter.plans.refresh.marts import MartTables, category_counts, daily_counts, publish_marts
 from blotter.plans.refresh.tables import register_raw_table
 from blotter.sources.csv_records import STANDARD_CSV, Dialect, read_reports

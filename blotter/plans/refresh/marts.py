@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.refresh.dates import with_dates
+from blotter.operators.dating import with_dates
 from blotter.plans.refresh.tables import register_raw_table
 from blotter.sources.connectors import ConnectedTable
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import FreshFolder
 from blotter.sources.warehouse import (
     CURATED,
     qualified_name,
@@ -18,6 +17,7 @@ from blotter.sources.warehouse import (
     replace_table,
     scratch_namespace,
 )
+from blotter.storage import FreshFolder
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from blotter.operators.bounded import partition_values
 from blotter.schema import EXPORT_YEARS, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.csv_records import STANDARD_CSV
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import FreshFolder, matching_paths
+from blotter.storage import FreshFolder, matching_paths
 
 _OPTIONS = {**STANDARD_CSV.options, "lineSep": "\n"}
 
@@ -25,6 +25,11 @@ def write_year_shards(
     Shards of years outside ``years``, and anything else under ``destination``, are left alone.
     """
     reports = incidents.select(*INCIDENT_COLUMNS).where(F.col("incident_year").isin(list(years)))
+    earlier = [
+        year
+        for year in years
+        if matching_paths(incidents.sparkSession, f"{destination}/shard_year={year}")
+    ]
     (
         reports.withColumn("shard_year", F.col("incident_year"))
         .write.mode("overwrite")
@@ -33,9 +38,10 @@ def write_year_shards(
         .csv(destination)
     )
     # A year that has lost all its reports since the last run must not keep its old shard's rows.
-    for year in set(years).difference(partition_values(reports, "incident_year")):
-        for shard in matching_paths(incidents.sparkSession, f"{destination}/shard_year={year}"):
-            reports.limit(0).write.mode("overwrite").options(**_OPTIONS).csv(shard)
+    if earlier:
+        for year in set(earlier).difference(partition_values(reports, "incident_year")):
+            header_only = reports.limit(0).write.mode("overwrite").options(**_OPTIONS)
+            header_only.csv(f"{destination}/shard_year={year}")
 
 
 def read_year_shards(spark: SparkSession, destination: str) -> DataFrame:

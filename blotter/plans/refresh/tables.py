@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schema import INCIDENT_SCHEMA
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import absolute_path
 from blotter.sources.warehouse import (
     FLAT,
     Layout,
@@ -16,6 +15,7 @@ from blotter.sources.warehouse import (
     replace_table,
     scratch_namespace,
 )
+from blotter.storage import absolute_path
 
 PREVIEW_ROWS = 100
 

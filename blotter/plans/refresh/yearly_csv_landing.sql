@@ -1,5 +1,6 @@
 SELECT incident_year::INT AS shard_year, id,
-    nullif(COLUMNS(* EXCLUDE (id, incident_year, updated_on, latitude, longitude, location_text)), ''),
+    nullif(
+        COLUMNS(* EXCLUDE (id, incident_year, updated_on, latitude, longitude, location_text)), ''),
     incident_year, nullif(updated_on, '') AS updated_on, latitude, longitude,
     nullif(location_text, '') AS location_text
 FROM incidents

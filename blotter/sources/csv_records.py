@@ -46,7 +46,7 @@ class Dialect:
         }
 
     def split(self, line: Column, fields: int) -> Column:
-        """The line's values, null where empty; or null unless it is that many well-quoted fields."""
+        """A line's values, empty ones as null, if it has that many well-quoted fields."""
         separator, quote = re.escape(self.separator), re.escape(self.quote)
         bare = f"[^{quote}{separator}]*+"
         field = f"(?:(?:{quote}[^{quote}]*+{quote})++|{bare})"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.schema import INCIDENT_COLUMNS
 from blotter.sources.datasets import read_dataset
-from blotter.sources.storage import FreshFolder
+from blotter.storage import FreshFolder
 
 # Where a dataset keeps the full export, and the years that were delivered a second time.
 EXPORT_FILES = "landing/*.csv"
@@ -42,7 +42,8 @@ def is_record() -> Column:
 
 def file_year() -> Column:
     """The export year that a line's file name gives, or null."""
-    return F.nullif(F.regexp_extract("file_name", r"incidents_(\d{4})", 1), F.lit("")).cast("int")
+    digits = F.regexp_extract("file_name", r"incidents_(\d{4})[^/]*\z", 1)
+    return F.nullif(digits, F.lit("")).cast("int")
 
 
 @dataclass(frozen=True)

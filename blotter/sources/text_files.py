@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.bounded import sized_for_join
 from blotter.sources.datasets import stream_batch_bytes
-from blotter.sources.storage import matching_paths, materialize
+from blotter.storage import matching_paths, materialize
 
 
 def read_record_lines(

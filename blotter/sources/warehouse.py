@@ -18,13 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.sources.storage import (
-    FreshFolder,
-    absolute_path,
-    make_folder,
-    matching_paths,
-    shared_folder,
-)
+from blotter.storage import FreshFolder, absolute_path, make_folder, matching_paths, shared_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COLUMN_ORDER = "blotter.columns"
@@ -104,8 +98,8 @@ class StagedTable:
         if partitioning:
             spark.catalog.recoverPartitions(successor)
         if kept_partitions:
-            clauses = " ".join(_partition_clause(folder) for folder in kept_partitions)
-            spark.sql(f"ALTER TABLE {successor} ADD {clauses}")
+            clauses = (_partition_clause(self.layout, folder) for folder in kept_partitions)
+            spark.sql(f"ALTER TABLE {successor} ADD {' '.join(clauses)}")
         _take_over_name(spark, successor, name)
 
 
@@ -114,9 +108,10 @@ def qualified_name(*parts: str | None) -> str:
     return _checked(".".join(part for part in parts if part))
 
 
-def create_namespace(spark: SparkSession, name: str, location: str) -> str:
-    """Create a namespace whose tables live under ``location``, unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(name)} LOCATION {_quoted(location)}")
+def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Create a namespace unless it exists, under ``location`` or else in the warehouse folder."""
+    placement = f"LOCATION {_quoted(absolute_path(spark, location))}" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(name)} {placement}")
     return name
 
 
@@ -147,6 +142,11 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(columns)
 
 
+def partition_folders(spark: SparkSession, name: str) -> dict[str | None, str]:
+    """The folder of each partition that has data, under the partition's value as text."""
+    return {_partition_value(folder): folder for folder in _data_folders(read_table(spark, name))}
+
+
 def stage_table(rows: DataFrame, name: str, layout: Layout = FLAT) -> StagedTable:
     """Write the files of a table's next version without publishing them."""
     spark = rows.sparkSession
@@ -194,10 +194,9 @@ def replace_partitions(
     A listed partition that gets no row disappears. The others keep their files untouched.
     """
     spark = rows.sparkSession
-    stored = read_table(spark, name)
-    replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-    kept = [folder for folder in _data_folders(stored) if _partition_of(folder)[1] not in replaced]
-    staged = stage_table(rows.select(stored.columns), name, layout)
+    replaced = {None if value is None else str(value) for value in values}
+    kept = [path for value, path in partition_folders(spark, name).items() if value not in replaced]
+    staged = stage_table(rows.select(read_table(spark, name).columns), name, layout)
     staged.publish(name, {**table_properties(spark, name), **(properties or {})}, kept)
 
 
@@ -236,7 +235,9 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _literal(value: date | int | str) -> str:
+def _literal(value: date | int | str | None) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return _quoted(value) if isinstance(value, str) else str(value)
@@ -256,15 +257,14 @@ def _data_folders(table: DataFrame) -> set[str]:
     return {posixpath.dirname(unquote(uri)) for uri in table.inputFiles()}
 
 
-def _partition_of(folder: str) -> tuple[str, str]:
-    column, _, value = posixpath.basename(folder).partition("=")
-    return column, unquote(value)
+def _partition_value(folder: str) -> str | None:
+    value = unquote(posixpath.basename(folder).partition("=")[2])
+    return None if value == _NULL_PARTITION else value
 
 
-def _partition_clause(folder: str) -> str:
-    column, value = _partition_of(folder)
-    literal = "NULL" if value == _NULL_PARTITION else _quoted(value)
-    return f"PARTITION ({column} = {literal}) LOCATION {_quoted(folder)}"
+def _partition_clause(layout: Layout, folder: str) -> str:
+    value = _literal(_partition_value(folder))
+    return f"PARTITION ({layout.partition_by} = {value}) LOCATION {_quoted(folder)}"
 
 
 def _published_name(spark: SparkSession, name: str) -> str:

@@ -40,7 +40,8 @@ def start_mart_counts(reports: DataFrame, marts: MartTables, run: StreamRun) ->
 
     for key, mart in marts.by_key.items():
         ensure_table(spark, mart, counts.select(key, "count").schema)
-    return run.start(spark, counts.writeStream.outputMode("complete").foreachBatch(publish))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return run.start_stateful(spark, writer)
 
 
 def start_sliding_counts(
@@ -70,7 +71,7 @@ def start_sliding_counts(
     writer = daily.writeStream.outputMode("complete").foreachBatch(
         lambda complete, _batch_id: replace_table(windows(complete), table)
     )
-    return run.start(spark, writer, large_state=True)
+    return run.start_stateful(spark, writer, on_disk=True)
 
 
 def stream_count_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Episodes of trouble: runs of reports on one block without a long pause between them.
 
 A late report may join two episodes of any age, so none is ever final. The episodes are therefore
-kept in a table, partitioned by the year they end in, and a batch rewrites only the years it changes.
+kept in a table, partitioned by the year they end in, and a batch rewrites only the years it
+changes.
 """
 
 from datetime import timedelta
@@ -15,7 +16,6 @@ from blotter.functions.times import wall_seconds
 from blotter.operators.bounded import partition_values, sized_for_join
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import stream_dataset
-from blotter.sources.storage import materialize, materialize_measured
 from blotter.sources.warehouse import (
     Layout,
     create_empty_table,
@@ -24,6 +24,7 @@ from blotter.sources.warehouse import (
     scratch_namespace,
     table_properties,
 )
+from blotter.storage import materialize, materialize_measured
 from blotter.streaming.running import StreamRun
 
 _EPISODES = "block string, first_time timestamp_ntz, last_time timestamp_ntz, count long, year int"
@@ -42,7 +43,7 @@ def start_episodes(
     writer = reports.select("block", "date_text").writeStream.foreachBatch(
         lambda batch, batch_id: add_to_episodes(batch, batch_id, table, pause)
     )
-    return run.start(spark, writer)
+    return run.start(writer)
 
 
 def add_to_episodes(reports: DataFrame, batch_id: int, table: str, pause: timedelta) -> None:

@@ -13,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.times import wall_seconds
 from blotter.operators.bounded import partition_values
-from blotter.operators.fields import field
 from blotter.operators.sequences import with_next_marked_time
+from blotter.operators.versions import arrest_events
 from blotter.sources.datasets import stream_dataset
-from blotter.sources.storage import materialize
 from blotter.sources.warehouse import (
     Layout,
     ensure_table,
@@ -24,6 +23,7 @@ from blotter.sources.warehouse import (
     replace_partitions,
     scratch_namespace,
 )
+from blotter.storage import materialize
 from blotter.streaming.running import StreamRun
 
 _BY_PERIOD = Layout("period")
@@ -34,27 +34,19 @@ def start_followups(
 ) -> StreamingQuery:
     """Keep a table of open reports and arrests, to be read with :func:`matched_reports`."""
     spark = messages.sparkSession
-    kind, arrest = F.col("change_kind"), field("arrest")
-    events = messages.where(
-        F.col("id").isNotNull() & (((kind == "insert") & ~arrest) | ((kind == "update") & arrest))
-    ).select(
-        "update_id",
-        "id",
-        "published_at",
-        (kind == "update").alias("is_arrest"),
-        F.floor(wall_seconds(F.col("published_at")) / within.total_seconds()).alias("period"),
-    )
+    period = F.floor(wall_seconds(F.col("published_at")) / within.total_seconds()).alias("period")
+    events = arrest_events(messages).select("update_id", "id", "published_at", "is_arrest", period)
     if run.is_first(spark):
         matched = events.withColumn("arrest_at", F.col("published_at"))
         ensure_table(spark, table, matched.schema, _BY_PERIOD)
     writer = events.writeStream.foreachBatch(lambda batch, _: _rematch(batch, table, within))
-    return run.start(spark, writer)
+    return run.start(writer)
 
 
 def matched_reports(spark: SparkSession, table: str) -> DataFrame:
     """Each report that came without an arrest, and when one was first recorded in time, if ever."""
     reports = read_table(spark, table).where(~F.col("is_arrest"))
-    return reports.select("update_id", "id", F.col("published_at").alias("reported_at"), "arrest_at")
+    return reports.drop("is_arrest", "period").withColumnRenamed("published_at", "reported_at")
 
 
 def stream_arrest_followups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,17 @@
-"""Append-only streams into Parquet folders, whose commit log makes every row appear exactly once."""
+"""Append-only streams into Parquet folders, whose commit log shows each row exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators.dating import with_dates
 from blotter.operators.fields import computed_once
-from blotter.plans.refresh.dates import with_dates
 from blotter.schema import DATASET_SCHEMAS, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.csv_records import STANDARD_CSV, Dialect, parse_records
 from blotter.sources.datasets import stream_dataset
 from blotter.sources.landing import EXPORT_FILES, delivered_name, land_files, read_delivery
-from blotter.sources.storage import FreshFolder
 from blotter.sources.text_files import stream_record_lines
+from blotter.storage import FreshFolder
 from blotter.streaming.running import StreamRun
 
 _CURATED = "curated"
@@ -34,7 +34,7 @@ def start_file_ingest(
         F.coalesce(fault, F.lit(_CURATED)).alias("status"),
     )
     writer = with_dates(rows, strict=False).writeStream.partitionBy("status", "month")
-    return run.start(spark, writer.format("parquet").option("path", folder))
+    return run.start(writer.format("parquet").option("path", folder))
 
 
 def ingested_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
 def start_message_log(messages: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Append each message once. A copy may come at any time, so every id is remembered, on disk."""
     writer = messages.dropDuplicates(["update_id"]).writeStream.format("parquet")
-    return run.start(messages.sparkSession, writer.option("path", folder), large_state=True)
+    return run.start_stateful(messages.sparkSession, writer.option("path", folder), on_disk=True)
 
 
 def logged_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +84,6 @@ def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingested(spark: SparkSession, folder: str) -> DataFrame:
-    extras = "file_name string, raw_line string, status string, month date"
-    stored = spark.read.schema(f"new_date date, {INCIDENT_SCHEMA.toDDL()}, {extras}").parquet(folder)
+    extras = "new_date date, file_name string, raw_line string, status string, month date"
+    stored = spark.read.schema(f"{INCIDENT_SCHEMA.toDDL()}, {extras}").parquet(folder)
     return stored.select("new_date", "month", *INCIDENT_COLUMNS, "file_name", "raw_line", "status")

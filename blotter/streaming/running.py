@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.session import session_settings
-from blotter.sources.storage import FreshFolder, matching_paths
+from blotter.storage import FreshFolder, matching_paths
 
 # For state with one entry per message, which belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -26,10 +26,13 @@ class StreamRun:
     """Where a stream keeps its progress, and how often it looks for input.
 
     Without an ``interval``, such as ``"5 minutes"``, it works off what has arrived and then ends.
+    Its state is split once and for all at the first start, into one part per core unless
+    ``state_partitions`` allows for a cluster that is going to grow.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def from_scratch(cls, spark: SparkSession) -> "StreamRun":
@@ -40,11 +43,17 @@ class StreamRun:
         """Whether no batch was ever begun under this checkpoint."""
         return not matching_paths(spark, f"{self.checkpoint}/offsets/[0-9]*")
 
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, large_state: bool = False
-    ) -> StreamingQuery:
-        """Start or resume the stream."""
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start or resume a stream."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def start_stateful(
+        self, spark: SparkSession, writer: DataStreamWriter, on_disk: bool = False
+    ) -> StreamingQuery:
+        """Start or resume a stream that aggregates or drops duplicates."""
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
         # A stream copies the session's settings when it starts.
-        with session_settings(spark, _STATE_ON_DISK if large_state else {}):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with session_settings(spark, settings | (_STATE_ON_DISK if on_disk else {})):
+            return self.start(writer)

@@ -21,7 +21,7 @@ def start_upserts(messages: DataFrame, tables: CurrentTables, run: StreamRun) ->
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_messages(batch, tables)
 
-    return run.start(spark, messages.writeStream.foreachBatch(merge))
+    return run.start(messages.writeStream.foreachBatch(merge))
 
 
 def stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

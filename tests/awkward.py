@@ -24,9 +24,10 @@ _RARE_TIMES = ["1/1/0002 1:1:1 am", "10/10/1582 12:00:00 PM", "12/31/1969 11:59:
 _INVALID_TIMES = ["", "soon", "02/29/2021 01:00:00 AM", "01/01/2021 00:30:00 AM", "2021-01-01"]
 _CATEGORIES = ["THEFT", "BURGLARY", "ROBBERY", "VEHICLE THEFT", "ARSON"] * 4
 _CATEGORIES += ["Theft", " burglary", "ROBBERY ", "VEHICLE - THEFT", "Größe", "É", "", "--", None]
-_BLOCKS = ["001XX N ELM ST"] * 4 + ["001xx n elm st ", "002XX S ÖLM AVE", "002XX S ölm AVE", "", None]
-_BLOCKS += [f"{number:03}XX W OAK RD" for number in range(14)]
-_TEXTS = ["PLAIN", 'said "no", left', "C:\\dir\\", '\\"', " padded ", "#1", '"', "😀", "\uffff", "", None]
+_BLOCKS = ["001XX N ELM ST"] * 4 + ["001xx n elm st ", "002XX S ÖLM AVE", "002XX S ölm AVE"]
+_BLOCKS += [f"{number:03}XX W OAK RD" for number in range(14)] + ["", None]
+_TEXTS = ["PLAIN", 'said "no", left', "C:\\dir\\", '\\"', " padded ", "#1", '"']
+_TEXTS += ["😀", "\uffff", "", None]
 _FLAGS = ["true", "false", "false", " True ", "FALSE", "unknown", "", None]
 _OFFSETS = [0, 0, 0, 1, 250, 300, 400, 500, 600, 707, 708, 800, 1000, 1001, 2000, 2500, 4000]
 _DEGREES = [36.5, 36.5001, -48.25, 85.0, -85.0, 85.1, 180.0, -180.0, 0.0, -0.0, 1e-7, None]

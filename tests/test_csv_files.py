@@ -11,8 +11,8 @@ from blotter.schema import INCIDENT_COLUMNS
 from blotter.session import session_settings
 from blotter.sources.csv_records import Dialect, parse_records, read_reports
 from blotter.sources.landing import delivered_name, land_files, name_matches
-from blotter.sources.storage import matching_paths
 from blotter.sources.text_files import read_numbered_lines, read_record_lines
+from blotter.storage import matching_paths
 from tests.support import HEADER, csv_line, delivered, frame, report, rows_of, write_csv
 
 SMALL_SPLITS = {
@@ -41,7 +41,7 @@ def as_tuples(reports) -> list[tuple]:
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(reports_with_text('",\\ #a\r\x00é😀￿'))
+@given(reports_with_text('",\\ #a\r\x00é😀\uffff'))
 def test_any_record_that_a_csv_writer_produces_is_read_back(spark, reports):
     lines = frame(spark, delivered({"a.csv": list(map(csv_line, reports))}), "landing_lines")
     good = parse_records(lines).where("fault IS NULL")
@@ -122,12 +122,12 @@ def test_lines_keep_their_numbers_when_files_are_split_and_packed(spark, tmp_pat
 
 def test_a_long_file_lands_in_ordered_pieces_that_each_have_a_header(spark):
     records = [f"record {number:02}" for number in range(25)]
-    files = {"in/deep/a b.csv": ["own header", *records], "top.csv": [HEADER, "x"], "in/c.txt": ["y"]}
+    files = {"in/deep/a b.csv": ["own", *records], "top.csv": [HEADER, "x"], "in/c.txt": ["y"]}
     landed = land_files(frame(spark, delivered(files)[::-1], "landing_lines"), lines_per_piece=10)
 
     pieces = sorted(matching_paths(spark, landed.pattern("in/deep/*.csv")))
     texts = [spark.read.text(piece, wholetext=True).first().value.splitlines() for piece in pieces]
-    assert texts == [["own header", *records[:9]], [HEADER, *records[9:19]], [HEADER, *records[19:]]]
+    assert texts == [["own", *records[:9]], [HEADER, *records[9:19]], [HEADER, *records[19:]]]
     names = read_record_lines(spark, landed.pattern("*/*.csv")).select(
         delivered_name(F.col("file_name"))
     )

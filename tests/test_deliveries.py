@@ -5,10 +5,10 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from blotter.operators.dating import with_dates
 from blotter.plans.deliveries.backfill import backfill_years, load_delivery
 from blotter.plans.deliveries.compaction import compact_table
 from blotter.plans.deliveries.quarantine import load_sound_records
-from blotter.plans.refresh.dates import with_dates
 from blotter.sources.warehouse import CURATED, StagedTable, append_rows, read_table, replace_table
 from tests.support import HEADER, csv_line, delivered, files_by_partition, frame, report, rows_of
 

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.ranking import heavy_hitters
 from blotter.plans import estimates
 from blotter.plans.estimates.sampling import stratified_sample
-from blotter.plans.estimates.sketches import estimate_cases, heavy_hitters
+from blotter.plans.estimates.sketches import estimate_cases
 from blotter.sources.datasets import read_incidents
 from tests.support import dataset, frame, report, rows_of, typed_incidents
 

@@ -111,8 +111,8 @@ def test_cell_forecasts_beat_repeating_last_month(spark):
     assert cells.groupby(["cell_x", "cell_y"]).size().eq(12).all()
     assert cells.forecast.sum() == pytest.approx(cells.actual.sum(), rel=0.1)
     cells = cells.assign(naive=cells.groupby(["cell_x", "cell_y"]).actual.shift()).dropna()
-    error, naive_error = (((cells[name] - cells.actual) ** 2).sum() for name in ("forecast", "naive"))
-    assert error < 0.8 * naive_error
+    errors = (cells[["forecast", "naive"]].sub(cells.actual, axis=0) ** 2).sum()
+    assert errors.forecast < 0.8 * errors.naive
 
 
 def test_forecasts_do_not_look_ahead(spark):
@@ -132,9 +132,9 @@ def test_forecasts_do_not_look_ahead(spark):
     )
 
 
-@pytest.mark.parametrize("day", [datetime(2021, 12, 31), datetime(2015, 1, 1), datetime(1700, 1, 1)])
+@pytest.mark.parametrize("day", [(2021, 12, 31), (2015, 1, 1), (1700, 1, 1)])
 def test_forecasts_from_a_single_report_are_finite(spark, day):
-    reports = frame(spark, [report(day, (5, 5), district="1")])
+    reports = frame(spark, [report(datetime(*day), (5, 5), district="1")])
     for forecast, rows in ((forecast_days, 365), (forecast_cells, 12)):
         values = to_pandas(forecast(reports, 2022)).forecast
         assert len(values) == rows and values.between(0, 2).all()
@@ -185,11 +185,11 @@ def test_contagion_is_found_where_it_was_planted_and_nowhere_else(spark):
     sparks = scattered(dice, 3000, primary_type="CATCHING")
     echoes = [
         report(
-            datetime.strptime(spark["date_text"][:10], "%m/%d/%Y") + timedelta(dice.randint(1, 3)),
-            (spark["x_coordinate"], spark["y_coordinate"]),
+            datetime.strptime(first["date_text"][:10], "%m/%d/%Y") + timedelta(dice.randint(1, 3)),
+            (first["x_coordinate"], first["y_coordinate"]),
             primary_type="CATCHING",
         )
-        for spark in sparks[:1000]
+        for first in sparks[:1000]
     ]
     model = fit_contagion(frame(spark, calm + sparks + echoes))
     shares = to_pandas(model.source_shares()).query("is_trigger")

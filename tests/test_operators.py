@@ -68,7 +68,8 @@ def test_runs_collapse_across_stretches(spark, timelines):
     expected = []
     for key, timeline in timelines.items():
         starts = [next(run) for _, run in groupby(timeline, key=lambda event: event[1])]
-        expected += [(key, *start, until) for start, (until, _) in pairwise([*starts, (None, None)])]
+        ends = [at for at, _ in starts[1:]] + [None]
+        expected += [(key, *start, until) for start, until in zip(starts, ends)]
     result = collapse_runs(events(spark, timelines), ["key"], "at", "state")
     assert rows_of(result) == rows_of(expected)
 
@@ -168,7 +169,8 @@ def test_gaps_are_filled_for_every_key(spark):
 
 def test_stray_dates_do_not_stretch_the_recorded_period(spark):
     counts = [(-9000, 1), (100, 2), (100, 1), (150, 4), (40_000, 1)]
-    assert recorded_days(small_table(spark, counts, "day_number int, count long")) == {100: 3, 150: 4}
+    daily = small_table(spark, counts, "day_number int, count long")
+    assert recorded_days(daily) == {100: 3, 150: 4}
 
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, monkeypatch):

@@ -12,8 +12,8 @@ from blotter.plans.refresh.load import load_raw_table
 from blotter.plans.refresh.marts import publish_category_totals
 from blotter.plans.refresh.tables import preview_limit
 from blotter.sources.datasets import read_incidents
-from blotter.sources.storage import shared_folder
 from blotter.sources.warehouse import read_table, replace_table
+from blotter.storage import shared_folder
 from tests.support import (
     HEADER,
     csv_line,

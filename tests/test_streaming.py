@@ -1,4 +1,4 @@
-"""Streams fed in shuffled pieces, stopped, and made to replay a batch, must end as a single run does."""
+"""Streams fed in shuffled pieces, stopped and made to replay a batch end as a single run does."""
 
 import random
 import shutil

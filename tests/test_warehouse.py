@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from blotter.operators.bounded import small_table
 from blotter.session import session_settings
-from blotter.sources.storage import FreshFolder, shared_folder
 from blotter.sources.warehouse import (
     CURATED,
     append_rows,
@@ -20,6 +19,7 @@ from blotter.sources.warehouse import (
     superseded_folders,
     table_properties,
 )
+from blotter.storage import FreshFolder, shared_folder
 from tests.support import files_by_partition, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
@@ -110,7 +110,8 @@ def test_a_hot_month_is_written_by_several_tasks_in_sorted_files(spark, table):
 
 def test_superseded_folders_are_listed_but_not_removed(spark, table):
     replace_table(monthly(spark, (JANUARY, "A"), (MARCH, "B")), table, CURATED)
-    first = {month: Path(path).parent for month, (path,) in files_by_partition(spark, table).items()}
+    files = files_by_partition(spark, table)
+    first = {month: Path(path).parent for month, (path,) in files.items()}
     assert superseded_folders(spark, table) == []
     replace_partitions(monthly(spark, (MARCH, "C")), table, CURATED, [MARCH])
     assert superseded_folders(spark, table) == [f"file:{first[str(MARCH)]}"]
