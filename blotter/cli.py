@@ -26,7 +26,12 @@ from blotter.schema import DATASET_SCHEMAS, EXPORT_YEARS
 from blotter.session import build_session
 from blotter.sources.csv_records import Dialect
 from blotter.sources.text_files import read_numbered_lines
-from blotter.sources.warehouse import create_namespace, read_table, superseded_folders
+from blotter.sources.warehouse import (
+    create_namespace,
+    read_table,
+    replace_table,
+    superseded_folders,
+)
 from blotter.storage import materialize
 from blotter.streaming.ingest import start_file_ingest
 from blotter.streaming.running import StreamRun
@@ -172,10 +177,19 @@ def _ingest(
 
 
 @_command("query")
-def _query(spark: SparkSession, *, name: str, data: str, output: str | None = None) -> None:
-    """Run a ready-made query on a dataset, and show the result or write it to a new folder."""
+def _query(
+    spark: SparkSession,
+    *,
+    name: str,
+    data: str,
+    table: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Run a ready-made query, and show the result, replace a table or write a new folder."""
     result = QUERIES[name](spark, data)
-    if output:
+    if table:
+        replace_table(result, table)
+    elif output:
         result.write.parquet(output)
     else:
         result.show()

@@ -17,6 +17,7 @@ CALENDAR_DAYS = 10_000 * 366
 CALENDAR_MONTHS = CALENDAR_DAYS // 28
 
 _SLOT_BYTES = 8
+_HASH_ENTRY_BYTES = 24
 
 
 class TooManyRows(ValueError):
@@ -30,7 +31,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Above the limit the join is a shuffle join, whose hot keys adaptive execution splits.
     """
     row_bytes = sum(_stored_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    ((size,),) = rows.agg(F.sum(row_bytes)).collect()
+    ((size,),) = rows.agg(F.sum(row_bytes + _HASH_ENTRY_BYTES)).collect()
     return rows.hint("broadcast" if (size or 0) <= BROADCAST_BYTES else "merge")
 
 

@@ -1,6 +1,7 @@
 """The typed fields of a report. Every job reads its text values through this one vocabulary."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ _READINGS: dict[str, Callable[[], Column]] = {
 }
 
 
+@cache
 def field(name: str) -> Column:
     """The typed reading with this name, or else the report's own column as written."""
     return _READINGS[name]().alias(name) if name in _READINGS else F.col(name)

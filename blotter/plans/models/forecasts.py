@@ -1,8 +1,10 @@
 """Forecasts of counts. Each is a local level times a calendar pattern of the whole city."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell
@@ -16,9 +18,14 @@ from blotter.storage import materialize
 _FORECAST_YEAR = 2022
 _DAYS_PER_YEAR = 365.25
 _HARMONICS = 4
+_REPORTS_PER_HALF_LIFE = 50_000
+_CELL = ["cell_x", "cell_y"]
+
+# Weights stop halving at 2 to this power, so that no sum of them underflows.
+_FAINTEST = -100.0
 
 
-def forecast_days(incidents: DataFrame, year: int, half_life_years: float = 1.5) -> DataFrame:
+def forecast_days(incidents: DataFrame, year: int) -> DataFrame:
     """Each district's daily counts for a whole year, from the years before, beside the actual ones.
 
     A district's level is a straight line through its counts, once the calendar pattern is allowed
@@ -31,14 +38,16 @@ def forecast_days(incidents: DataFrame, year: int, half_life_years: float = 1.5)
         .count()
     )
     past = counts.where(F.col("day_number") < days.start)
-    years_ago = (F.col("day_number") - days.start) / _DAYS_PER_YEAR
-    weighted = F.col("count") * F.pow(F.lit(2.0), years_ago / half_life_years)
+    city = recorded_days(past)
+    half_life_years = _half_life_years(sum(city.get(day - len(days), 0) for day in days))
+    years_ahead = (F.col("day_number") - days.start) / _DAYS_PER_YEAR
+    weighted = F.col("count") * F.pow(F.lit(2.0), years_ahead / half_life_years)
     districts = past.groupBy("district").agg(
-        F.sum(weighted).alias("mass"), F.sum(weighted * years_ago).alias("moment")
+        F.sum(weighted).alias("mass"), F.sum(weighted * years_ahead).alias("moment")
     )
     per_mass, per_moment = (
         F.get(F.lit(gains), F.col("day_number") - days.start)
-        for gains in _line_gains(recorded_days(past), days, half_life_years)
+        for gains in _line_gains(city, days, half_life_years)
     )
     forecast = F.col("mass") * per_mass + F.col("moment") * per_moment
     return (
@@ -53,42 +62,21 @@ def forecast_days(incidents: DataFrame, year: int, half_life_years: float = 1.5)
     )
 
 
-def forecast_cells(
-    incidents: DataFrame, year: int, side: int = 1000, half_life_months: float = 24
-) -> DataFrame:
+def forecast_cells(incidents: DataFrame, year: int, side: int = 1000) -> DataFrame:
     """Each known cell's count for every month of a year, using only what came before that month.
 
-    The city's forecast for the month is shared out by the cells' exponentially weighted past
-    counts.
+    The city's forecast for a month is shared out among the cells in two ways: by their usual shares
+    and by last month's. The blend of the two is the one that would have done best the year before.
     """
-    january = year * 12
-    cell, month = ["cell_x", "cell_y"], F.col("month")
-    counts = materialize(
-        typed_fields(incidents, ["month_number", "x", "y"])
-        .groupBy(*grid_cell(side), (F.col("month_number") - january).alias("month"))
-        .count()
-        .where(month < 12)
-    )
-    city = dict(collect_at_most(counts.groupBy("month").sum("count"), CALENDAR_MONTHS, "months"))
-    per_weight = np.array([_share_out(city, target, half_life_months) for target in range(12)])
-
-    # All months before the year are folded into month -1.
-    weight = F.col("count") * F.pow(F.lit(2.0), month / half_life_months)
-    folded = counts.groupBy(*cell, F.greatest(month, F.lit(-1)).alias("step")).agg(
-        F.sum("count").alias("actual"), F.sum(weight).alias("weight")
-    )
-    earlier = Window.partitionBy(*cell).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        fill_gaps(folded, cell, "step", range(-1, 12))
-        .withColumn("known", F.first("actual").over(earlier) > 0)
-        .withColumn("weight_so_far", F.sum("weight").over(earlier))
-        .where("known")
-        .select(
-            *cell,
-            month_from_number(F.col("step") + january).alias("month"),
-            "actual",
-            (F.col("weight_so_far") * F.get(F.lit(per_weight), "step")).alias("forecast"),
-        )
+    months = materialize(_shared_out_months(incidents, year, side))
+    step, usual, swing = F.col("step"), F.col("usual"), F.col("latest") - F.col("usual")
+    best_blend = F.try_divide(F.sum((F.col("actual") - usual) * swing), F.sum(swing * swing))
+    ((blend,),) = months.where(step < 0).agg(best_blend).collect()
+    return months.where((step >= 0) & F.col("known")).select(
+        *_CELL,
+        month_from_number(step + year * 12).alias("month"),
+        "actual",
+        (usual + min(max(blend or 0.0, 0.0), 1.0) * swing).alias("forecast"),
     )
 
 
@@ -102,6 +90,11 @@ def cell_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_cells(read_incidents(spark, data_dir), _FORECAST_YEAR)
 
 
+def _half_life_years(reports_last_year: int) -> float:
+    """How fast to forget. Dense records show a level within months; sparse ones need years."""
+    return min(max(_REPORTS_PER_HALF_LIFE / max(reports_last_year, 1), 0.6), 2.0)
+
+
 def _calendar_terms(days: np.ndarray) -> np.ndarray:
     """Season, weekday, and the firsts of months and years on which undated events are filed."""
     dates = pd.DatetimeIndex(days.astype("datetime64[D]"))
@@ -140,20 +133,64 @@ def _line_gains(city: dict[int, int], future: range, half_life_years: float) ->
     terms = line_terms(exposed)
     exposure = np.exp(_calendar_terms(exposed) @ effects) * 2 ** (terms[:, 1] / half_life_years)
     # The penalty keeps the line level where the records are too short to show a slope.
-    normal = terms.T @ (terms * exposure[:, None]) + np.diag([0.0, _DAYS_PER_YEAR])
+    normal = terms.T @ (terms * exposure[:, None]) + np.diag([0.0, 50.0])
     return np.linalg.solve(normal, line_terms(ahead).T) * np.exp(_calendar_terms(ahead) @ effects)
 
 
-def _share_out(city: dict[int, int], target: int, half_life_months: float) -> float:
-    """The city's forecast for a month, per unit of the weight that all cells have by then."""
+def _shared_out_months(incidents: DataFrame, year: int, side: int) -> DataFrame:
+    """Each cell's ``usual`` and ``latest`` forecast for the months -12 to 11 of the year."""
+    step, steps = F.col("step"), range(-12, 12)
+    counts = materialize(
+        typed_fields(incidents, ["month_number", "x", "y"])
+        .groupBy(*grid_cell(side), (F.col("month_number") - year * 12).alias("step"))
+        .count()
+        .where(step < steps.stop)
+    )
+    city = dict(collect_at_most(counts.groupBy(step).sum("count"), CALENDAR_MONTHS, "months"))
+    half_life = 12 * _half_life_years(sum(city.get(month, 0) for month in range(-12, 0)))
+
+    def shared_out(amount: Column, total_before: Callable[[int], float]) -> Column:
+        per_unit = [_city_forecast(city, target) / (total_before(target) or 1) for target in steps]
+        return amount * F.get(F.lit(per_unit), step - steps.start)
+
+    def city_weight(target: int) -> float:
+        return sum(
+            count * 2 ** max(month / half_life, _FAINTEST)
+            for month, count in city.items()
+            if month < target
+        )
+
+    def city_last_month(target: int) -> float:
+        return city.get(target - 1, 0)
+
+    # The distant past matters only through its total weight, and is folded into one step.
+    kept = range(steps.start - 2, steps.stop)
+    weight = F.col("count") * F.pow(F.lit(2.0), F.greatest(step / half_life, F.lit(_FAINTEST)))
+    folded = counts.groupBy(*_CELL, F.greatest(step, F.lit(kept.start)).alias("step")).agg(
+        F.sum("count").alias("actual"), F.sum(weight).alias("weight")
+    )
+    in_order = Window.partitionBy(*_CELL).orderBy(step)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        fill_gaps(folded, _CELL, "step", kept)
+        .withColumns(
+            {
+                "known": F.sum(F.when(step < 0, F.col("actual"))).over(earlier) > 0,
+                "usual": shared_out(F.sum("weight").over(earlier), city_weight),
+                "latest": shared_out(F.lag("actual").over(in_order), city_last_month),
+            }
+        )
+        .where(step >= steps.start)
+    )
+
+
+def _city_forecast(city: dict[int, int], target: int) -> float:
+    """The last twelve months' total, times the share that this calendar month usually has."""
     known = {month: count for month, count in city.items() if month < target}
-    weight = sum(count * 2 ** (month / half_life_months) for month, count in known.items())
-    if not weight:
-        return 0.0
-    span = target - min(known)
+    span = target - min(known, default=target - 1)
     if span < 12:
-        return sum(known.values()) / span / weight
+        return sum(known.values()) / span
     # Whole years counted back from the target, so that each begins with its calendar month.
     months = range(target - span // 12 * 12, target)
     years = np.array([known.get(month, 0) for month in months], dtype=float).reshape(-1, 12)
-    return years[-1].sum() * (years[:, 0].sum() + 1) / (years.sum() + 12) / weight
+    return float(years[-1].sum() * (years[:, 0].sum() + 1) / (years.sum() + 12))

@@ -1,6 +1,7 @@
 """Datasets: folders that hold each input table as ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from blotter.schema import DATASET_SCHEMAS
 
@@ -23,16 +24,17 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "incident_updates")
 
 
-def stream_batch_bytes(spark: SparkSession) -> int:
-    """The most input that one batch of a file stream should take on this cluster."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for arriving files that takes them in bounded batches and skips none."""
+    return spark.readStream.options(
+        maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # A file that is moved in keeps its old modification time, and must not be skipped for it.
+        maxFileAge="36500d",
+    )
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset as a stream of its present and future files."""
     # Braces make the path a pattern; a file stream would refuse the plain path of a single file.
-    return (
-        spark.readStream.schema(DATASET_SCHEMAS[name])
-        .option("maxBytesPerTrigger", stream_batch_bytes(spark))
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark).schema(DATASET_SCHEMAS[name]).parquet(pattern)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import sized_for_join
-from blotter.sources.datasets import stream_batch_bytes
+from blotter.sources.datasets import file_stream
 from blotter.storage import matching_paths, materialize
 
 
@@ -26,10 +26,7 @@ def read_record_lines(
 
 def stream_record_lines(spark: SparkSession, pattern: str, header: bool = True) -> DataFrame:
     """:func:`read_record_lines` for the files that match the pattern now or later."""
-    reader = spark.readStream.option("maxBytesPerTrigger", stream_batch_bytes(spark))
-    # A file that is moved in keeps its old modification time, and must not be skipped for it.
-    reader = reader.option("maxFileAge", "36500d")
-    return _record_lines(reader.text(pattern, lineSep="\n"), header)
+    return _record_lines(file_stream(spark).text(pattern, lineSep="\n"), header)
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.session import session_settings
 from blotter.storage import FreshFolder, absolute_path, make_folder, matching_paths, shared_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,6 +43,13 @@ class Layout:
         """The partition column as a list, which is empty for a flat table."""
         return [self.partition_by] if self.partition_by else []
 
+    @property
+    def write_settings(self) -> dict[str, str]:
+        """Even a tiny partition costs a file, so many of them are worth sharing among all cores."""
+        if self.partition_by and self.gather:
+            return {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+        return {}
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and order the rows for writing."""
         if self.partition_by and self.gather:
@@ -151,7 +159,9 @@ def stage_table(rows: DataFrame, name: str, layout: Layout = FLAT) -> StagedTabl
     """Write the files of a table's next version without publishing them."""
     spark = rows.sparkSession
     folder = _new_version_folder(spark, name)
-    layout.arrange(rows).write.mode("append").partitionBy(layout.partition_columns).parquet(folder)
+    writer = layout.arrange(rows).write.mode("append").partitionBy(layout.partition_columns)
+    with session_settings(spark, layout.write_settings):
+        writer.parquet(folder)
     return StagedTable(spark, folder, rows.schema.toNullable(), layout)
 
 
@@ -205,7 +215,8 @@ def append_rows(rows: DataFrame, name: str, layout: Layout = FLAT) -> None:
     spark = rows.sparkSession
     name = _published_name(spark, name)
     spark.catalog.refreshTable(name)
-    layout.arrange(rows).select(spark.table(name).columns).write.insertInto(name)
+    with session_settings(spark, layout.write_settings):
+        layout.arrange(rows).select(spark.table(name).columns).write.insertInto(name)
 
 
 def superseded_folders(spark: SparkSession, name: str) -> list[str]:

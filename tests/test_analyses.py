@@ -6,8 +6,6 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
-import pytest
-
 from blotter.operators.fields import point_counts
 from blotter.plans.dashboards.districts import comparison_periods
 from blotter.plans.dashboards.release import pooled_counts, public_release_counts

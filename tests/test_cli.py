@@ -67,10 +67,12 @@ def test_merging_messages_into_an_export(spark, run, namespace, tmp_path):
     assert rows_of(read_table(spark, f"{namespace}.reports").select("id")) == [(2,)]
 
 
-def test_queries_are_listed_and_run_by_name(run, tmp_path, capsys):
+def test_queries_are_listed_and_run_by_name(spark, run, namespace, tmp_path, capsys):
     run("list")
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     run(f"query --name preview_limit --data {dataset('sf0.001')} --output ~/preview")
     assert len(pq.read_table(tmp_path / "preview")) == 100
+    run(f"query --name preview_limit --data {dataset('sf0.001')} --table @.preview")
+    assert read_table(spark, f"{namespace}.preview").count() == 100
     with pytest.raises(SystemExit):
         run("query --name unheard_of --data ~")

@@ -1,11 +1,13 @@
 """Every query that SQL can state is compared with that statement, on usual and on awkward data."""
 
+import re
+
 import pytest
 
 from blotter.equivalent_sql import equivalent_sql
 from blotter.queries import QUERIES
 from tests.awkward import write_awkward_dataset
-from tests.support import assert_matches_sql, dataset
+from tests.support import assert_matches_sql, dataset, plan_of
 
 STATEMENTS = equivalent_sql()
 
@@ -31,8 +33,9 @@ def with_valid_times(tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_generated_data(spark, name):
-    data_dir = dataset("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = QUERIES[name](spark, dataset("sf0.001"))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], dataset("sf0.001"))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
