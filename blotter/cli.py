@@ -37,6 +37,7 @@ from blotter.streaming.ingest import start_file_ingest
 from blotter.streaming.running import StreamRun
 
 _COMMANDS: dict[str, Callable[..., int | None]] = {}
+_log = logging.getLogger("blotter")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -48,8 +49,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("blotter").setLevel(logging.INFO)
-    return _COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options) or 0
+    _log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    names_tables = any(options.get(name) for name in ("namespace", "table", "curated"))
+    if names_tables and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        _log.warning("the catalog is in memory: table names are forgotten when this command ends")
+    return _COMMANDS[command](spark, **options) or 0
 
 
 def _command(name: str) -> Callable[[Callable], Callable]:

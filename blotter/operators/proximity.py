@@ -1,6 +1,5 @@
 """Distance joins on a grid. Callers reduce rows to distinct points first, so no point is hot."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -26,11 +25,6 @@ class Site(NamedTuple):
     y: float
 
 
-def clique_side(radius: int) -> int:
-    """The side of the largest cell in which all whole-number points are within ``radius``."""
-    return math.isqrt(radius * radius // 2) + 1
-
-
 def within_reach_of_sites(points: DataFrame, sites: DataFrame, radius: int) -> DataFrame:
     """Join points ``x``, ``y`` to the far fewer sites ``site_x``, ``site_y`` within ``radius``.
 

@@ -1,58 +1,66 @@
 """Hot spots of any shape: exact DBSCAN on counted points.
 
-The map is cut into cells so small that all points of one are within the radius of each other. Cell
-totals then settle most points without a distance being measured, and cells, not points, are the
-nodes that are connected into clusters.
+Both steps work on boxes of points. The totals of neighbouring boxes settle for most points whether
+they are core, without a distance being measured. And since all core points of a small enough box
+share a cluster, boxes rather than points are the nodes that get connected.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import each_within, grid_cell
+from blotter.functions.geometry import grid_cell
 from blotter.operators.bounded import sized_for_join
+from blotter.operators.boxes import (
+    box_around_points,
+    clique_side,
+    linked_boxes,
+    neighbouring_boxes,
+    squared_span,
+)
 from blotter.operators.components import connected_components
 from blotter.operators.fields import point_counts
-from blotter.operators.proximity import clique_side, within_reach
+from blotter.operators.proximity import within_reach
 from blotter.sources.datasets import read_incidents
 from blotter.storage import materialize, materialize_measured
 
 _CELL = ["cell_x", "cell_y"]
-_AS_SITE = {"x": "site_x", "y": "site_y"}
 
 # A coordinate has at most nine digits, so a point packs into one number that sorts as (x, y) does.
 _COORDINATE_BITS = 30
 
+# With more points than this, a pass over finer boxes saves more than it costs.
+_MANY_POINTS = 500_000
+
 
 def cluster_points(
     points: DataFrame, radius: int = 500, min_rows: int = 5, one_in: int = 2000
 ) -> DataFrame:
     """Give each point its role and its cluster, which is named by its smallest core point.
 
-    A core point has ``min_rows`` rows within ``radius``, and at least one in ``one_in`` of all
-    rows.
+    A core point has ``min_rows`` rows within ``radius``, and one in ``one_in`` of all rows.
     """
-    points, measured = materialize_measured(
-        points.select("*", *grid_cell(clique_side(radius))), rows=F.sum("count")
-    )
-    needed = max(min_rows, -(-(measured["rows"] or 0) // one_in))
-    points = materialize(_with_core_flag(points, radius, needed))
-    core = _with_cluster(points.where("is_core"), radius)
-
-    others = points.where(~F.col("is_core")).select("x", "y", "count")
-    core_sites = core.select("x", "y", "cluster").withColumnsRenamed(_AS_SITE)
+    points, seen = materialize_measured(points, points=F.count("*"), rows=F.sum("count"))
+    needed = max(min_rows, -(-(seen["rows"] or 0) // one_in))
+    side = clique_side(radius)
+    sides = [side, side // 8 + 1, 1] if seen["points"] > _MANY_POINTS else [side, 1]
+    core = _with_cluster(_core_points(points, radius, needed, sides), radius)
+
+    others = points.join(core, ["x", "y"], "left_anti")
+    core_sites = core.select("x", "y", "cluster").toDF("site_x", "site_y", "cluster")
     nearest = F.min_by("cluster", F.struct("squared_distance", "site_x", "site_y")).alias("cluster")
-    joined = within_reach(others, core_sites, radius).groupBy("x", "y").agg(nearest)
-    cluster = F.col("cluster")
-    rest = others.join(joined, ["x", "y"], "left").withColumn(
-        "point_role", F.when(cluster.isNull(), "noise").otherwise("border")
+    border = within_reach(others, core_sites, radius).groupBy("x", "y").agg(nearest)
+    clustered = core.withColumn("point_role", F.lit("core")).unionByName(
+        border.withColumn("point_role", F.lit("border"))
     )
-    return rest.unionByName(core.withColumn("point_role", F.lit("core"))).select(
+    return points.join(clustered, ["x", "y"], "left").select(
         "x",
         "y",
         "count",
-        "point_role",
-        F.shiftright(cluster, _COORDINATE_BITS).alias("cluster_x"),
-        (cluster % 2**_COORDINATE_BITS).alias("cluster_y"),
+        F.coalesce("point_role", F.lit("noise")).alias("point_role"),
+        F.shiftright("cluster", _COORDINATE_BITS).alias("cluster_x"),
+        (F.col("cluster") % 2**_COORDINATE_BITS).alias("cluster_y"),
     )
 
 
@@ -61,50 +69,42 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_points(point_counts(read_incidents(spark, data_dir)))
 
 
-def _with_core_flag(points: DataFrame, radius: int, needed: int) -> DataFrame:
-    """A point has at least its own cell in reach, and at most the block of cells around that."""
-    reach = -(-radius // clique_side(radius))
-    count = F.col("count")
-    is_own = (F.col("to_x") == F.col("cell_x")) & (F.col("to_y") == F.col("cell_y"))
-    own = F.sum(F.when(is_own, count))
-    promising = (
-        points.groupBy(*_CELL)
-        .agg(F.sum(count).alias("count"))
-        .withColumn("to_x", each_within(F.col("cell_x"), reach))
-        .withColumn("to_y", each_within(F.col("cell_y"), reach))
-        .groupBy("to_x", "to_y")
-        .agg(own.alias("at_least"), F.sum(count).alias("at_most"))
-        .where(F.col("at_least").isNotNull() & (F.col("at_most") >= needed))
-        .select(F.col("to_x").alias("cell_x"), F.col("to_y").alias("cell_y"), "at_least")
-    )
-    sites = points.select("x", "y", count.alias("site_count")).withColumnsRenamed(_AS_SITE)
-    points = points.join(sized_for_join(promising), _CELL, "left")
-    undecided = F.coalesce(F.col("at_least") < needed, F.lit(False))
-    columns = ["x", "y", "count", *_CELL]
-    counted = (
-        within_reach(points.where(undecided), sites, radius)
-        .groupBy(*columns)
-        .agg((F.sum("site_count") >= needed).alias("is_core"))
-    )
-    settled = points.where(~undecided).select(*columns, F.col("at_least").isNotNull())
-    return counted.union(settled)
+def _core_points(points: DataFrame, radius: int, needed: int, sides: list[int]) -> DataFrame:
+    """Decide box by box, and try the undecided points again in smaller boxes, down to side 1.
 
+    A point has at least the boxes wholly in reach of its own box, and at most those partly in
+    reach.
+    """
+    rows = F.col("other_box.rows")
+    certain = F.when(squared_span(F.col("box"), F.col("other_box")) <= radius**2, rows).otherwise(0)
+    undecided, core = points, []
+    for side in sides:
+        undecided = undecided.select("x", "y", *grid_cell(side))
+        ours = undecided.groupBy(*_CELL).agg(box_around_points().alias("box"))
+        theirs = points.groupBy(*grid_cell(side)).agg(
+            box_around_points(F.sum("count").alias("rows")).alias("other_box")
+        )
+        bounds = (
+            neighbouring_boxes(ours, theirs.drop(*_CELL), side, radius)
+            .groupBy(*_CELL)
+            .agg(F.sum(certain).alias("least"), F.sum(rows).alias("most"))
+        )
+        promising = undecided.join(sized_for_join(bounds.where(F.col("most") >= needed)), _CELL)
+        core.append(promising.where(F.col("least") >= needed).select("x", "y"))
+        undecided = promising.where(F.col("least") < needed)
+    return reduce(DataFrame.union, core)
 
-def _with_cluster(core: DataFrame, radius: int) -> DataFrame:
-    """Connect the cells of core points that are within ``radius`` of each other.
 
-    The closest points of two cells are outermost in their row or column, so only those are
-    compared.
-    """
-    x, y = F.col("x"), F.col("y")
-    cell, row, column = (Window.partitionBy(*_CELL, *axes) for axes in ((), ("y",), ("x",)))
-    outermost = x.isin(F.min(x).over(row), F.max(x).over(row))
-    outermost |= y.isin(F.min(y).over(column), F.max(y).over(column))
-    node = F.min(F.shiftleft(x, _COORDINATE_BITS) + y).over(cell)
-    core = materialize(core.withColumn("node", node).withColumn("outermost", outermost))
-
-    outline = core.where("outermost").select("x", "y", F.col("node").alias("a"))
-    links = within_reach(outline, outline.withColumnsRenamed({**_AS_SITE, "a": "b"}), radius)
-    return core.join(sized_for_join(connected_components(links)), "node", "left").select(
-        "x", "y", "count", F.coalesce("component", "node").alias("cluster")
+def _with_cluster(core: DataFrame, radius: int) -> DataFrame:
+    side = clique_side(radius)
+    box = box_around_points(
+        F.min(F.shiftleft("x", _COORDINATE_BITS) + F.col("y")).alias("node"),
+        F.collect_list(F.struct("x", "y")).alias("spots"),
+    )
+    boxes = materialize(core.groupBy(*grid_cell(side)).agg(box.alias("box")).select("box"))
+    links = linked_boxes(neighbouring_boxes(boxes, boxes.toDF("other_box"), side, radius), radius)
+    return (
+        boxes.select("box.node", "box.spots")
+        .join(sized_for_join(connected_components(links)), "node", "left")
+        .select(F.inline("spots"), F.coalesce("component", "node").alias("cluster"))
     )

@@ -5,17 +5,16 @@ node, named by its smallest id, so the graph is bounded by the map and the calen
 the reports are. Two neighbouring boxes need just one close pair to be linked.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import grid_cell, squared_length
+from blotter.functions.geometry import grid_cell
 from blotter.operators.bounded import broadcast_if_small, sized_for_join
+from blotter.operators.boxes import box_around_points, clique_side, linked_boxes, neighbouring_boxes
 from blotter.operators.components import connected_components
-from blotter.operators.fields import computed_once, field, typed_fields
-from blotter.operators.proximity import clique_side, within_reach
+from blotter.operators.fields import field, typed_fields
 from blotter.sources.datasets import read_incidents
 from blotter.storage import materialize
 
@@ -40,7 +39,8 @@ def link_series(
         )
     )
     boxes = materialize(_boxes(rows))
-    members = rows.join(broadcast_if_small(boxes.select(*_BOX, "node")), _BOX).select("id", "node")
+    nodes = broadcast_if_small(boxes.select(*_BOX, "box.node"))
+    members = rows.join(nodes, _BOX).select("id", "node")
     homes = materialize(
         members.groupBy("id").agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
     )
@@ -61,54 +61,21 @@ def linked_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _boxes(rows: DataFrame) -> DataFrame:
-    """Each box with its distinct points, the first and last day of each, and their extent."""
+    """Each box with its distinct points and the first and last day of each."""
     spot = F.struct("x", "y", F.min("day_number").alias("first"), F.max("day_number").alias("last"))
-    contents = F.struct(
-        F.min("x").alias("west"),
-        F.max("x").alias("east"),
-        F.min("y").alias("south"),
-        F.max("y").alias("north"),
-        F.collect_list("spot").alias("spots"),
-    )
+    box = box_around_points(F.min("id").alias("node"), F.collect_list("spot").alias("spots"))
     return (
         rows.groupBy(*_BOX, "x", "y")
         .agg(F.min("id").alias("id"), spot.alias("spot"))
         .groupBy(*_BOX)
-        .agg(F.min("id").alias("node"), contents.alias("box"))
+        .agg(box.alias("box"))
     )
 
 
 def _links(boxes: DataFrame, radius: int, days: int) -> DataFrame:
-    """The edges ``a``, ``b`` between boxes; searching two boxes ends at their first close pair."""
-    placed = boxes.select("category", "slot", "box.west", "box.south", "node", "box")
-    earlier = placed.toDF("category", "slot", "x", "y", "a", "earlier")
-    earlier = earlier.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-    later = placed.toDF("category", "slot", "site_x", "site_y", "b", "later")
-    corner_reach = radius + math.ceil(clique_side(radius) * math.sqrt(2))
-
-    def facing(box: Column, other: Column) -> Column:
-        """The spots of a box that are within reach of the other box's extent."""
-
-        def in_reach(spot: Column) -> Column:
-            dx = F.greatest(other.west - spot.x, spot.x - other.east, F.lit(0))
-            dy = F.greatest(other.south - spot.y, spot.y - other.north, F.lit(0))
-            return squared_length(dx, dy) <= radius**2
-
-        return F.filter(box.spots, in_reach)
-
-    def close(one: Column, other: Column) -> Column:
-        in_time = other["first"] - one["last"] <= days
-        return in_time & (squared_length(one.x - other.x, one.y - other.y) <= radius**2)
-
-    neighbours = (
-        within_reach(earlier, later, corner_reach, on=["slot", "category"])
-        .where("a != b")
-        .select(
-            "a",
-            "b",
-            facing(F.col("earlier"), F.col("later")).alias("ours"),
-            facing(F.col("later"), F.col("earlier")).alias("theirs"),
-        )
-    )
-    linked = F.exists("ours", lambda one: F.exists("theirs", lambda other: close(one, other)))
-    return computed_once(neighbours, ["ours", "theirs"]).where(linked).select("a", "b")
+    """A box can be linked to others in its own slot of time and in the next."""
+    boxes = boxes.select("category", "slot", "box")
+    earlier = boxes.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    later = boxes.withColumnRenamed("box", "other_box")
+    near = neighbouring_boxes(earlier, later, clique_side(radius), radius, on=["slot", "category"])
+    return linked_boxes(near, radius, lambda one, other: other["first"] - one["last"] <= days)

@@ -6,10 +6,13 @@ vectors counts their pairs at every lag at once. The work then depends on the nu
 points, which the map bounds, and no longer on the number of reports.
 """
 
-from collections.abc import Callable, Iterator
+import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ _PAIRS_PER_BLOCK = 100_000
 _TILE = ["category", "slot", "tile_x", "tile_y"]
 _COUNTS = "primary_type string, distance_band long, days_apart long, pairs long"
 
+# Tasks are sent the code of this module, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def pair_counts(
     incidents: DataFrame, radius: int = 1000, days: int = 14, band_feet: int = 250
@@ -42,12 +48,16 @@ def pair_counts(
     bundles = spots.count() // _SPOTS_PER_BUNDLE + 1
     tasks = min(bundles, 4 * incidents.sparkSession.sparkContext.defaultParallelism)
     classes = [F.col(name).cast("int").alias(name) for name in ("distance_band", "days_apart")]
+
+    def count_bundle(table: pa.Table) -> pa.Table:
+        return _Bundle(table, radius, days + 1).count_pairs(band_feet)
+
     return (
         _tiled(spots, radius, days + 1)
         .withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)).cast("int"))
         .repartitionById(tasks, "bundle")
         .groupBy("bundle")
-        .applyInArrow(_tile_counter(radius, days + 1, band_feet), _COUNTS)
+        .applyInArrow(count_bundle, _COUNTS)
         .groupBy("primary_type", *classes)
         .agg(F.sum("pairs").alias("pairs"))
         # A pair on one day was counted from both of its ends.
@@ -74,51 +84,60 @@ def _tiled(spots: DataFrame, radius: int, slot_days: int) -> DataFrame:
     return tiled.select(*_TILE, "x", "y", day.alias("day"), "count")
 
 
-def _tile_counter(radius: int, slot_days: int, band_feet: int) -> Callable[[pa.Table], pa.Table]:
-    """A function that counts, for a bundle of tiles, the pairs that begin inside each tile."""
-    side, bands = radius * _RADII_PER_TILE, -(-radius // band_feet) + 1
-    strips, strip_length = _RADII_PER_TILE + 2, side + 2 * radius
+class _Bundle:
+    """The distinct points of some tiles, each with its counts on the days of two slots.
 
-    def index_pairs(left: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """Each of ``left`` with every index of its range, in blocks of bounded size."""
-        cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // _PAIRS_PER_BLOCK)) + 1
-        for block in np.split(np.arange(len(left)), cuts):
-            sizes = ends[block] - starts[block]
-            shifts = np.repeat(ends[block] - np.cumsum(sizes), sizes)
-            yield np.repeat(left[block], sizes), np.arange(len(shifts)) + shifts
+    Points are ordered by tile, by north-south strip one radius wide, and by y. The neighbours of a
+    point then lie in three ranges of that order.
+    """
 
-    def count(table: pa.Table) -> pa.Table:
+    def __init__(self, table: pa.Table, radius: int, slot_days: int):
         labels = table["category"].combine_chunks().dictionary_encode()
-        spots = table.set_column(0, "category", labels.indices).to_pandas()
-
-        # Points are ordered by tile, north-south strip and y, which makes neighbours three ranges.
-        strip = spots.groupby(_TILE).ngroup() * strips + spots.x // radius + 1
-        key = ((strip * strip_length + spots.y + radius) * radius + spots.x % radius).to_numpy()
-        key, first, point = np.unique(key, return_index=True, return_inverse=True)
-        category, x, y = (spots[name].to_numpy()[first] for name in ("category", "x", "y"))
-        daily = np.zeros((len(key), 2 * slot_days), dtype=np.int64)
-        daily[point, spots.day] = spots["count"]
-        inside = (np.minimum(x, y) >= 0) & (np.maximum(x, y) < side)
-        own = np.flatnonzero(inside & daily[:, :slot_days].any(axis=1))
-
-        totals = np.zeros((len(labels.dictionary) * bands, slot_days), dtype=np.int64)
-        np.subtract.at(totals[:, 0], category[own] * bands, daily[own, :slot_days].sum(axis=1))
+        spots = table.drop_columns("category").to_pandas().assign(category=labels.indices)
+        side = radius * _RADII_PER_TILE
+        self.radius, self.slot_days, self.labels = radius, slot_days, labels.dictionary
+        self.strip_length = side + 2 * radius
+
+        strip = spots.groupby(_TILE).ngroup() * (_RADII_PER_TILE + 2) + spots.x // radius + 1
+        spots["position"] = strip * self.strip_length + spots.y + radius
+        identity = spots.position * radius + spots.x % radius
+        _, first, point = np.unique(identity, return_index=True, return_inverse=True)
+        self.position, self.category, self.x, self.y = (
+            spots[name].to_numpy()[first] for name in ("position", "category", "x", "y")
+        )
+        self.daily = np.zeros((len(first), 2 * slot_days), dtype=np.int64)
+        self.daily[point, spots.day] = spots["count"]
+        in_tile = (np.minimum(self.x, self.y) >= 0) & (np.maximum(self.x, self.y) < side)
+        self.own = np.flatnonzero(in_tile & self.daily[:, :slot_days].any(axis=1))
+
+    def count_pairs(self, band_feet: int) -> pa.Table:
+        """Count the pairs whose earlier report lies in a tile itself and in its first slot."""
+        days, bands = self.slot_days, math.ceil(self.radius / band_feet) + 1
+        totals = np.zeros((len(self.labels) * bands, days), dtype=np.int64)
         # Floating point multiplies much faster, and is exact while no sum can pass 2^53.
-        daily = daily.astype(float) if int(daily.sum()) ** 2 < 2**53 else daily
-        position = key // radius
-        for strip_offset in (-strip_length, 0, strip_length):
-            starts = np.searchsorted(position, position[own] + strip_offset - radius)
-            ends = np.searchsorted(position, position[own] + strip_offset + radius, side="right")
-            for a, b in index_pairs(own, starts, ends):
-                squared = (x[a] - x[b]) ** 2 + (y[a] - y[b]) ** 2
-                a, b, squared = (values[squared <= radius**2] for values in (a, b, squared))
-                kinds = category[a] * bands + np.ceil(np.sqrt(squared) / band_feet).astype(int)
-                for kind in np.flatnonzero(np.bincount(kinds)):
-                    by_days = daily[a[kinds == kind], :slot_days].T @ daily[b[kinds == kind]]
-                    totals[kind] += [int(by_days.trace(lag)) for lag in range(slot_days)]
+        daily = self.daily.astype(float) if int(self.daily.sum()) ** 2 < 2**53 else self.daily
+        for a, b, feet in self._neighbours():
+            kinds = self.category[a] * bands + np.ceil(feet / band_feet).astype(int)
+            for kind in np.flatnonzero(np.bincount(kinds)):
+                by_both_days = daily[a[kinds == kind], :days].T @ daily[b[kinds == kind]]
+                totals[kind] += [int(by_both_days.trace(lag)) for lag in range(days)]
+        with_themselves = self.daily[self.own, :days].sum(axis=1)
+        np.subtract.at(totals[:, 0], self.category[self.own] * bands, with_themselves)
 
         kind, lag = np.nonzero(totals)
-        columns = [labels.dictionary.take(kind // bands), kind % bands, lag, totals[kind, lag]]
+        columns = [self.labels.take(kind // bands), kind % bands, lag, totals[kind, lag]]
         return pa.table(columns, names=["primary_type", "distance_band", "days_apart", "pairs"])
 
-    return count
+    def _neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Own points, the points within the radius of them and the distances, block by block."""
+        for strip_offset in (-self.strip_length, 0, self.strip_length):
+            level = self.position[self.own] + strip_offset
+            ends = np.searchsorted(self.position, level + self.radius, side="right")
+            sizes = ends - np.searchsorted(self.position, level - self.radius)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_PER_BLOCK)) + 1
+            for block in np.split(np.arange(len(sizes)), cuts):
+                a = np.repeat(self.own[block], sizes[block])
+                b = np.repeat(ends[block] - sizes[block].cumsum(), sizes[block]) + np.arange(len(a))
+                squared = (self.x[a] - self.x[b]) ** 2 + (self.y[a] - self.y[b]) ** 2
+                close = squared <= self.radius**2
+                yield a[close], b[close], np.sqrt(squared[close])

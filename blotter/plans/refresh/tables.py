@@ -21,7 +21,7 @@ PREVIEW_ROWS = 100
 
 
 def register_raw_table(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Give a dataset's reports a table name. Their files are neither copied nor ever changed."""
+    """Give a dataset's reports a table name. Their files stay where and as they are."""
     location = absolute_path(spark, f"{data_dir}/incidents.parquet")
     StagedTable(spark, location, INCIDENT_SCHEMA).publish(table)
 

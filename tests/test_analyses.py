@@ -6,11 +6,13 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
+import pytest
+
 from blotter.operators.fields import point_counts
 from blotter.plans.dashboards.districts import comparison_periods
 from blotter.plans.dashboards.release import pooled_counts, public_release_counts
 from blotter.plans.maps.patrols import choose_posts
-from blotter.plans.patterns import near_repeats
+from blotter.plans.patterns import density, near_repeats
 from blotter.plans.patterns.density import cluster_points
 from blotter.plans.patterns.linking import link_series
 from blotter.plans.patterns.near_repeats import pair_counts
@@ -75,7 +77,9 @@ def test_series_are_the_chains_of_all_close_pairs(spark):
     assert rows_of(result) == [(key, first, sizes[first]) for key, first in series.items()]
 
 
-def test_density_clusters_match_the_textbook_definition(spark):
+@pytest.mark.parametrize("many_points", [0, 10**6], ids=["three passes", "two passes"])
+def test_density_clusters_match_the_textbook_definition(spark, monkeypatch, many_points):
+    monkeypatch.setattr(density, "_MANY_POINTS", many_points)
     spots = random_spots(700, feet=200, days=1) + random_spots(200, feet=20, days=1)
     counts = Counter(point for _, _, point in spots)
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from blotter.operators import bounded
 from blotter.operators.bounded import TooManyRows, collect_at_most, sized_for_join, small_table
+from blotter.operators.boxes import clique_side
 from blotter.operators.components import connected_components
 from blotter.operators.fields import typed_fields
 from blotter.operators.polygons import with_enclosing_polygon
 from blotter.operators.proximity import (
     INLINE_SITES,
     Site,
-    clique_side,
     with_nearest_site,
     within_reach,
     within_reach_of_sites,
