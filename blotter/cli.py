@@ -32,7 +32,7 @@ from blotter.sources.warehouse import (
     replace_table,
     superseded_folders,
 )
-from blotter.storage import materialize
+from blotter.storage import materialize, scratch_scope
 from blotter.streaming.ingest import start_file_ingest
 from blotter.streaming.running import StreamRun
 
@@ -191,13 +191,14 @@ def _query(
     output: str | None = None,
 ) -> None:
     """Run a ready-made query, and show the result, replace a table or write a new folder."""
-    result = QUERIES[name](spark, data)
-    if table:
-        replace_table(result, table)
-    elif output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    with scratch_scope():
+        result = QUERIES[name](spark, data)
+        if table:
+            replace_table(result, table)
+        elif output:
+            result.write.parquet(output)
+        else:
+            result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -63,6 +63,15 @@ def typed_fields(
     return selected
 
 
+def dated_within(reports: DataFrame, first_year: int = 1, last_year: int = 9999) -> DataFrame:
+    """Drop the reports of other years by a look at the text, before any of their fields is parsed.
+
+    Reports without a valid time may be among those that are kept.
+    """
+    year = F.substring(F.substring_index("date_text", "/", -1), 1, 4)
+    return reports.where(year.between(f"{first_year:04}", f"{last_year:04}"))
+
+
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep later filters from evaluating the expressions behind these columns a second time.
 

@@ -36,7 +36,7 @@ def open_ledger(incidents: DataFrame, ledger: str, marts: MartTables) -> None:
     opening = entries.withColumns({"taken_back": nothing, "batch": F.lit(0)})
     replace_table(opening, ledger, _BY_BATCH, {_LAST_BATCH: "0"})
     for key, mart in marts.by_key.items():
-        counts = _summed(_adjustments(read_table(incidents.sparkSession, ledger), key), key)
+        counts = read_table(incidents.sparkSession, ledger).groupBy(f"counted.{key}").count()
         replace_table(counts, mart, properties={_LAST_BATCH: "0"})
 
 
@@ -64,7 +64,13 @@ def adjust_marts(spark: SparkSession, ledger: str, marts: MartTables) -> None:
     latest, entries = _last_batch(spark, ledger), read_table(spark, ledger)
     for key, mart in marts.by_key.items():
         unseen = entries.where(F.col("batch").between(_last_batch(spark, mart) + 1, latest))
-        counts = _summed(read_table(spark, mart).unionByName(_adjustments(unseen, key)), key)
+        counts = (
+            read_table(spark, mart)
+            .unionByName(_adjustments(unseen, key))
+            .groupBy(key)
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") != 0)
+        )
         replace_table(counts, mart, properties={_LAST_BATCH: str(latest)})
 
 
@@ -95,9 +101,5 @@ def _adjustments(entries: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _summed(adjustments: DataFrame, key: str) -> DataFrame:
-    return adjustments.groupBy(key).agg(F.sum("count").alias("count")).where(F.col("count") != 0)
-
-
 def _last_batch(spark: SparkSession, table: str) -> int:
     return int(table_properties(spark, table)[_LAST_BATCH])

@@ -27,7 +27,7 @@ def resident_rates(
         for_each(taken, "calendar_year", years)
         .where(F.col("census_year") <= F.col("calendar_year"))
         .groupBy("community_area", "calendar_year")
-        .agg(F.max_by("residents", "census_year").alias("residents"))
+        .agg(F.max_by("residents", F.struct("census_year", "residents")).alias("residents"))
     )
     area_year = ["community_area", "calendar_year"]
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import day_numbers
 from blotter.operators.bounded import sized_for_join
-from blotter.operators.fields import typed_fields
+from blotter.operators.fields import dated_within, typed_fields
 from blotter.operators.ranking import commonest, top_counts
 from blotter.operators.series import count_series
 from blotter.schema import EXPORT_YEARS
@@ -84,12 +84,11 @@ def comparison_periods(report_day: date) -> dict[str, tuple[date, date]]:
 
 def compare_periods(incidents: DataFrame, report_day: date) -> DataFrame:
     """Counts per district and category for the periods up to ``report_day`` and those before."""
-    within = {
-        name: F.col("new_date").between(first, last)
-        for name, (first, last) in comparison_periods(report_day).items()
-    }
+    periods = comparison_periods(report_day)
+    within = {name: F.col("new_date").between(*days) for name, days in periods.items()}
+    recent = dated_within(incidents, report_day.year - 1, report_day.year)
     return (
-        typed_fields(incidents, ["new_date"], ["district", "primary_type"])
+        typed_fields(recent, ["new_date"], ["district", "primary_type"])
         .where(F.greatest(*within.values()))
         .groupBy("district", "primary_type")
         .agg(*(F.count_if(condition).alias(name) for name, condition in within.items()))

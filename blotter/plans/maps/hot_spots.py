@@ -98,5 +98,5 @@ def _cells_spanned(beats: DataFrame, side: int) -> tuple[range, range]:
         *(extreme(axis) for axis in _CELL for extreme in (F.min, F.max))
     ).first()
     if west is None:
-        raise ValueError("the beats have no boundary to lay a grid over")
+        return range(0), range(0)
     return range(west, east + 1), range(south, north + 1)

@@ -8,12 +8,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, FeatureHasher, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell
 from blotter.operators.bounded import sized_for_join
-from blotter.operators.fields import typed_fields
+from blotter.operators.fields import dated_within, field, typed_fields
 from blotter.operators.proximity import search_nearest_site
 from blotter.operators.ranking import commonest
 from blotter.sources.datasets import read_incidents
@@ -26,21 +26,21 @@ _WARD_HOLD_OUT_YEAR = 2022
 
 def predict_arrests(incidents: DataFrame, scored_from: int) -> DataFrame:
     """Score the reports from a year on with a logistic regression fitted to the years before."""
-    year = F.year("occurred_at")
     # Arrest rates drift over the years. The drift is followed for three years and no further.
-    decades = F.least(F.greatest(year - scored_from, F.lit(-30)), F.lit(3)) / 10
-    features = ["category", "place", "domestic", "time_of_day", "decades"]
-    reports = typed_fields(
-        incidents, ["occurred_at"], ["id", "arrest", "category", "place", "domestic"]
-    ).withColumns({"time_of_day": _time_of_day(), "decades": decades})
+    decades = F.least(F.greatest(F.year("occurred_at") - scored_from, F.lit(-30)), F.lit(3)) / 10
+    fields = ["category", "place", "domestic"]
+    features = [*fields, "time_of_day", "decades"]
+    earlier, scored = (
+        reports.withColumn("decades", decades)
+        for reports in _split_at_year(incidents, scored_from, ["arrest", *fields])
+    )
     training, seen = materialize_measured(
-        reports.where((year < scored_from) & F.col("arrest").isNotNull())
+        earlier.where(F.col("arrest").isNotNull())
         .groupBy(*features, F.col("arrest").cast("double").alias("label"))
         .count(),
         rows=F.coalesce(F.sum("count"), F.lit(0)),
         arrests=F.coalesce(F.sum(F.col("count") * F.col("label")), F.lit(0)),
     )
-    scored = reports.where(year >= scored_from)
     if 0 < seen["arrests"] < seen["rows"]:
         encode = FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**14)
         # This penalty is a standard normal prior on each coefficient, whatever the number of rows.
@@ -56,19 +56,14 @@ def predict_arrests(incidents: DataFrame, scored_from: int) -> DataFrame:
 
 def predict_categories(incidents: DataFrame, scored_from: int) -> DataFrame:
     """Suggest a category from time and place alone, by naive Bayes on the earlier years."""
-    year = F.year("occurred_at")
-    features = ["place", "domestic", "beat", "time_of_day"]
+    fields = ["place", "domestic", "beat"]
+    features = [*fields, "time_of_day"]
     tokens = F.array(*(F.concat_ws("=", F.lit(name), F.col(name)) for name in features))
-    reports = typed_fields(
-        incidents, ["occurred_at"], ["id", "category", "place", "domestic", "beat"]
-    ).withColumn("time_of_day", _time_of_day())
+    earlier, scored = _split_at_year(incidents, scored_from, ["category", *fields])
     training, seen = materialize_measured(
-        reports.where((year < scored_from) & F.col("category").isNotNull())
-        .groupBy(*features, "category")
-        .count(),
+        earlier.where(F.col("category").isNotNull()).groupBy(*features, "category").count(),
         rows=F.count("*"),
     )
-    scored = reports.where(year >= scored_from)
     if seen["rows"]:
         labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
         stages = [
@@ -91,11 +86,10 @@ def predict_wards(incidents: DataFrame, held_out_year: int, side: int = 250) ->
     Each small cell takes the ward that most of its reports have, which outvotes stray mistakes and
     bounds the model by the map. A point gets the ward of the nearest such cell.
     """
-    reports = typed_fields(incidents, ["x", "y"], ["id", "ward", "incident_year"])
-    to_predict = F.col("ward").isNull() | F.col("incident_year").eqNullSafe(held_out_year)
+    to_predict = field("ward").isNull() | F.col("incident_year").eqNullSafe(held_out_year)
     site = F.struct(F.col("ward").alias("site_id"), "site_x", "site_y")
     sites, seen = materialize_measured(
-        reports.where(~to_predict)
+        typed_fields(incidents.where(~to_predict), ["x", "y", "ward"])
         .groupBy(*grid_cell(side), "ward")
         .agg(F.count("*").alias("count"), F.avg("x").alias("site_x"), F.avg("y").alias("site_y"))
         .groupBy("cell_x", "cell_y")
@@ -103,7 +97,8 @@ def predict_wards(incidents: DataFrame, held_out_year: int, side: int = 250) ->
         .select("site.*"),
         rows=F.count("*"),
     )
-    scored = reports.where(to_predict).select("id", "x", "y", "ward")
+    scored = typed_fields(incidents.where(to_predict), ["x", "y"], ["id", "ward"])
+    scored = scored.select("id", "x", "y", "ward")
     if not seen["rows"]:
         return scored.withColumn("predicted_ward", F.lit(None).cast("int"))
     scored = materialize(scored)
@@ -127,6 +122,10 @@ def ward_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_wards(read_incidents(spark, data_dir), _WARD_HOLD_OUT_YEAR)
 
 
-def _time_of_day() -> Column:
-    """Which three hours of the day a report falls in, as a label."""
-    return F.floor(F.hour("occurred_at") / 3).cast("string")
+def _split_at_year(incidents: DataFrame, year: int, fields: list[str]) -> list[DataFrame]:
+    """The reports before the year and those from it on, with the three hours that each falls in."""
+    time_of_day = F.floor(F.hour("occurred_at") / 3).cast("string")
+    return [
+        typed_fields(part, ["occurred_at"], ["id", *fields]).withColumn("time_of_day", time_of_day)
+        for part in (dated_within(incidents, last_year=year - 1), dated_within(incidents, year))
+    ]

@@ -194,6 +194,7 @@ def _with_rates(exposures: DataFrame, weights: dict[str, np.ndarray]) -> DataFra
     table = small_table(
         exposures.sparkSession, weights.items(), "category string, weights array<double>"
     )
+    # One short row for each of at most _MAX_CATEGORIES categories.
     return exposures.join(F.broadcast(table), "category").withColumns(
         {"background": rate(BACKGROUND), "triggered": rate(TRIGGERS)}
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import squared_length
 from blotter.functions.text import folded
 from blotter.operators.bounded import sized_for_join
-from blotter.operators.fields import computed_once, field, typed_fields
+from blotter.operators.fields import computed_once, dated_within, field, typed_fields
 from blotter.operators.polygons import with_enclosing_polygon
 from blotter.operators.ranking import commonest
 from blotter.sources.datasets import read_dataset, read_incidents
@@ -84,8 +84,8 @@ def counts_on_beat_map(incidents: DataFrame, beats: DataFrame) -> DataFrame:
 
 def beat_shares(incidents: DataFrame, beats: DataFrame, redrawn_in: int) -> DataFrame:
     """How each beat's located reports from before a redrawing divide among today's beats."""
-    rows = typed_fields(incidents, ["calendar_year", "beat", "x", "y"])
-    rows = rows.where(F.col("calendar_year") < redrawn_in)
+    earlier = dated_within(incidents, last_year=redrawn_in - 1)
+    rows = typed_fields(earlier, ["new_date", "beat", "x", "y"])
     return (
         with_enclosing_polygon(rows, beats.select(field("beat"), "boundary"), "beat")
         .groupBy(F.col("beat").alias("old_beat"), F.col("enclosing").alias("current_beat"))

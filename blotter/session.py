@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution splits the hot months of a write and the hot keys of a join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This also sets the size of the files of a large partition.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.session import session_settings
-from blotter.storage import FreshFolder, absolute_path, make_folder, matching_paths, shared_folder
+from blotter.storage import FreshFolder, absolute_path, at_end_of_scope, make_folder, matching_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COLUMN_ORDER = "blotter.columns"
@@ -125,8 +125,10 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 def scratch_namespace(spark: SparkSession) -> str:
     """Create an empty namespace in the shared folder, for a run that must touch no other."""
-    name = f"blotter_{uuid.uuid4().hex}"
-    return create_namespace(spark, name, f"{shared_folder(spark)}/{name}")
+    name = create_namespace(spark, f"blotter_{uuid.uuid4().hex}", FreshFolder(spark, "tables").path)
+    # Its tables are external, so nothing outside its own fresh folder goes with it.
+    at_end_of_scope(lambda: spark.sql(f"DROP NAMESPACE {name} CASCADE"))
+    return name
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

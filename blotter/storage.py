@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -23,6 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and namespaces made inside a ``with`` block when it ends.
+
+    A query's result may read from them, so it has to be used up inside the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def at_end_of_scope(clean_up: Callable[[], object]) -> None:
+    """Run ``clean_up`` when the enclosing :func:`scratch_scope` ends, if there is one."""
+    if scope := _SCOPE.get():
+        scope.callback(clean_up)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -72,9 +94,11 @@ class FreshFolder:
     """A folder under a name that nobody else has. These are all that the library ever removes."""
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
-        parent = (parent or shared_folder(spark)).rstrip("/")
-        self.path = make_folder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        home = parent.rstrip("/") if parent else shared_folder(spark)
+        self.path = make_folder(spark, f"{home}/{label}-{uuid.uuid4().hex}")
         self._file_system, self._location = _on_file_system(spark, self.path)
+        if not parent:
+            at_end_of_scope(self.remove)
 
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import small_table
+from blotter.plans.refresh.tables import register_raw_table
 from blotter.session import session_settings
+from blotter.sources.datasets import read_incidents
 from blotter.sources.warehouse import (
     CURATED,
     append_rows,
@@ -16,11 +18,12 @@ from blotter.sources.warehouse import (
     read_table,
     replace_partitions,
     replace_table,
+    scratch_namespace,
     superseded_folders,
     table_properties,
 )
-from blotter.storage import FreshFolder, shared_folder
-from tests.support import files_by_partition, rows_of
+from blotter.storage import FreshFolder, scratch_scope, shared_folder
+from tests.support import files_by_partition, report, rows_of, write_dataset
 
 JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
 
@@ -137,6 +140,16 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert FreshFolder(spark, "x").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_scratch_space_and_nothing_else(spark, table, tmp_path):
+    data_dir = write_dataset(tmp_path, incidents=[report(id=1)])
+    with scratch_scope():
+        scratch, folder = scratch_namespace(spark), FreshFolder(spark, "x").path
+        register_raw_table(spark, data_dir, f"{scratch}.raw")
+        replace_table(read_table(spark, f"{scratch}.raw"), table)
+    assert not spark.catalog.databaseExists(scratch) and not Path(folder).exists()
+    assert read_table(spark, table).count() == read_incidents(spark, data_dir).count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
