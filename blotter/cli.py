@@ -21,6 +21,7 @@ from blotter.plans.refresh.daily import STAGES, RefreshTables, reconcile, run_re
 from blotter.plans.refresh.load import load_raw_table
 from blotter.plans.refresh.marts import MartTables, publish_category_totals, publish_marts
 from blotter.plans.refresh.shards import write_year_shards
+from blotter.plans.refresh.tables import PREVIEW_ROWS
 from blotter.queries import QUERIES
 from blotter.schema import DATASET_SCHEMAS, EXPORT_YEARS
 from blotter.session import build_session
@@ -105,6 +106,12 @@ def _load(
     load_raw_table(spark, files, table, Dialect(separator, quote, header))
 
 
+@_command("preview")
+def _preview(spark: SparkSession, *, table: str, rows: int = PREVIEW_ROWS) -> None:
+    """Show some rows of a table."""
+    read_table(spark, table).show(rows)
+
+
 @_command("curate")
 def _curate(spark: SparkSession, *, namespace: str, table: str, dated: str, curated: str) -> None:
     """Replace the dated and the curated table from a raw table."""

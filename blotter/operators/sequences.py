@@ -16,14 +16,14 @@ from blotter.storage import materialize
 
 def with_previous_time(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``previous_time``, that of the key's preceding event. A key's times must be distinct."""
-    within = _within_stretch(keys, time)
+    within, seams = _in_order(keys, "_stretch", time), _in_order(keys, "_lane", time)
     previous = F.col("previous_time")
-    local = events.withColumn("_stretch", _stretch(time)).withColumns(
-        {"previous_time": F.lag(time).over(within), "_next": F.lead(time).over(within)}
-    )
-    seams = _across_stretches(keys, time, previous.isNull() | F.col("_next").isNull())
-    return local.withColumn("previous_time", F.coalesce(previous, F.lag(time).over(seams))).drop(
-        "_stretch", "_next"
+    return (
+        events.withColumn("_stretch", _stretch(time))
+        .withColumn("previous_time", F.lag(time).over(within))
+        .withColumn("_lane", _lane(previous.isNull() | F.lead(time).over(within).isNull()))
+        .withColumn("previous_time", F.coalesce(previous, F.lag(time).over(seams)))
+        .drop("_stretch", "_lane")
     )
 
 
@@ -32,7 +32,7 @@ def collapse_runs(states: DataFrame, keys: Sequence[str], time: str, state: str)
 
     A key's times must be distinct and ``state`` never null.
     """
-    within = _within_stretch(keys, time)
+    within, seams = _in_order(keys, "_stretch", time), _in_order(keys, "_lane", time)
     local = (
         states.withColumn("_stretch", _stretch(time))
         .withColumn("_repeats", F.col(state).eqNullSafe(F.lag(state).over(within)))
@@ -41,7 +41,6 @@ def collapse_runs(states: DataFrame, keys: Sequence[str], time: str, state: str)
     )
     # A stretch's first row may only continue the run before it, which then ends at the second.
     at_seam = (F.col("_place") <= 2) | F.col("until").isNull()
-    seams = Window.partitionBy(*keys, "_lane").orderBy(time)
     return (
         local.withColumn("_lane", _lane(at_seam))
         .withColumn("_repeats", F.col(state).eqNullSafe(F.lag(state).over(seams)))
@@ -81,14 +80,10 @@ def _stretch(time: str) -> Column:
     return F.col(time).cast("date")
 
 
-def _within_stretch(keys: Sequence[str], time: str) -> WindowSpec:
-    return Window.partitionBy(*keys, "_stretch").orderBy(time)
+def _in_order(keys: Sequence[str], part: str, time: str) -> WindowSpec:
+    return Window.partitionBy(*keys, part).orderBy(time)
 
 
 def _lane(at_seam: Column) -> Column:
     """Rows at a seam share the null lane of their key; all others stay with their stretch."""
     return F.when(~at_seam, F.col("_stretch"))
-
-
-def _across_stretches(keys: Sequence[str], time: str, at_seam: Column) -> WindowSpec:
-    return Window.partitionBy(*keys, _lane(at_seam)).orderBy(time)

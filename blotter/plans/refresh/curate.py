@@ -10,11 +10,11 @@ from blotter.functions.times import month_of
 from blotter.operators.dating import with_dates
 from blotter.operators.fields import field
 from blotter.plans.refresh.tables import register_raw_table
+from blotter.sources.catalog import qualified_name
 from blotter.sources.datasets import read_incidents
 from blotter.sources.warehouse import (
     CURATED,
     Layout,
-    qualified_name,
     read_table,
     replace_table,
     scratch_namespace,

@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dating import with_dates
 from blotter.plans.refresh.tables import register_raw_table
+from blotter.sources.catalog import qualified_name
 from blotter.sources.connectors import ConnectedTable
 from blotter.sources.datasets import read_incidents
-from blotter.sources.warehouse import (
-    CURATED,
-    qualified_name,
-    read_table,
-    replace_table,
-    scratch_namespace,
-)
+from blotter.sources.warehouse import CURATED, read_table, replace_table, scratch_namespace
 from blotter.storage import FreshFolder
 
 

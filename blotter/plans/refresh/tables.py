@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schema import INCIDENT_SCHEMA
+from blotter.sources.catalog import qualified_name
 from blotter.sources.datasets import read_incidents
 from blotter.sources.warehouse import (
     FLAT,
     Layout,
     StagedTable,
-    qualified_name,
     read_table,
     replace_table,
     scratch_namespace,

@@ -40,6 +40,7 @@ class Dialect:
             "sep": self.separator,
             "quote": self.quote,
             "escape": self.quote,
+            "charToEscapeQuoteEscaping": self.quote,
             "header": self.header,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,

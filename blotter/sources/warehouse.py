@@ -7,11 +7,9 @@ read the table that it replaces. A table must have only one writer at a time.
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.session import session_settings
+from blotter.sources.catalog import (
+    forget_table,
+    published_name,
+    qualified_name,
+    sql_literal,
+    take_over_name,
+)
 from blotter.storage import FreshFolder, absolute_path, at_end_of_scope, make_folder, matching_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COLUMN_ORDER = "blotter.columns"
-_TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class Layout:
 
     def holding(self, values: Collection) -> Column:
         """A filter that prunes a scan to the given partitions; ``None`` is the null partition."""
-        literals = ", ".join(_literal(value) for value in values if value is not None)
+        literals = ", ".join(sql_literal(value) for value in values if value is not None)
         named = F.expr(f"{self.partition_by} IN ({literals})") if literals else F.lit(False)
         return named | F.col(self.partition_by).isNull() if None in values else named
 
@@ -94,32 +98,27 @@ class StagedTable:
         kept_partitions: Collection[str] = (),
     ) -> None:
         """Make these files, and the given folders of earlier partitions, the table ``name``."""
-        spark, successor = self.spark, f"{_checked(name)}__next"
+        spark, successor = self.spark, f"{qualified_name(name)}__next"
         settings = {**(properties or {}), _COLUMN_ORDER: ",".join(self.schema.names)}
-        assignments = ", ".join(f"{_quoted(key)} = {_quoted(settings[key])}" for key in settings)
+        assignments = ", ".join(" = ".join(map(sql_literal, entry)) for entry in settings.items())
         partitioning = "".join(f"PARTITIONED BY ({key})" for key in self.layout.partition_columns)
-        _forget(spark, successor)
+        forget_table(spark, successor)
         spark.sql(
             f"CREATE TABLE {successor} ({self.schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(self.folder)} TBLPROPERTIES ({assignments})"
+            f"LOCATION {sql_literal(self.folder)} TBLPROPERTIES ({assignments})"
         )
         if partitioning:
             spark.catalog.recoverPartitions(successor)
         if kept_partitions:
             clauses = (_partition_clause(self.layout, folder) for folder in kept_partitions)
             spark.sql(f"ALTER TABLE {successor} ADD {' '.join(clauses)}")
-        _take_over_name(spark, successor, name)
-
-
-def qualified_name(*parts: str | None) -> str:
-    """Join the given parts of catalog, namespace and table into one checked name."""
-    return _checked(".".join(part for part in parts if part))
+        take_over_name(spark, successor, name)
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create a namespace unless it exists, under ``location`` or else in the warehouse folder."""
-    placement = f"LOCATION {_quoted(absolute_path(spark, location))}" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_checked(name)} {placement}")
+    placement = f"LOCATION {sql_literal(absolute_path(spark, location))}" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified_name(name)} {placement}")
     return name
 
 
@@ -133,12 +132,12 @@ def scratch_namespace(spark: SparkSession) -> str:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the table has been published."""
-    return spark.catalog.tableExists(_published_name(spark, name))
+    return spark.catalog.tableExists(published_name(spark, name))
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """The properties published together with the table's rows; none if there is no table."""
-    name = _published_name(spark, name)
+    name = published_name(spark, name)
     if not spark.catalog.tableExists(name):
         return {}
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
@@ -146,7 +145,7 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table as last published, with the partition column in its declared place."""
-    name = _published_name(spark, name)
+    name = published_name(spark, name)
     spark.catalog.refreshTable(name)
     columns = table_properties(spark, name).get(_COLUMN_ORDER, "*").split(",")
     return spark.table(name).select(columns)
@@ -215,7 +214,7 @@ def replace_partitions(
 def append_rows(rows: DataFrame, name: str, layout: Layout = FLAT) -> None:
     """Add rows to an existing table as new files."""
     spark = rows.sparkSession
-    name = _published_name(spark, name)
+    name = published_name(spark, name)
     spark.catalog.refreshTable(name)
     with session_settings(spark, layout.write_settings):
         layout.arrange(rows).select(spark.table(name).columns).write.insertInto(name)
@@ -227,41 +226,30 @@ def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     They are left in place, because queries that started earlier may still be reading them. This
     list is for the storage's own housekeeping, to be taken while no job writes the table.
     """
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_published_name(spark, name)}")
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {published_name(spark, name)}")
     location = details.where(F.col("col_name") == "Location").collect()[-1].data_type
-    in_use = {absolute_path(spark, folder) for folder in _data_folders(read_table(spark, name))}
-    needed = {absolute_path(spark, location), *in_use, *map(posixpath.dirname, in_use)}
+    in_use = set(map(_within_versions, [location, *_data_folders(read_table(spark, name))]))
+    needed = in_use | {posixpath.dirname(folder) for folder in in_use}
     versions = f"{_versions_folder(spark, name)}/version-*"
-    partitions = matching_paths(spark, f"{versions}/*=*")
-    folders = matching_paths(spark, versions)
-    folders += [folder for folder in partitions if posixpath.dirname(folder) in needed]
-    return sorted(set(folders) - needed)
-
-
-def _checked(name: str) -> str:
-    if not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"not a table or namespace name: {name!r}")
-    return name
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _literal(value: date | int | str | None) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, date):
-        return f"DATE '{value.isoformat()}'"
-    return _quoted(value) if isinstance(value, str) else str(value)
+    folders = matching_paths(spark, versions) + [
+        partition
+        for partition in matching_paths(spark, f"{versions}/*=*")
+        if _within_versions(posixpath.dirname(partition)) in needed
+    ]
+    return sorted(folder for folder in folders if _within_versions(folder) not in needed)
 
 
 def _versions_folder(spark: SparkSession, name: str) -> str:
-    namespace, _, table = _checked(name).rpartition(".")
+    namespace, _, table = qualified_name(name).rpartition(".")
     database = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase())
     return f"{database.locationUri}/{table.lower()}.versions"
 
 
+def _within_versions(folder: str) -> str:
+    """A folder from its version on, which is the same however the file system is spelled."""
+    return folder.rpartition(".versions/")[2]
+
+
 def _new_version_folder(spark: SparkSession, name: str) -> str:
     return FreshFolder(spark, "version", _versions_folder(spark, name)).path
 
@@ -276,37 +264,5 @@ def _partition_value(folder: str) -> str | None:
 
 
 def _partition_clause(layout: Layout, folder: str) -> str:
-    value = _literal(_partition_value(folder))
-    return f"PARTITION ({layout.partition_by} = {value}) LOCATION {_quoted(folder)}"
-
-
-def _published_name(spark: SparkSession, name: str) -> str:
-    """The table itself, or its outgoing version if a takeover stopped between its two renames."""
-    exists, outgoing = spark.catalog.tableExists, f"{_checked(name)}__outgoing"
-    return outgoing if not exists(name) and exists(outgoing) else name
-
-
-def _take_over_name(spark: SparkSession, successor: str, name: str) -> None:
-    outgoing = f"{name}__outgoing"
-    if spark.catalog.tableExists(name):
-        _require_external(spark, name)
-        _forget(spark, outgoing)
-        spark.sql(f"ALTER TABLE {name} RENAME TO {_within_catalog(outgoing)}")
-    spark.sql(f"ALTER TABLE {successor} RENAME TO {_within_catalog(name)}")
-    _forget(spark, outgoing)
-
-
-def _within_catalog(name: str) -> str:
-    return ".".join(name.split(".")[-2:])
-
-
-def _forget(spark: SparkSession, name: str) -> None:
-    """Drop a table's catalog entry. Its files stay."""
-    if spark.catalog.tableExists(name):
-        _require_external(spark, name)
-        spark.sql(f"DROP TABLE {name}")
-
-
-def _require_external(spark: SparkSession, name: str) -> None:
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; replacing it would delete its data")
+    value = sql_literal(_partition_value(folder))
+    return f"PARTITION ({layout.partition_by} = {value}) LOCATION {sql_literal(folder)}"

@@ -35,6 +35,7 @@ def test_the_stages_one_by_one(spark, run, namespace, tmp_path, capsys):
     for _ in range(2):
         run("load --files ~/in/*.csv --table @.raw")
     run("curate --namespace @ --table raw --dated @.dated --curated @.curated")
+    run("preview --table @.curated --rows 1")
     run("compact --table @.curated")
     run("publish-marts --curated @.curated --by-category @.categories --by-day @.days")
     run("category-totals --namespace @ --table raw --target @.totals --staging ~/staging")
@@ -43,7 +44,8 @@ def test_the_stages_one_by_one(spark, run, namespace, tmp_path, capsys):
     for table in ("categories", "totals"):
         assert rows_of(read_table(spark, f"{namespace}.{table}")) == [("THEFT", 2)]
     assert (tmp_path / "out" / "shard_year=2020").is_dir()
-    assert capsys.readouterr().out.count("raw.versions/") == 1
+    printed = capsys.readouterr().out
+    assert printed.count("THEFT") == printed.count("raw.versions/") == 1
 
 
 def test_a_damaged_delivery(spark, run, namespace, tmp_path):

@@ -49,7 +49,7 @@ def test_any_record_that_a_csv_writer_produces_is_read_back(spark, reports):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(reports_with_text('",\\ #a\r\n\té😀'))
+@given(reports_with_text('",\\ #a\r\n\t\x00é😀'))
 def test_year_shards_keep_every_value(spark, tmp_path_factory, reports):
     destination = str(tmp_path_factory.mktemp("shards"))
     write_year_shards(frame(spark, reports), destination)

@@ -23,7 +23,9 @@ from blotter.operators.proximity import (
 from blotter.operators.quantiles import nearest_rank, order_statistics
 from blotter.operators.sequences import collapse_runs, with_next_marked_time, with_previous_time
 from blotter.operators.series import fill_gaps, recorded_days
+from blotter.session import session_settings
 from blotter.sources.datasets import read_incidents
+from blotter.storage import materialize
 from tests.support import dataset, plan_of, rows_of
 
 
@@ -85,6 +87,16 @@ def test_the_next_marked_time_is_found_in_any_later_stretch(spark, timelines):
     assert rows_of(result) == rows_of(expected)
 
 
+def test_the_timeline_of_a_single_hot_key_is_shared_among_tasks(spark):
+    at = F.expr("TIMESTAMP_NTZ '2021-01-01' + id * INTERVAL 5 MINUTES")
+    hot = spark.range(40_000).select((F.col("id") < 0).alias("key"), at.alias("at"), "id")
+    results = with_previous_time(hot, ["key"], "at"), collapse_runs(hot, ["key"], "at", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for result in results:
+            per_task = materialize(result).groupBy(F.spark_partition_id()).count()
+            assert max(count for _, count in per_task.collect()) < 16_000
+
+
 def test_order_statistics_across_bands(spark, dice):
     histogram = [
         (key, value, dice.randint(1, 9))
