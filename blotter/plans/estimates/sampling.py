@@ -31,20 +31,23 @@ def stratified_sample(table: DataFrame, stratum: str, fraction: float, seed: int
     tickets = materialize(rows.groupBy("_stratum", "_luck").agg(F.count("*").alias("_copies")))
     strata = sized_for_join(
         tickets.groupBy("_stratum").agg(
-            (F.sum(copies) / F.greatest(F.sum(drawn), F.lit(1))).alias("weight"),
+            F.sum(copies).alias("_rows"),
             F.when(F.sum(drawn) == 0, F.min_by(luck, luck / copies)).alias("_stand_in"),
         )
     )
     repeated = broadcast_if_small(tickets.where((copies > 1) & (drawn > 0)))
-    sample = (
+    sample = materialize(
         rows.join(repeated, ["_stratum", "_luck"], "left")
         .fillna(1, ["_copies"])
         .join(strata, "_stratum")
         .where((drawn > 0) | (luck == F.col("_stand_in")))
-        .groupBy(*table.columns, "weight", "_luck")
+        .groupBy(*table.columns, "_stratum", "_rows", "_luck")
         .agg(F.count("*").alias("_copies"))
+        .withColumn("_times", F.greatest(drawn, F.lit(1)))
     )
-    return _repeat(sample, F.greatest(drawn, F.lit(1))).select(*table.columns, "weight")
+    weights = sample.groupBy("_stratum").agg((F.max("_rows") / F.sum("_times")).alias("weight"))
+    weighted = sample.join(broadcast_if_small(weights), "_stratum")
+    return _repeated(weighted).select(*table.columns, "weight")
 
 
 def lite_table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +62,12 @@ def _luck(columns: list[str], seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *content), 11) / float(2**53)
 
 
-def _repeat(rows: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row, sharing the copies of a much repeated one among tasks."""
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row ``_times`` over, sharing the copies of a much repeated one among tasks."""
     firsts = F.sequence(F.lit(1), "_times", F.lit(_COPIES_PER_TASK))
     last = F.least(F.col("_first") + _COPIES_PER_TASK - 1, "_times")
     return (
-        rows.withColumn("_times", times)
-        .withColumn("_first", F.explode(firsts))
+        rows.withColumn("_first", F.explode(firsts))
         .repartition("_luck", "_first")
         .withColumn("_copy", F.explode(F.sequence("_first", last)))
     )

@@ -22,7 +22,8 @@ from blotter.sources.datasets import read_incidents
 from blotter.storage import materialize
 
 _RADII_PER_TILE = 8
-_SPOTS_PER_BUNDLE = 20_000
+_SPOTS_PER_BUNDLE = 40_000
+_MOST_TASKS = 50_000
 _PAIRS_PER_BLOCK = 100_000
 _TILE = ["category", "slot", "tile_x", "tile_y"]
 _COUNTS = "primary_type string, distance_band long, days_apart long, pairs long"
@@ -46,7 +47,7 @@ def pair_counts(
         .count()
     )
     bundles = spots.count() // _SPOTS_PER_BUNDLE + 1
-    tasks = min(bundles, 4 * incidents.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(bundles, _MOST_TASKS)
     classes = [F.col(name).cast("int").alias(name) for name in ("distance_band", "days_apart")]
 
     def count_bundle(table: pa.Table) -> pa.Table:
