@@ -71,10 +71,11 @@ def _refresh(
     location: str | None = None,
     run_id: str | None = None,
     last_stage: str = STAGES[-1],
+    min_share: float = 0.0,
 ) -> None:
     """Rebuild the raw table, the curated table and both count tables from CSV files."""
     tables = RefreshTables.in_namespace(create_namespace(spark, namespace, location))
-    run_refresh(spark, files, tables, run_id=run_id, last_stage=last_stage)
+    run_refresh(spark, files, tables, run_id=run_id, last_stage=last_stage, min_share=min_share)
     if last_stage == STAGES[-1]:
         reconcile(spark, tables).show()
 
@@ -225,5 +226,5 @@ def _parsing_of(option: inspect.Parameter) -> dict:
     if option.annotation is bool:
         return {**parsing, "action": argparse.BooleanOptionalAction}
     choices = {"name": QUERIES, "last_stage": STAGES}.get(option.name)
-    kind = int if option.annotation is int else str
+    kind = option.annotation if option.annotation in (int, float) else str
     return {**parsing, "type": kind, "choices": choices, "metavar": option.name.upper()}

@@ -26,7 +26,7 @@ from blotter.operators.bounded import (
 from blotter.operators.fields import typed_fields
 from blotter.operators.series import recorded_days
 from blotter.sources.datasets import read_incidents
-from blotter.storage import materialize
+from blotter.storage import materialize, materialize_measured
 
 # The first and last day of each band of time since a triggering report.
 LAG_BANDS = ((1, 3), (4, 10), (11, 28))
@@ -126,11 +126,12 @@ def _exposures(incidents: DataFrame, side: int) -> DataFrame:
     city = recorded_days(daily)
     first, last = min(city, default=0), max(city, default=0)
     daily = daily.where(F.col("day_number").between(first, last))
-    cells = daily.select("cell_x", "cell_y").distinct().count()
-    floors = daily.groupBy("category").agg((F.sum("count") / max(cells, 1)).alias("floor"))
-    tomorrow = daily.groupBy(*_PLACE).agg(
-        F.lit(last + 1).alias("day_number"), F.lit(0).alias("here")
+    places, seen = materialize_measured(
+        daily.groupBy(*_PLACE).agg(F.sum("count").alias("count")),
+        cells=F.count_distinct("cell_x", "cell_y"),
     )
+    floors = places.groupBy("category").agg((F.sum("count") / max(seen["cells"], 1)).alias("floor"))
+    tomorrow = places.select(*_PLACE, F.lit(last + 1).alias("day_number"), F.lit(0).alias("here"))
     is_own = (F.col("dx") == 0) & (F.col("dy") == 0)
     spread = (
         daily.withColumn("dx", each_within(F.lit(0), 1))
@@ -160,6 +161,10 @@ def _exposures(incidents: DataFrame, side: int) -> DataFrame:
     calendar = small_table(incidents.sparkSession, shares, "day_number int, day_share double")
     return (
         spread.unionByName(tomorrow, allowMissingColumns=True)
+        .join(broadcast_if_small(places.select(_PLACE)), _PLACE, "left_semi")
+        .repartition(*_PLACE)
+        .groupBy(*_PLACE, "day_number")
+        .agg(*(F.sum(where).alias(where) for where in _CELLS_IN))
         .select(
             *_PLACE,
             F.col("here").alias("count"),

@@ -24,9 +24,12 @@ from blotter.sources.warehouse import (
     CURATED,
     FLAT,
     Layout,
+    StagedTable,
     read_table,
     replace_table,
     scratch_namespace,
+    stage_table,
+    table_exists,
     table_properties,
 )
 
@@ -35,6 +38,9 @@ STAGES = ("raw", "curated", "category", "daily")
 _RUN_ID = "blotter.run_id"
 _log = logging.getLogger(__name__)
 
+# A stage writes the next version of the table that it is given, and leaves it unpublished.
+_Stage = Callable[[str], StagedTable]
+
 
 @dataclass(frozen=True)
 class RefreshTables:
@@ -64,29 +70,42 @@ def run_refresh(
     last_stage: str = STAGES[-1],
     dialect: Dialect = STANDARD_CSV,
     allow_no_files: bool = False,
+    min_share: float = 0.0,
 ) -> list[str]:
     """Rebuild the tables from the files that match ``pattern``, and return the stages that ran.
 
     The first stage checks every field of every record, times included, so a faulty delivery changes
-    no table at all. Pass the ``run_id`` of a run that failed, or that was ended at an earlier
-    ``last_stage``, to resume it.
+    no table at all. Nor does one with less than ``min_share`` of the rows loaded before, which is
+    how a missing file shows. Pass the ``run_id`` of a run that failed, or that was ended at an
+    earlier ``last_stage``, to resume it.
     """
-    run_id = run_id or uuid.uuid4().hex
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "raw": lambda: read_reports(
+
+    def load(table: str) -> StagedTable:
+        reports = read_reports(
             spark, pattern, dialect, check_dates=True, allow_no_files=allow_no_files
-        ),
-        "curated": lambda: with_dates(read_table(spark, tables.raw)),
-        "category": lambda: category_counts(read_table(spark, tables.curated)),
-        "daily": lambda: daily_counts(read_table(spark, tables.curated)),
+        )
+        staged = stage_table(reports, table)
+        if min_share and table_exists(spark, table):
+            rows, before = staged.read().count(), read_table(spark, table).count()
+            if rows < min_share * before:
+                raise ValueError(f"the delivery has only {rows} rows where {table} has {before}")
+        return staged
+
+    def derive(build: Callable[[DataFrame], DataFrame], source: str, layout: Layout) -> _Stage:
+        return lambda table: stage_table(build(read_table(spark, source)), table, layout)
+
+    stages = {
+        "raw": load,
+        "curated": derive(with_dates, tables.raw, CURATED),
+        "category": derive(category_counts, tables.curated, FLAT),
+        "daily": derive(daily_counts, tables.curated, FLAT),
     }
-    ran = []
-    for stage in STAGES[: STAGES.index(last_stage) + 1]:
-        table = tables.by_stage[stage]
+    run_id, ran = run_id or uuid.uuid4().hex, []
+    for name in STAGES[: STAGES.index(last_stage) + 1]:
+        table = tables.by_stage[name]
         if ran or table_properties(spark, table).get(_RUN_ID) != run_id:
-            _log.info("run %s builds %s", run_id, table)
-            _run_stage(builders[stage], table, CURATED if stage == "curated" else FLAT, run_id)
-            ran.append(stage)
+            _run_stage(stages[name], table, run_id)
+            ran.append(name)
     return ran
 
 
@@ -141,9 +160,10 @@ def refresh_over_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, tables.curated).groupBy("month", "primary_type").count()
 
 
-def _run_stage(build: Callable[[], DataFrame], table: str, layout: Layout, run_id: str) -> None:
+def _run_stage(stage: _Stage, table: str, run_id: str) -> None:
+    _log.info("run %s builds %s", run_id, table)
     try:
-        replace_table(build(), table, layout, {_RUN_ID: run_id})
+        stage(table).publish(table, {_RUN_ID: run_id})
     except (PySparkException, Py4JJavaError, OSError) as error:
         _log.warning("building %s failed and is tried once more: %s", table, error)
-        replace_table(build(), table, layout, {_RUN_ID: run_id})
+        stage(table).publish(table, {_RUN_ID: run_id})

@@ -27,7 +27,7 @@ def run(spark, namespace, tmp_path):
 
 def test_the_daily_job_in_two_sittings(run, capsys):
     run("refresh --files ~/in/*.csv --namespace @_new --location ~/w --run-id a --last-stage raw")
-    assert run("refresh --files ~/gone/*.csv --namespace @_new --run-id a") == 0
+    assert run("refresh --files ~/gone/*.csv --namespace @_new --run-id a --min-share .9") == 0
     assert "|category|1|2|" in capsys.readouterr().out.replace(" ", "")
 
 

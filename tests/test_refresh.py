@@ -12,7 +12,7 @@ from blotter.plans.refresh.load import load_raw_table
 from blotter.plans.refresh.marts import publish_category_totals
 from blotter.plans.refresh.tables import preview_limit
 from blotter.sources.datasets import read_incidents
-from blotter.sources.warehouse import read_table, replace_table
+from blotter.sources.warehouse import read_table, replace_table, stage_table
 from blotter.storage import shared_folder
 from tests.support import (
     HEADER,
@@ -62,13 +62,13 @@ def contents(spark, tables):
 def fail_to_build(monkeypatch, table, times):
     attempts = []
 
-    def replace(rows, name, *arguments):
+    def stage(rows, name, *arguments):
         if name == table and len(attempts) < times:
             attempts.append(name)
             raise OSError("storage is away")
-        replace_table(rows, name, *arguments)
+        return stage_table(rows, name, *arguments)
 
-    monkeypatch.setattr(daily, "replace_table", replace)
+    monkeypatch.setattr(daily, "stage_table", stage)
 
 
 def test_a_refresh_leaves_nothing_of_the_day_before(spark, tables, today):
@@ -98,6 +98,15 @@ def test_headers_alone_give_empty_tables(spark, tables, tmp_path):
     assert {row[1:] for row in rows_of(reconcile(spark, tables))} == {(0, 0)}
 
 
+def test_a_delivery_that_has_shrunk_too_much_is_refused(spark, tables, tmp_path):
+    before = contents(spark, tables)
+    write_csv(tmp_path / "half.csv", TODAY[:1])
+    with pytest.raises(ValueError, match="only 1 rows"):
+        run_refresh(spark, f"{tmp_path}/*.csv", tables, min_share=0.9)
+    assert contents(spark, tables) == before
+    assert len(run_refresh(spark, f"{tmp_path}/*.csv", tables, min_share=0.5)) == 4
+
+
 def test_a_stage_that_fails_once_is_tried_again(spark, tables, today, monkeypatch):
     fail_to_build(monkeypatch, tables.curated, times=1)
     run_refresh(spark, today, tables)
