@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,15 +44,14 @@ def for_each(rows: DataFrame, step: str, steps: range) -> DataFrame:
 def recorded_days(counts: DataFrame, longest_pause: int = 90) -> dict[int, int]:
     """The total ``count`` per ``day_number``, in order, over the period that the records cover.
 
-    That is the fullest stretch of days without a longer pause, so that a report with a mistyped
-    year is not taken for the beginning or the end of the records.
+    A few reports that lie more than a pause before or after all the rest have a mistyped year. They
+    are not taken for the beginning or the end of the records.
     """
     totals = collect_at_most(counts.groupBy("day_number").sum("count"), CALENDAR_DAYS, "days")
-    stretches: list[dict[int, int]] = [{}]
-    previous = None
-    for day, count in sorted(totals):
-        if previous is not None and day - previous > longest_pause:
-            stretches.append({})
-        stretches[-1][day] = count
-        previous = day
-    return max(stretches, key=lambda stretch: sum(stretch.values()))
+    if not totals:
+        return {}
+    days = pd.Series(dict(sorted(totals)))
+    stretch = (days.index.to_series().diff() > longest_pause).cumsum()
+    in_stretch = days.groupby(stretch).transform("sum")
+    covered = days.index[in_stretch >= in_stretch.max() / 100]
+    return days.loc[covered.min() : covered.max()].to_dict()

@@ -179,10 +179,11 @@ def test_gaps_are_filled_for_every_key(spark):
     assert rows_of(fill_gaps(counts, ["k"], "s", range(3))) == expected
 
 
-def test_stray_dates_do_not_stretch_the_recorded_period(spark):
-    counts = [(-9000, 1), (100, 2), (100, 1), (150, 4), (40_000, 1)]
+def test_the_recorded_period_spans_a_gap_but_not_stray_dates(spark):
+    counts = [(-9000, 1), (100, 200), (100, 100), (150, 4), (900, 50), (40_000, 1)]
     daily = small_table(spark, counts, "day_number int, count long")
-    assert recorded_days(daily) == {100: 3, 150: 4}
+    assert recorded_days(daily) == {100: 300, 150: 4, 900: 50}
+    assert recorded_days(daily.limit(0)) == {}
 
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
