@@ -1,6 +1,5 @@
 """Helpers for building small inputs and comparing results. All reports built here are made up."""
 
-import contextlib
 import csv
 import io
 import math
@@ -100,9 +99,8 @@ def files_by_partition(spark: SparkSession, table: str) -> dict[str, set[str]]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan in full."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:

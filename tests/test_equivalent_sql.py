@@ -1,6 +1,7 @@
 """Every query that SQL can state is compared with that statement, on usual and on awkward data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -31,17 +32,31 @@ def with_valid_times(tmp_path_factory):
     return write_awkward_dataset(tmp_path_factory.mktemp("valid"), invalid_times=False)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_generated_data(spark, name):
-    result = QUERIES[name](spark, dataset("sf0.001"))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, STATEMENTS[name], dataset("sf0.001"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, with_invalid_times, with_valid_times):
+    """Start all selected comparisons. Small queries mostly wait, so several run side by side."""
+
+    def compare(name, data):
+        awkward = with_valid_times if name in FAILING_ON_INVALID_TIMES else with_invalid_times
+        data_dir = awkward if data == "awkward" else dataset(data)
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sf0.001", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data(spark, name, with_invalid_times, with_valid_times):
-    data_dir = with_valid_times if name in FAILING_ON_INVALID_TIMES else with_invalid_times
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_the_query_returns_what_its_statement_does(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(FAILING_ON_INVALID_TIMES))
