@@ -40,6 +40,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**_SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the caller's values back afterwards."""

@@ -5,10 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from blotter.session import session_settings
+
+# Once a table is written, nothing reads the shuffle files that led to it again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders and namespaces made inside a ``with`` block when it ends.
+    """Remove the checkpoints, scratch folders and namespaces of a ``with`` block when it ends.
 
     A query's result may read from them, so it has to be used up inside the block.
     """
@@ -48,7 +53,12 @@ def at_end_of_scope(clean_up: Callable[[], object]) -> None:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if _SCOPE.get():
+        written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        file_system, location = _on_file_system(rows.sparkSession, written)
+        at_end_of_scope(lambda: file_system.delete(location, True))
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -91,7 +101,10 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 class FreshFolder:
-    """A folder under a name that nobody else has. These are all that the library ever removes."""
+    """A folder under a name that nobody else has; a ``with`` block removes it at its end.
+
+    These folders and its own checkpoints are all that the library ever removes.
+    """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         home = parent.rstrip("/") if parent else shared_folder(spark)
@@ -100,6 +113,19 @@ class FreshFolder:
         if not parent:
             at_end_of_scope(self.remove)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows here and read them back: a checkpoint that is compressed and columnar."""
+        spark, path = rows.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
+        with session_settings(spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
     def remove(self) -> None:
         """Remove the folder with everything that was written into it."""
         self._file_system.delete(self._location, True)
