@@ -4,11 +4,17 @@ They return counts and digests, by which two runs can be compared. For the texts
 themselves, call the operators.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.byte_pairs import encode_texts
-from blotter.llm.corpus import read_documents, tokenizer_file
+from blotter.llm.corpus import read_documents, read_labels, tokenizer_file
+from blotter.llm.packing import pack_documents
+from blotter.llm.quality import judge_quality, learn_quality_rules
+from blotter.llm.secrets import KINDS, find_secrets
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +26,48 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of sequences of 4,096 tokens, each of which mixes the sources like the corpus."""
+    docs = read_documents(spark, data_dir)
+    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, and whether the rules learned from the labels keep it."""
+    docs = read_documents(spark, data_dir)
+    rules = learn_quality_rules(docs, read_labels(spark, data_dir, "quality"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(docs, rules).select(
+        "doc_id", *(f"counts.{name}" for name in counts), "base_failed", "kept", "rejected_by"
+    )
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's evident secrets, counted and digested, and all its spans as text."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(texts, ",")
+
+    evident = [kind.name for kind in KINDS if not kind.weak]
+    return find_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in evident),
+        F.sha2(listed(of_kinds(*evident)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
