@@ -21,13 +21,14 @@ _ODD_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut non-null strings or binaries into runs of about ``limit`` bytes."""
     before = offsets_of(pc.binary_length(values).to_numpy() + _ROW_BYTES)[:-1]
-    return runs(before // limit)
+    _, offsets = groups(before // limit)
+    return (slice(start, stop) for start, stop in pairwise(offsets.tolist()))
 
 
-def runs(keys: np.ndarray) -> Iterator[slice]:
-    """The stretches of equal neighbours."""
-    starts = np.flatnonzero(changes(keys)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(keys)]))
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each run of equal neighbours, and the offsets of these runs."""
+    starts = np.flatnonzero(changes(keys))
+    return keys[starts], np.append(starts, len(keys))
 
 
 def changes(keys: np.ndarray) -> np.ndarray:
@@ -91,6 +92,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
+    """The start of every ``width`` consecutive elements of one list."""
+    return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+
+
 def doubling_steps(width: int) -> Iterator[int]:
     """The shifts by which windows of one element grow to ``width``, at most doubling each time."""
     covered = 1
