@@ -11,6 +11,8 @@ from blotter.llm.byte_pairs import encode_texts
 from blotter.llm.corpus import read_documents, read_labels, tokenizer_file
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality import judge_quality, learn_quality_rules
+from blotter.llm.repeated_bytes import remove_repeated_bytes
+from blotter.llm.repeated_windows import remove_repeated_windows
 from blotter.llm.secrets import KINDS, find_secrets
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -53,6 +55,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur twice or more."""
+    return remove_repeated_windows(read_documents(spark, data_dir), width=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice or more."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), width=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's evident secrets, counted and digested, and all its spans as text."""
 
