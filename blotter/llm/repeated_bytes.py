@@ -130,6 +130,8 @@ def _excerpts(block: Block, answers: pa.Table, sketch: CountMin, width: int) ->
     unique = sketch.estimates(phrases, answers) == 1
     begins = np.sort(np.concatenate([offsets[:-1], starts[unique] + 1]))
     lengths = np.sort(np.concatenate([offsets[1:], ends[unique] - 1])) - begins
+    # Two stretches overlap inside a phrase; a window there belongs to the later one alone.
+    lengths[:-1] = np.minimum(lengths[:-1], np.diff(begins) + width - 1)
     begins, lengths = begins[lengths >= width], lengths[lengths >= width]
 
     keys = _window_keys(data[arrays.ranges(begins, lengths)], width)
