@@ -1,83 +1,76 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In every pass each node merges into the neighbour with the smallest hash. That removes a constant
-share of the nodes whatever the graph's shape, so even a very long chain takes few passes, and the
-edges never grow in number. A node of huge degree costs only an aggregate and a skew-split join.
+In every pass the edges are dealt out by node, and each task contracts what is connected among its
+own edges into the node of smallest hash. A node that several tasks have seen joins their results,
+and these joins are the next pass's edges. A constant share of the nodes goes in each pass whatever
+the graph's shape, so even a very long chain takes few. A node of huge degree is split over tasks.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import sized_for_join
 from blotter.storage import materialize, materialize_measured
 
-# A graph that has shrunk to this many edges (16 MB) is finished by one task within a second.
-FINISHING_EDGES = 1_000_000
+_EDGES_PER_TASK = 500_000
+_BATCHES_AT_ONCE = 200
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Label every ``node`` of the edges ``a``, ``b`` with its ``component``'s smallest node."""
-    edges, remaining = _simplified(edges)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of the edges ``a``, ``b`` with its ``component``'s smallest node.
+
+    An edge from a node to itself is ignored.
+    """
+    edges, remaining = _without_loops(edges)
     merges = []
-    while remaining > finishing_edges:
-        merge = sized_for_join(_merge_targets(edges, seed=len(merges)))
+    while remaining:
+        stars = materialize(_contracted_locally(edges, remaining))
+        merge = stars.groupBy("node").agg(F.min_by("root", "root_hash").alias("target"))
         merges.append(merge)
-        for end in ("a", "b"):
-            targets = merge.withColumnRenamed("node", end)
-            edges = edges.join(targets, end).drop(end).withColumnRenamed("target", end)
-        edges, remaining = _simplified(edges)
+        joins = stars.join(merge, "node").select("root", "target").toDF("a", "b")
+        edges, remaining = _without_loops(joins)
 
-    labels = _finish(edges)
+    labels = (merges.pop() if merges else edges).toDF("node", "root")
     for merge in reversed(merges):
-        labels = _unmerged(merge, labels)
-    return labels
+        labels = merge.join(labels.withColumnRenamed("node", "target"), "target", "left").select(
+            "node", F.coalesce("root", "target").alias("root")
+        )
+    labels = materialize(labels)
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return labels.join(materialize(smallest), "root").select("node", "component")
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    stored, measured = materialize_measured(ordered.distinct(), edges=F.count("*"))
+def _without_loops(edges: DataFrame) -> tuple[DataFrame, int]:
+    proper = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    stored, measured = materialize_measured(proper, edges=F.count("*"))
     return stored, measured["edges"]
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to its group, named by the smallest member so that labels stay minima."""
-    a, b = F.col("a"), F.col("b")
-    preferred = F.when(F.xxhash64(F.lit(seed), a) < F.xxhash64(F.lit(seed), b), a).otherwise(b)
-    choices = materialize(
-        edges.select(F.explode(F.array(a, b)).alias("node"), preferred.alias("choice"))
-        .groupBy("node")
-        .agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("choice"))
-    )
-    names = choices.groupBy("choice").agg(F.min("node").alias("target"))
-    return choices.join(sized_for_join(names), "choice").select("node", "target")
-
-
-def _unmerged(merge: DataFrame, labels: DataFrame) -> DataFrame:
-    """Carry the labels of a contracted graph back to the nodes that were merged into it."""
-    labelled = sized_for_join(labels.withColumnRenamed("node", "target"))
-    return merge.join(labelled, "target", "left").select(
-        "node", F.coalesce("component", "target").alias("component")
-    )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, places = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-        a, b = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
+def _contracted_locally(edges: DataFrame, count: int) -> DataFrame:
+    """Every ``node`` that a task has seen, with the ``root`` that it was contracted into there."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = np.hstack([[batch["a"].to_numpy(), batch["b"].to_numpy()] for batch in some])
+            ends = ends.ravel().astype(np.int64)
+            # Both steps are one to one, so the hashes order the nodes without ties.
+            hashed = ends.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            hashed = (hashed ^ hashed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+            hashes, places = np.unique(hashed.view(np.int64), return_inverse=True)
+            nodes = np.empty_like(hashes)
+            nodes[places] = ends
+            a, b = places.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "root": nodes[root], "root_hash": hashes[root]})
+
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, count // _EDGES_PER_TASK)
+    both_ways = edges.union(edges.select("b", "a")).hint("rebalance", "a").coalesce(tasks)
+    return both_ways.mapInArrow(contract, "node long, root long, root_hash long")

@@ -26,6 +26,7 @@ from blotter.operators.series import fill_gaps, recorded_days
 from blotter.session import session_settings
 from blotter.sources.datasets import read_incidents
 from blotter.storage import materialize
+from blotter.session import session_settings
 from tests.support import dataset, plan_of, rows_of
 
 
@@ -113,14 +114,15 @@ def test_order_statistics_across_bands(spark, dice):
     assert rows_of(order_statistics(table, "key", "value", positions)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("finishing_edges", [150, 10**6], ids=["contracting", "at once"])
-def test_components_of_chains_stars_and_pairs(spark, dice, finishing_edges):
+@pytest.mark.parametrize("merging", ["true", "false"], ids=["few tasks", "many tasks"])
+def test_components_of_chains_stars_and_pairs(spark, dice, merging):
     nodes = dice.sample(range(-(2**40), 2**40), 700)
     chain, star, rest = nodes[:300], nodes[300:500], nodes[500:]
     groups = [chain, star, list(range(200)), *zip(rest[::2], rest[1::2])]
     edges = [edge for group in groups if group is not star for edge in pairwise(group)]
     edges += [(node, max(star)) for node in star] + edges[:20]
-    result = connected_components(small_table(spark, edges, "a long, b long"), finishing_edges)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merging}):
+        result = connected_components(small_table(spark, edges, "a long, b long"))
     assert rows_of(result) == sorted((node, min(group)) for group in groups for node in group)
 
 
