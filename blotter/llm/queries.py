@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from blotter.llm.byte_pairs import encode_texts
 from blotter.llm.corpus import read_documents, read_labels, tokenizer_file
+from blotter.llm.jaccard_join import similar_groups
+from blotter.llm.line_dedup import remove_repeated_lines
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality import judge_quality, learn_quality_rules
 from blotter.llm.repeated_bytes import remove_repeated_bytes
 from blotter.llm.repeated_windows import remove_repeated_windows
 from blotter.llm.secrets import KINDS, find_secrets
+from blotter.llm.toxicity import score_toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.3
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +59,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and nearest examples, learned without a held-out quarter of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = read_labels(spark, data_dir, "toxic").where(~held_out)
+    return score_toxicity(read_documents(spark, data_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.col("evidence.doc_id").alias("nearest_examples"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice or more."""
     return remove_repeated_windows(read_documents(spark, data_dir), width=35).select(
@@ -73,6 +90,12 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within three edits of an earlier line."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's evident secrets, counted and digested, and all its spans as text."""
 
@@ -91,3 +114,8 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*evident)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity on five-word shingles."""
+    return similar_groups(read_documents(spark, data_dir), threshold=0.75, shingle_words=5)
