@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,17 +40,7 @@ def for_each(rows: DataFrame, step: str, steps: range) -> DataFrame:
     return rows.withColumn(step, F.explode(F.sequence(F.lit(steps[0]), F.lit(steps[-1]))))
 
 
-def recorded_days(counts: DataFrame, longest_pause: int = 90) -> dict[int, int]:
-    """The total ``count`` per ``day_number``, in order, over the period that the records cover.
-
-    A few reports that lie more than a pause before or after all the rest have a mistyped year. They
-    are not taken for the beginning or the end of the records.
-    """
+def recorded_days(counts: DataFrame) -> dict[int, int]:
+    """The total ``count`` of every ``day_number`` that has any, in order."""
     totals = collect_at_most(counts.groupBy("day_number").sum("count"), CALENDAR_DAYS, "days")
-    if not totals:
-        return {}
-    days = pd.Series(dict(sorted(totals)))
-    stretch = (days.index.to_series().diff() > longest_pause).cumsum()
-    in_stretch = days.groupby(stretch).transform("sum")
-    covered = days.index[in_stretch >= in_stretch.max() / 100]
-    return days.loc[covered.min() : covered.max()].to_dict()
+    return dict(sorted(totals))

@@ -7,8 +7,10 @@ or around it, by how many days ago they were. Every source sums to the category'
 and the calendar, so its fitted weight is the share of the reports that it accounts for.
 """
 
+from calendar import monthrange
 from collections import Counter
 from dataclasses import dataclass
+from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -16,13 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import each_within, grid_cell
-from blotter.functions.times import day_from_number
-from blotter.operators.bounded import (
-    broadcast_if_small,
-    collect_at_most,
-    sized_for_join,
-    small_table,
-)
+from blotter.functions.times import day_from_number, day_number
+from blotter.operators.bounded import broadcast_if_small, collect_at_most, small_table
 from blotter.operators.fields import typed_fields
 from blotter.operators.series import recorded_days
 from blotter.sources.datasets import read_incidents
@@ -40,58 +37,87 @@ SOURCES = BACKGROUND + TRIGGERS
 _PLACE = ["category", "cell_x", "cell_y"]
 _CELLS_IN = {"here": 1, "around": 8}
 _MAX_CATEGORIES = 100_000
-_MAX_STEPS = 30
 
 # Fitting ends when no category's log likelihood is expected to gain more than this.
 _NEGLIGIBLE_GAIN = 0.05
 
 
+@dataclass(frozen=True)
+class _Records:
+    """Counts per place and day, per place, and for the whole city per day, and the even floors."""
+
+    daily: DataFrame
+    places: DataFrame
+    city: dict[int, int]
+    floors: DataFrame
+
+
 @dataclass(frozen=True)
 class ContagionModel:
-    """The value of every source on each cell and day, and the fitted weights per category."""
+    """The sources on each cell and day with reports, and the fitted weights per category.
 
+    ``unsettled`` names the categories whose fit ran out of steps; results flag them.
+    """
+
+    records: _Records
     exposures: DataFrame
     weights: dict[str, np.ndarray]
+    unsettled: list[str]
 
     def source_shares(self) -> DataFrame:
         """The share of each category's reports that each source accounts for."""
         rows = [
-            (category, source, source in TRIGGERS, float(share))
+            (category, source, source in TRIGGERS, float(share), category not in self.unsettled)
             for category, shares in self.weights.items()
             for source, share in zip(SOURCES, shares)
         ]
         columns = "primary_type string, source string, is_trigger boolean, share double"
-        return small_table(self.exposures.sparkSession, rows, columns)
+        return small_table(self.exposures.sparkSession, rows, f"{columns}, converged boolean")
 
     def cell_risks(self) -> DataFrame:
-        """Each cell's reports split by cause, and both rates on the day after the records end."""
+        """Each cell's reports split by cause, and both rates on the day after the records end.
+
+        A category is at risk in every cell with any report, and around the cells with its own.
+        """
         count, background, triggered = F.col("count"), F.col("background"), F.col("triggered")
-        tomorrow = count == 0
+        days = self.exposures.unionByName(_next_day(self.records, list(self.weights)))
+
+        def part_of_count(rate: Column) -> Column:
+            return F.sum(F.when(count > 0, count * rate / (background + triggered)).otherwise(0))
+
         return (
-            _with_rates(self.exposures, self.weights)
+            _with_rates(days, self.weights)
             .groupBy(F.col("category").alias("primary_type"), "cell_x", "cell_y")
             .agg(
                 F.sum(count).alias("count"),
-                F.sum(count * background / (background + triggered)).alias("background_count"),
-                F.sum(count * triggered / (background + triggered)).alias("triggered_count"),
-                F.sum(F.when(tomorrow, background)).alias("next_day_background_rate"),
-                F.sum(F.when(tomorrow, triggered)).alias("next_day_triggered_rate"),
+                part_of_count(background).alias("background_count"),
+                part_of_count(triggered).alias("triggered_count"),
+                F.sum(F.when(count == 0, background)).alias("next_day_background_rate"),
+                F.sum(F.when(count == 0, triggered)).alias("next_day_triggered_rate"),
             )
+            .withColumn("converged", ~F.col("primary_type").isin(self.unsettled))
         )
 
 
-def fit_contagion(incidents: DataFrame, side: int = 500) -> ContagionModel:
-    """Fit all categories at once by maximum likelihood.
+def fit_contagion(
+    incidents: DataFrame,
+    side: int = 500,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    max_steps: int = 100,
+) -> ContagionModel:
+    """Fit all categories at once by maximum likelihood, on every report of the given days.
 
     The likelihood is concave in the weights. Each Newton step takes one aggregation of the
     exposures and yields a small matrix per category.
     """
-    exposures = materialize(_exposures(incidents, side))
-    in_use = collect_at_most(exposures.select("category").distinct(), _MAX_CATEGORIES, "categories")
+    records = _records(incidents, side, first_day, last_day)
+    exposures = materialize(_exposures(records))
+    in_use = collect_at_most(records.floors.select("category"), _MAX_CATEGORIES, "categories")
     start = np.array([1 if source in TRIGGERS else 20 for source in SOURCES])
     weights = {category: start / start.sum() for (category,) in in_use}
     unsettled = dict(weights)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if not unsettled:
             break
         for category, curvature in _curvatures(exposures, unsettled).items():
@@ -99,7 +125,7 @@ def fit_contagion(incidents: DataFrame, side: int = 500) -> ContagionModel:
             unsettled[category] = weights[category]
             if gain < _NEGLIGIBLE_GAIN:
                 del unsettled[category]
-    return ContagionModel(exposures, weights)
+    return ContagionModel(records, exposures, weights, list(unsettled))
 
 
 def self_exciting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,39 +138,40 @@ def contagion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_contagion(read_incidents(spark, data_dir)).source_shares()
 
 
-def _exposures(incidents: DataFrame, side: int) -> DataFrame:
-    """The sources on each cell and day with reports, and on the day after the last, with count 0.
-
-    Counts are copied to the neighbouring cells and summed along each cell's days, so no reports are
-    paired and no window holds more rows than the calendar has days.
-    """
+def _records(incidents: DataFrame, side: int, first_day: date, last_day: date) -> _Records:
     daily = materialize(
         typed_fields(incidents, ["category", "day_number", "x", "y"])
+        .where(F.col("day_number").between(day_number(first_day), day_number(last_day)))
         .groupBy("category", *grid_cell(side), "day_number")
         .count()
     )
-    city = recorded_days(daily)
-    first, last = min(city, default=0), max(city, default=0)
-    daily = daily.where(F.col("day_number").between(first, last))
     places, seen = materialize_measured(
         daily.groupBy(*_PLACE).agg(F.sum("count").alias("count")),
         cells=F.count_distinct("cell_x", "cell_y"),
     )
     floors = places.groupBy("category").agg((F.sum("count") / max(seen["cells"], 1)).alias("floor"))
-    tomorrow = places.select(*_PLACE, F.lit(last + 1).alias("day_number"), F.lit(0).alias("here"))
+    return _Records(daily, places, recorded_days(daily), materialize(floors))
+
+
+def _spread(counts: DataFrame) -> DataFrame:
+    """Each ``count`` as ``here`` in its own cell, and as ``around`` in the eight next to it."""
     is_own = (F.col("dx") == 0) & (F.col("dy") == 0)
-    spread = (
-        daily.withColumn("dx", each_within(F.lit(0), 1))
+    moved = {f"cell_{axis}": F.col(f"cell_{axis}") + F.col(f"d{axis}") for axis in "xy"}
+    parts = {"here": F.when(is_own, F.col("count")), "around": F.when(~is_own, F.col("count"))}
+    return (
+        counts.withColumn("dx", each_within(F.lit(0), 1))
         .withColumn("dy", each_within(F.lit(0), 1))
-        .select(
-            "category",
-            (F.col("cell_x") + F.col("dx")).alias("cell_x"),
-            (F.col("cell_y") + F.col("dy")).alias("cell_y"),
-            "day_number",
-            F.when(is_own, F.col("count")).alias("here"),
-            F.when(~is_own, F.col("count")).alias("around"),
-        )
+        .withColumns(moved | parts)
+        .drop("dx", "dy", "count")
     )
+
+
+def _exposures(records: _Records) -> DataFrame:
+    """The sources on each cell and day with reports.
+
+    Counts are copied to the neighbouring cells and summed along each cell's days, so no reports are
+    paired and no window holds more rows than the calendar has days.
+    """
     place = Window.partitionBy(*_PLACE).orderBy("day_number")
 
     def per_cell(where: str, earliest: int, latest: int) -> Column:
@@ -157,11 +184,11 @@ def _exposures(incidents: DataFrame, side: int) -> DataFrame:
         for newest, oldest in LAG_BANDS
     ]
     ever = (Window.unboundedPreceding, Window.unboundedFollowing)
-    shares = enumerate(_day_shares(city, first, last), start=first)
-    calendar = small_table(incidents.sparkSession, shares, "day_number int, day_share double")
+    shares = _day_shares(records.city).items()
+    calendar = small_table(records.daily.sparkSession, shares, "day_number int, day_share double")
     return (
-        spread.unionByName(tomorrow, allowMissingColumns=True)
-        .join(broadcast_if_small(places.select(_PLACE)), _PLACE, "left_semi")
+        _spread(records.daily)
+        .join(broadcast_if_small(records.places.select(_PLACE)), _PLACE, "left_semi")
         .repartition(*_PLACE)
         .groupBy(*_PLACE, "day_number")
         .agg(*(F.sum(where).alias(where) for where in _CELLS_IN))
@@ -175,21 +202,55 @@ def _exposures(incidents: DataFrame, side: int) -> DataFrame:
             *(source.alias(name) for name, source in zip(TRIGGERS, recent)),
         )
         .where(F.col("count").isNotNull())
-        .join(sized_for_join(floors), "category")
+        .join(broadcast_if_small(records.floors), "category")
         .join(broadcast_if_small(calendar), "day_number")
         .withColumns({name: F.col(name) * F.col("day_share") for name in BACKGROUND})
         .select(*_PLACE, "count", *SOURCES)
     )
 
 
-def _day_shares(city: dict[int, int], first: int, last: int) -> np.ndarray:
-    """Each day's share of all reports, evened out over its month; one more day repeats the last."""
-    months = [day_from_number(day).replace(day=1) for day in range(first, last + 1)]
-    days_in, reports_in = Counter(months), Counter()
+def _next_day(records: _Records, categories: list[str]) -> DataFrame:
+    """Rows of count 0 that add up to each place's sources on the day after the last."""
+    last = max(records.city, default=0)
+    share = _day_shares(records.city).get(last, 0.0)
+    lag = last + 1 - F.col("day_number")
+    usual = _spread(records.places).select(
+        *_PLACE,
+        *((F.col(at) * share / cells).alias(f"usual_{at}") for at, cells in _CELLS_IN.items()),
+    )
+    recent = [
+        F.when(lag.between(newest, oldest), F.col(where) / (cells * (oldest - newest + 1)))
+        for where, cells in _CELLS_IN.items()
+        for newest, oldest in LAG_BANDS
+    ]
+    triggers = _spread(records.daily.where(lag <= LAG_BANDS[-1][1])).select(
+        *_PLACE, *(source.alias(name) for name, source in zip(TRIGGERS, recent))
+    )
+    floors = (
+        records.places.select("cell_x", "cell_y")
+        .distinct()
+        .withColumn("category", F.explode(F.lit(categories).cast("array<string>")))
+        .join(broadcast_if_small(records.floors), "category")
+        .withColumns({"floor": F.col("floor") * share, "count": F.lit(0)})
+    )
+    rows = usual.unionByName(triggers, allowMissingColumns=True)
+    return rows.unionByName(floors, allowMissingColumns=True).fillna(0)
+
+
+def _day_shares(city: dict[int, int]) -> dict[int, float]:
+    """Each day's share of all reports, evened out over the recorded days of its month."""
+    first, stop = min(city, default=0), max(city, default=0) + 1
+
+    def month_around(number: int) -> range:
+        day = day_from_number(number)
+        start = number - day.day + 1
+        return range(max(start, first), min(start + monthrange(day.year, day.month)[1], stop))
+
+    reports_in = Counter()
     for day, count in city.items():
-        reports_in[months[day - first]] += count
-    shares = [reports_in[month] / days_in[month] for month in [*months, months[-1]]]
-    return np.array(shares) / max(reports_in.total(), 1)
+        reports_in[month_around(day)] += count
+    total = reports_in.total()
+    return {day: reports_in[month := month_around(day)] / len(month) / total for day in city}
 
 
 def _with_rates(exposures: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:

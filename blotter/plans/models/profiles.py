@@ -72,9 +72,9 @@ def _fit_centres(blocks: DataFrame, clusters: int, seed: int) -> np.ndarray:
         if len(means) < clusters and worst.distance > _TOLERANCE:
             means.append(worst.shares)
         elif len(means) == len(centres) and np.abs(centres - means).max() <= _TOLERANCE:
-            break
+            return centres
         centres = np.array(means)
-    return centres
+    raise RuntimeError(f"the clusters have not settled after {_MAX_ITERATIONS} further steps")
 
 
 def _assigned(blocks: DataFrame, centres: np.ndarray) -> DataFrame:

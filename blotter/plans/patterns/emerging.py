@@ -6,17 +6,22 @@ are busy everywhere raise no alarm. To allow for the many circles tried, the sca
 replicas in which the dates are shuffled among the reports.
 """
 
+import math
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import each_within, grid_cell, squared_length
 from blotter.functions.times import day_from_number, day_number
-from blotter.operators.bounded import sized_for_join, small_table
+from blotter.operators.bounded import collect_at_most, sized_for_join, small_table
 from blotter.operators.fields import typed_fields
 from blotter.operators.series import for_each, recorded_days
 from blotter.sources.datasets import read_incidents
@@ -28,6 +33,12 @@ _CLUSTERS = (
     "observed long, expected double, relative_risk double, score double, p_value double"
 )
 
+# There is a cylinder for each cell, radius and period, so only a huge map can have this many.
+_MAX_CYLINDERS = 2_000_000
+
+# Tasks are sent the code of this module, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class ScanSettings:
@@ -38,17 +49,19 @@ class ScanSettings:
     period_days: tuple[int, ...] = (7, 14, 28, 56)
     study_days: int = 728
     replicas: int = 99
-    clusters: int = 20
+    significance: float = 0.05
+    clusters: int | None = None
     seed: int = 0
 
 
 def emerging_clusters(
     incidents: DataFrame, last_day: date | None = None, settings: ScanSettings = ScanSettings()
 ) -> DataFrame:
-    """The most striking clusters that last until ``last_day`` and do not overlap, best first.
+    """The most striking cluster that lasts until ``last_day``, and all others that are significant.
 
-    ``last_day`` is the end of the records unless given. ``p_value`` is the chance that shuffled
-    dates give so high a ``score``, the log likelihood ratio, anywhere on the map.
+    They come best first and do not overlap. ``last_day`` is that of the latest report unless given.
+    ``p_value`` is the chance that shuffled dates give so high a ``score``, the log likelihood ratio,
+    anywhere on the map.
     """
     daily = materialize(
         typed_fields(incidents, ["day_number", "x", "y"])
@@ -73,11 +86,13 @@ def emerging_clusters(
 
     def scan(counts: DataFrame, keys: list[str]) -> DataFrame:
         recent = _circle_sums(counts, keys, list(periods), settings.radii)
-        return _cylinders(recent.join(circles, _CELL), periods, settings.radii, totals)
+        scored = _cylinders(recent.join(circles, _CELL), periods, settings.radii, totals)
+        return scored.select(*keys, *_CELL, "radius", "days", "observed", "expected", "score")
 
     replicas = scan(_shuffled(cells, list(periods), settings), ["replica"])
     chance_scores = [score for _, score in replicas.groupBy("replica").max("score").collect()]
-    found = _best_disjoint(scan(cells, []), settings)
+    ranking = _striking(materialize(scan(cells, [])), chance_scores, settings)
+    found = islice(_disjoint(ranking), settings.clusters)
     rows = [
         (
             rank,
@@ -102,6 +117,19 @@ def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return emerging_clusters(read_incidents(spark, data_dir))
 
 
+def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, draws: int) -> np.ndarray:
+    """How many balls of each colour a random subset of an urn holds, however large the urn is.
+
+    Every ball is taken with the same chance, and the few too many or too few are put back or added
+    in the same way. No step favours any ball, so all subsets of that size are equally likely.
+    """
+    drawn = np.zeros_like(urn)
+    while missing := draws - drawn.sum():
+        pool = urn - drawn if missing > 0 else drawn
+        drawn = drawn + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+    return drawn
+
+
 def _sum_if(condition: Column, column: str) -> Column:
     return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
@@ -157,7 +185,6 @@ def _shuffled(cells: DataFrame, periods: list[str], settings: ScanSettings) -> D
     That needs only the cell totals, so a replica's size is bounded by the map, not by the reports.
     """
     seed, cell_order = settings.seed, [(name, "ascending") for name in _CELL]
-    largest_urn = 10**9 - 1
 
     def deal(table: pa.Table) -> pa.Table:
         table = table.sort_by(cell_order)
@@ -165,12 +192,8 @@ def _shuffled(cells: DataFrame, periods: list[str], settings: ScanSettings) -> D
         study = table["study"].to_numpy()
         dealt = np.zeros_like(study)
         for name in periods:
-            left, draws = study - dealt, table[name].to_numpy().sum() - dealt.sum()
-            if left.sum() <= largest_urn:
-                dealt = dealt + random.multivariate_hypergeometric(left, draws)
-            else:
-                # Beyond numpy's exact sampler; with replacement, p-values err on the safe side.
-                dealt = dealt + np.minimum(random.multinomial(draws, left / left.sum()), left)
+            draws = table[name].to_numpy().sum() - dealt.sum()
+            dealt = dealt + draw_without_replacement(random, study - dealt, draws)
             table = table.set_column(table.column_names.index(name), name, pa.array(dealt))
         return table.filter(dealt > 0)
 
@@ -179,23 +202,23 @@ def _shuffled(cells: DataFrame, periods: list[str], settings: ScanSettings) -> D
     return copies.repartition(tasks, "replica").groupBy("replica").applyInArrow(deal, copies.schema)
 
 
-def _best_disjoint(cylinders: DataFrame, settings: ScanSettings) -> list[Row]:
+def _striking(cylinders: DataFrame, chance_scores: list[float], settings: ScanSettings) -> list[Row]:
+    """The significant cylinders, best first, or else just the best one."""
+    order = [F.desc("score"), "radius", "days", *_CELL]
+    to_beat = [math.inf, *sorted(chance_scores, reverse=True), *[0.0] * (settings.replicas + 1)]
+    critical = to_beat[math.floor(settings.significance * (settings.replicas + 1) + 1e-9)]
+    significant = cylinders.where(F.col("score") > critical)
+    found = collect_at_most(significant, _MAX_CYLINDERS, "significant cylinders")
+    ranking = sorted(found, key=lambda c: (-c.score, c.radius, c.days, c.cell_x, c.cell_y))
+    return ranking or cylinders.orderBy(order).take(1)
+
+
+def _disjoint(ranking: list[Row]) -> Iterator[Row]:
     """Go down the ranking and keep each cylinder whose circle touches no circle kept before."""
-    # A kept circle rules out at most this many cylinders, which bounds how far down to look.
-    ruled_out = (4 * max(settings.radii) + 1) ** 2 * len(settings.radii) * len(settings.period_days)
-    ranking = (
-        cylinders.select(*_CELL, "radius", "days", "observed", "expected", "score")
-        .orderBy(F.desc("score"), "radius", "days", *_CELL)
-        .take(settings.clusters * ruled_out)
-    )
-    kept: list[Row] = []
-    for new in ranking:
-        if all(
-            (new.cell_x - old.cell_x) ** 2 + (new.cell_y - old.cell_y) ** 2
-            > (new.radius + old.radius) ** 2
-            for old in kept
-        ):
-            kept.append(new)
-        if len(kept) == settings.clusters:
-            break
-    return kept
+    x, y, radius = (np.array([row[name] for row in ranking]) for name in (*_CELL, "radius"))
+    left = np.arange(len(ranking))
+    while len(left):
+        best = left[0]
+        yield ranking[best]
+        distance = (x[left] - x[best]) ** 2 + (y[left] - y[best]) ** 2
+        left = left[distance > (radius[left] + radius[best]) ** 2]

@@ -181,10 +181,10 @@ def test_gaps_are_filled_for_every_key(spark):
     assert rows_of(fill_gaps(counts, ["k"], "s", range(3))) == expected
 
 
-def test_the_recorded_period_spans_a_gap_but_not_stray_dates(spark):
+def test_the_recorded_days_include_lone_reports_far_from_all_others(spark):
     counts = [(-9000, 1), (100, 200), (100, 100), (150, 4), (900, 50), (40_000, 1)]
     daily = small_table(spark, counts, "day_number int, count long")
-    assert recorded_days(daily) == {100: 300, 150: 4, 900: 50}
+    assert recorded_days(daily) == {-9000: 1, 100: 300, 150: 4, 900: 50, 40_000: 1}
     assert recorded_days(daily.limit(0)) == {}
 
 
