@@ -1,6 +1,6 @@
 """Rows that stand for the same case or the same event."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import SECONDS_PER_DAY, wall_seconds
@@ -70,27 +70,36 @@ def _leading_reports(reports: DataFrame, reach: int) -> DataFrame:
     """The first three reports of each instant, with the ``earliest`` and ``runner_up`` in reach.
 
     No later report of an instant can be either, which bounds a window by its seconds. The timeline
-    of a block is cut into days, and the end of each day is copied into the next.
+    of a block is cut into days, and the end of each day is copied into the next. Each report puts a
+    question at the start of its reach, and one pass from late to early carries the answers there.
     """
     stretch = max(reach, SECONDS_PER_DAY)
-    second = F.col("filing.second")
-    own_stretch = F.floor(second / stretch)
-    stretches = F.sequence(own_stretch, F.floor((second + reach) / stretch))
-    at_instant = Window.partitionBy(*_INSTANT).orderBy("case_number")
-    in_reach = (
-        Window.partitionBy("block", "iucr", "stretch").orderBy(second).rangeBetween(-reach, 0)
+    filing, second, asks = F.col("filing"), F.col("filing.second"), F.col("asks")
+    own_stretch, next_stretch = F.floor(second / stretch), F.floor((second + reach) / stretch)
+
+    def entry(in_stretch: Column, at: Column, is_question: bool) -> Column:
+        return F.struct(in_stretch.alias("stretch"), at.alias("at"), F.lit(is_question).alias("asks"))
+
+    entries = F.array(
+        entry(own_stretch, second - reach, True),
+        entry(own_stretch, second, False),
+        entry(next_stretch, second, False),
     )
-    of_other_cases = F.filter(
-        "in_reach", lambda filing: filing.case_number != F.col("earliest.case_number")
+    at_instant = Window.partitionBy(*_INSTANT).orderBy("case_number")
+    later = (
+        Window.partitionBy("block", "iucr", "stretch")
+        .orderBy(F.desc("at"), asks, F.desc("case_number"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    # Where the case changes, the next report is the runner-up of the run that ends there.
+    ends_run = ~asks & (F.col("earliest.case_number") != F.col("case_number"))
     return (
         reports.withColumn("place", F.row_number().over(at_instant))
         .where(F.col("place") <= 3)
-        .withColumn("stretch", F.explode(stretches))
-        .withColumn("in_reach", F.collect_list("filing").over(in_reach))
-        .where((F.col("stretch") == own_stretch) & (F.size("in_reach") > 1))
-        .withColumn("earliest", F.array_min("in_reach"))
-        .withColumn("runner_up", F.array_min(of_other_cases))
-        .where(F.col("runner_up").isNotNull())
-        .drop("stretch", "in_reach")
+        .select("*", F.inline(F.slice(entries, 1, (2 + next_stretch - own_stretch).cast("int"))))
+        .withColumn("earliest", F.last(F.when(~asks, filing), ignorenulls=True).over(later))
+        .withColumn("change", F.when(ends_run, F.col("earliest")))
+        .withColumn("runner_up", F.last("change", ignorenulls=True).over(later))
+        .where(asks & (F.col("runner_up.second") <= second))
+        .drop("stretch", "at", "asks", "change")
     )
