@@ -13,18 +13,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import cell_index
+from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import typed_fields
+from blotter.session import shuffle_partitions
 from blotter.sources.datasets import read_incidents
-from blotter.storage import materialize
+from blotter.storage import materialize, materialize_measured
 
 _RADII_PER_TILE = 8
-_SPOTS_PER_BUNDLE = 40_000
+_SPOTS_PER_BUNDLE = 100_000
 _MOST_TASKS = 50_000
 _PAIRS_PER_BLOCK = 100_000
+
+# A tile is split only into parts of at least so many spots, and always into parts of at most so many.
+_SMALLEST_PART, _LARGEST_PART = 4_000, 200_000
+
+# A point with more possible neighbours than this is counted in a box of so many points.
+_CROWD = 128
+
 _TILE = ["category", "slot", "tile_x", "tile_y"]
 _COUNTS = "primary_type string, distance_band long, days_apart long, pairs long"
 
@@ -38,25 +47,24 @@ def pair_counts(
     """The exact number of pairs of like offenses per band of distance and number of days apart.
 
     Space and time are cut into tiles, each with a copy of the margin around it and of the days
-    after it. Tiles are independent, and are counted in small bundles so that sparse ones stay
-    cheap.
+    after it. Tiles are independent. Sparse ones are counted in bundles, so that they stay cheap, and
+    heavy ones in parts, so that they are shared among all cores.
     """
     spots = materialize(
         typed_fields(incidents, ["category", "day_number", "x", "y"])
         .groupBy("category", "day_number", "x", "y")
         .count()
     )
-    bundles = spots.count() // _SPOTS_PER_BUNDLE + 1
-    tasks = min(bundles, _MOST_TASKS)
+    jobs, bundles = _in_parts(_tiled(spots, radius, days + 1), radius)
+    job = F.col("own_part") * F.col("parts") + F.col("other_part")
     classes = [F.col(name).cast("int").alias(name) for name in ("distance_band", "days_apart")]
 
     def count_bundle(table: pa.Table) -> pa.Table:
         return _Bundle(table, radius, days + 1).count_pairs(band_feet)
 
     return (
-        _tiled(spots, radius, days + 1)
-        .withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)).cast("int"))
-        .repartitionById(tasks, "bundle")
+        jobs.withColumn("bundle", F.pmod(F.hash(*_TILE) + job, F.lit(bundles)).cast("int"))
+        .repartitionById(min(bundles, _MOST_TASKS), "bundle")
         .groupBy("bundle")
         .applyInArrow(count_bundle, _COUNTS)
         .groupBy("primary_type", *classes)
@@ -73,7 +81,10 @@ def near_repeat_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tiled(spots: DataFrame, radius: int, slot_days: int) -> DataFrame:
-    """Copy each spot to the tiles that need it, with its point and day relative to the tile."""
+    """Copy each spot to the tiles that need it, with its point and day relative to the tile.
+
+    It is the ``own`` spot of the one tile that it lies in, in space and in time.
+    """
     side = radius * _RADII_PER_TILE
     own_slot = cell_index("day_number", slot_days)
     tiled = spots.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
@@ -82,13 +93,53 @@ def _tiled(spots: DataFrame, radius: int, slot_days: int) -> DataFrame:
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*span)))
         tiled = tiled.withColumn(axis, F.col(axis) - F.col(f"tile_{axis}") * side)
     day = F.col("day_number") - F.col("slot") * slot_days
-    return tiled.select(*_TILE, "x", "y", day.alias("day"), "count")
+    own = (day < slot_days) & (F.least("x", "y") >= 0) & (F.greatest("x", "y") < side)
+    return tiled.select(*_TILE, "x", "y", day.alias("day"), "count", own.alias("own"))
+
+
+def _in_parts(tiled: DataFrame, radius: int) -> tuple[DataFrame, int]:
+    """Split the tiles that outweigh a task's share of all work, and say how many bundles to make.
+
+    Patches of such a tile are dealt to its ``parts``. Each pairing of an ``own_part`` with an
+    ``other_part`` is a job of its own, so k times the rows give work to k squared tasks.
+    """
+    spark, count = tiled.sparkSession, F.col("count")
+    sizes = tiled.groupBy(*_TILE).agg(F.count("*").alias("count"), F.count_if("own").alias("own"))
+    work = F.col("own") * F.sqrt(count)
+    ((spots, largest, all_work),) = sizes.agg(F.sum(count), F.max(count), F.sum(work)).collect()
+    bundles = (spots or 0) // _SPOTS_PER_BUNDLE + 1
+    if (largest or 0) < 2 * _SMALLEST_PART:
+        whole = dict.fromkeys(["part", "own_part", "other_part"], F.lit(0))
+        return tiled.withColumns({**whole, "parts": F.lit(1)}), bundles
+
+    tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    balanced = F.least(F.ceil(F.sqrt(work * tasks / all_work)), F.floor(count / _SMALLEST_PART))
+    is_idle = (work == 0) & (count >= 2 * _SMALLEST_PART)
+    wanted = F.when(is_idle, 0).otherwise(F.greatest(balanced, F.ceil(count / _LARGEST_PART)))
+    parts, part, partner = F.col("parts"), F.col("part"), F.col("partner")
+    heavy, split = materialize_measured(
+        sizes.select(*_TILE, wanted.alias("parts")).where(parts != 1), most=F.max(parts * parts)
+    )
+
+    def job(own: Column, other: Column) -> Column:
+        return F.struct(own.alias("own_part"), other.alias("other_part"))
+
+    patch = [cell_index(axis, radius // 16 + 1) for axis in ("x", "y")]
+    jobs = (
+        tiled.join(broadcast_if_small(heavy), _TILE, "left")
+        .fillna(1, ["parts"])
+        .where(parts > 0)
+        .withColumn("part", F.pmod(F.xxhash64(*patch), parts))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("*", F.inline(F.array_distinct(F.array(job(part, partner), job(partner, part)))))
+    )
+    return jobs.drop("partner"), max(bundles, split["most"] or 0)
 
 
 class _Bundle:
-    """The distinct points of some tiles, each with its counts on the days of two slots.
+    """The distinct points of some jobs, each with its counts on the days of two slots.
 
-    Points are ordered by tile, by north-south strip one radius wide, and by y. The neighbours of a
+    Points are ordered by job, by north-south strip one radius wide, and by y. The neighbours of a
     point then lie in three ranges of that order.
     """
 
@@ -99,46 +150,93 @@ class _Bundle:
         self.radius, self.slot_days, self.labels = radius, slot_days, labels.dictionary
         self.strip_length = side + 2 * radius
 
-        strip = spots.groupby(_TILE).ngroup() * (_RADII_PER_TILE + 2) + spots.x // radius + 1
+        job = spots.groupby([*_TILE, "own_part", "other_part"]).ngroup()
+        strip = job * (_RADII_PER_TILE + 2) + spots.x // radius + 1
         spots["position"] = strip * self.strip_length + spots.y + radius
         identity = spots.position * radius + spots.x % radius
         _, first, point = np.unique(identity, return_index=True, return_inverse=True)
         self.position, self.category, self.x, self.y = (
             spots[name].to_numpy()[first] for name in ("position", "category", "x", "y")
         )
-        self.daily = np.zeros((len(first), 2 * slot_days), dtype=np.int64)
+        # Floating point multiplies much faster, and is exact while no sum can pass 2^53.
+        number = float if int(spots["count"].sum()) ** 2 < 2**53 else np.int64
+        self.daily = np.zeros((len(first), 2 * slot_days), number)
         self.daily[point, spots.day] = spots["count"]
-        in_tile = (np.minimum(self.x, self.y) >= 0) & (np.maximum(self.x, self.y) < side)
-        self.own = np.flatnonzero(in_tile & self.daily[:, :slot_days].any(axis=1))
+        self.own = np.unique(point[spots.own & (spots.part == spots.own_part)])
+        self.others = np.flatnonzero((spots.part == spots.other_part).to_numpy()[first])
 
     def count_pairs(self, band_feet: int) -> pa.Table:
         """Count the pairs whose earlier report lies in a tile itself and in its first slot."""
         days, bands = self.slot_days, math.ceil(self.radius / band_feet) + 1
-        totals = np.zeros((len(self.labels) * bands, days), dtype=np.int64)
-        # Floating point multiplies much faster, and is exact while no sum can pass 2^53.
-        daily = self.daily.astype(float) if int(self.daily.sum()) ** 2 < 2**53 else self.daily
-        for a, b, feet in self._neighbours():
-            kinds = self.category[a] * bands + np.ceil(feet / band_feet).astype(int)
-            for kind in np.flatnonzero(np.bincount(kinds)):
-                by_both_days = daily[a[kinds == kind], :days].T @ daily[b[kinds == kind]]
-                totals[kind] += [int(by_both_days.trace(lag)) for lag in range(days)]
-        with_themselves = self.daily[self.own, :days].sum(axis=1)
-        np.subtract.at(totals[:, 0], self.category[self.own] * bands, with_themselves)
-
-        kind, lag = np.nonzero(totals)
-        columns = [self.labels.take(kind // bands), kind % bands, lag, totals[kind, lag]]
+        limits = np.minimum(np.arange(bands) * band_feet, self.radius) ** 2
+        strips = self.position[self.own, None] + np.array([-1, 0, 1]) * self.strip_length
+        starts = np.searchsorted(self.position[self.others], strips - self.radius)
+        ends = np.searchsorted(self.position[self.others], strips + self.radius, side="right")
+        crowded = (ends - starts).sum(axis=1) > _CROWD
+
+        by_both_days = np.zeros((len(self.labels), bands, days, 2 * days), self.daily.dtype)
+        for a, b in self._candidates(self.own[~crowded], starts[~crowded], ends[~crowded]):
+            self._add_pairs(by_both_days, a, b, limits)
+        for box in self._boxes(np.flatnonzero(crowded)):
+            reach = zip(starts[box].min(axis=0), ends[box].max(axis=0))
+            near = np.concatenate([self.others[start:end] for start, end in reach])
+            self._add_box(by_both_days[self.category[near[0]]], self.own[box], near, limits)
+
+        lags = [by_both_days.trace(lag, axis1=2, axis2=3) for lag in range(days)]
+        totals = np.stack(lags, axis=2).astype(np.int64)
+        selves = np.intersect1d(self.own, self.others, assume_unique=True)
+        with_themselves = self.daily[selves, :days].sum(axis=1).astype(np.int64)
+        np.subtract.at(totals[:, 0, 0], self.category[selves], with_themselves)
+        category, band, lag = np.nonzero(totals)
+        columns = [self.labels.take(category), band, lag, totals[category, band, lag]]
         return pa.table(columns, names=["primary_type", "distance_band", "days_apart", "pairs"])
 
-    def _neighbours(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Own points, the points within the radius of them and the distances, block by block."""
-        for strip_offset in (-self.strip_length, 0, self.strip_length):
-            level = self.position[self.own] + strip_offset
-            ends = np.searchsorted(self.position, level + self.radius, side="right")
-            sizes = ends - np.searchsorted(self.position, level - self.radius)
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_PER_BLOCK)) + 1
-            for block in np.split(np.arange(len(sizes)), cuts):
-                a = np.repeat(self.own[block], sizes[block])
-                b = np.repeat(ends[block] - sizes[block].cumsum(), sizes[block]) + np.arange(len(a))
-                squared = (self.x[a] - self.x[b]) ** 2 + (self.y[a] - self.y[b]) ** 2
-                close = squared <= self.radius**2
-                yield a[close], b[close], np.sqrt(squared[close])
+    def _candidates(
+        self, own: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each point beside every other one in its three ranges, block by block."""
+        own, sizes, ends = own.repeat(3), (ends - starts).ravel(), ends.ravel()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_PER_BLOCK)) + 1
+        for block in np.split(np.arange(len(sizes)), cuts):
+            a = np.repeat(own[block], sizes[block])
+            b = np.repeat(ends[block] - sizes[block].cumsum(), sizes[block]) + np.arange(len(a))
+            yield a, self.others[b]
+
+    def _add_pairs(self, totals: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> None:
+        bands = np.searchsorted(limits, (self.x[a] - self.x[b]) ** 2 + (self.y[a] - self.y[b]) ** 2)
+        close = bands < len(limits)
+        a, b = a[close], b[close]
+        kinds = self.category[a] * len(limits) + bands[close]
+        for kind in np.flatnonzero(np.bincount(kinds)):
+            earlier = self.daily[a[kinds == kind], : self.slot_days]
+            totals[divmod(kind, len(limits))] += earlier.T @ self.daily[b[kinds == kind]]
+
+    def _boxes(self, members: np.ndarray) -> Iterator[np.ndarray]:
+        """Halve some of each strip's own points along their longer side until few are left."""
+        strips = self.position[self.own[members]] // self.strip_length
+        waiting = np.split(members, np.flatnonzero(np.diff(strips)) + 1)
+        while waiting:
+            box = waiting.pop()
+            if len(box) > _CROWD:
+                along = max(self.x[self.own[box]], self.y[self.own[box]], key=np.ptp)
+                waiting += np.array_split(box[np.argsort(along)], 2)
+            elif len(box):
+                yield box
+
+    def _add_box(self, totals: np.ndarray, box: np.ndarray, near: np.ndarray, limits: np.ndarray) -> None:
+        """A point that has all of a box within a limit meets the box's total in one product."""
+        x, y, near_x, near_y = self.x[box], self.y[box], self.x[near], self.y[near]
+        dx, dy = (np.stack([own.min() - p, p - own.max()]) for own, p in ((x, near_x), (y, near_y)))
+        gap = dx.max(axis=0, initial=0) ** 2 + dy.max(axis=0, initial=0) ** 2
+        span = dx.min(axis=0) ** 2 + dy.min(axis=0) ** 2
+        # With these coordinates a product of matrices gives the squared distances, and exactly.
+        ours = np.column_stack([x * x + y * y, -2 * x, -2 * y, np.ones(len(box))])
+        theirs = np.stack([np.ones(len(near)), near_x, near_y, near_x**2 + near_y**2])
+        earlier, closer = self.daily[box, : self.slot_days], 0
+        for band, limit in enumerate(limits):
+            unsure = (gap <= limit) & (limit < span)
+            reached = (ours @ theirs[:, unsure] <= limit).astype(earlier.dtype)
+            within = earlier.T @ reached @ self.daily[near[unsure]]
+            within += np.outer(earlier.sum(axis=0), self.daily[near[span <= limit]].sum(axis=0))
+            totals[band] += within - closer
+            closer = within
