@@ -1,18 +1,70 @@
 """Boxes: the points of one small grid cell, handled as a single row.
 
 Comparing the extents of two boxes often answers a question for all their points at once, so that
-the work follows the area of the map rather than the number of points on it.
+the work follows the area of the map rather than the number of points on it. A box with few points
+carries them. A crowded one is split into smaller boxes, which take its place only where its extent
+leaves a question open.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import squared_length
+from blotter.functions.geometry import grid_cell, squared_length
+from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import computed_once
 from blotter.operators.proximity import within_reach
+from blotter.storage import materialize, materialize_measured
+
+# No row carries more points than this.
+MAX_SPOTS = 128
+
+
+@dataclass(frozen=True)
+class BoxTree:
+    """The ``top`` boxes, and level by level the ``child`` boxes of each crowded ``parent``.
+
+    A box has its extent, its ``path`` from the top, any further aggregates, and its ``spots``, which
+    are null if it is crowded.
+    """
+
+    top: DataFrame
+    levels: list[DataFrame]
+
+    @classmethod
+    def of(
+        cls, points: DataFrame, keys: Sequence[str], side: int, spot: Column, *contents: Column
+    ) -> Self:
+        """Box the points ``x``, ``y``, which are stored and distinct, by their keys and grid cell."""
+        points = points.withColumn("path", F.to_json(F.struct(*keys, *grid_cell(side))))
+        points, levels = points.withColumn("parent", F.lit("")), []
+        is_small = F.col("is_crowded").isNull()
+        spots = F.when(F.every(is_small), F.collect_list(F.when(is_small, spot))).alias("spots")
+        box = box_around_points(F.col("path"), *contents, spots).alias("box")
+        while True:
+            sizes = points.groupBy("path").agg((F.count("*") > MAX_SPOTS).alias("is_crowded"))
+            crowded, found = materialize_measured(sizes.where("is_crowded"), boxes=F.count("*"))
+            points = points.join(broadcast_if_small(crowded), "path", "left")
+            levels.append(materialize(points.groupBy(*keys, "parent", "path").agg(box)))
+            if not found["boxes"]:
+                break
+            side = -(-side // 4)
+            path = F.concat_ws(" ", "path", *grid_cell(side))
+            points = points.where("is_crowded").drop("is_crowded")
+            points = materialize(points.withColumns({"parent": F.col("path"), "path": path}))
+        children = (level.select("parent", F.col("box").alias("child")) for level in levels[1:])
+        return cls(levels[0].select(*keys, "box"), list(map(broadcast_if_small, children)))
+
+
+def with_children(rows: DataFrame, box: str, level: DataFrame, is_open: Column) -> DataFrame:
+    """Where a question ``is_open``, repeat a row for each child that its box has on a level."""
+    opened = rows.join(level, (F.col(box)["path"] == F.col("parent")) & is_open, "left")
+    return opened.withColumn(box, F.coalesce("child", box)).drop("parent", "child")
 
 
 def clique_side(radius: int) -> int:
@@ -60,34 +112,50 @@ def neighbouring_boxes(
 
 
 def linked_boxes(
+    tree: BoxTree,
     neighbours: DataFrame,
     radius: int,
     condition: Callable[[Column, Column], Column] = lambda one, other: F.lit(True),
 ) -> DataFrame:
-    """The edges ``a``, ``b`` between the ``node`` of boxes that have ``spots`` within ``radius``.
+    """The edges ``a``, ``b`` between the ``node`` of top boxes that have spots within ``radius``.
 
-    Only the spots that face the other box are compared, and only until the first close pair that
-    also meets ``condition``.
+    The two spots must also meet ``condition``, which holds for two boxes if it does for any of
+    their spots. Boxes are split only until a link between their nodes is found.
     """
     ours, theirs = F.col("box"), F.col("other_box")
 
     def facing(box: Column, other: Column) -> Column:
-        return F.filter(box.spots, lambda spot: squared_gap(_extent_of(spot), other) <= radius**2)
+        return F.filter(box.spots, lambda spot: squared_gap(extent_of(spot), other) <= radius**2)
 
     def close(one: Column, other: Column) -> Column:
         in_reach = squared_length(one.x - other.x, one.y - other.y) <= radius**2
         return condition(one, other) & in_reach
 
-    candidates = neighbours.where(ours.node != theirs.node).select(
-        ours.node.alias("a"),
-        theirs.node.alias("b"),
-        facing(ours, theirs).alias("ours"),
-        facing(theirs, ours).alias("theirs"),
-    )
-    linked = F.exists("ours", lambda one: F.exists("theirs", lambda other: close(one, other)))
-    return computed_once(candidates, ["ours", "theirs"]).where(linked).select("a", "b")
-
-
-def _extent_of(spot: Column) -> Column:
+    def judged(pairs: DataFrame) -> DataFrame:
+        """The pairs that are ``linked``, and with null there those that are still open."""
+        pairs = pairs.where((squared_gap(ours, theirs) <= radius**2) & condition(ours, theirs))
+        pairs = pairs.withColumns({"ours": facing(ours, theirs), "theirs": facing(theirs, ours)})
+        meet = F.exists("ours", lambda one: F.exists("theirs", lambda other: close(one, other)))
+        linked = (squared_span(ours, theirs) <= radius**2) | meet
+        pairs = computed_once(pairs, ["ours", "theirs"]).withColumn("linked", linked)
+        is_open = F.col("linked").isNull()
+        boxes = [F.when(is_open, F.col(name)).alias(name) for name in ("box", "other_box")]
+        pairs = computed_once(pairs, ["linked"]).where(is_open | F.col("linked"))
+        return pairs.select("a", "b", "linked", *boxes)
+
+    named = neighbours.withColumns({"a": ours.node, "b": theirs.node})
+    pairs, links = judged(named.where("a != b")), []
+    for level in tree.levels:
+        pairs = materialize(pairs)
+        links.append(pairs.where("linked").select("a", "b").distinct())
+        pairs = pairs.where("linked IS NULL").join(links[-1], ["a", "b"], "left_anti")
+        for name in ("box", "other_box"):
+            pairs = with_children(pairs, name, level, F.lit(True))
+        pairs = judged(pairs)
+    return reduce(DataFrame.union, links, pairs.select("a", "b"))
+
+
+def extent_of(spot: Column) -> Column:
+    """The extent of a single point."""
     x, y = spot.x, spot.y
     return F.struct(x.alias("west"), x.alias("east"), y.alias("south"), y.alias("north"))

@@ -1,27 +1,31 @@
 """Hot spots of any shape: exact DBSCAN on counted points.
 
-Both steps work on boxes of points. The totals of neighbouring boxes settle for most points whether
+All steps work on boxes of points. The totals of neighbouring boxes settle for most points whether
 they are core, without a distance being measured. And since all core points of a small enough box
-share a cluster, boxes rather than points are the nodes that get connected.
+share a cluster, boxes rather than points are the nodes that get connected. A border point opens only
+the boxes that can hold its nearest core point.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import grid_cell
+from blotter.functions.geometry import cell_index, grid_cell, squared_length
 from blotter.operators.bounded import sized_for_join
 from blotter.operators.boxes import (
+    BoxTree,
     box_around_points,
     clique_side,
+    extent_of,
     linked_boxes,
     neighbouring_boxes,
+    squared_gap,
     squared_span,
+    with_children,
 )
 from blotter.operators.components import connected_components
 from blotter.operators.fields import point_counts
-from blotter.operators.proximity import within_reach
 from blotter.sources.datasets import read_incidents
 from blotter.storage import materialize, materialize_measured
 
@@ -44,16 +48,15 @@ def cluster_points(
     points, seen = materialize_measured(points, points=F.count("*"), rows=F.sum("count"))
     needed = max(min_rows, -(-(seen["rows"] or 0) // one_in))
     side = clique_side(radius)
-    sides = [side, side // 8 + 1, 1] if seen["points"] > _MANY_POINTS else [side, 1]
-    core = _with_cluster(_core_points(points, radius, needed, sides), radius)
-
-    others = points.join(core, ["x", "y"], "left_anti")
-    core_sites = core.select("x", "y", "cluster").toDF("site_x", "site_y", "cluster")
-    nearest = F.min_by("cluster", F.struct("squared_distance", "site_x", "site_y")).alias("cluster")
-    border = within_reach(others, core_sites, radius).groupBy("x", "y").agg(nearest)
-    clustered = core.withColumn("point_role", F.lit("core")).unionByName(
+    sides = [side, side // 8 + 1] if seen["points"] > _MANY_POINTS else [side]
+    core = materialize(_core_points(points, radius, needed, sides))
+    node = F.min(_packed(F.col("x"), F.col("y"))).alias("node")
+    tree = BoxTree.of(core, [], side, F.struct("x", "y"), node)
+    border = _with_nearest(points.join(core, ["x", "y"], "left_anti"), tree, radius)
+    roles = core.select("x", "y", *grid_cell(side), F.lit("core").alias("point_role")).unionByName(
         border.withColumn("point_role", F.lit("border"))
     )
+    clustered = roles.join(sized_for_join(_cluster_of_cells(tree, radius)), _CELL)
     return points.join(clustered, ["x", "y"], "left").select(
         "x",
         "y",
@@ -70,7 +73,7 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _core_points(points: DataFrame, radius: int, needed: int, sides: list[int]) -> DataFrame:
-    """Decide box by box, and try the undecided points again in smaller boxes, down to side 1.
+    """Decide box by box, and try the undecided points again in smaller boxes, and last one by one.
 
     A point has at least the boxes wholly in reach of its own box, and at most those partly in
     reach.
@@ -92,19 +95,65 @@ def _core_points(points: DataFrame, radius: int, needed: int, sides: list[int])
         promising = undecided.join(sized_for_join(bounds.where(F.col("most") >= needed)), _CELL)
         core.append(promising.where(F.col("least") >= needed).select("x", "y"))
         undecided = promising.where(F.col("least") < needed)
-    return reduce(DataFrame.union, core)
+    counted = _with_rows_in_reach(undecided, points, radius)
+    return reduce(DataFrame.union, core, counted.where(F.col("rows") >= needed).select("x", "y"))
 
 
-def _with_cluster(core: DataFrame, radius: int) -> DataFrame:
+def _packed(x: Column, y: Column) -> Column:
+    return F.shiftleft(x, _COORDINATE_BITS) + y
+
+
+def _distance_to(spot: Column) -> Column:
+    return squared_length(spot.x - F.col("x"), spot.y - F.col("y"))
+
+
+def _boxes_in_reach(points: DataFrame, tree: BoxTree, radius: int) -> DataFrame:
+    """Each point, also as a ``box``, beside every top ``other_box`` that may have a neighbour."""
+    ours = points.select(extent_of(F.struct("x", "y")).alias("box"))
+    near = neighbouring_boxes(ours, tree.top.toDF("other_box"), clique_side(radius), radius)
+    return near.select("x", "y", "box", "other_box")
+
+
+def _with_rows_in_reach(asking: DataFrame, points: DataFrame, radius: int) -> DataFrame:
+    """Count exactly, opening only the boxes that a point's circle cuts through."""
+    total = F.sum("count").alias("rows")
+    tree = BoxTree.of(points, [], clique_side(radius), F.struct("x", "y", "count"), total)
+    point, box = F.col("box"), F.col("other_box")
+    is_cut = squared_span(point, box) > radius**2
+    near = _boxes_in_reach(asking, tree, radius)
+    for level in tree.levels:
+        near = with_children(near, "other_box", level, is_cut)
+        near = near.where(squared_gap(point, box) <= radius**2)
+    inside = F.filter(box.spots, lambda spot: _distance_to(spot) <= radius**2)["count"]
+    rows = F.when(is_cut, F.aggregate(inside, F.lit(0).cast("long"), lambda a, b: a + b))
+    return near.groupBy("x", "y").agg(F.sum(rows.otherwise(box.rows)).alias("rows"))
+
+
+def _with_nearest(points: DataFrame, tree: BoxTree, radius: int) -> DataFrame:
+    """The points that have a spot of the tree in reach, each with the cell of the nearest.
+
+    A box that lies wholly beyond another one's farthest corner cannot hold that spot.
+    """
+    point, box = F.col("box"), F.col("other_box")
+    sure_within = F.min(squared_span(point, box)).over(Window.partitionBy("x", "y"))
+    near = _boxes_in_reach(points, tree, radius)
+    for level in tree.levels:
+        near = near.withColumn("bound", F.least(sure_within, F.lit(radius**2)))
+        near = near.where(squared_gap(point, box) <= F.col("bound"))
+        near = with_children(near, "other_box", level, F.lit(True))
+    ranked = F.transform(box.spots, lambda spot: F.struct(_distance_to(spot).alias("far"), spot.alias("spot")))
+    nearest = near.groupBy("x", "y").agg(F.min(F.array_min(ranked)).alias("nearest"))
     side = clique_side(radius)
-    box = box_around_points(
-        F.min(F.shiftleft("x", _COORDINATE_BITS) + F.col("y")).alias("node"),
-        F.collect_list(F.struct("x", "y")).alias("spots"),
-    )
-    boxes = materialize(core.groupBy(*grid_cell(side)).agg(box.alias("box")).select("box"))
-    links = linked_boxes(neighbouring_boxes(boxes, boxes.toDF("other_box"), side, radius), radius)
+    cell = [cell_index(f"nearest.spot.{axis}", side).cast("int").alias(f"cell_{axis}") for axis in "xy"]
+    return nearest.where(F.col("nearest.far") <= radius**2).select("x", "y", *cell)
+
+
+def _cluster_of_cells(tree: BoxTree, radius: int) -> DataFrame:
+    side = clique_side(radius)
+    near = neighbouring_boxes(tree.top, tree.top.toDF("other_box"), side, radius)
+    links = linked_boxes(tree, near.where("box.node < other_box.node"), radius)
     return (
-        boxes.select("box.node", "box.spots")
-        .join(sized_for_join(connected_components(links)), "node", "left")
-        .select(F.inline("spots"), F.coalesce("component", "node").alias("cluster"))
+        tree.top.select("box.node", F.col("box.west").alias("x"), F.col("box.south").alias("y"))
+        .join(connected_components(links), "node", "left")
+        .select(*grid_cell(side), F.coalesce("component", "node").alias("cluster"))
     )

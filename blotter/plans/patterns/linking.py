@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell
 from blotter.operators.bounded import broadcast_if_small, sized_for_join
-from blotter.operators.boxes import box_around_points, clique_side, linked_boxes, neighbouring_boxes
+from blotter.operators.boxes import BoxTree, clique_side, linked_boxes, neighbouring_boxes
 from blotter.operators.components import connected_components
 from blotter.operators.fields import field, typed_fields
 from blotter.sources.datasets import read_incidents
@@ -30,16 +30,18 @@ def link_series(
     days: int = 7,
 ) -> DataFrame:
     """Chain reports of one category within ``radius`` feet and ``days`` days into series."""
+    side = clique_side(radius)
     of_interest = incidents.where(field("category").isin(list(categories)))
     rows = materialize(
         typed_fields(of_interest, ["id", "category", "day_number", "x", "y"]).select(
             "*",
             F.floor(F.col("day_number") / (days + 1)).alias("slot"),
-            *grid_cell(clique_side(radius)),
+            *grid_cell(side),
         )
     )
-    boxes = materialize(_boxes(rows))
-    nodes = broadcast_if_small(boxes.select(*_BOX, "box.node"))
+    boxes = _boxes(rows, side)
+    corners = boxes.top.withColumns({"x": F.col("box.west"), "y": F.col("box.south")})
+    nodes = broadcast_if_small(corners.select("category", "slot", *grid_cell(side), "box.node"))
     members = rows.join(nodes, _BOX).select("id", "node")
     homes = materialize(
         members.groupBy("id").agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
@@ -60,22 +62,18 @@ def linked_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_series(read_incidents(spark, data_dir))
 
 
-def _boxes(rows: DataFrame) -> DataFrame:
-    """Each box with its distinct points and the first and last day of each."""
-    spot = F.struct("x", "y", F.min("day_number").alias("first"), F.max("day_number").alias("last"))
-    box = box_around_points(F.min("id").alias("node"), F.collect_list("spot").alias("spots"))
-    return (
-        rows.groupBy(*_BOX, "x", "y")
-        .agg(F.min("id").alias("id"), spot.alias("spot"))
-        .groupBy(*_BOX)
-        .agg(box.alias("box"))
-    )
+def _boxes(rows: DataFrame, side: int) -> BoxTree:
+    """Boxes of distinct points; each box and each point has its first and last day."""
+    contents = [F.min("node").alias("node"), F.min("first").alias("first"), F.max("last").alias("last")]
+    day, keys = F.col("day_number"), ["category", "slot"]
+    visits = rows.withColumns({"node": F.col("id"), "first": day, "last": day})
+    points = materialize(visits.groupBy(*keys, "x", "y").agg(*contents))
+    return BoxTree.of(points, keys, side, F.struct("x", "y", "first", "last"), *contents)
 
 
-def _links(boxes: DataFrame, radius: int, days: int) -> DataFrame:
+def _links(boxes: BoxTree, radius: int, days: int) -> DataFrame:
     """A box can be linked to others in its own slot of time and in the next."""
-    boxes = boxes.select("category", "slot", "box")
-    earlier = boxes.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-    later = boxes.withColumnRenamed("box", "other_box")
+    earlier = boxes.top.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    later = boxes.top.withColumnRenamed("box", "other_box")
     near = neighbouring_boxes(earlier, later, clique_side(radius), radius, on=["slot", "category"])
-    return linked_boxes(near, radius, lambda one, other: other["first"] - one["last"] <= days)
+    return linked_boxes(boxes, near, radius, lambda a, b: b["first"] - a["last"] <= days)
