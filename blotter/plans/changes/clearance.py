@@ -14,27 +14,31 @@ def arrest_curves(messages: DataFrame) -> DataFrame:
     """Per category, the Kaplan-Meier share of open reports arrested within each number of days.
 
     A plain rate would count last week's reports as failures. Here a report counts only for as many
-    days as the feed has been able to follow it. There is a row for each day with an arrest.
+    days as the feed has been able to follow it: until the report is deleted or the feed ends. There
+    is a row for each day with an arrest.
     """
     published = F.unix_date(F.col("published_at").cast("date"))
-    arrested = F.unix_date(F.col("next_marked").cast("date"))
     ((feed_ends,),) = messages.agg(F.max(published)).collect()
+    deletions = messages.where("id IS NOT NULL AND change_kind = 'delete'")
     events = materialize(
         arrest_events(messages)
-        .select("update_id", "id", "published_at", "is_arrest", field("category"))
+        .unionByName(deletions, allowMissingColumns=True)
+        .select("update_id", "id", "published_at", "change_kind", field("category"))
         .distinct()
     )
+    for name, kind in (("arrested_at", "update"), ("deleted_at", "delete")):
+        events = with_next_marked_time(events, ["id"], "published_at", F.col("change_kind") == kind)
+        events = events.withColumnRenamed("next_marked", name)
+    closed_at = F.least("arrested_at", "deleted_at")
+    followed_until = F.coalesce(F.unix_date(closed_at.cast("date")), F.lit(feed_ends))
+    arrests = F.count_if(F.col("arrested_at") == closed_at)
     by_days = Window.partitionBy("primary_type").orderBy("days")
     from_longest = Window.partitionBy("primary_type").orderBy(F.desc("days"))
     still_open = F.product(1 - F.col("arrests") / F.col("open_reports")).over(by_days)
     return (
-        with_next_marked_time(events, ["id"], "published_at", F.col("is_arrest"))
-        .where(~F.col("is_arrest"))
-        .groupBy(
-            F.col("category").alias("primary_type"),
-            (F.coalesce(arrested, F.lit(feed_ends)) - published).alias("days"),
-        )
-        .agg(F.count("*").alias("leaving"), F.count(arrested).alias("arrests"))
+        events.where("change_kind = 'insert'")
+        .groupBy(F.col("category").alias("primary_type"), (followed_until - published).alias("days"))
+        .agg(F.count("*").alias("leaving"), arrests.alias("arrests"))
         .withColumn("open_reports", F.sum("leaving").over(from_longest))
         .where(F.col("arrests") > 0)
         .select("primary_type", "days", "open_reports", "arrests", (1 - still_open).alias("share"))

@@ -1,10 +1,12 @@
 WITH reports AS (
-    SELECT a.category, count(b.id) > 0 AS arrested,
+    SELECT a.category,
+        min(b.published_at) FILTER (b.change_kind = 'update') = min(b.published_at) AS arrested,
         coalesce(min(b.published_at), (SELECT max(published_at) FROM incident_updates))::DATE
             - a.published_at::DATE AS days
     FROM typed_updates a
-    LEFT JOIN (SELECT * FROM typed_updates WHERE change_kind = 'update' AND is_arrest) b
-        ON a.id = b.id AND b.published_at >= a.published_at
+    LEFT JOIN (
+        FROM typed_updates WHERE change_kind = 'update' AND is_arrest OR change_kind = 'delete'
+    ) b ON a.id = b.id AND b.published_at >= a.published_at
     WHERE a.change_kind = 'insert' AND a.id IS NOT NULL AND NOT a.is_arrest
     GROUP BY a.update_id, a.category, a.published_at
 ), steps AS (

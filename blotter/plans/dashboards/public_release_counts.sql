@@ -1,18 +1,18 @@
 WITH counts AS (
-    SELECT calendar_year, area_no, category, count(*) AS n
+    SELECT calendar_year, area_no, coalesce(category, 'unknown') AS category, count(*) AS n
     FROM typed_incidents
-    WHERE calendar_year IS NOT NULL AND area_no IS NOT NULL AND category IS NOT NULL
     GROUP BY ALL
 ), pools AS (
-    SELECT calendar_year, area_no,
+    SELECT calendar_year AS pool_year, area_no AS pool_area,
         CASE WHEN sum(n) FILTER (n < 5) < 5
             THEN first(category ORDER BY n, category) FILTER (n >= 5) END AS filler
     FROM counts
     GROUP BY ALL
 )
 SELECT calendar_year, area_no AS community_area,
-    if(n < 5 OR category = filler, NULL, category) AS primary_type, count(*) AS categories,
+    if(n < 5 OR category = filler, 'all others', category) AS primary_type,
     if(sum(n) < 5, NULL, sum(n))::BIGINT AS count
 FROM counts
-JOIN pools USING (calendar_year, area_no)
+JOIN pools
+    ON calendar_year IS NOT DISTINCT FROM pool_year AND area_no IS NOT DISTINCT FROM pool_area
 GROUP BY ALL

@@ -6,28 +6,30 @@ from pyspark.sql import functions as F
 from blotter.operators.fields import typed_fields
 from blotter.sources.datasets import read_incidents
 
+# Categories are in upper case, so none can be mistaken for these labels.
+UNKNOWN, POOLED = "unknown", "all others"
+
 
 def pooled_counts(incidents: DataFrame, smallest: int = 5) -> DataFrame:
-    """Counts per year, neighbourhood and category, none of them below ``smallest``.
+    """Counts of all reports per year, neighbourhood and category, none of them below ``smallest``.
 
     Blanking a small count is not enough, since the total would give it away. Small categories are
-    pooled instead, together with the next smallest if the pool is still too small. The pool has a
-    null category, and a null count if even all of the area's reports are too few.
+    pooled instead, together with the next smallest if the pool is still too small, and a pool does
+    not tell how many it holds. Its count is null if even all of the area's reports are too few.
+    Reports without a year or a neighbourhood are counted under null.
     """
     area_year, count = ["calendar_year", "community_area"], F.col("count")
     upwards = Window.partitionBy(*area_year).orderBy("count", "category")
     pooled_so_far = F.sum(count).over(upwards) - count
     is_pooled = (count < smallest) | pooled_so_far.between(1, smallest - 1)
     return (
-        typed_fields(incidents, [*area_year, "category"])
+        typed_fields(incidents, optional=[*area_year, "category"])
+        .fillna(UNKNOWN, ["category"])
         .groupBy(*area_year, "category")
         .count()
-        .withColumn("primary_type", F.when(~is_pooled, F.col("category")))
+        .withColumn("primary_type", F.when(is_pooled, POOLED).otherwise(F.col("category")))
         .groupBy(*area_year, "primary_type")
-        .agg(
-            F.count("*").alias("categories"),
-            F.when(F.sum(count) >= smallest, F.sum(count)).alias("count"),
-        )
+        .agg(F.when(F.sum(count) >= smallest, F.sum(count)).alias("count"))
     )
 
 

@@ -7,19 +7,25 @@ from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
+from blotter.operators import boxes
 from blotter.operators.fields import point_counts
+from blotter.plans.changes.clearance import arrest_curves
 from blotter.plans.dashboards.districts import comparison_periods
-from blotter.plans.dashboards.release import pooled_counts, public_release_counts
+from blotter.plans.dashboards.release import POOLED, UNKNOWN, pooled_counts, public_release_counts
 from blotter.plans.maps.patrols import choose_posts
 from blotter.plans.patterns import density, near_repeats
 from blotter.plans.patterns.density import cluster_points
 from blotter.plans.patterns.linking import link_series
 from blotter.plans.patterns.near_repeats import pair_counts
+from blotter.plans.quality.duplicates import suspected_double_filings
 from blotter.plans.trends.areas import spikes
 from blotter.plans.trends.seasons import strongest_shifts
+from blotter.session import session_settings
 from blotter.sources.datasets import read_dataset, read_incidents
-from tests.support import dataset, frame, report, rows_of
+from tests.support import assert_same_rows, dataset, frame, message, report, rows_of
 
 START = datetime(2020, 1, 1)
 
@@ -49,11 +55,23 @@ def smallest_connected(nodes, linked) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def test_pairs_are_counted_across_tiles_bundles_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_repeats, "_SPOTS_PER_BUNDLE", 100)
+@pytest.fixture(params=[2, boxes.MAX_SPOTS], ids=["split boxes", "whole boxes"])
+def any_boxes(request, spark, monkeypatch):
+    """Boxes of either size, with graphs that are contracted in several tasks."""
+    monkeypatch.setattr(boxes, "MAX_SPOTS", request.param)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize("crowd", [2, 10**6], ids=["parts and boxes", "whole tiles"])
+def test_pairs_are_counted_across_tiles_bundles_and_blocks(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_repeats, "_CROWD", crowd)
+    monkeypatch.setattr(near_repeats, "_SMALLEST_PART", crowd)
+    monkeypatch.setattr(near_repeats, "_LARGEST_PART", 30)
+    monkeypatch.setattr(near_repeats, "_SPOTS_PER_BUNDLE", 300)
     monkeypatch.setattr(near_repeats, "_PAIRS_PER_BLOCK", 7)
     spots = random_spots(700, feet=90, days=9)
-    spots += spots[:50] * 2
+    spots += spots[:50] * 2 + random_spots(300, feet=9, days=4)
     expected = Counter(
         (category, math.ceil(math.dist(a, b) / 2), abs(day - other_day))
         for (category, day, a), (other, other_day, b) in combinations(spots, 2)
@@ -63,8 +81,40 @@ def test_pairs_are_counted_across_tiles_bundles_and_blocks(spark, monkeypatch):
     assert rows_of(result) == sorted((*kind, pairs) for kind, pairs in expected.items())
 
 
-def test_series_are_the_chains_of_all_close_pairs(spark):
-    spots = random_spots(800, feet=120, days=20)
+def test_one_crowded_tile_is_shared_among_all_cores(spark, monkeypatch):
+    spots = [("A", 0, point) for _, _, point in random_spots(20_000, feet=700, days=1)]
+    apply, loads = GroupedData.applyInArrow, []
+
+    def measured(bundles, *arguments):
+        loads.extend(row["count"] for row in bundles.count().collect())
+        return apply(bundles, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    assert pair_counts(reports_at(spark, spots)).agg(F.sum("pairs")).first()[0] == 199_990_000
+    assert max(loads) < sum(loads) / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("cases", [2, 500])
+def test_double_filings_on_a_busy_block_match_comparing_all_pairs(spark, cases):
+    dice = random.Random(cases)
+    filings = sorted({(dice.randint(-150, 150), f"{dice.randrange(cases)}") for _ in range(700)})
+    filings = [(second, "0" if 20 < second < 80 else case) for second, case in filings]
+    expected = set()
+    for second, case in filings:
+        before = [(at, c) for at, c in filings if (second - 30, "") < (at, c) < (second, case)]
+        if others := [filing for filing in before if filing[1] != case]:
+            at, first = min(others)
+            expected.add((case, START + timedelta(seconds=second), first, second - at))
+    reports = [
+        report(START + timedelta(seconds=second), case_number=case, block="A", iucr="1")
+        for second, case in filings
+    ]
+    result = suspected_double_filings(frame(spark, reports), within_seconds=30)
+    assert rows_of(result.drop("block", "iucr")) == sorted(expected)
+
+
+def test_series_are_the_chains_of_all_close_pairs(spark, any_boxes):
+    spots = random_spots(800, feet=120, days=20) + random_spots(150, feet=24, days=60)
 
     def linked(a, b):
         (category, day, point), (other, other_day, other_point) = spots[a], spots[b]
@@ -78,7 +128,7 @@ def test_series_are_the_chains_of_all_close_pairs(spark):
 
 
 @pytest.mark.parametrize("many_points", [0, 10**6], ids=["three passes", "two passes"])
-def test_density_clusters_match_the_textbook_definition(spark, monkeypatch, many_points):
+def test_density_clusters_match_the_textbook_definition(spark, monkeypatch, many_points, any_boxes):
     monkeypatch.setattr(density, "_MANY_POINTS", many_points)
     spots = random_spots(700, feet=200, days=1) + random_spots(200, feet=20, days=1)
     counts = Counter(point for _, _, point in spots)
@@ -127,18 +177,34 @@ def test_a_leap_day_is_compared_with_the_end_of_last_february():
 
 
 def test_a_small_count_cannot_be_worked_out_from_the_released_ones(spark):
-    areas = {"1": "A" + "B" * 5 + "C" * 6, "2": "AAABB" + "C" * 5, "3": "AB", "4": "A" * 5}
+    areas = {"1": "A" + "B" * 5 + "C" * 6, "2": "ABCDE" + "F" * 5, "3": "ABCD", None: [None] * 5}
     reports = [
         report(START, community_area=area, primary_type=category)
         for area, categories in areas.items()
         for category in categories
     ]
     assert rows_of(pooled_counts(frame(spark, reports)).drop("calendar_year")) == [
-        (1, None, 2, 6),
-        (1, "C", 1, 6),
-        (2, None, 2, 5),
-        (2, "C", 1, 5),
-        (3, None, 2, None),
-        (4, "A", 1, 5),
+        (None, UNKNOWN, 5),
+        (1, "C", 6),
+        (1, POOLED, 6),
+        (2, "F", 5),
+        (2, POOLED, 5),
+        (3, POOLED, None),
     ]
     assert public_release_counts(spark, dataset("sf0.01")).where("count < 5").isEmpty()
+
+
+def test_a_deleted_report_is_no_longer_at_risk_of_an_arrest(spark):
+    events = [
+        *((number, "insert", 0, "false") for number in range(4)),
+        (0, "update", 1, "true"),
+        (1, "delete", 2, None),
+        (1, "update", 3, "true"),
+        (2, "update", 5, "true"),
+    ]
+    messages = [
+        message(place, kind, START + timedelta(day), id=number, arrest=flag, primary_type="A")
+        for place, (number, kind, day, flag) in enumerate(events)
+    ]
+    curves = arrest_curves(frame(spark, messages, "incident_updates"))
+    assert_same_rows(curves, [("A", 1, 4, 1, 1 / 4), ("A", 5, 2, 1, 1 - 3 / 4 * 1 / 2)])
