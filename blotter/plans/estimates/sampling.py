@@ -3,71 +3,44 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import broadcast_if_small, sized_for_join
-from blotter.operators.fields import computed_once
+from blotter.operators.bounded import sized_for_join
 from blotter.sources.datasets import read_incidents
 from blotter.sources.warehouse import write_and_read_back
-from blotter.storage import materialize
 
-_COPIES_PER_TASK = 100_000
 
+def place_in_files(table_folder: str) -> Column:
+    """A row's Parquet file below the table's folder and its number there, which no copy shares."""
+    file = F.substring_index("_metadata.file_path", table_folder, -1)
+    return F.struct(file.alias("file"), "_metadata.row_index")
 
-def stratified_sample(table: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
+
+def stratified_sample(
+    table: DataFrame, stratum: str, row_key: Column, fraction: float, seed: int
+) -> DataFrame:
     """About ``fraction`` of each stratum's rows but at least one, each with the ``weight`` it has.
 
-    A row's luck is a hash of the seed and its content, so the sample is the same however the input
-    is ordered or split, and a retried task draws the same rows. Exact copies share their luck: of
-    ``n`` copies ``ceil(n * fraction - luck)`` are drawn, which gives each the same chance as any
-    row.
+    A row's luck is a hash of the seed and its unique ``row_key``, so copies are drawn independently
+    and a retried task draws the same rows. One scan of the stratum column gives each stratum's size
+    and its luckiest row; a second one draws. No row of the table is shuffled.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
-    luck, copies = F.col("_luck"), F.col("_copies")
-    drawn = F.ceil(copies * fraction - luck)
-    rows = computed_once(table.withColumn("_luck", _luck(table.columns, seed)), ["_luck"])
-    rows = rows.withColumn("_stratum", F.struct(stratum))
-
-    # Copies are counted on the narrow luck alone; only the rows that are drawn travel in full.
-    tickets = materialize(rows.groupBy("_stratum", "_luck").agg(F.count("*").alias("_copies")))
-    strata = sized_for_join(
-        tickets.groupBy("_stratum").agg(
-            F.sum(copies).alias("_rows"),
-            F.when(F.sum(drawn) == 0, F.min_by(luck, luck / copies)).alias("_stand_in"),
-        )
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_key), 11) / float(2**53)
+    rows = table.withColumns({"_luck": draw, "_stratum": F.struct(stratum)})
+    is_lucky = F.col("_luck") < fraction
+    strata = rows.groupBy("_stratum").agg(
+        (F.count("*") / F.greatest(F.count_if(is_lucky), F.lit(1))).alias("weight"),
+        F.min("_luck").alias("_best_luck"),
     )
-    repeated = broadcast_if_small(tickets.where((copies > 1) & (drawn > 0)))
-    sample = materialize(
-        rows.join(repeated, ["_stratum", "_luck"], "left")
-        .fillna(1, ["_copies"])
-        .join(strata, "_stratum")
-        .where((drawn > 0) | (luck == F.col("_stand_in")))
-        .groupBy(*table.columns, "_stratum", "_rows", "_luck")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_times", F.greatest(drawn, F.lit(1)))
+    return (
+        rows.join(sized_for_join(strata), "_stratum")
+        .where(is_lucky | (F.col("_luck") == F.col("_best_luck")))
+        .select(*table.columns, "weight")
     )
-    weights = sample.groupBy("_stratum").agg((F.max("_rows") / F.sum("_times")).alias("weight"))
-    weighted = sample.join(broadcast_if_small(weights), "_stratum")
-    return _repeated(weighted).select(*table.columns, "weight")
 
 
 def lite_table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 1% sample of each category of the raw table, with weights to scale it up."""
-    sample = stratified_sample(read_incidents(spark, data_dir), "primary_type", 0.01, seed=0)
+    incidents, place = read_incidents(spark, data_dir), place_in_files("incidents.parquet")
+    sample = stratified_sample(incidents, "primary_type", place, fraction=0.01, seed=0)
     return write_and_read_back(sample, "raw_lite")
-
-
-def _luck(columns: list[str], seed: int) -> Column:
-    # The hash skips nulls, so without the flags a value could change columns unnoticed.
-    content = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *content), 11) / float(2**53)
-
-
-def _repeated(rows: DataFrame) -> DataFrame:
-    """Each row ``_times`` over, sharing the copies of a much repeated one among tasks."""
-    firsts = F.sequence(F.lit(1), "_times", F.lit(_COPIES_PER_TASK))
-    last = F.least(F.col("_first") + _COPIES_PER_TASK - 1, "_times")
-    return (
-        rows.withColumn("_first", F.explode(firsts))
-        .repartition("_luck", "_first")
-        .withColumn("_copy", F.explode(F.sequence("_first", last)))
-    )

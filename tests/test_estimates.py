@@ -3,15 +3,16 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.ranking import heavy_hitters
 from blotter.plans import estimates
-from blotter.plans.estimates.sampling import stratified_sample
+from blotter.plans.estimates.sampling import place_in_files, stratified_sample
 from blotter.plans.estimates.sketches import estimate_cases
 from blotter.sources.datasets import read_incidents
-from tests.support import dataset, frame, report, rows_of, typed_incidents
+from tests.support import dataset, frame, plan_of, report, rows_of, typed_incidents
 
 DATA = "sf0.01"
 
@@ -78,11 +79,19 @@ def test_the_lite_table_keeps_every_category_in_proportion(spark):
         assert weight == pytest.approx(sizes[category])
 
 
-def test_a_sample_depends_on_the_seed_but_not_on_order_position_or_copies(spark):
+def test_a_sample_depends_on_the_seed_but_not_on_order_position_or_copies(spark, tmp_path):
     value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    table = spark.range(30_000).select(F.lit("A").alias("kind"), value.alias("value"))
-    sample = rows_of(stratified_sample(table, "kind", 0.1, seed=1))
-    assert sample == rows_of(stratified_sample(table.repartition(5), "kind", 0.1, seed=1))
-    assert sample != rows_of(stratified_sample(table, "kind", 0.1, seed=2))
+    rows = spark.range(30_000).select(F.lit("A").alias("kind"), value.alias("value"))
+    pq.write_table(rows.toArrow(), tmp_path / "rows.parquet")
+    stored = spark.read.parquet(f"{tmp_path}/rows.parquet")
+    table = stored.withColumn("place", place_in_files("rows.parquet"))
+
+    def draw(rows, seed):
+        return stratified_sample(rows, "kind", F.col("place"), 0.1, seed).drop("place")
+
+    assert ") Exchange" not in plan_of(draw(table, seed=1))
+    sample = rows_of(draw(table, seed=1))
+    assert sample == rows_of(draw(table.repartition(5), seed=1))
+    assert sample != rows_of(draw(table, seed=2))
     parts = Counter(value // 15_000 for _, value, _ in sample)
-    assert parts[-1] == 1000 and abs(parts[0] - 1000) < 120 and abs(parts[1] - 1000) < 120
+    assert all(abs(parts[third] - 1000) < 120 for third in (-1, 0, 1))
