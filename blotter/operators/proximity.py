@@ -61,7 +61,8 @@ def with_nearest_site(points: DataFrame, sites: Sequence[Site]) -> DataFrame:
         nothing = F.lit(None).cast("long")
         return points.limit(0).withColumns({"site_id": nothing, "squared_distance": nothing})
     if len(sites) > INLINE_SITES:
-        columns = "site_id long, site_x double, site_y double"
+        whole = all(isinstance(x, int) and isinstance(y, int) for _, x, y in sites)
+        columns = "site_id long, site_x {0}, site_y {0}".format("long" if whole else "double")
         return search_nearest_site(points, small_table(points.sparkSession, sites, columns))
     sites = sorted(sites)
     # One SQL text is far quicker to build than hundreds of column operations.

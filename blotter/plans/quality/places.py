@@ -73,11 +73,12 @@ def fill_community_areas(incidents: DataFrame, areas: DataFrame) -> DataFrame:
 def counts_on_beat_map(incidents: DataFrame, beats: DataFrame) -> DataFrame:
     """Yearly counts by the beat whose borders hold each point, and how many rows that moves."""
     rows = typed_fields(incidents, ["calendar_year"], ["beat", "x", "y"])
-    located = with_enclosing_polygon(rows, beats.select(field("beat"), "boundary"), "beat")
-    moved = ~F.col("beat").eqNullSafe(F.col("enclosing"))
+    counted = rows.groupBy(*rows.columns).count()
+    located = with_enclosing_polygon(counted, beats.select(field("beat"), "boundary"), "beat")
+    moved = F.when(F.col("beat").eqNullSafe(F.col("enclosing")), 0).otherwise(F.col("count"))
     return (
         located.groupBy("enclosing", "calendar_year")
-        .agg(F.count("*").alias("count"), F.count_if(moved).alias("moved"))
+        .agg(F.sum("count").alias("count"), F.sum(moved).alias("moved"))
         .withColumnRenamed("enclosing", "beat")
     )
 
