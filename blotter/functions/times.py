@@ -55,10 +55,14 @@ def parse_day(text: Column) -> Column:
     )
 
 
+def require_time(text: Column) -> Column:
+    """Like :func:`parse_time`, but text that is neither null nor a valid time fails the job."""
+    return _or_failure(parse_time(text), text)
+
+
 def require_day(text: Column) -> Column:
     """Like :func:`parse_day`, but text that is neither null nor a valid time fails the job."""
-    complaint = F.raise_error(F.concat(F.lit("invalid time: "), text))
-    return F.when(text.isNotNull(), F.coalesce(parse_day(text), complaint))
+    return _or_failure(parse_day(text), text)
 
 
 def parse_instant(text: Column, time_zone: str) -> Column:
@@ -110,6 +114,11 @@ def wall_seconds(time: Column) -> Column:
     return F.floor(elapsed.cast("decimal(18, 6)")).cast("long")
 
 
+def _or_failure(parsed: Column, text: Column) -> Column:
+    complaint = F.raise_error(F.concat(F.lit("invalid time: "), text))
+    return F.when(text.isNotNull(), F.coalesce(parsed, complaint))
+
+
 def _padded_numbers(text: Column) -> list[Column]:
     """Year, month, day, hour (0 to 23), minute and second of ``MM/dd/yyyy hh:mm:ss a``."""
     places = ((7, 4), (1, 2), (4, 2), (12, 2), (15, 2), (18, 2))

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,7 +20,8 @@ from blotter.operators.dating import with_dates
 from blotter.plans.refresh.marts import MartTables, category_counts, daily_counts, publish_marts
 from blotter.plans.refresh.tables import register_raw_table
 from blotter.sources.csv_records import STANDARD_CSV, Dialect, read_reports
-from blotter.sources.landing import EXPORT_FILES, land_files, read_delivery
+from blotter.sources.datasets import read_dataset
+from blotter.sources.landing import EXPORT_FILES, land_files, name_matches, read_delivery
 from blotter.sources.warehouse import (
     CURATED,
     FLAT,
@@ -109,10 +111,14 @@ def run_refresh(
     return ran
 
 
-def refresh_from_lines(lines: DataFrame, files: str, tables: RefreshTables) -> None:
-    """Land delivered lines, refresh from those of the given files, and clear them on success."""
-    landed = land_files(lines)
-    run_refresh(lines.sparkSession, landed.pattern(files), tables, allow_no_files=True)
+def refresh_from_lines(lines: DataFrame, files: str, tables: RefreshTables, **options: Any) -> None:
+    """Land the lines of the files that match a glob, refresh from them, and clear them on success.
+
+    The options are those of :func:`run_refresh`. So a glob that matches no file is an error, which
+    changes no table, unless ``allow_no_files`` is set.
+    """
+    landed = land_files(lines.where(name_matches(files)))
+    run_refresh(lines.sparkSession, landed.all_files, tables, **options)
     landed.clear()
 
 
@@ -134,7 +140,8 @@ def reconcile(spark: SparkSession, tables: RefreshTables) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both count tables after the daily job has run on the delivered export."""
     tables = RefreshTables.in_namespace(scratch_namespace(spark))
-    refresh_from_lines(read_delivery(spark, data_dir, EXPORT_FILES), EXPORT_FILES, tables)
+    lines = read_dataset(spark, data_dir, "landing_lines")
+    refresh_from_lines(lines, EXPORT_FILES, tables, allow_no_files=True)
     return tables.marts.read(spark)
 
 
@@ -156,7 +163,8 @@ def refresh_over_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(with_dates(read_table(spark, tables.raw), strict=False), tables.curated, CURATED)
     publish_marts(spark, tables.curated, tables.marts)
 
-    refresh_from_lines(read_delivery(spark, data_dir, EXPORT_FILES), EXPORT_FILES, tables)
+    lines = read_dataset(spark, data_dir, "landing_lines")
+    refresh_from_lines(lines, EXPORT_FILES, tables, allow_no_files=True)
     return read_table(spark, tables.curated).groupBy("month", "primary_type").count()
 
 

@@ -1,9 +1,10 @@
 """Days, months and instants derived from the text timestamp of a report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.times import month_of, require_day, require_time
 from blotter.operators.dating import with_dates, with_timestamp
-from blotter.operators.fields import field
 from blotter.sources.datasets import read_incidents
 
 
@@ -18,15 +19,18 @@ def add_timestamp_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report's time text beside the wall-clock time that it names."""
-    return read_incidents(spark, data_dir).select("id", "date_text", field("occurred_at"))
+    """Every report's time text beside its wall-clock time; an invalid time fails the query."""
+    time = require_time(F.col("date_text"))
+    return read_incidents(spark, data_dir).select("id", "date_text", time.alias("occurred_at"))
 
 
 def datetime_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report's time text beside its calendar day."""
-    return read_incidents(spark, data_dir).select("id", "date_text", field("new_date"))
+    """Every report's time text beside its calendar day; an invalid time fails the query."""
+    day = require_day(F.col("date_text"))
+    return read_incidents(spark, data_dir).select("id", "date_text", day.alias("new_date"))
 
 
 def month_trunc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report's time text beside the first day of its month."""
-    return read_incidents(spark, data_dir).select("id", "date_text", field("month"))
+    """Every report's time text beside the first of its month; an invalid time fails the query."""
+    month = month_of(require_day(F.col("date_text")))
+    return read_incidents(spark, data_dir).select("id", "date_text", month.alias("month"))

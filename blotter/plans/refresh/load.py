@@ -23,9 +23,9 @@ def load_raw_table(
 
 
 def csv_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All files of the export read as one table of text, with quoted fields unwrapped."""
+    """All files of the export read as one table of text; a malformed line fails the query."""
     landed = land_files(read_delivery(spark, data_dir, EXPORT_FILES))
-    return scan_csv(spark, landed.pattern(EXPORT_FILES))
+    return scan_csv(spark, landed.pattern(EXPORT_FILES), allow_no_files=True)
 
 
 def typed_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,10 +73,13 @@ class Dialect:
 STANDARD_CSV = Dialect()
 
 
-def scan_csv(spark: SparkSession, pattern: str, dialect: Dialect = STANDARD_CSV) -> DataFrame:
-    """Read all matching files as one table of 22 text columns; a malformed line is all null."""
-    lines = read_record_lines(spark, pattern, dialect.header, allow_no_files=True)
-    return _with_text_fields(lines, dialect).select(*INCIDENT_COLUMNS)
+def scan_csv(
+    spark: SparkSession, pattern: str, dialect: Dialect = STANDARD_CSV, allow_no_files: bool = False
+) -> DataFrame:
+    """Read all matching files as one table of 22 text columns; a malformed line fails the job."""
+    lines = read_record_lines(spark, pattern, dialect.header, allow_no_files)
+    fault = F.when(F.col("fields").isNull(), "bad_shape")
+    return _failing_on_faults(_with_text_fields(lines, dialect).withColumn("fault", fault))
 
 
 def parse_records(
@@ -100,10 +103,14 @@ def read_reports(
 ) -> DataFrame:
     """Read all matching files under the declared schema; any faulty record fails the job."""
     lines = read_record_lines(spark, pattern, dialect.header, allow_no_files)
+    return _failing_on_faults(parse_records(lines, dialect, check_dates))
+
+
+def _failing_on_faults(records: DataFrame) -> DataFrame:
     complaint = F.format_string("%s in %s: %s", "fault", "file_name", "line_text")
     # As a filter, the check survives whichever columns the caller goes on to select.
     sound = F.assert_true(F.col("fault").isNull(), complaint).isNull()
-    return parse_records(lines, dialect, check_dates).where(sound).select(*INCIDENT_COLUMNS)
+    return records.where(sound).select(*INCIDENT_COLUMNS)
 
 
 def _with_text_fields(lines: DataFrame, dialect: Dialect) -> DataFrame:

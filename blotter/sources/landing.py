@@ -53,9 +53,22 @@ class LandedFiles:
     root: FreshFolder
 
     def pattern(self, delivered: str) -> str:
-        """The storage pattern for a glob on the file names of one delivered folder."""
+        """The storage pattern for a glob on the file names of one delivered folder.
+
+        A ``**`` in the name reaches into the folders below it.
+        """
         folder, name = posixpath.split(delivered)
-        return f"{self.root.path}/piece=*/folder={folder.replace('/', '%2F') or '.'}/name={name}"
+        places = [(folder or ".", name.replace("**", "*"))]
+        head, reaches_down, tail = name.partition("**")
+        if reaches_down:
+            places.append((posixpath.join(folder, f"{head or '[^.]'}*"), f"*{tail}"))
+        choices = ",".join(f"folder={at.replace('/', '%2F')}/name={own}" for at, own in places)
+        return f"{self.root.path}/piece=*/" + (f"{{{choices}}}" if reaches_down else choices)
+
+    @property
+    def all_files(self) -> str:
+        """The storage pattern for everything that was landed."""
+        return f"{self.root.path}/piece=*/folder=*/name=*"
 
     def clear(self) -> None:
         """Remove the landed files."""
@@ -63,10 +76,10 @@ class LandedFiles:
 
 
 def delivered_name(landed_uri: Column) -> Column:
-    """The name under which the landed file with this URI was delivered."""
+    """The name under which a landed file was delivered; any other file's URI stays as it is."""
     name = F.regexp_replace(landed_uri, r"^.*/folder=(?:\./)?(.*?)name=([^/]*)/[^/]*\z", "$1$2")
     # The name was escaped once as a partition value and once more as part of the URI.
-    return _unescaped(_unescaped(name))
+    return F.when(name == landed_uri, name).otherwise(_unescaped(_unescaped(name)))
 
 
 def land_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> LandedFiles:

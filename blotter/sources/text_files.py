@@ -1,5 +1,6 @@
 """Text files as rows that know their place in the file, however many tasks share the file."""
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,9 @@ from blotter.operators.bounded import sized_for_join
 from blotter.sources.datasets import file_stream
 from blotter.storage import matching_paths, materialize
 
+# An increasing id counts a task's rows in its low bits.
+_ROW_IN_TASK = 2**33 - 1
+
 
 def read_record_lines(
     spark: SparkSession, pattern: str, header: bool = True, allow_no_files: bool = False
@@ -21,17 +25,18 @@ def read_record_lines(
     """
     if allow_no_files and not matching_paths(spark, pattern):
         return spark.createDataFrame([], "file_name string, line_text string")
-    return _record_lines(spark.read.text(pattern, lineSep="\n"), header)
+    return _record_lines(_placed_split_by_split(spark, pattern), header)
 
 
 def stream_record_lines(spark: SparkSession, pattern: str, header: bool = True) -> DataFrame:
     """:func:`read_record_lines` for the files that match the pattern now or later."""
-    return _record_lines(file_stream(spark).text(pattern, lineSep="\n"), header)
+    text = file_stream(spark).text(pattern, lineSep="\n")
+    return _record_lines(_placed_lines(text, _position_in_run(F.xxhash64(*_split()))), header)
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of every line of the matching files."""
-    lines = materialize(_placed_lines(spark.read.text(pattern, lineSep="\n")))
+    lines = materialize(_placed_split_by_split(spark, pattern))
     through_split = Window.partitionBy("file_name").orderBy("split_start")
     offsets = (
         lines.groupBy("file_name", "split_start")
@@ -43,23 +48,42 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def _record_lines(text: DataFrame, header: bool) -> DataFrame:
-    lines = _placed_lines(text)
+def _record_lines(lines: DataFrame, header: bool) -> DataFrame:
     if header:
         lines = lines.where((F.col("split_start") > 0) | (F.col("position") > 0))
     return lines.where(~F.col("value").isin("", "\r")).select("file_name", _line_text())
 
 
-def _placed_lines(text: DataFrame) -> DataFrame:
-    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return text.select(
-        path.alias("file_name"),
-        start.alias("split_start"),
-        _position_in_run(F.xxhash64(path, start)).alias("position"),
-        "value",
+def _split() -> tuple[Column, Column]:
+    return F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+
+
+def _placed_lines(text: DataFrame, position: Column) -> DataFrame:
+    return text.select(*_split(), position, "value").toDF(
+        "file_name", "split_start", "position", "value"
     )
 
 
+def _placed_split_by_split(spark: SparkSession, pattern: str) -> DataFrame:
+    """Give every split a task of its own, so that a line's place in its task is that in its split.
+
+    Spark packs no splits together if opening one costs as much as a full task. A scan takes that
+    setting from the session that defined it, so it is defined in a copy of the caller's.
+    """
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    reader.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    reader.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+    position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    view = f"lines_{uuid.uuid4().hex}"
+    _placed_lines(reader.read.text(pattern, lineSep="\n"), position).createGlobalTempView(view)
+    lines = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return lines
+
+
 def _line_text() -> Column:
     """Lines end in LF or CRLF. A carriage return anywhere else is part of the line."""
     line = F.col("value")
@@ -70,8 +94,8 @@ def _line_text() -> Column:
 def _position_in_run(key: Column) -> Column:
     """Number a task's rows in scan order, starting from 0 again whenever the key changes.
 
-    Spark's text source has no row index, and a window would shuffle all the text to get one. Only
-    the eight-byte key passes through Python here.
+    A stream may pack several splits into a task, and a window would shuffle all the text to number
+    it. Only the eight-byte key passes through Python here.
     """
 
     @F.arrow_udf("long")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from blotter.plans.refresh.shards import read_year_shards, write_year_shards
 from blotter.schema import INCIDENT_COLUMNS
 from blotter.session import session_settings
-from blotter.sources.csv_records import Dialect, parse_records, read_reports
+from blotter.sources.csv_records import Dialect, parse_records, read_reports, scan_csv
 from blotter.sources.landing import delivered_name, land_files, name_matches
 from blotter.sources.text_files import read_numbered_lines, read_record_lines
 from blotter.storage import matching_paths
-from tests.support import HEADER, csv_line, delivered, frame, report, rows_of, write_csv
+from tests.support import HEADER, csv_line, delivered, frame, plan_of, report, rows_of, write_csv
 
 SMALL_SPLITS = {
     "spark.sql.files.maxPartitionBytes": "700",
@@ -92,6 +92,24 @@ def test_a_fault_fails_the_read_even_in_a_column_that_is_not_selected(spark, tmp
         read_reports(spark, f"{tmp_path}/*.csv").select("id").count()
 
 
+def test_a_scan_as_text_takes_any_value_but_no_malformed_line(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [report(id="seven")])
+    write_csv(tmp_path / "b.csv", [report(id=1)], ["2,cut,off"])
+    assert rows_of(scan_csv(spark, f"{tmp_path}/a.csv").select("id")) == [("seven",)]
+    with pytest.raises(Exception, match=r"bad_shape in .*b\.csv: 2,cut,off"):
+        scan_csv(spark, f"{tmp_path}/*.csv").count()
+
+
+def test_headers_are_dropped_in_the_jvm_however_the_session_packs_files(spark, tmp_path):
+    for number in range(12):
+        write_csv(tmp_path / f"{number}.csv", [report(id=number)])
+    packing = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionNum": "2"}
+    with session_settings(spark, packing):
+        reports = read_reports(spark, f"{tmp_path}/*.csv")
+        assert "Python" not in plan_of(reports)
+        assert rows_of(reports.select("id").coalesce(1)) == [(number,) for number in range(12)]
+
+
 def test_other_dialects(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"1|'a|''b'" + b"|" * 20 + b'"c"\r\n')
     reports = read_reports(spark, str(tmp_path), Dialect("|", "'", header=False))
@@ -132,6 +150,8 @@ def test_a_long_file_lands_in_ordered_pieces_that_each_have_a_header(spark):
         delivered_name(F.col("file_name"))
     )
     assert rows_of(names) == [("in/deep/a b.csv",)] * 25 + [("top.csv",)]
+    for glob, count in {"**.csv": 26, "in/**.csv": 25, "t**.csv": 1}.items():
+        assert read_record_lines(spark, landed.pattern(glob)).count() == count
     landed.clear()
     assert not matching_paths(spark, landed.root.path)
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state is compared with that statement, on usual and on awkward data."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,13 +13,19 @@ from tests.support import assert_matches_sql, dataset, plan_of
 
 STATEMENTS = equivalent_sql()
 
+# Generated tables with extra nulls, repeated rows and repeated keys, where they are provided.
+OPTIONAL_DATASETS = [name for name in ["odd"] if os.path.isdir(dataset(name))]
+
 FAILING_ON_INVALID_TIMES = {
     "clustered_write",
     "count_by_day",
     "curate_incidents",
+    "datetime_to_date",
     "derive_date_columns",
     "month_partitioned_write",
+    "month_trunc",
     "overwrite_sink",
+    "parse_datetime",
 }
 
 
@@ -53,7 +60,7 @@ def comparisons(request, spark, with_invalid_times, with_valid_times):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "awkward"])
+@pytest.mark.parametrize("data", ["sf0.001", "awkward", *OPTIONAL_DATASETS])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_the_query_returns_what_its_statement_does(comparisons, name, data):
     comparisons[name, data].result()
