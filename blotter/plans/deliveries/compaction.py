@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.batches import publication_batches
+from blotter.operators.bounded import partition_values
 from blotter.operators.dating import with_dates
 from blotter.operators.versions import distinct_inserts
 from blotter.sources.datasets import read_updates
@@ -12,24 +14,19 @@ from blotter.sources.warehouse import (
     CURATED,
     append_rows,
     create_empty_table,
-    partition_folders,
     read_table,
     replace_partitions,
     scratch_namespace,
 )
-from blotter.storage import folder_size
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
 def fragmented_months(spark: SparkSession, table: str, small_file_bytes: int) -> list[date | None]:
-    """The months that are spread over several files of a small mean size. No data is read."""
-    months = []
-    for month, folder in partition_folders(spark, table).items():
-        files, size = folder_size(spark, folder)
-        if files > 1 and size / files < small_file_bytes:
-            months.append(date.fromisoformat(month) if month else None)
-    return months
+    """The months that have several small files. Only the footers of small files are read."""
+    small = read_table(spark, table).where(F.col("_metadata.file_size") < small_file_bytes)
+    files = small.groupBy("month").agg(F.count_distinct("_metadata.file_name").alias("files"))
+    return partition_values(files.where("files > 1"), "month")
 
 
 def compact_table(

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,14 @@ def forget_table(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
+def partition_locations(spark: SparkSession, name: str) -> list[str]:
+    """The folders that the catalog has on record for a table's partitions; no file is listed."""
+    state = spark._jsparkSession.sessionState()
+    table = state.sqlParser().parseTableIdentifier(".".join(name.split(".")[-2:]))
+    partitions = state.catalog().listPartitions(table, spark._jvm.scala.Option.empty()).toVector()
+    return [unquote(partitions.apply(at).location().toString()) for at in range(partitions.size())]
+
+
 def _outgoing(name: str) -> str:
     return f"{qualified_name(name)}__outgoing"
 

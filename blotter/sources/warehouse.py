@@ -7,9 +7,11 @@ read the table that it replaces. A table must have only one writer at a time.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 from blotter.session import session_settings
 from blotter.sources.catalog import (
     forget_table,
+    partition_locations,
     published_name,
     qualified_name,
     sql_literal,
@@ -152,14 +155,24 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def partition_folders(spark: SparkSession, name: str) -> dict[str | None, str]:
-    """The folder of each partition that has data, under the partition's value as text."""
-    return {_partition_value(folder): folder for folder in _data_folders(read_table(spark, name))}
+    """The folder of each partition, under the partition's value as text."""
+    folders = partition_locations(spark, published_name(spark, name))
+    return {_partition_value(folder): folder for folder in folders}
+
+
+def new_version_folder(spark: SparkSession, name: str) -> FreshFolder:
+    """An empty folder for a table's next version."""
+    return FreshFolder(spark, "version", _versions_folder(spark, name))
 
 
 def stage_table(rows: DataFrame, name: str, layout: Layout = FLAT) -> StagedTable:
     """Write the files of a table's next version without publishing them."""
-    spark = rows.sparkSession
-    folder = _new_version_folder(spark, name)
+    return stage_into(rows, new_version_folder(rows.sparkSession, name), layout)
+
+
+def stage_into(rows: DataFrame, version: FreshFolder, layout: Layout = FLAT) -> StagedTable:
+    """:func:`stage_table` for a caller that holds on to the folder."""
+    spark, folder = rows.sparkSession, version.path
     writer = layout.arrange(rows).write.mode("append").partitionBy(layout.partition_columns)
     with session_settings(spark, layout.write_settings):
         writer.parquet(folder)
@@ -184,7 +197,8 @@ def create_empty_table(
     spark: SparkSession, name: str, schema: StructType, layout: Layout = FLAT
 ) -> None:
     """Create or replace a table that has no rows yet."""
-    StagedTable(spark, _new_version_folder(spark, name), schema.toNullable(), layout).publish(name)
+    folder = new_version_folder(spark, name).path
+    StagedTable(spark, folder, schema.toNullable(), layout).publish(name)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, layout: Layout = FLAT) -> None:
@@ -220,15 +234,29 @@ def append_rows(rows: DataFrame, name: str, layout: Layout = FLAT) -> None:
         layout.arrange(rows).select(spark.table(name).columns).write.insertInto(name)
 
 
+def version_name(name: str, run_day: date) -> str:
+    """The name under which a table's version of one run day stays readable while it is kept."""
+    return f"{qualified_name(name)}__{run_day:%Y%m%d}"
+
+
+def kept_versions(spark: SparkSession, name: str) -> dict[date, str]:
+    """Each :func:`version_name` that a table has in the catalog, under its run day."""
+    namespace, _, table = qualified_name(name).rpartition(".")
+    scope = f"IN {namespace}" if namespace else ""
+    found = spark.sql(f"SHOW TABLES {scope} LIKE '{table}__*'").select("tableName").collect()
+    endings = (other[len(table) + 2 :] for (other,) in found)
+    days = [date.fromisoformat(ending) for ending in endings if re.fullmatch(r"\d{8}", ending)]
+    return {day: version_name(name, day) for day in days}
+
+
 def superseded_folders(spark: SparkSession, name: str) -> list[str]:
-    """The folders of earlier or failed versions that the table no longer reads.
+    """The folders of earlier or failed versions that are neither read by the table nor kept.
 
     They are left in place, because queries that started earlier may still be reading them. This
     list is for the storage's own housekeeping, to be taken while no job writes the table.
     """
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {published_name(spark, name)}")
-    location = details.where(F.col("col_name") == "Location").collect()[-1].data_type
-    in_use = set(map(_within_versions, [location, *_data_folders(read_table(spark, name))]))
+    readers = [published_name(spark, name), *kept_versions(spark, name).values()]
+    in_use = {_within_versions(folder) for table in readers for folder in _folders(spark, table)}
     needed = in_use | {posixpath.dirname(folder) for folder in in_use}
     versions = f"{_versions_folder(spark, name)}/version-*"
     folders = matching_paths(spark, versions) + [
@@ -250,12 +278,11 @@ def _within_versions(folder: str) -> str:
     return folder.rpartition(".versions/")[2]
 
 
-def _new_version_folder(spark: SparkSession, name: str) -> str:
-    return FreshFolder(spark, "version", _versions_folder(spark, name)).path
-
-
-def _data_folders(table: DataFrame) -> set[str]:
-    return {posixpath.dirname(unquote(uri)) for uri in table.inputFiles()}
+def _folders(spark: SparkSession, name: str) -> list[str]:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").select("col_name", "data_type")
+    described = dict(details.collect())
+    partitions = partition_locations(spark, name) if "# Partition Information" in described else []
+    return [described["Location"], *partitions]
 
 
 def _partition_value(folder: str) -> str | None:

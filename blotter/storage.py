@@ -85,13 +85,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files in a folder and their bytes."""
-    file_system, location = _on_file_system(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     file_system, location = _on_file_system(spark, path)

@@ -22,7 +22,7 @@ from blotter.sources.warehouse import (
     superseded_folders,
     table_properties,
 )
-from blotter.storage import FreshFolder, scratch_scope, shared_folder
+from blotter.storage import FreshFolder, materialize, scratch_scope, shared_folder
 from tests.support import files_by_partition, report, rows_of, write_dataset
 
 JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
@@ -150,6 +150,18 @@ def test_a_scope_removes_its_own_scratch_space_and_nothing_else(spark, table, tm
     assert read_table(spark, table).count() == read_incidents(spark, data_dir).count() == 1
 
 
+def test_a_scope_removes_its_own_checkpoints_only(spark):
+    def checkpoints():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    outer = materialize(spark.range(3))
+    before = checkpoints()
+    with scratch_scope():
+        inner = materialize(outer.where("id > 0"))
+        assert inner.count() == 2 and len(checkpoints() - before) == 1
+    assert checkpoints() <= before and outer.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
