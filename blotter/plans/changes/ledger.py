@@ -3,7 +3,8 @@
 A ledger records every version that took effect: what it counts for and what it takes back. A batch
 adds one partition to the ledger, and each count table remembers the last partition added into it.
 So a batch that comes again finds nothing newer, and a count table left behind by a crash catches
-up.
+up. The ledger is stored in the order of its ids, and a batch reads only the ranges around its own.
+From time to time old batches are folded into one standing entry per report.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from blotter.operators.batches import publication_batches
 from blotter.operators.bounded import broadcast_if_small
 from blotter.operators.fields import field
+from blotter.operators.id_ranges import covering_ids
 from blotter.operators.versions import as_versions, winning_versions
 from blotter.plans.refresh.marts import MartTables
 from blotter.sources.datasets import read_incidents, read_updates
 from blotter.sources.warehouse import (
     Layout,
+    partition_folders,
     read_table,
     replace_partitions,
     replace_table,
@@ -25,16 +28,13 @@ from blotter.sources.warehouse import (
 )
 from blotter.storage import materialize
 
-_BY_BATCH = Layout("batch", gather=False)
+_BY_BATCH = Layout("batch", ("id",), gather=False)
 _LAST_BATCH = "blotter.last_batch"
 
 
 def open_ledger(incidents: DataFrame, ledger: str, marts: MartTables) -> None:
     """Replace the ledger and both count tables with the state of a full export."""
-    entries = _entries(incidents)
-    nothing = F.lit(None).cast(entries.schema["counted"].dataType)
-    opening = entries.withColumns({"taken_back": nothing, "batch": F.lit(0)})
-    replace_table(opening, ledger, _BY_BATCH, {_LAST_BATCH: "0"})
+    replace_table(_opening(_entries(incidents)), ledger, _BY_BATCH, {_LAST_BATCH: "0"})
     for key, mart in marts.by_key.items():
         counts = read_table(incidents.sparkSession, ledger).groupBy(f"counted.{key}").count()
         replace_table(counts, mart, properties={_LAST_BATCH: "0"})
@@ -47,6 +47,7 @@ def record_batch(messages: DataFrame, ledger: str) -> None:
     entries = materialize(_entries(messages))
     standing = (
         read_table(spark, ledger)
+        .where(covering_ids(entries))
         .join(broadcast_if_small(entries.select("id")), "id", "left_semi")
         .groupBy("id")
         .agg(F.max(F.struct("rank", "counted")).alias("standing"))
@@ -74,6 +75,21 @@ def adjust_marts(spark: SparkSession, ledger: str, marts: MartTables) -> None:
         replace_table(counts, mart, properties={_LAST_BATCH: str(latest)})
 
 
+def compact_ledger(spark: SparkSession, ledger: str, marts: MartTables, max_batches: int = 24) -> None:
+    """Once both count tables hold over ``max_batches`` batches, fold these into the opening one."""
+    settled = min(_last_batch(spark, mart) for mart in marts.by_key.values())
+    batches = [batch for batch in map(int, partition_folders(spark, ledger)) if 0 < batch <= settled]
+    if len(batches) <= max_batches:
+        return
+    standing = (
+        read_table(spark, ledger)
+        .where(F.col("batch") <= settled)
+        .groupBy("id")
+        .agg(F.max(F.struct("rank", "counted")).alias("standing"))
+    )
+    replace_partitions(_opening(standing.select("id", "standing.*")), ledger, _BY_BATCH, [0, *batches])
+
+
 def incremental_count_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both count tables, started from the export and adjusted by each quarter's changes."""
     namespace = scratch_namespace(spark)
@@ -82,6 +98,7 @@ def incremental_count_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in publication_batches(read_updates(spark, data_dir), "quarter"):
         record_batch(batch, ledger)
         adjust_marts(spark, ledger, marts)
+        compact_ledger(spark, ledger, marts)
     return marts.read(spark)
 
 
@@ -92,6 +109,11 @@ def _entries(rows: DataFrame) -> DataFrame:
     )
 
 
+def _opening(entries: DataFrame) -> DataFrame:
+    nothing = F.lit(None).cast(entries.schema["counted"].dataType)
+    return entries.withColumns({"taken_back": nothing, "batch": F.lit(0)}).repartitionByRange("id")
+
+
 def _adjustments(entries: DataFrame, key: str) -> DataFrame:
     signed = F.stack(F.lit(2), "counted", F.lit(1), "taken_back", F.lit(-1))
     return (

@@ -1,33 +1,77 @@
-"""The current version of every report, kept up from a change feed that may be out of order."""
+"""The current version of every report, kept up from a change feed that may be out of order.
+
+A batch appends its winning versions and its deletions to the table, and reads nothing of it, so its
+cost follows its own size. A reader merges these recent rows with the compacted ones, and at
+intervals that merge is stored. Deletions stay as rows, so that no older message revives a report.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.plans.changes.current import CurrentTables, ensure_tables, merge_messages
+from blotter.operators.bounded import sized_for_join
+from blotter.operators.dating import with_dates
+from blotter.operators.versions import as_versions, winning_versions
 from blotter.sources.datasets import stream_dataset
-from blotter.sources.warehouse import read_table, scratch_namespace
+from blotter.sources.warehouse import (
+    Layout,
+    append_rows,
+    ensure_table,
+    read_table,
+    replace_table,
+    scratch_namespace,
+)
 from blotter.streaming.running import StreamRun
 
+_BY_TIER = Layout("tier", gather=False)
+
 
-def start_upserts(messages: DataFrame, tables: CurrentTables, run: StreamRun) -> StreamingQuery:
-    """Merge each batch of messages into the tables, which start empty unless they exist.
+def start_upserts(
+    messages: DataFrame, table: str, run: StreamRun, compact_every: int = 288
+) -> StreamingQuery:
+    """Add each batch to the table, which starts empty unless it exists, and compact it at intervals.
 
-    The stream has no state of its own: merging ignores what is stale or was merged before.
+    The stream has no state of its own: a stale or replayed message never wins. By default a stream
+    with batches of five minutes compacts once a day.
     """
     spark = messages.sparkSession
     if run.is_first(spark):
-        ensure_tables(spark, tables)
+        ensure_table(spark, table, _recent(messages).schema, _BY_TIER)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_rows(_recent(batch), table, _BY_TIER)
+        if (batch_id + 1) % compact_every == 0:
+            compact_versions(batch.sparkSession, table)
+
+    return run.start(messages.writeStream.foreachBatch(upsert))
+
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_messages(batch, tables)
+def compact_versions(spark: SparkSession, table: str) -> None:
+    """Rewrite the table with one row per id, while nothing else writes it."""
+    replace_table(_standing(spark, table).withColumn("tier", F.lit("compacted")), table, _BY_TIER)
 
-    return run.start(messages.writeStream.foreachBatch(merge))
+
+def current_reports(spark: SparkSession, table: str) -> DataFrame:
+    """The standing version of every report that is not deleted, with its day and month."""
+    return with_dates(_standing(spark, table).where("NOT deleted").drop("deleted"), strict=False)
 
 
 def stream_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that stand after the whole change feed has streamed into an empty table."""
-    tables = CurrentTables.in_namespace(scratch_namespace(spark))
+    table = f"{scratch_namespace(spark)}.versions"
     messages = stream_dataset(spark, data_dir, "incident_updates")
-    start_upserts(messages, tables, StreamRun.from_scratch(spark)).awaitTermination()
-    current = read_table(spark, tables.current)
+    start_upserts(messages, table, StreamRun.from_scratch(spark)).awaitTermination()
+    current = current_reports(spark, table)
     return current.select("id", "update_id", "case_number", "primary_type", "arrest", "new_date")
+
+
+def _recent(messages: DataFrame) -> DataFrame:
+    return winning_versions(as_versions(messages)).withColumn("tier", F.lit("recent"))
+
+
+def _standing(spark: SparkSession, table: str) -> DataFrame:
+    """Each id's winner. Only the ids that have a recent row need to be grouped."""
+    stored = read_table(spark, table)
+    changed = sized_for_join(stored.where("tier = 'recent'").select("id").distinct())
+    unchanged = stored.where("tier = 'compacted'").join(changed, "id", "left_anti")
+    return unchanged.drop("tier").unionByName(winning_versions(stored.join(changed, "id", "left_semi")))

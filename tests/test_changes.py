@@ -1,11 +1,13 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from blotter.plans.changes import current
 from blotter.plans.changes.current import CurrentTables, merge_messages, start_from_export
-from blotter.plans.changes.ledger import adjust_marts, open_ledger, record_batch
+from blotter.plans.changes.ledger import adjust_marts, compact_ledger, open_ledger, record_batch
 from blotter.plans.refresh.marts import MartTables
+from blotter.session import session_settings
 from blotter.sources.warehouse import read_table
 from tests.support import files_by_partition, frame, message, report, rows_of, time_text
 
@@ -85,3 +87,32 @@ def test_counts_are_taken_back_caught_up_and_never_applied_twice(spark, namespac
     for _ in range(2):
         adjust_marts(spark, ledger, marts)
     assert rows_of(marts.read(spark)) == expected
+
+
+def test_a_batch_reads_only_the_ledger_files_that_hold_its_ids(spark, namespace):
+    ledger, marts = f"{namespace}.ledger", MartTables.in_namespace(namespace)
+    export = frame(spark, [report(id=number, primary_type="THEFT") for number in range(4000)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        open_ledger(export, ledger, marts)
+    _, *middle, _ = sorted(files_by_partition(spark, ledger)["0"])
+    assert middle
+    for path in map(Path, middle):
+        # The rows are made unreadable for the test; the footer and its statistics stay.
+        content = path.read_bytes()
+        path.write_bytes(content[:4] + bytes(200) + content[204:])
+    record_batch(feed(spark, DELETE, message(12, "delete", id=3999, updated_on=edited(8))), ledger)
+    adjust_marts(spark, ledger, marts)
+    assert rows_of(read_table(spark, marts.category)) == [("THEFT", 3998)]
+
+
+def test_compaction_keeps_deletions_and_the_batches_not_yet_counted(spark, namespace):
+    ledger, marts = f"{namespace}.ledger", MartTables.in_namespace(namespace)
+    open_ledger(frame(spark, EXPORT), ledger, marts)
+    record_batch(feed(spark, DELETE), ledger)
+    adjust_marts(spark, ledger, marts)
+    record_batch(feed(spark, MOVE), ledger)
+    compact_ledger(spark, ledger, marts, max_batches=0)
+    assert rows_of(read_table(spark, ledger).select("batch", "id")) == [(0, 1), (0, 2), (2, 1)]
+    record_batch(feed(spark, message(20, "update", id=2, updated_on=edited(7))), ledger)
+    adjust_marts(spark, ledger, marts)
+    assert rows_of(read_table(spark, marts.category)) == [("ARSON", 1)]

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.equivalent_sql import equivalent_sql
-from blotter.plans.changes.current import CurrentTables
 from blotter.plans.refresh.marts import MartTables
 from blotter.sources.datasets import read_dataset, stream_dataset
 from blotter.sources.warehouse import read_table
@@ -24,12 +23,13 @@ from blotter.streaming.ingest import (
     start_message_log,
 )
 from blotter.streaming.running import StreamRun
-from blotter.streaming.upserts import start_upserts
+from blotter.streaming.upserts import current_reports, start_upserts
 from tests.awkward import write_awkward_dataset
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     files_by_partition,
+    message,
     report,
     rows_of,
     write_csv,
@@ -100,10 +100,28 @@ def test_message_log(spark, feed, tmp_path):
 
 
 def test_upserts(spark, feed, namespace):
-    tables = CurrentTables.in_namespace(namespace)
-    feed.replay("incident_updates", lambda messages, run: start_upserts(messages, tables, run))
+    table = f"{namespace}.versions"
+    feed.replay("incident_updates", lambda messages, run: start_upserts(messages, table, run, 2))
     columns = ["id", "update_id", "case_number", "primary_type", "arrest", "new_date"]
-    feed.expect("stream_current_incidents", read_table(spark, tables.current).select(columns))
+    feed.expect("stream_current_incidents", current_reports(spark, table).select(columns))
+
+
+def test_a_batch_of_upserts_neither_reads_nor_rewrites_what_is_stored(spark, feed, namespace):
+    table = f"{namespace}.versions"
+
+    def deliver(number):
+        rows = arrow_table("incident_updates", [message(number, "update", id=1)])
+        feed.deliver("incident_updates", rows, lambda rows, run: start_upserts(rows, table, run, 2))
+
+    deliver(1)
+    deliver(2)
+    assert rows_of(read_table(spark, table).select("update_id", "tier")) == [(2, "compacted")]
+    compacted = files_by_partition(spark, table)["compacted"]
+    for path in compacted:
+        Path(path).write_text("made unreadable for the test")
+    deliver(3)
+    assert files_by_partition(spark, table)["compacted"] == compacted
+    assert rows_of(read_table(spark, table).where("tier = 'recent'").select("update_id")) == [(3,)]
 
 
 def test_followups(spark, feed, namespace):
