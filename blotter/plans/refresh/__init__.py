@@ -28,6 +28,7 @@ from blotter.plans.refresh.marts import (
     staged_category_totals,
     staged_overwrite_sink,
 )
+from blotter.plans.refresh.retention import refresh_with_retention
 from blotter.plans.refresh.shards import yearly_csv_landing
 from blotter.plans.refresh.tables import (
     create_or_replace_table,
@@ -57,6 +58,7 @@ __all__ = [
     "preview_limit",
     "publish_count_marts",
     "refresh_over_previous_day",
+    "refresh_with_retention",
     "staged_category_totals",
     "staged_overwrite_sink",
     "table_scan",

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.dating import with_dates
 from blotter.plans.refresh.tables import register_raw_table
-from blotter.sources.catalog import qualified_name
-from blotter.sources.connectors import ConnectedTable
+from blotter.sources.connectors import CATALOG, ConnectedTable, Warehouse
 from blotter.sources.datasets import read_incidents
 from blotter.sources.warehouse import CURATED, read_table, replace_table, scratch_namespace
 from blotter.storage import FreshFolder
@@ -32,10 +31,10 @@ class MartTables:
         """Each table under the column that it counts by."""
         return {"primary_type": self.category, "new_date": self.daily}
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, warehouse: Warehouse = CATALOG) -> DataFrame:
         """Both tables as one, with ``mart`` telling their rows apart."""
-        category = read_table(spark, self.category).withColumn("mart", F.lit("category"))
-        daily = read_table(spark, self.daily).withColumn("mart", F.lit("daily"))
+        category = warehouse.read(spark, self.category).withColumn("mart", F.lit("category"))
+        daily = warehouse.read(spark, self.daily).withColumn("mart", F.lit("daily"))
         both = category.unionByName(daily, allowMissingColumns=True)
         return both.select("mart", "primary_type", "new_date", "count")
 
@@ -50,11 +49,13 @@ def daily_counts(dated: DataFrame) -> DataFrame:
     return dated.groupBy("new_date").count()
 
 
-def publish_marts(spark: SparkSession, curated_table: str, marts: MartTables) -> None:
+def publish_marts(
+    spark: SparkSession, curated_table: str, marts: MartTables, warehouse: Warehouse = CATALOG
+) -> None:
     """Create or overwrite both count tables. Each scans a single column of the curated table."""
-    curated = read_table(spark, curated_table)
-    replace_table(category_counts(curated), marts.category)
-    replace_table(daily_counts(curated), marts.daily)
+    curated = warehouse.read(spark, curated_table)
+    warehouse.overwrite(category_counts(curated), marts.category)
+    warehouse.overwrite(daily_counts(curated), marts.daily)
 
 
 def publish_through_staging(
@@ -75,11 +76,24 @@ def publish_through_staging(
 
 
 def publish_category_totals(
-    spark: SparkSession, namespace: str, table: str, target: str, staging: str
+    spark: SparkSession, table: str, target: str, staging: str, warehouse: Warehouse = CATALOG
+) -> None:
+    """Overwrite ``target`` with the category counts of ``table``, by way of staging."""
+    totals = category_counts(warehouse.read(spark, table))
+    publish_through_staging(totals, staging, lambda staged: warehouse.overwrite(staged, target))
+
+
+def publish_all_counts(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    curated_table: str,
+    marts: MartTables,
+    totals: str,
+    staging: str,
 ) -> None:
-    """Overwrite ``target`` with the category counts of ``namespace.table``, by way of staging."""
-    totals = category_counts(read_table(spark, qualified_name(namespace, table)))
-    publish_through_staging(totals, staging, lambda staged: replace_table(staged, target))
+    """Run both count jobs in a warehouse: the count tables directly, the totals through staging."""
+    publish_marts(spark, curated_table, marts, warehouse)
+    publish_category_totals(spark, curated_table, totals, staging, warehouse)
 
 
 def count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +120,14 @@ def staged_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = scratch_namespace(spark)
     register_raw_table(spark, data_dir, f"{namespace}.raw")
     staging = FreshFolder(spark, "staging").path
-    publish_category_totals(spark, namespace, "raw", f"{namespace}.totals", staging)
+    publish_category_totals(spark, f"{namespace}.raw", f"{namespace}.totals", staging)
     return read_table(spark, f"{namespace}.totals")
 
 
 def overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily counts, written straight to an outside data source and read back."""
+    """The daily counts, written straight over another table of an outside data source."""
     target = ConnectedTable("parquet", {"path": FreshFolder(spark, "daily-counts").path})
+    target.overwrite(count_by_category(spark, data_dir))
     target.overwrite(count_by_day(spark, data_dir))
     return target.read(spark)
 

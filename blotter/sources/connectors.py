@@ -1,10 +1,13 @@
-"""Tables outside the catalog, reached through any Spark data source on the class path."""
+"""Where a job finds its tables: in the catalog, or behind any Spark data source on the class path."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.warehouse import read_table, replace_table
+
 
 @dataclass(frozen=True)
 class ConnectedTable:
@@ -20,3 +23,44 @@ class ConnectedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table or overwrite it. This is only as atomic as the data source is."""
         rows.write.format(self.format).options(**self.options).mode("overwrite").save()
+
+
+class Warehouse(Protocol):
+    """Tables by name."""
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read a whole table."""
+
+    def overwrite(self, rows: DataFrame, name: str) -> None:
+        """Create a table or overwrite it."""
+
+
+class SessionCatalog(Warehouse):
+    """The tables of the session's own catalog, which are replaced in one step."""
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_table(spark, name)
+
+    def overwrite(self, rows: DataFrame, name: str) -> None:
+        replace_table(rows, name)
+
+
+@dataclass(frozen=True)
+class OutsideWarehouse(Warehouse):
+    """A data source with its options; ``table_option`` names a table, such as ``dbtable`` in JDBC."""
+
+    format: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    table_option: str = "path"
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return self._table(name).read(spark)
+
+    def overwrite(self, rows: DataFrame, name: str) -> None:
+        self._table(name).overwrite(rows)
+
+    def _table(self, name: str) -> ConnectedTable:
+        return ConnectedTable(self.format, {**self.options, self.table_option: name})
+
+
+CATALOG = SessionCatalog()

@@ -2,17 +2,28 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from blotter.operators.dating import with_dates
 from blotter.plans.refresh import daily
 from blotter.plans.refresh.curate import curate, read_slice
 from blotter.plans.refresh.daily import RefreshTables, reconcile, refresh_from_lines, run_refresh
 from blotter.plans.refresh.load import load_raw_table
-from blotter.plans.refresh.marts import publish_category_totals
+from blotter.plans.refresh.marts import MartTables, publish_all_counts, publish_category_totals
+from blotter.plans.refresh.retention import RetainingRefresh
 from blotter.plans.refresh.tables import preview_limit
+from blotter.sources.connectors import OutsideWarehouse
 from blotter.sources.datasets import read_incidents
-from blotter.sources.warehouse import read_table, replace_table, stage_table
+from blotter.sources.warehouse import (
+    kept_versions,
+    read_table,
+    replace_table,
+    stage_table,
+    superseded_folders,
+)
 from blotter.storage import shared_folder
 from tests.support import (
     HEADER,
@@ -141,6 +152,54 @@ def test_landed_files_are_cleared_only_after_success(spark, namespace):
     assert len(landings() - before) == 1
 
 
+def test_a_glob_that_matches_no_delivered_file_changes_no_table(spark, tables):
+    files = {name: [HEADER, csv_line(row)] for name, row in zip(["a.csv", "b/c.csv", "d/e/f.csv"], TODAY)}
+    lines = frame(spark, delivered({**files, "b/notes.txt": ["no", "record"]}), "landing_lines")
+    before = contents(spark, tables)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        refresh_from_lines(lines, "d/*.csv", tables)
+    with pytest.raises(ValueError, match="only 1 rows"):
+        refresh_from_lines(lines, "*/*.csv", tables, min_share=0.9)
+    assert contents(spark, tables) == before
+    refresh_from_lines(lines, "**.csv", tables)
+    assert rows_of(tables.marts.read(spark)) == TODAYS_MARTS
+    refresh_from_lines(lines, "d/*.csv", tables, allow_no_files=True)
+    assert tables.marts.read(spark).isEmpty()
+
+
+def test_the_count_jobs_overwrite_the_tables_of_an_outside_warehouse(spark, tmp_path):
+    warehouse = OutsideWarehouse("orc", {"compression": "zlib"})
+    curated, category, days, totals = (f"{tmp_path}/{name}" for name in "abcd")
+    marts = MartTables(category, days)
+    for reports in (YESTERDAY, TODAY):
+        warehouse.overwrite(with_dates(frame(spark, reports)), curated)
+        publish_all_counts(spark, warehouse, curated, marts, totals, f"{tmp_path}/staging")
+    assert rows_of(marts.read(spark, warehouse)) == TODAYS_MARTS
+    assert rows_of(warehouse.read(spark, totals)) == [(None, 1), ("Theft", 2)]
+    assert list(Path(totals).glob("*.zlib.orc"))
+
+
+@pytest.mark.parametrize(("retention", "kept"), [(0, [4]), (2, [3, 4])])
+def test_retention_frees_only_the_jobs_own_expired_versions(spark, tables, retention, kept):
+    job = RetainingRefresh(spark, tables.raw, tables.curated, retention)
+    folders = {}
+    for day in range(1, 5):
+        staged = job.run(frame(spark, [report(id=day)]), date(2023, 1, day))
+        folders[day] = [Path(urlparse(version.folder).path) for version in staged.values()]
+    for table in (tables.raw, tables.curated):
+        assert len(superseded_folders(spark, table)) == 1
+    with pytest.raises(Exception, match="invalid time"):
+        job.run(frame(spark, [report(date_text="someday")]), date(2024, 1, 1))
+
+    assert all(path.exists() == (day in kept) for day in folders for path in folders[day])
+    for table in (tables.raw, tables.curated):
+        versions = kept_versions(spark, table)
+        assert {day.day: read_table(spark, versions[day]).first().id for day in versions} == {
+            day: day for day in kept
+        }
+        assert rows_of(read_table(spark, table).select("id")) == [(4,)]
+
+
 def test_a_load_takes_invalid_times_but_curating_them_changes_no_table(spark, namespace, tmp_path):
     dated, curated = f"{namespace}.dated", f"{namespace}.curated"
     replace_table(frame(spark, YESTERDAY), f"{namespace}.raw")
@@ -167,7 +226,7 @@ def test_staged_totals_ignore_and_keep_what_else_is_staged(spark, namespace, tmp
     replace_table(spark.range(5), target)
     frame(spark, YESTERDAY).groupBy("primary_type").count().write.parquet(f"{tmp_path}/staging")
     before = set((tmp_path / "staging").iterdir())
-    publish_category_totals(spark, namespace, "raw", target, f"{tmp_path}/staging")
+    publish_category_totals(spark, f"{namespace}.raw", target, f"{tmp_path}/staging")
     assert rows_of(read_table(spark, target)) == [(None, 1), ("Theft", 2)]
     assert set((tmp_path / "staging").iterdir()) == before
 
