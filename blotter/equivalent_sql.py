@@ -34,7 +34,8 @@ def _shared_views() -> dict[str, str]:
         for name in ("sources/csv_records", "operators/typed_fields", "operators/ranked_versions")
     )
     return {
-        "csv_records": records,
+        "csv_records": records.replace("$files", "%.csv"),
+        "typed_uploads": typed.replace("$source", f"({records.replace('$files', '%.csv%')})"),
         "typed_records": typed.replace("$source", "csv_records"),
         "typed_incidents": typed.replace("$source", "incidents"),
         "typed_updates": typed.replace("$source", "(SELECT DISTINCT * FROM incident_updates)"),

@@ -1,6 +1,8 @@
 """Swapping single years of the curated table for a second delivery of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import partition_values
@@ -30,9 +32,9 @@ _BY_FILE_YEAR = Layout("file_year")
 
 def load_delivery(lines: DataFrame, curated_table: str, quarantine_table: str) -> None:
     """Replace the curated table with a delivery's good records, noting the file each came from."""
-    records = _records(lines)
+    records = delivered_records(lines)
     replace_table(_faulty(records), quarantine_table, _BY_FILE_YEAR)
-    replace_table(_good(records), curated_table, CURATED)
+    replace_table(good_reports(records), curated_table, CURATED)
 
 
 def backfill_years(resent_lines: DataFrame, curated_table: str, quarantine_table: str) -> None:
@@ -45,13 +47,23 @@ def backfill_years(resent_lines: DataFrame, curated_table: str, quarantine_table
     years = partition_values(resent_lines.withColumn("file_year", file_year()), "file_year")
     if not years:
         return
-    records = materialize(_records(resent_lines))
-    arriving = _good(records)
-    stored = read_table(resent_lines.sparkSession, curated_table)
-    leaving = F.coalesce(F.col("file_year").isin(years), F.lit(False))
+    records = materialize(delivered_records(resent_lines))
+    replace_partitions(_faulty(records), quarantine_table, _BY_FILE_YEAR, years)
+    replace_file_years(good_reports(records), curated_table, years)
+
+
+def of_file_years(years: Collection[int | None]) -> Column:
+    """Whether a row came from a file of one of these years; ``None`` stands for no year."""
+    return F.coalesce(_BY_FILE_YEAR.holding(years), F.lit(False))
+
+
+def replace_file_years(
+    arriving: DataFrame, curated_table: str, years: Collection[int | None]
+) -> None:
+    """Swap the rows of some file years for new ones in a single step."""
+    stored, leaving = read_table(arriving.sparkSession, curated_table), of_file_years(years)
     months = partition_values(stored.where(leaving).unionByName(arriving), "month")
     staying = stored.where(CURATED.holding(months)).where(~leaving)
-    replace_partitions(_faulty(records), quarantine_table, _BY_FILE_YEAR, years)
     replace_partitions(staying.unionByName(arriving), curated_table, CURATED, months)
 
 
@@ -68,11 +80,13 @@ def backfill_resent_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def delivered_records(lines: DataFrame) -> DataFrame:
+    """The records among delivered lines, each with its ``fault``, if any, and its ``file_year``."""
     return parse_records(lines.where(is_record())).withColumn("file_year", file_year())
 
 
-def _good(records: DataFrame) -> DataFrame:
+def good_reports(records: DataFrame) -> DataFrame:
+    """The records without a fault as curated rows that know their file."""
     good = records.where(F.col("fault").isNull())
     return with_dates(good.select(*INCIDENT_COLUMNS, "file_name", "file_year"), strict=False)
 

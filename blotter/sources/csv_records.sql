@@ -29,5 +29,5 @@ FROM (
             FOR v IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),')]
         END AS f
     FROM landing_lines
-    WHERE file_name LIKE '%.csv' AND line_no > 1 AND line_text <> ''
+    WHERE file_name LIKE '$files' AND line_no > 1 AND line_text <> ''
 )

@@ -1,6 +1,7 @@
 """Reruns and partial rewrites of loaded tables. The damaged lines are made up for the tests."""
 
 from datetime import date, datetime
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,9 +9,20 @@ import pytest
 from blotter.operators.dating import with_dates
 from blotter.plans.deliveries.backfill import backfill_years, load_delivery
 from blotter.plans.deliveries.compaction import compact_table
+from blotter.plans.deliveries.gate import JumpLimits, publish_if_plausible
 from blotter.plans.deliveries.quarantine import load_sound_records
+from blotter.plans.refresh.marts import MartTables, publish_marts
 from blotter.sources.warehouse import CURATED, StagedTable, append_rows, read_table, replace_table
-from tests.support import HEADER, csv_line, delivered, files_by_partition, frame, report, rows_of
+from tests.support import (
+    HEADER,
+    csv_line,
+    delivered,
+    files_by_partition,
+    frame,
+    report,
+    rows_of,
+    write_csv,
+)
 
 
 def record(report_id, year, month):
@@ -50,6 +62,28 @@ def test_a_backfill_rewrites_only_the_months_that_lose_or_gain_rows(spark, names
     assert after["2019-05-01"] == before["2019-05-01"]
 
 
+def test_the_gate_holds_a_delivery_with_one_jump_and_publishes_one_on_the_limit(
+    spark, namespace, tmp_path
+):
+    curated, marts = f"{namespace}.curated", MartTables.in_namespace(namespace)
+    first = {"incidents_2019_00.csv": [record(1, 2019, 5)] * 50, "loose.csv": [record(2, 2020, 1)]}
+    load_delivery(lines(spark, first), curated, f"{namespace}.quarantine")
+    publish_marts(spark, curated, marts)
+    before = files_by_partition(spark, curated), rows_of(marts.read(spark))
+
+    def deliver(count):
+        write_csv(tmp_path / f"{count}/incidents_2019_00.csv", [report(datetime(2019, 6, 1))] * count)
+        write_csv(tmp_path / f"{count}/other.csv", [])
+        found = publish_if_plausible(spark, f"{tmp_path}/{count}", curated, marts, JumpLimits(5, 0.2))
+        return [comparison[:4] for comparison in found if comparison.jump]
+
+    assert deliver(39) == [(2019, "records", 50, 39)]
+    assert (files_by_partition(spark, curated), rows_of(marts.read(spark))) == before
+    assert len(list((tmp_path / "39").iterdir())) == 2
+    assert deliver(40) == []
+    assert rows_of(read_table(spark, marts.daily)) == [(date(2019, 6, 1), 40)]
+
+
 @pytest.fixture
 def fragmented(spark, namespace):
     """A table with one file in January, and three each in February and among the undated rows."""
@@ -72,6 +106,12 @@ def test_compaction_merges_and_clusters_only_the_fragmented_months(spark, fragme
     assert compact_table(spark, fragmented) == []
 
 
+def test_one_large_file_does_not_hide_the_small_ones_beside_it(spark, fragmented):
+    large = [report(datetime(2020, month, 1), description=Random(0).randbytes(10**5).hex()) for month in (1, 2)]
+    append_rows(with_dates(frame(spark, large)), fragmented, CURATED)
+    assert set(compact_table(spark, fragmented, small_file_bytes=15_000)) == {date(2020, 2, 1), None}
+
+
 def test_a_stop_during_compaction_loses_and_doubles_no_row(spark, fragmented, monkeypatch):
     def stop(*_):
         raise InterruptedError
