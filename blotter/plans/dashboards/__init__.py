@@ -14,6 +14,7 @@ from blotter.plans.dashboards.districts import (
     top_blocks_per_district,
 )
 from blotter.plans.dashboards.release import public_release_counts
+from blotter.plans.dashboards.star import incident_star_schema
 
 __all__ = [
     "area_rates_per_resident",
@@ -24,6 +25,7 @@ __all__ = [
     "dashboard_cube",
     "district_period_comparison",
     "hour_weekday_heatmap",
+    "incident_star_schema",
     "monthly_year_over_year",
     "public_release_counts",
     "top_blocks_per_district",
