@@ -10,13 +10,27 @@ from pyspark.sql import functions as F
 
 from blotter.operators.fields import field
 from blotter.plans import models
+from blotter.plans.maps.terrain import facility_risk_terrain
 from blotter.plans.models.classifiers import predict_arrests, predict_categories, predict_wards
 from blotter.plans.models.contagion import fit_contagion
 from blotter.plans.models.forecasts import forecast_cells, forecast_days
 from blotter.plans.models.profiles import cluster_blocks
-from blotter.plans.patterns.emerging import ScanSettings, emerging_clusters
+from blotter.plans.patterns.emerging import (
+    ScanSettings,
+    draw_without_replacement,
+    emerging_clusters,
+    space_time_scan,
+)
 from blotter.sources.datasets import read_incidents
-from tests.support import assert_same_rows, dataset, frame, report, rows_of, typed_incidents
+from tests.support import (
+    assert_same_rows,
+    dataset,
+    frame,
+    report,
+    rows_of,
+    typed_incidents,
+    write_dataset,
+)
 
 BEFORE, AFTER = datetime(2019, 6, 1), datetime(2021, 6, 1)
 
@@ -171,13 +185,69 @@ def test_the_scan_finds_an_outbreak_but_not_a_place_that_is_always_busy(spark):
     dice = random.Random(5)
     usual = scattered(dice, 4000) + scattered(dice, 2000, feet=900)
     outbreak = [report(datetime(2022, 12, 20 + day % 12), (15_500, 9_500)) for day in range(15)]
-    settings = ScanSettings(replicas=49, clusters=3)
+    settings = ScanSettings(replicas=49, significance=1, clusters=3)
     best, *others = emerging_clusters(frame(spark, usual + outbreak), None, settings).collect()
     assert (best.x, best.y, best.first_day) == (15_500, 9_500, date(2022, 12, 18))
     assert best.observed >= 15 and best.p_value == 1 / 50
     assert len(others) == 2 and all(cluster.p_value > 0.05 for cluster in others)
 
 
+def test_the_scan_finds_a_small_outbreak_after_a_long_pause(spark, tmp_path):
+    outbreak = [report(datetime(2023, 6, 30), (15_500, 9_500))] * 40
+    data_dir = write_dataset(tmp_path, incidents=scattered(random.Random(5), 5000) + outbreak)
+    (found,) = space_time_scan(spark, data_dir).collect()
+    assert (found.x, found.y, found.observed) == (15_500, 9_500, 40)
+    assert found.last_day == date(2023, 6, 30) and found.p_value == 0.01
+
+
+def test_the_scan_returns_every_significant_cluster(spark):
+    places = [(8000 * x + 500, 8000 * y + 500) for x in range(5) for y in range(5)]
+    outbreaks = [report(datetime(2022, 12, 30), place) for place in places] * 12
+    reports = frame(spark, scattered(random.Random(5), 9000, feet=40_000) + outbreaks)
+    found = emerging_clusters(reports, None, ScanSettings(replicas=19))
+    assert rows_of(found.select("x", "y")) == places
+
+
+@pytest.mark.parametrize("scale", [1, 10**10])
+def test_draws_keep_both_margins_and_vary_as_without_replacement(scale):
+    dice, urn = np.random.default_rng(0), np.array([30, 0, 50, 20]) * scale
+    drawn = np.array([draw_without_replacement(dice, urn, 80 * scale) for _ in range(2000)])
+    assert (drawn.sum(axis=1) == 80 * scale).all() and ((0 <= drawn) & (drawn <= urn)).all()
+    assert drawn[:, 0].mean() == pytest.approx(24 * scale, rel=0.01)
+    assert drawn[:, 0].var() == pytest.approx(80 * scale * 0.3 * 0.7 * 0.2, rel=0.1)
+
+
+def test_the_risk_model_uses_every_report_and_expects_the_recent_daily_count(spark):
+    usable = typed_incidents(dataset("sf0.01")).dropna(subset=["category", "new_date", "x"])
+    risks = to_pandas(models.self_exciting_risk_model(spark, dataset("sf0.01")))
+    assert risks["count"].sum() == len(usable) and risks.converged.all()
+    expected = (risks.next_day_background_rate + risks.next_day_triggered_rate).sum()
+    assert expected == pytest.approx((usable.month == usable.month.max()).sum() / 31, rel=0.1)
+
+
+def test_a_category_far_from_all_other_records_has_its_shares(spark, tmp_path):
+    late = [report(datetime(2030, 1, 1), (5, 5), primary_type="LATE")]
+    reports = scattered(random.Random(1), 300, primary_type="USUAL") + late
+    shares = to_pandas(models.contagion_by_category(spark, write_dataset(tmp_path, incidents=reports)))
+    totals = shares.groupby("primary_type").share.sum().to_dict()
+    assert totals == pytest.approx({"LATE": 1, "USUAL": 1}) and shares.converged.all()
+
+
+def test_next_day_rates_of_an_unfitted_model_worked_out_by_hand(spark):
+    reports = [
+        report(BEFORE, (750, 750), primary_type="A"),
+        report(BEFORE, (5000, 5000), primary_type="B"),
+        report(AFTER, (750, 750), primary_type="A"),
+    ]
+    model = fit_contagion(frame(spark, reports), last_day=BEFORE.date(), max_steps=0)
+    # The starting weights are 20/66 for each background source and 1/66 for each trigger.
+    around = [(x, y, 20 / 66 / 8, 1 / 66 / 24, False) for x in range(3) for y in range(3)]
+    expected = [(1, 1, 30 / 66, 1 / 66 / 3, False), (10, 10, 10 / 66, 0.0, False)]
+    risks = model.cell_risks().where("primary_type = 'A'")
+    actual = risks.select("cell_x", "cell_y", *risks.columns[-3:])
+    assert_same_rows(actual, expected + around[:4] + around[5:])
+
+
 def test_contagion_is_found_where_it_was_planted_and_nowhere_else(spark):
     dice = random.Random(9)
     calm = scattered(dice, 3000, primary_type="CALM")
@@ -201,3 +271,30 @@ def test_contagion_is_found_where_it_was_planted_and_nowhere_else(spark):
     assert risks["count"].to_dict() == {"CALM": 3600, "CATCHING": 4000}
     assert np.allclose(risks.background_count + risks.triggered_count, risks["count"])
     assert risks.triggered_count["CATCHING"] == pytest.approx(1000, rel=0.1)
+
+
+def test_the_risk_terrain_is_the_penalised_optimum_over_every_single_cell(spark):
+    data_dir = dataset("sf0.01")
+    beats, sites, codes = (
+        pd.read_parquet(f"{data_dir}/{name}.parquet")
+        for name in ("beats", "facilities", "offense_codes")
+    )
+    corners = pd.DataFrame(list(beats.boundary.explode())) // 500
+    grid = pd.MultiIndex.from_product([range(axis.min(), axis.max() + 1) for _, axis in corners.items()])
+    x, y = np.array(list(grid)).T * 500 + 250
+    exposed = pd.DataFrame(False, grid, sorted(set(sites.facility_kind)))
+    for site in sites.dropna(subset=["x", "y"]).itertuples():
+        exposed[site.facility_kind] |= (x - site.x) ** 2 + (y - site.y) ** 2 <= 1000**2
+    reports = typed_incidents(data_dir).merge(codes, left_on="offense_code", right_on="iucr")
+
+    fitted = to_pandas(facility_risk_terrain(spark, data_dir)).sort_values("facility_kind")
+    assert set(fitted.offense_group) == set(reports.offense_group)
+    for group, own in fitted.groupby("offense_group"):
+        cells = reports[reports.offense_group == group][["x", "y"]].dropna().astype(int) // 500
+        counts = cells.value_counts().reindex(grid, fill_value=0).to_numpy()
+        effects = np.log(own.rate_ratio.to_numpy())
+        means = np.exp(exposed.to_numpy() @ effects)
+        means *= counts.sum() / means.sum()
+        assert list(own.exposed_cells) == list(exposed.sum())
+        assert list(own.exposed_rows) == list(counts @ exposed.to_numpy())
+        assert np.allclose((counts - means) @ exposed.to_numpy(), effects, atol=1e-7)
