@@ -6,15 +6,18 @@ docstring is the help text. It may return an exit status.
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from blotter.plans.changes.current import CurrentTables, merge_messages, start_from_export
+from blotter.plans.dashboards.star import StarSchema
 from blotter.plans.deliveries.audit import audit_files
 from blotter.plans.deliveries.backfill import backfill_years, load_delivery
 from blotter.plans.deliveries.compaction import compact_table
+from blotter.plans.deliveries.gate import JumpLimits, publish_if_plausible
 from blotter.plans.deliveries.quarantine import load_sound_records
 from blotter.plans.refresh.curate import curate
 from blotter.plans.refresh.daily import STAGES, RefreshTables, reconcile, run_refresh
@@ -25,6 +28,7 @@ from blotter.plans.refresh.tables import PREVIEW_ROWS
 from blotter.queries import QUERIES
 from blotter.schema import DATASET_SCHEMAS, EXPORT_YEARS
 from blotter.session import build_session
+from blotter.sources.connectors import CATALOG, OutsideWarehouse, Warehouse
 from blotter.sources.csv_records import Dialect
 from blotter.sources.text_files import read_numbered_lines
 from blotter.sources.warehouse import (
@@ -120,17 +124,32 @@ def _curate(spark: SparkSession, *, namespace: str, table: str, dated: str, cura
 
 
 @_command("publish-marts")
-def _publish_marts(spark: SparkSession, *, curated: str, by_category: str, by_day: str) -> None:
+def _publish_marts(
+    spark: SparkSession, *, curated: str, by_category: str, by_day: str, warehouse: str | None = None
+) -> None:
     """Replace the counts per category and per day from the curated table."""
-    publish_marts(spark, curated, MartTables(by_category, by_day))
+    publish_marts(spark, curated, MartTables(by_category, by_day), _warehouse(warehouse))
 
 
 @_command("category-totals")
 def _category_totals(
-    spark: SparkSession, *, namespace: str, table: str, target: str, staging: str
+    spark: SparkSession,
+    *,
+    table: str,
+    target: str,
+    staging: str,
+    namespace: str | None = None,
+    warehouse: str | None = None,
 ) -> None:
     """Replace a table of category counts from a raw table, by way of a staging folder."""
-    publish_category_totals(spark, namespace, table, target, staging)
+    source = f"{namespace}.{table}" if namespace else table
+    publish_category_totals(spark, source, target, staging, _warehouse(warehouse))
+
+
+@_command("load-star")
+def _load_star(spark: SparkSession, *, table: str, namespace: str, load_no: int) -> None:
+    """Store a table's reports as one load of the star schema in a namespace."""
+    StarSchema(create_namespace(spark, namespace)).load(read_table(spark, table), load_no)
 
 
 @_command("audit")
@@ -157,6 +176,25 @@ def _backfill(
     load(read_numbered_lines(spark, files), curated, quarantine)
 
 
+@_command("gate")
+def _gate(
+    spark: SparkSession,
+    *,
+    files: str,
+    curated: str,
+    by_category: str,
+    by_day: str,
+    max_change: int = JumpLimits.absolute,
+    max_share: float = JumpLimits.share,
+) -> int:
+    """Backfill and recount unless a year's figures jump; then show these and exit with status 1."""
+    marts, limits = MartTables(by_category, by_day), JumpLimits(max_change, max_share)
+    jumps = [c for c in publish_if_plausible(spark, files, curated, marts, limits) if c.jump]
+    for jump in jumps:
+        print(f"{jump.file_year} {jump.measure}: {jump.before_value} -> {jump.delivered_value}")
+    return int(bool(jumps))
+
+
 @_command("merge")
 def _merge(
     spark: SparkSession, *, messages: str, namespace: str, export: str | None = None
@@ -209,6 +247,11 @@ def _query(
             result.show()
 
 
+def _warehouse(description: str | None) -> Warehouse:
+    """The catalog, or a data source given as JSON with format, options and table_option."""
+    return OutsideWarehouse(**json.loads(description)) if description else CATALOG
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description="Jobs on police incident reports.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

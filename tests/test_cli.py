@@ -61,6 +61,26 @@ def test_a_damaged_delivery(spark, run, namespace, tmp_path):
     assert ingested_reports(spark, f"{tmp_path}/ingested").count() == 1
 
 
+def test_a_gated_delivery(spark, run, namespace, capsys):
+    run("backfill --files ~/in/*.csv --curated @.curated --quarantine @.faulty --first-delivery")
+    gate = "gate --files ~/again/*.csv --curated @.curated --by-category @.kinds --by-day @.days"
+    assert run(f"{gate} --max-change 0") == 1
+    assert "2020 records: 2 -> 1" in capsys.readouterr().out
+    assert run(gate) == 0
+    run("load-star --table @.curated --namespace @ --load-no 7")
+    assert rows_of(read_table(spark, f"{namespace}.facts").select("load_no", "id")) == [(7, 1)]
+
+
+def test_counting_in_an_outside_warehouse(spark, run, tmp_path):
+    run(f"query --name derive_date_columns --data {dataset('sf0.001')} --output ~/curated")
+    outside = '--warehouse {"format":"parquet"}'
+    run(f"publish-marts --curated ~/curated --by-category ~/kinds --by-day ~/days {outside}")
+    run(f"category-totals --table ~/curated --target ~/totals --staging ~/staging {outside}")
+    for table in ("kinds", "days", "totals"):
+        counts = pq.read_table(tmp_path / table)["count"].to_pylist()
+        assert sum(counts) == len(pq.read_table(tmp_path / "curated"))
+
+
 def test_merging_messages_into_an_export(spark, run, namespace, tmp_path):
     deletion = arrow_table("incident_updates", [message(1, "delete", id=1)])
     pq.write_table(deletion, tmp_path / "feed.parquet")
