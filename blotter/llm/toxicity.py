@@ -26,9 +26,10 @@ from blotter.storage import FreshFolder
 
 STEM_LETTERS = (4, 5)
 
-# A term is kept if the G-test rejects its independence of the label at the level of 0.0001, and
-# if it multiplies the odds of toxicity by this much.
-_MIN_G = 15.14
+# A term is kept if it is in two toxic examples, passes a G-test against the label, and multiplies
+# the odds of toxicity by this much. An example counts for up to three of its occurrences.
+_OCCURRENCES = 3
+_MIN_G = 24
 _MIN_ODDS_RATIO = 4
 
 # Every document also gets a vote of this weight for being harmless, so far neighbours count little.
@@ -88,24 +89,25 @@ def select_terms(labelled: DataFrame, limit: int) -> list[str]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch["text"]):
-                terms, doc, term, _ = _term_counts(split_words(batch["text"][part]))
-                toxic = batch["label"][part].to_numpy()[doc] == 1
-                a, b = (np.bincount(term[kind], None, len(terms)) for kind in (toxic, ~toxic))
-                yield pa.record_batch({"term": terms, "toxic": a, "harmless": b})
+                terms, doc, term, times = _term_counts(split_words(batch["text"][part]))
+                toxic, times = batch["label"][part].to_numpy()[doc], times.clip(0, _OCCURRENCES)
+                a, b = (np.bincount(term, times * kind, len(terms)) for kind in (toxic, 1 - toxic))
+                yield pa.record_batch({"term": terms, "toxic": 1.0 * a, "harmless": 1.0 * b})
 
     with FreshFolder(labelled.sparkSession, "examples") as work:
         distinct = work.store(labelled.select("text", "label").distinct())
         sizes = dict(distinct.groupBy("label").count().collect())
         if len(sizes) < 2:
             return []
-        a, b = F.sum("toxic").cast("double"), F.sum("harmless").cast("double")
-        c, d = sizes[1] - a, sizes[0] - b
+        a, b = F.sum("toxic"), F.sum("harmless")
+        c, d = _OCCURRENCES * sizes[1] - a, _OCCURRENCES * sizes[0] - b
         margins = _x_log_x(a + b, c + d, a + c, b + d)
         g = 2 * (_x_log_x(a, b, c, d, a + b + c + d) - margins)
+        is_strong = (a > _OCCURRENCES) & (a * d > _MIN_ODDS_RATIO * b * c)
         chosen = (
-            distinct.mapInArrow(count, "term string, toxic long, harmless long")
+            distinct.mapInArrow(count, "term string, toxic double, harmless double")
             .groupBy("term")
-            .agg(g.alias("g"), (a * d > _MIN_ODDS_RATIO * b * c).alias("is_strong"))
+            .agg(g.alias("g"), is_strong.alias("is_strong"))
             .where(F.col("is_strong") & (F.col("g") >= _MIN_G))
             .orderBy(F.desc("g"), "term")
             .limit(limit)
@@ -139,7 +141,8 @@ def _term_counts(
     codes = coded.indices.to_numpy()
     lengths = np.diff(bounds)[codes]
     cells = np.repeat(arrays.owners(words.offsets), lengths) * len(vocabulary)
-    cells, counts = np.unique(cells + term[arrays.ranges(bounds[codes], lengths)], return_counts=True)
+    cells += term[arrays.ranges(bounds[codes], lengths)]
+    cells, counts = np.unique(cells, return_counts=True)
     return vocabulary, *np.divmod(cells, max(len(vocabulary), 1)), counts
 
 
@@ -198,9 +201,9 @@ def _nearest(examples: DataFrame, rarity: np.ndarray, k: int) -> Column:
     table = examples.withColumn("commonest", commonest).toArrow()
     table = table.sort_by([(name, "ascending") for name in ("commonest", "draw", "label")])
     vectors = _unit_vectors(table["vector"].combine_chunks(), rarity)
-    model = examples.sparkSession.sparkContext.broadcast(
-        (BlockMaxIndex.of(*vectors, len(rarity)), table["doc_id"].to_numpy(), table["label"].to_numpy())
-    )
+    about = (table[name].to_numpy() for name in ("doc_id", "label"))
+    context = examples.sparkSession.sparkContext
+    model = context.broadcast((BlockMaxIndex.of(*vectors, len(rarity)), *about))
 
     @F.arrow_udf(_EVIDENCE)
     def nearest(batch: pa.Array) -> pa.Array:
