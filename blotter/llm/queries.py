@@ -4,6 +4,8 @@ They return counts and digests, by which two runs can be compared. For the texts
 themselves, call the operators.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.3
 
 
+def equivalent_sql(query: str) -> str:
+    """The plain DuckDB statement that lies beside this module under a query's name."""
+    return Path(__file__).with_name(f"{query}.sql").read_text("utf-8")
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -60,7 +67,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and nearest examples, learned without a held-out quarter of the ids."""
+    """Each document's toxicity and nearest examples; a quarter of the labels is held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = read_labels(spark, data_dir, "toxic").where(~held_out)
     return score_toxicity(read_documents(spark, data_dir), labels).select(
