@@ -2,7 +2,8 @@
 
 Examples are numbered and cut into blocks. Each term has a list of postings, and for every block the
 greatest weight that it has there. A query's weights times these maxima bound the score of a whole
-block. Blocks are scored in descending order of their bound, until none can beat the k-th best score.
+block. Blocks are scored in descending order of their bound, until none can beat the k-th best
+score.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ _RESOLUTION = 2.0**-30
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings sorted by term and example, with their ``starts`` and ``maxima`` by term and block."""
+    """Postings by term and example, with their ``starts`` and ``maxima`` by term and block."""
 
     examples: np.ndarray
     weights: np.ndarray
@@ -40,8 +41,10 @@ class BlockMaxIndex:
         shape = (n_terms, n_blocks + 1)
         return cls(examples, weights, starts.reshape(shape), maxima.reshape(shape))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The up to ``k`` examples with the greatest positive scores, the earlier first on a tie."""
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``k`` examples of greatest positive score, the earlier first on a tie."""
         bounds = weights @ self.maxima[terms]
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, scores = np.empty(0, np.int64), np.empty(0)

@@ -58,7 +58,8 @@ class BlockedCorpus:
         spark = docs.sparkSession
         name = f"blocks_{uuid.uuid4().hex}"
         most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        numbered = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(_cut, _COLUMNS)
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+        numbered = texts.mapInArrow(_cut, _COLUMNS)
         writer = numbered.write.bucketBy(min(shuffle_partitions(spark), most_buckets), "block")
         writer.saveAsTable(name, "parquet", path=f"{folder.path}/{name}", compression="zstd")
         table = spark.table(name)

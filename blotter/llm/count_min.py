@@ -39,7 +39,7 @@ class CountMin:
         return cls(2 + items // ITEMS_PER_SHARD)
 
     def answers(self, corpus: BlockedCorpus, items: Callable[[Block], np.ndarray]) -> DataFrame:
-        """Sketch every block's items, merge the sketches, and address the estimates to the blocks."""
+        """Sketch every block's items, merge the sketches, and address the estimates to blocks."""
         parts = corpus.scan(
             lambda block: self._sketch(block.number, items(block)),
             "shard long, block long, addresses binary, counts binary",

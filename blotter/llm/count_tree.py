@@ -28,7 +28,7 @@ def is_similar(overlap: _Numbers, a: _Numbers, b: _Numbers, threshold: Fraction)
 
 
 class Points(NamedTuple):
-    """Sets as count vectors. ``sizes`` may include tokens that cannot overlap and are not counted."""
+    """Sets as count vectors. ``sizes`` may include uncounted tokens that cannot overlap."""
 
     counts: np.ndarray
     sizes: np.ndarray
@@ -43,7 +43,7 @@ class Points(NamedTuple):
 
 @dataclass(frozen=True)
 class Box:
-    """A node of the tree: its points' numbers, their upper corner and smallest set, and children."""
+    """A node of the tree: its points, their upper corner and smallest set, and its children."""
 
     members: np.ndarray
     upper: np.ndarray
@@ -75,6 +75,7 @@ class Box:
         if not self.children:
             bounds = np.minimum(counts[possible, None], points.counts[self.members]).sum(axis=2)
             own_sizes = points.sizes[self.members]
-            query, member = is_similar(bounds, sizes[possible, None], own_sizes, threshold).nonzero()
+            passed = is_similar(bounds, sizes[possible, None], own_sizes, threshold)
+            query, member = passed.nonzero()
             order = np.argsort(-bounds[query, member])
             yield queries[query[order]], self.members[member[order]]

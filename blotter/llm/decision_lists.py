@@ -110,7 +110,8 @@ def _best_threshold(
     best = gains.argmax()
     low, high = values[best : best + 2]
     margin = (high - low) / (values[-1] - values[0])
-    return (gains[best], margin), Threshold(statistic.name, above, float(low + (high - low) / 2.001))
+    between = min((low + high) / 2, np.nextafter(high, low))
+    return (gains[best], margin), Threshold(statistic.name, above, float(between))
 
 
 def _prune(rule: Rule, examples: pd.DataFrame, positive: np.ndarray) -> Rule:

@@ -87,7 +87,9 @@ class MinHash:
             )
             # Further probes would visit the bins in a random order. Ranking the few filled bins
             # in such an order finds the first hit without a loop of unknown length.
-            ranked = F.transform(minima, lambda low: F.array(F.xxhash64(self._bin(low), number), low))
+            ranked = F.transform(
+                minima, lambda low: F.array(F.xxhash64(self._bin(low), number), low)
+            )
             tried = (F.get(sparse, place) for place in (number, *probes))
             return F.xxhash64(number, F.coalesce(*tried, F.array_min(ranked)[1]))
 

@@ -1,9 +1,9 @@
 """An exact Jaccard join on word shingles, with count-vector R-trees, that returns linked groups.
 
 Shingles are counted over the corpus and ordered rarest first. Two similar sets must share one of
-their first shingles, their *prefix*, so a set whose prefix is unique is done. Equal sets are merged.
-The rest are dealt to *pages* of bounded size, next to sets with which they share a prefix shingle,
-and each page is indexed by an R-tree. Sets then visit pages in two rounds:
+their first shingles, their *prefix*, so a set whose prefix is unique is done. Equal sets are
+merged. The rest are dealt to *pages* of bounded size, next to sets with which they share a prefix
+shingle, and each page is indexed by an R-tree. Sets then visit pages in two rounds:
 
 1. Each visits its own page and the first of its neighbourhood, which connects nearly all groups.
 2. A set that is still outside the main group of one of its prefix shingles visits the other pages
@@ -48,8 +48,8 @@ def similar_groups(
     group.
 
     A text that is null or has no words links with nothing. Every row is a document of its own, also
-    with a null or repeated id; a group with null ids only has a null ``component_id``. Other columns
-    are ignored.
+    with a null or repeated id; a group with null ids only has a null ``component_id``. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     with FreshFolder(spark, "shingles") as work:
@@ -82,7 +82,8 @@ def keep_one_per_group(
         )
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
     untouched = keyed.join(broadcast_if_small(fates.select("key")), "key", "left_anti")
-    repeated = keyed.join(broadcast_if_small(fates.where("stays").select("key")), "key", "left_semi")
+    winners = broadcast_if_small(fates.where("stays").select("key"))
+    repeated = keyed.join(winners, "key", "left_semi")
     return untouched.union(repeated.dropDuplicates(["key"])).select("document.*")
 
 
@@ -151,13 +152,14 @@ class _PagedJoin:
         return self._after(self._visits_of_stragglers(homes), homes).select("node", "label")
 
     def _in_parts(self, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """Salt each key's members into a ``part`` that fits a page; also give each key's ``parts``."""
+        """Salt each key's members into a ``part`` that fits a page, and count its ``parts``."""
         members = self._work.store(members)
         places = F.sum(1 + F.col("size") / _SHINGLES_PER_PLACE)
         parts = self._work.store(
             members.groupBy(key).agg(F.ceil(places / self._page_size).alias("parts"))
         )
-        return members.join(parts, key).withColumn("part", F.pmod(F.xxhash64("node"), "parts")), parts
+        part = F.pmod(F.xxhash64("node"), "parts")
+        return members.join(parts, key).withColumn("part", part), parts
 
     def _visits_of_stragglers(self, homes: DataFrame) -> DataFrame:
         entries = self._work.store(self._entries.join(homes.drop("size"), "node"))
@@ -225,7 +227,7 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _profiles(
     block: Block, answers: pa.Table, sketch: CountMin, width: int, threshold: Fraction
 ) -> pa.Table:
-    """Each set's size and, if it may link, its digest, its shared shingles and those of its prefix."""
+    """Each set's size and, if it may link, its digest, its shared shingles and its prefix."""
     shingles, offsets = _shingle_sets(block, width)
     estimates = sketch.estimates(shingles, answers)
     sizes = np.diff(offsets)

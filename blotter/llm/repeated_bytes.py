@@ -43,8 +43,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400, crowded: int = 2000
 
     All occurrences go, overlapping ones within a document too; strings never cross documents. Each
     row gives ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the
-    ``kept_bytes``, which may be cut inside a character. A key with more than ``crowded`` excerpts is
-    split up, which does not change the result.
+    ``kept_bytes``, which may be cut inside a character. A key with more than ``crowded`` excerpts
+    is split up, which does not change the result.
 
     A null text is empty. Every row is a document of its own, also with a null or repeated id, so
     repeated rows remove each other. Other columns are ignored.
@@ -88,7 +88,9 @@ def _repeats(excerpts: DataFrame, work: FreshFolder, width: int, crowded: int) -
         distinct.join(crowded_keys, "key", "left_semi")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - width)))
         .withColumn("excerpt", F.substring("excerpt", F.col("shift") + 1, width))
-        .select(F.col("digest").alias("whole"), "shift", digest.alias("digest"), "excerpt", "copies")
+        .select(
+            F.col("digest").alias("whole"), "shift", digest.alias("digest"), "excerpt", "copies"
+        )
     )
     singles = (
         windows.groupBy("digest", "excerpt")

@@ -52,7 +52,8 @@ def _windows(block: Block, width: int, halves: int) -> tuple[np.ndarray, list[np
     """Where a block's windows start among its words, and one or both halves of their digests."""
     words, offsets = split_words(block.texts)
     starts = arrays.window_starts(offsets, width)
-    return starts, [arrays.window_hashes(half, width)[starts] for half in word_hashes(words)[:halves]]
+    hashes = word_hashes(words)[:halves]
+    return starts, [arrays.window_hashes(half, width)[starts] for half in hashes]
 
 
 def _suspects(block: Block, answers: pa.Table, sketch: CountMin, width: int) -> pa.Table:

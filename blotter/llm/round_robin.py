@@ -18,7 +18,7 @@ PARTS = 1 << 16
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """Queues, in the order of their turns, with their ``lengths`` in tokens and their ``quanta``."""
+    """Queues in the order of their turns, with their ``lengths`` in tokens and ``quanta``."""
 
     lengths: np.ndarray
     quanta: np.ndarray

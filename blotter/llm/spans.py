@@ -38,5 +38,6 @@ class Spans:
         """A mask of what lies outside the spans, and the documents' offsets within that."""
         edges = np.column_stack([self.starts, self.ends]).ravel()
         lengths = np.diff(edges, prepend=0, append=self.offsets[-1])
-        gone = arrays.offsets_of(self.ends - self.starts)[np.searchsorted(self.starts, self.offsets)]
+        earlier_spans = np.searchsorted(self.starts, self.offsets)
+        gone = arrays.offsets_of(self.ends - self.starts)[earlier_spans]
         return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths), self.offsets - gone

@@ -15,8 +15,6 @@ from tests.support import dataset
 
 Document = tuple[int | None, str | None]
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 # Names that the operators use for their results or on the way to them.
 CLASHING = (
     "key block row count counts label line place document digest numbers kept score secrets "
@@ -27,7 +25,9 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     """Random words, of which no run of five occurs under another seed."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("ghiklmnoprstuéß", k=draw.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices("ghiklmnoprstuéß", k=draw.randint(2, 8))) for _ in range(words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

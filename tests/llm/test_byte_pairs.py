@@ -21,16 +21,19 @@ RANKS = "byte_bpe_50k.tiktoken"
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
     path, draw = tokenizer_file(name), random.Random(0)
     letters = [*"  \n\t\x1c\x85  aab..-=0é'sß日😀՘\U00011de0", "'ll", "<|endoftext|>"]
+    runs = ["".join(draw.choice(letters) * draw.randrange(70) for _ in range(5)) for _ in range(99)]
     rows = [
         *generated_documents(),
         *odd_documents(),
         *((n, "".join(draw.choices(letters, k=n % 30))) for n in range(1500)),
-        *((n, "".join(draw.choice(letters) * draw.randrange(70) for _ in range(5))) for n in range(99)),
+        *enumerate(runs),
         (0, "a" * 300_001),
     ]
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     texts = [(doc_id, text or "") for doc_id, text in rows]
     expected = [
         (doc_id, np.array(library.encode_ordinary(text), "<u4").tobytes(), text.encode())
@@ -45,7 +48,8 @@ def test_stored_ids_decode_and_unknown_ones_fail(spark):
     encoded = encode_texts(spark.range(1).select(F.lit("Grüß dich!").alias("text")), path)
     assert "Exchange" not in plan_of(encoded)
     rows = encoded.union(spark.sql("SELECT NULL, NULL")).coalesce(1)
-    assert [row.decoded for row in decode_tokens(rows, path).collect()] == ["Grüß dich!".encode(), b""]
+    decoded = [row.decoded for row in decode_tokens(rows, path).collect()]
+    assert decoded == ["Grüß dich!".encode(), b""]
     with pytest.raises(Exception, match="unknown token id"):
         decode_tokens(spark.sql("SELECT X'FFFFFF00' AS token_ids"), path).collect()
 

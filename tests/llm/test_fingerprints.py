@@ -14,7 +14,9 @@ from tests.support import plan_of
 
 @pytest.mark.parametrize("minhash", [MinHash(), MinHash(512, 1), MinHash(128, 16)], ids=str)
 def test_likeness_is_unbiased_for_sparse_and_full_bins(spark, minhash):
-    cases = [(size, shared) for size in (4, 40, 1200) for shared in (0, size // 2, size * 3 // 4, size)]
+    cases = [
+        (size, shared) for size in (4, 40, 1200) for shared in (0, size // 2, size * 3 // 4, size)
+    ]
     pairs = []
     for size, shared in cases:
         for seed in range(25):

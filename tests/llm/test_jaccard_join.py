@@ -38,7 +38,9 @@ def brute_force(rows, percent, width):
             for n in merged:
                 groups[n] = merged
     ids = [[rows[n][0] for n in group if rows[n][0] is not None] for group in groups]
-    return [(row[0], len(own), min(group, default=None)) for row, own, group in zip(rows, sets, ids)]
+    return [
+        (row[0], len(own), min(group, default=None)) for row, own, group in zip(rows, sets, ids)
+    ]
 
 
 def edited(text, seed, edits):
@@ -85,5 +87,7 @@ def test_the_tree_keeps_every_similar_pair_and_prunes_the_rest():
     sets[100:, :36] = sets[:100, :36]
     sizes = np.full(200, 40)
     points = Points.of(sets.ravel(), arrays.offsets_of(sizes), sizes)
-    found = Box.around(np.arange(100), points).candidates(np.arange(100, 200), points, Fraction(3, 4))
+    found = Box.around(np.arange(100), points).candidates(
+        np.arange(100, 200), points, Fraction(3, 4)
+    )
     assert {pair for leaf in found for pair in zip(*leaf)} == {(n + 100, n) for n in range(100)}

@@ -41,7 +41,10 @@ def test_distance_and_segment_keys_agree_with_the_recurrence(spark, edits):
     seconds = [mutated(text, draw, draw.randrange(edits + 5)) for text in firsts]
     a, b = (segment_keys(F.col(name), edits, 4, F.lit(0)) for name in "ab")
     pairs = spark.createDataFrame(pa.table({"a": firsts, "b": seconds})).select(
-        "a", "b", within_edits(F.col("a"), F.col("b"), edits), F.arrays_overlap(F.slice(a, 1, edits + 1), b)
+        "a",
+        "b",
+        within_edits(F.col("a"), F.col("b"), edits),
+        F.arrays_overlap(F.slice(a, 1, edits + 1), b),
     )
     for first, second, within, share_key in pairs.collect():
         assert within == is_within(first, second, edits)
@@ -55,7 +58,9 @@ def test_removed_lines_match_brute_force(spark, tile_lines):
     def line() -> str:
         return draw.choice(
             [
-                mutated(prose(draw.randrange(6), 8)[: draw.choice([32, 47])], draw, draw.randrange(6)),
+                mutated(
+                    prose(draw.randrange(6), 8)[: draw.choice([32, 47])], draw, draw.randrange(6)
+                ),
                 f"This page was made from a template for visitor {draw.randrange(10**6)}, welcome.",
                 f"Another template ends in a rather long number {draw.getrandbits(40):x}",
                 draw.choice(["", " ", "short", "shorts", prose(draw.randrange(10**6), 9)]),
@@ -74,7 +79,9 @@ def test_removed_lines_match_brute_force(spark, tile_lines):
                 kept.append(own)
             earlier.add(own)
         new = None if text is None else "\n".join(kept)
-        results[doc_id, text] = (new, None if new is None else len(new), len(lines), len(lines) - len(kept))
+        results[doc_id, text] = (
+            new, None if new is None else len(new), len(lines), len(lines) - len(kept)
+        )
 
     result = remove_repeated_lines(docs, tile_lines=tile_lines)
     assert result.columns == [*docs.columns, "n_lines"]
@@ -84,7 +91,9 @@ def test_removed_lines_match_brute_force(spark, tile_lines):
 
 
 def test_only_documents_that_lose_every_word_are_dropped(spark):
-    rows = [(1, "one\ntwo"), (2, "two\n\none"), (3, "two\nthree"), (4, ""), (5, None), (None, "one")]
+    rows = [
+        (1, "one\ntwo"), (2, "two\n\none"), (3, "two\nthree"), (4, ""), (5, None), (None, "one")
+    ]
     docs = documents(spark, rows)
     kept = keep_new_lines(docs)
     assert kept.columns == docs.columns

@@ -38,7 +38,9 @@ def test_every_token_lies_in_one_piece_of_a_full_sequence(spark, name):
     marks = "It'S Ünï, ÀB.c end... (x). É!? ÿ; á. <|endoftext|>. <|ENDOFTEXT|> ×, ,"
     rows = [*generated_documents(), *odd_documents(), (7000, marks)]
     sources = [("hot", "hot", None, f"rare {n}")[n % 4] for n in range(len(rows))]
-    pieces = pack_documents(documents(spark, rows, sources), tokenizer_file(name), 2, 512, max_queues=5)
+    pieces = pack_documents(
+        documents(spark, rows, sources), tokenizer_file(name), 2, 512, max_queues=5
+    )
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = Counter()
     for doc_id, text in rows:
@@ -50,7 +52,9 @@ def test_every_token_lies_in_one_piece_of_a_full_sequence(spark, name):
         ids = np.frombuffer(piece.token_ids, "<u4").tolist()
         assert divmod(len(stream), 512) == (piece.sequence_id, piece.offset)
         assert 0 < len(ids) == piece.length <= 512 - piece.offset
-        found.update((piece.doc_id, piece.doc_tokens, *entry) for entry in enumerate(ids, piece.start))
+        found.update(
+            (piece.doc_id, piece.doc_tokens, *entry) for entry in enumerate(ids, piece.start)
+        )
         stream += ids
     assert found == expected
 

@@ -26,14 +26,18 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    )
     symbols = sum((text or "").count(symbol) for symbol in "#*$%&|<>")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
 def test_counts_and_base_rules_match_brute_force(spark):
-    limits = ["a b", "a b", "a b c", "a b c", "a a a a", "x\n \nx\n \nx \n", prose(1, 49), prose(1, 50)]
+    limits = [
+        "a b", "a b", "a b c", "a b c", "a a a a", "x\n \nx\n \nx \n", prose(1, 49), prose(1, 50)
+    ]
     half = [f"{prose(2, 15)} {prose(3, between)} {prose(2, 15)}" for between in (29, 30)]
     rows = [*generated_documents(), *odd_documents(), *enumerate(limits + half)]
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -56,7 +60,8 @@ def test_covering_recovers_planted_conjunctions_despite_noise(spark):
 
 
 def test_learned_rules_agree_with_held_out_labels(spark):
-    docs, known = read_documents(spark, dataset("sf0.1")), read_labels(spark, dataset("sf0.1"), "quality")
+    docs = read_documents(spark, dataset("sf0.1"))
+    known = read_labels(spark, dataset("sf0.1"), "quality")
     rules = learn_quality_rules(docs, known.where("doc_id % 2 = 0"), max_examples=1500)
     judged = judge_quality(docs.join(known.where("doc_id % 2 = 1"), "doc_id"), rules)
     rates = judged.where("NOT base_failed").groupBy("label").agg(F.avg(F.col("kept").cast("int")))

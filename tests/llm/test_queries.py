@@ -42,7 +42,8 @@ def test_the_query_returns_what_its_statement_does(spark, query):
         connection.read_parquet(f"{dataset('sf0.01')}/documents.parquet").create_view("documents")
         expected = pa.table(connection.sql(queries.equivalent_sql(query.__name__)))
     actual = query(spark, dataset("sf0.01")).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -61,7 +62,8 @@ def test_piece_checksums(spark, data_dir):
 def test_quality_verdicts_follow_from_the_rules(spark):
     verdicts = queries.quality_verdicts(spark, dataset("sf0.01")).collect()
     assert all(row.kept == (not row.base_failed and not row.rejected_by) for row in verdicts)
-    assert 0.7 < np.mean([row.kept for row in verdicts]) < np.mean([not row.base_failed for row in verdicts])
+    kept, failed = np.mean([(row.kept, row.base_failed) for row in verdicts], axis=0)
+    assert 0.7 < kept < 1 - failed
 
 
 def test_byte_string_digests(spark, data_dir):

@@ -39,7 +39,9 @@ def brute_force(texts: Sequence[Sequence], width: int) -> list[tuple[int, list,
         for at in range(len(text)):
             until = at + width if seen[text[at : at + width]] > 1 else until
             gone.append(at < until)
-        runs = [list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed]
+        runs = [
+            list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed
+        ]
         kept = [item for item, removed in zip(text, gone) if not removed]
         results.append((sum(gone), [(run[0], run[-1] + 1) for run in runs], kept))
     return results
@@ -118,7 +120,9 @@ def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
 
     with FreshFolder(spark, "sketch") as folder:
         corpus = BlockedCorpus.store(documents(spark, rows), folder)
-        found = corpus.deliver(sketch.answers(corpus, hashes), estimated, "word string, estimate long")
+        found = corpus.deliver(
+            sketch.answers(corpus, hashes), estimated, "word string, estimate long"
+        )
         estimates = found.distinct().collect()
     counts = Counter(word for _, text in rows for word in words_of(text))
     errors = [estimate - min(counts[word], 65_535) for word, estimate in estimates]

@@ -12,7 +12,9 @@ ACCESS = "AKIA" + "TEST" * 4
 KEY = "MadeUp0Key/" * 3 + "MadeUp0"
 
 EVIDENT = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -20,13 +22,15 @@ EVIDENT = {
 
 def crowded_texts():
     draw = random.Random(0)
-    parts = [ACCESS, ACCESS[:17], KEY, "token", "API_KEY", "ſecret", "=", " : ", '"', "0123abcd", "😀"]
-    parts += ["user=someone", "10.0.0.1", "ssh://host", " ", " ", "\n", "\n\n", "é", "password=" + "f" * 16]
+    parts = [ACCESS, ACCESS[:17], KEY, "token", "API_KEY", "ſecret", "0123abcd"]
+    parts += ["user=someone", "10.0.0.1", "ssh://host", "password=" + "f" * 16]
+    parts += ["=", " : ", '"', "😀", "é", " ", " ", "\n", "\n\n"]
     return [(n, "".join(draw.choices(parts, k=n % 40))) for n in range(400)]
 
 
 def test_evident_spans_match_a_plain_search(spark):
-    rows = [*generated_documents("sf0.01"), *odd_documents(), *crowded_texts(), (0, f"é{ACCESS} " * 9000)]
+    many = (0, f"é{ACCESS} " * 9000)
+    rows = [*generated_documents("sf0.01"), *odd_documents(), *crowded_texts(), many]
     expected = []
     for doc_id, text in rows:
         spans = [

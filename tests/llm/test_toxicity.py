@@ -39,8 +39,11 @@ def test_a_score_follows_from_the_whole_text_alone(spark):
     # The insult is made up for the test.
     examples = [(n, prose(n, 30) + " Zzyzx!" * 2 * (n % 4 == 0)) for n in range(200)]
     rows = [*examples, *odd_documents(), (None, prose(1, 5000) + " zzyzxes"), (500, examples[0][1])]
-    known = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 1), (None, 1), (9001, None), (9002, 0)]
-    result = score_toxicity(documents(spark, rows), labels(spark, known), limits=Limits(examples=150))
+    known = [(n, int(n % 4 == 0)) for n in range(200)]
+    known += [(0, 1), (None, 1), (9001, None), (9002, 0)]
+    result = score_toxicity(
+        documents(spark, rows), labels(spark, known), limits=Limits(examples=150)
+    )
     scored = result.collect()
     assert len(scored) == len(rows) and all(0 < row.score < 1 for row in scored)
     toxic = {row.doc_id: row for row in scored if row.score > 0.5}
