@@ -125,7 +125,12 @@ def _curate(spark: SparkSession, *, namespace: str, table: str, dated: str, cura
 
 @_command("publish-marts")
 def _publish_marts(
-    spark: SparkSession, *, curated: str, by_category: str, by_day: str, warehouse: str | None = None
+    spark: SparkSession,
+    *,
+    curated: str,
+    by_category: str,
+    by_day: str,
+    warehouse: str | None = None,
 ) -> None:
     """Replace the counts per category and per day from the curated table."""
     publish_marts(spark, curated, MartTables(by_category, by_day), _warehouse(warehouse))

@@ -29,8 +29,8 @@ MAX_SPOTS = 128
 class BoxTree:
     """The ``top`` boxes, and level by level the ``child`` boxes of each crowded ``parent``.
 
-    A box has its extent, its ``path`` from the top, any further aggregates, and its ``spots``, which
-    are null if it is crowded.
+    A box has its extent, its ``path`` from the top, any further aggregates, and its ``spots``,
+    which are null if it is crowded.
     """
 
     top: DataFrame
@@ -40,7 +40,7 @@ class BoxTree:
     def of(
         cls, points: DataFrame, keys: Sequence[str], side: int, spot: Column, *contents: Column
     ) -> Self:
-        """Box the points ``x``, ``y``, which are stored and distinct, by their keys and grid cell."""
+        """Box stored, distinct points ``x``, ``y`` by their keys and grid cell."""
         points = points.withColumn("path", F.to_json(F.struct(*keys, *grid_cell(side))))
         points, levels = points.withColumn("parent", F.lit("")), []
         is_small = F.col("is_crowded").isNull()

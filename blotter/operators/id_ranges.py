@@ -20,7 +20,8 @@ def covering_ids(batch: DataFrame) -> Column:
     if low is None:
         return F.lit(False)
     in_slice = F.shiftright("id", ((high - low) // _SLICES).bit_length())
-    spans = sorted(batch.groupBy(in_slice).agg(F.min("id").alias("low"), F.max("id").alias("high")).collect())
+    extremes = batch.groupBy(in_slice).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    spans = sorted(extremes.collect())
     by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1].high - spans[at].low)
     starts = sorted([0, *by_gap[: _MAX_RANGES - 1]])
     ranges = zip(starts, [*starts[1:], len(spans)])

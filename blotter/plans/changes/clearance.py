@@ -31,13 +31,14 @@ def arrest_curves(messages: DataFrame) -> DataFrame:
         events = events.withColumnRenamed("next_marked", name)
     closed_at = F.least("arrested_at", "deleted_at")
     followed_until = F.coalesce(F.unix_date(closed_at.cast("date")), F.lit(feed_ends))
+    days = (followed_until - published).alias("days")
     arrests = F.count_if(F.col("arrested_at") == closed_at)
     by_days = Window.partitionBy("primary_type").orderBy("days")
     from_longest = Window.partitionBy("primary_type").orderBy(F.desc("days"))
     still_open = F.product(1 - F.col("arrests") / F.col("open_reports")).over(by_days)
     return (
         events.where("change_kind = 'insert'")
-        .groupBy(F.col("category").alias("primary_type"), (followed_until - published).alias("days"))
+        .groupBy(F.col("category").alias("primary_type"), days)
         .agg(F.count("*").alias("leaving"), arrests.alias("arrests"))
         .withColumn("open_reports", F.sum("leaving").over(from_longest))
         .where(F.col("arrests") > 0)

@@ -75,10 +75,14 @@ def adjust_marts(spark: SparkSession, ledger: str, marts: MartTables) -> None:
         replace_table(counts, mart, properties={_LAST_BATCH: str(latest)})
 
 
-def compact_ledger(spark: SparkSession, ledger: str, marts: MartTables, max_batches: int = 24) -> None:
+def compact_ledger(
+    spark: SparkSession, ledger: str, marts: MartTables, max_batches: int = 24
+) -> None:
     """Once both count tables hold over ``max_batches`` batches, fold these into the opening one."""
     settled = min(_last_batch(spark, mart) for mart in marts.by_key.values())
-    batches = [batch for batch in map(int, partition_folders(spark, ledger)) if 0 < batch <= settled]
+    batches = [
+        batch for batch in map(int, partition_folders(spark, ledger)) if 0 < batch <= settled
+    ]
     if len(batches) <= max_batches:
         return
     standing = (
@@ -86,8 +90,9 @@ def compact_ledger(spark: SparkSession, ledger: str, marts: MartTables, max_batc
         .where(F.col("batch") <= settled)
         .groupBy("id")
         .agg(F.max(F.struct("rank", "counted")).alias("standing"))
+        .select("id", "standing.*")
     )
-    replace_partitions(_opening(standing.select("id", "standing.*")), ledger, _BY_BATCH, [0, *batches])
+    replace_partitions(_opening(standing), ledger, _BY_BATCH, [0, *batches])
 
 
 def incremental_count_marts(spark: SparkSession, data_dir: str) -> DataFrame:

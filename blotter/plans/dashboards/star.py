@@ -73,13 +73,14 @@ class StarSchema:
         return members.select(f"{name}_key", F.struct(*DIMENSIONS[name]).alias("member"))
 
     def _add_members(self, wanted: DataFrame, name: str) -> None:
-        """Number new members from the greatest key on. Each task has its own range, so gaps occur."""
+        """Number new members from the greatest key on, with gaps between the tasks' ranges."""
         spark, table, key = wanted.sparkSession, self._table(name), f"{name}_key"
         ensure_table(spark, table, wanted.withColumn(key, F.lit(0).cast("long")).schema)
         known = self._keys_by_member(spark, name)
         ((greatest,),) = known.agg(F.max(key)).collect()
         new = wanted.withColumn("member", F.struct("*")).join(known, "member", "left_anti")
-        append_rows(new.withColumn(key, F.monotonically_increasing_id() + (greatest or 0) + 1), table)
+        number = F.monotonically_increasing_id() + (greatest or 0) + 1
+        append_rows(new.withColumn(key, number), table)
 
 
 def incident_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

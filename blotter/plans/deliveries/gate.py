@@ -72,13 +72,15 @@ def publish_if_plausible(
 ) -> list[Comparison]:
     """Replace the file years of the matching files, and recount, unless any comparison jumps.
 
-    A held delivery changes no table. Its files stay in either case, and faulty records are left out.
+    A held delivery changes no table. Its files stay in either case, and faulty records are left
+    out.
     """
     lines = read_numbered_lines(spark, pattern)
     lines = lines.withColumn("file_name", delivered_name(F.col("file_name")))
     years = partition_values(lines.withColumn("file_year", file_year()), "file_year")
     arriving = materialize(good_reports(delivered_records(lines)))
-    before, delivered = measure_years(read_table(spark, curated_table), years), measure_years(arriving, years)
+    before = measure_years(read_table(spark, curated_table), years)
+    delivered = measure_years(arriving, years)
     comparisons = [
         Comparison(*key, before[key], delivered[key], limits.exceeded(before[key], delivered[key]))
         for key in before
@@ -123,5 +125,7 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         published = not any(comparison.jump for comparison in comparisons)
         after = measure_years(read_table(spark, curated), [c.file_year for c in comparisons])
         ((total,),) = read_table(spark, marts.category).agg(F.sum("count")).collect()
-        rows += [(number, *c, published, after[c.file_year, c.measure], total or 0) for c in comparisons]
+        rows += [
+            (number, *c, published, after[c.file_year, c.measure], total or 0) for c in comparisons
+        ]
     return small_table(spark, rows, _DECISIONS)

@@ -85,7 +85,8 @@ def facility_risk_terrain(spark: SparkSession, data_dir: str) -> DataFrame:
 def _exposed_cells(facilities: DataFrame, side: int, radius: int) -> DataFrame:
     cells = facilities.dropna(subset=["x", "y"])
     for axis in ("x", "y"):
-        cells = cells.withColumn(f"cell_{axis}", each_within(cell_index(axis, side), radius // side + 1))
+        nearby = each_within(cell_index(axis, side), radius // side + 1)
+        cells = cells.withColumn(f"cell_{axis}", nearby)
     # Offsets are doubled, so that the centre of a cell with an odd side is a whole number too.
     offsets = [(2 * F.col(f"cell_{axis}") + 1) * side - 2 * F.col(axis) for axis in ("x", "y")]
     return (

@@ -2,8 +2,8 @@
 
 All steps work on boxes of points. The totals of neighbouring boxes settle for most points whether
 they are core, without a distance being measured. And since all core points of a small enough box
-share a cluster, boxes rather than points are the nodes that get connected. A border point opens only
-the boxes that can hold its nearest core point.
+share a cluster, boxes rather than points are the nodes that get connected. A border point opens
+only the boxes that can hold its nearest core point.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geometry import cell_index, grid_cell, squared_length
+from blotter.functions.geometry import grid_cell, squared_length
 from blotter.operators.bounded import sized_for_join
 from blotter.operators.boxes import (
     BoxTree,
@@ -141,11 +141,15 @@ def _with_nearest(points: DataFrame, tree: BoxTree, radius: int) -> DataFrame:
         near = near.withColumn("bound", F.least(sure_within, F.lit(radius**2)))
         near = near.where(squared_gap(point, box) <= F.col("bound"))
         near = with_children(near, "other_box", level, F.lit(True))
-    ranked = F.transform(box.spots, lambda spot: F.struct(_distance_to(spot).alias("far"), spot.alias("spot")))
+    ranked = F.transform(
+        box.spots, lambda spot: F.struct(_distance_to(spot).alias("far"), spot.alias("spot"))
+    )
     nearest = near.groupBy("x", "y").agg(F.min(F.array_min(ranked)).alias("nearest"))
-    side = clique_side(radius)
-    cell = [cell_index(f"nearest.spot.{axis}", side).cast("int").alias(f"cell_{axis}") for axis in "xy"]
-    return nearest.where(F.col("nearest.far") <= radius**2).select("x", "y", *cell)
+    return (
+        nearest.where(F.col("nearest.far") <= radius**2)
+        .select(F.struct("x", "y").alias("point"), "nearest.spot.*")
+        .select("point.*", *grid_cell(clique_side(radius)))
+    )
 
 
 def _cluster_of_cells(tree: BoxTree, radius: int) -> DataFrame:

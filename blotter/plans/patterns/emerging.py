@@ -60,8 +60,8 @@ def emerging_clusters(
     """The most striking cluster that lasts until ``last_day``, and all others that are significant.
 
     They come best first and do not overlap. ``last_day`` is that of the latest report unless given.
-    ``p_value`` is the chance that shuffled dates give so high a ``score``, the log likelihood ratio,
-    anywhere on the map.
+    ``p_value`` is the chance that shuffled dates give so high a ``score``, the log likelihood
+    ratio, anywhere on the map.
     """
     daily = materialize(
         typed_fields(incidents, ["day_number", "x", "y"])
@@ -117,7 +117,9 @@ def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return emerging_clusters(read_incidents(spark, data_dir))
 
 
-def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, draws: int) -> np.ndarray:
+def draw_without_replacement(
+    random: np.random.Generator, urn: np.ndarray, draws: int
+) -> np.ndarray:
     """How many balls of each colour a random subset of an urn holds, however large the urn is.
 
     Every ball is taken with the same chance, and the few too many or too few are put back or added
@@ -202,7 +204,9 @@ def _shuffled(cells: DataFrame, periods: list[str], settings: ScanSettings) -> D
     return copies.repartition(tasks, "replica").groupBy("replica").applyInArrow(deal, copies.schema)
 
 
-def _striking(cylinders: DataFrame, chance_scores: list[float], settings: ScanSettings) -> list[Row]:
+def _striking(
+    cylinders: DataFrame, chance_scores: list[float], settings: ScanSettings
+) -> list[Row]:
     """The significant cylinders, best first, or else just the best one."""
     order = [F.desc("score"), "radius", "days", *_CELL]
     to_beat = [math.inf, *sorted(chance_scores, reverse=True), *[0.0] * (settings.replicas + 1)]

@@ -64,7 +64,9 @@ def linked_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _boxes(rows: DataFrame, side: int) -> BoxTree:
     """Boxes of distinct points; each box and each point has its first and last day."""
-    contents = [F.min("node").alias("node"), F.min("first").alias("first"), F.max("last").alias("last")]
+    contents = [
+        F.min("node").alias("node"), F.min("first").alias("first"), F.max("last").alias("last")
+    ]
     day, keys = F.col("day_number"), ["category", "slot"]
     visits = rows.withColumns({"node": F.col("id"), "first": day, "last": day})
     points = materialize(visits.groupBy(*keys, "x", "y").agg(*contents))

@@ -28,7 +28,7 @@ _SPOTS_PER_BUNDLE = 100_000
 _MOST_TASKS = 50_000
 _PAIRS_PER_BLOCK = 100_000
 
-# A tile is split only into parts of at least so many spots, and always into parts of at most so many.
+# The fewest spots that are worth a part of a tile, and the most that one should have.
 _SMALLEST_PART, _LARGEST_PART = 4_000, 200_000
 
 # A point with more possible neighbours than this is counted in a box of so many points.
@@ -47,8 +47,8 @@ def pair_counts(
     """The exact number of pairs of like offenses per band of distance and number of days apart.
 
     Space and time are cut into tiles, each with a copy of the margin around it and of the days
-    after it. Tiles are independent. Sparse ones are counted in bundles, so that they stay cheap, and
-    heavy ones in parts, so that they are shared among all cores.
+    after it. Tiles are independent. Sparse ones are counted in bundles, so that they stay cheap,
+    and heavy ones in parts, so that they are shared among all cores.
     """
     spots = materialize(
         typed_fields(incidents, ["category", "day_number", "x", "y"])
@@ -202,7 +202,9 @@ class _Bundle:
             b = np.repeat(ends[block] - sizes[block].cumsum(), sizes[block]) + np.arange(len(a))
             yield a, self.others[b]
 
-    def _add_pairs(self, totals: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> None:
+    def _add_pairs(
+        self, totals: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray
+    ) -> None:
         bands = np.searchsorted(limits, (self.x[a] - self.x[b]) ** 2 + (self.y[a] - self.y[b]) ** 2)
         close = bands < len(limits)
         a, b = a[close], b[close]
@@ -223,7 +225,9 @@ class _Bundle:
             elif len(box):
                 yield box
 
-    def _add_box(self, totals: np.ndarray, box: np.ndarray, near: np.ndarray, limits: np.ndarray) -> None:
+    def _add_box(
+        self, totals: np.ndarray, box: np.ndarray, near: np.ndarray, limits: np.ndarray
+    ) -> None:
         """A point that has all of a box within a limit meets the box's total in one product."""
         x, y, near_x, near_y = self.x[box], self.y[box], self.x[near], self.y[near]
         dx, dy = (np.stack([own.min() - p, p - own.max()]) for own, p in ((x, near_x), (y, near_y)))

@@ -78,7 +78,9 @@ def _leading_reports(reports: DataFrame, reach: int) -> DataFrame:
     own_stretch, next_stretch = F.floor(second / stretch), F.floor((second + reach) / stretch)
 
     def entry(in_stretch: Column, at: Column, is_question: bool) -> Column:
-        return F.struct(in_stretch.alias("stretch"), at.alias("at"), F.lit(is_question).alias("asks"))
+        return F.struct(
+            in_stretch.alias("stretch"), at.alias("at"), F.lit(is_question).alias("asks")
+        )
 
     entries = F.array(
         entry(own_stretch, second - reach, True),

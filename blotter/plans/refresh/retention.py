@@ -91,7 +91,8 @@ def refresh_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         new = inserts.where(F.col("published_at").cast("date") < day).select(*INCIDENT_COLUMNS)
         staged = job.run(read_incidents(spark, data_dir).union(new), day, strict=False)
         for name, version in staged.items():
-            versions.append((name, day, version, materialize(_rows_by_month(version, "written_rows"))))
+            written = materialize(_rows_by_month(version, "written_rows"))
+            versions.append((name, day, version, written))
     return reduce(DataFrame.union, (_final_state(*version) for version in versions))
 
 
@@ -105,7 +106,8 @@ def _final_state(name: str, day: date, version: StagedTable, counts: DataFrame)
     status = "expired" if day not in kept else "current" if day == max(kept) else "kept"
     counts = counts.withColumn("stored_rows", F.lit(0))
     if matching_paths(version.spark, version.folder):
-        counts = counts.unionByName(_rows_by_month(version, "stored_rows"), allowMissingColumns=True)
+        stored = _rows_by_month(version, "stored_rows")
+        counts = counts.unionByName(stored, allowMissingColumns=True)
     return counts.groupBy(
         F.lit(name.rpartition(".")[2]).alias("table_name"),
         F.lit(day).alias("run_day"),

@@ -1,4 +1,4 @@
-"""Where a job finds its tables: in the catalog, or behind any Spark data source on the class path."""
+"""Where a job finds its tables: in the catalog, or behind any Spark data source."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -47,7 +47,7 @@ class SessionCatalog(Warehouse):
 
 @dataclass(frozen=True)
 class OutsideWarehouse(Warehouse):
-    """A data source with its options; ``table_option`` names a table, such as ``dbtable`` in JDBC."""
+    """A data source with its options; ``table_option`` names a table, like JDBC's ``dbtable``."""
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)

@@ -29,7 +29,7 @@ _BY_TIER = Layout("tier", gather=False)
 def start_upserts(
     messages: DataFrame, table: str, run: StreamRun, compact_every: int = 288
 ) -> StreamingQuery:
-    """Add each batch to the table, which starts empty unless it exists, and compact it at intervals.
+    """Add each batch to the table, which starts empty unless it exists, and compact at intervals.
 
     The stream has no state of its own: a stale or replayed message never wins. By default a stream
     with batches of five minutes compacts once a day.
@@ -74,4 +74,5 @@ def _standing(spark: SparkSession, table: str) -> DataFrame:
     stored = read_table(spark, table)
     changed = sized_for_join(stored.where("tier = 'recent'").select("id").distinct())
     unchanged = stored.where("tier = 'compacted'").join(changed, "id", "left_anti")
-    return unchanged.drop("tier").unionByName(winning_versions(stored.join(changed, "id", "left_semi")))
+    contested = stored.join(changed, "id", "left_semi")
+    return unchanged.drop("tier").unionByName(winning_versions(contested))

@@ -72,9 +72,13 @@ def test_the_gate_holds_a_delivery_with_one_jump_and_publishes_one_on_the_limit(
     before = files_by_partition(spark, curated), rows_of(marts.read(spark))
 
     def deliver(count):
-        write_csv(tmp_path / f"{count}/incidents_2019_00.csv", [report(datetime(2019, 6, 1))] * count)
+        write_csv(
+            tmp_path / f"{count}/incidents_2019_00.csv", [report(datetime(2019, 6, 1))] * count
+        )
         write_csv(tmp_path / f"{count}/other.csv", [])
-        found = publish_if_plausible(spark, f"{tmp_path}/{count}", curated, marts, JumpLimits(5, 0.2))
+        found = publish_if_plausible(
+            spark, f"{tmp_path}/{count}", curated, marts, JumpLimits(5, 0.2)
+        )
         return [comparison[:4] for comparison in found if comparison.jump]
 
     assert deliver(39) == [(2019, "records", 50, 39)]
@@ -107,9 +111,11 @@ def test_compaction_merges_and_clusters_only_the_fragmented_months(spark, fragme
 
 
 def test_one_large_file_does_not_hide_the_small_ones_beside_it(spark, fragmented):
-    large = [report(datetime(2020, month, 1), description=Random(0).randbytes(10**5).hex()) for month in (1, 2)]
+    remarks = Random(0).randbytes(10**5).hex()
+    large = [report(datetime(2020, month, 1), description=remarks) for month in (1, 2)]
     append_rows(with_dates(frame(spark, large)), fragmented, CURATED)
-    assert set(compact_table(spark, fragmented, small_file_bytes=15_000)) == {date(2020, 2, 1), None}
+    compacted = compact_table(spark, fragmented, small_file_bytes=15_000)
+    assert set(compacted) == {date(2020, 2, 1), None}
 
 
 def test_a_stop_during_compaction_loses_and_doubles_no_row(spark, fragmented, monkeypatch):

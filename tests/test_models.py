@@ -228,7 +228,9 @@ def test_the_risk_model_uses_every_report_and_expects_the_recent_daily_count(spa
 def test_a_category_far_from_all_other_records_has_its_shares(spark, tmp_path):
     late = [report(datetime(2030, 1, 1), (5, 5), primary_type="LATE")]
     reports = scattered(random.Random(1), 300, primary_type="USUAL") + late
-    shares = to_pandas(models.contagion_by_category(spark, write_dataset(tmp_path, incidents=reports)))
+    shares = to_pandas(
+        models.contagion_by_category(spark, write_dataset(tmp_path, incidents=reports))
+    )
     totals = shares.groupby("primary_type").share.sum().to_dict()
     assert totals == pytest.approx({"LATE": 1, "USUAL": 1}) and shares.converged.all()
 
@@ -280,7 +282,9 @@ def test_the_risk_terrain_is_the_penalised_optimum_over_every_single_cell(spark)
         for name in ("beats", "facilities", "offense_codes")
     )
     corners = pd.DataFrame(list(beats.boundary.explode())) // 500
-    grid = pd.MultiIndex.from_product([range(axis.min(), axis.max() + 1) for _, axis in corners.items()])
+    grid = pd.MultiIndex.from_product(
+        [range(axis.min(), axis.max() + 1) for _, axis in corners.items()]
+    )
     x, y = np.array(list(grid)).T * 500 + 250
     exposed = pd.DataFrame(False, grid, sorted(set(sites.facility_kind)))
     for site in sites.dropna(subset=["x", "y"]).itertuples():

@@ -153,7 +153,9 @@ def test_landed_files_are_cleared_only_after_success(spark, namespace):
 
 
 def test_a_glob_that_matches_no_delivered_file_changes_no_table(spark, tables):
-    files = {name: [HEADER, csv_line(row)] for name, row in zip(["a.csv", "b/c.csv", "d/e/f.csv"], TODAY)}
+    files = {
+        name: [HEADER, csv_line(row)] for name, row in zip(["a.csv", "b/c.csv", "d/e/f.csv"], TODAY)
+    }
     lines = frame(spark, delivered({**files, "b/notes.txt": ["no", "record"]}), "landing_lines")
     before = contents(spark, tables)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
