@@ -60,6 +60,17 @@ class BoxTree:
         children = (level.select("parent", F.col("box").alias("child")) for level in levels[1:])
         return cls(levels[0].select(*keys, "box"), list(map(broadcast_if_small, children)))
 
+    def without_spots(self) -> Self:
+        """The same boxes as light rows, for a search that has to shuffle them."""
+        top = self.top.withColumn("box", F.col("box").dropFields("spots"))
+        child = F.col("child").dropFields("spots")
+        return type(self)(top, [level.withColumn("child", child) for level in self.levels])
+
+    def leaves(self) -> DataFrame:
+        """The ``path`` and ``spots`` of every box that carries its points."""
+        boxes = [self.top.select("box"), *(level.select("child") for level in self.levels)]
+        return reduce(DataFrame.union, boxes).select("box.path", "box.spots").dropna()
+
 
 def with_children(rows: DataFrame, box: str, level: DataFrame, is_open: Column) -> DataFrame:
     """Where a question ``is_open``, repeat a row for each child that its box has on a level."""

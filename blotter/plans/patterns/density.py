@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import grid_cell, squared_length
-from blotter.operators.bounded import sized_for_join
+from blotter.operators.bounded import broadcast_if_small, sized_for_join
 from blotter.operators.boxes import (
     BoxTree,
     box_around_points,
@@ -124,9 +124,14 @@ def _with_rows_in_reach(asking: DataFrame, points: DataFrame, radius: int) -> Da
     for level in tree.levels:
         near = with_children(near, "other_box", level, is_cut)
         near = near.where(squared_gap(point, box) <= radius**2)
-    inside = F.filter(box.spots, lambda spot: _distance_to(spot) <= radius**2)["count"]
-    rows = F.when(is_cut, F.aggregate(inside, F.lit(0).cast("long"), lambda a, b: a + b))
-    return near.groupBy("x", "y").agg(F.sum(rows.otherwise(box.rows)).alias("rows"))
+    spot = F.col("spot")
+    rows = F.when(spot.isNull(), F.col("rows")).when(_distance_to(spot) <= radius**2, spot["count"])
+    return (
+        near.select("x", "y", box.rows.alias("rows"), F.when(is_cut, box.spots).alias("spots"))
+        .withColumn("spot", F.explode_outer("spots"))
+        .groupBy("x", "y")
+        .agg(F.sum(rows).alias("rows"))
+    )
 
 
 def _with_nearest(points: DataFrame, tree: BoxTree, radius: int) -> DataFrame:
@@ -136,11 +141,16 @@ def _with_nearest(points: DataFrame, tree: BoxTree, radius: int) -> DataFrame:
     """
     point, box = F.col("box"), F.col("other_box")
     sure_within = F.min(squared_span(point, box)).over(Window.partitionBy("x", "y"))
-    near = _boxes_in_reach(points, tree, radius)
-    for level in tree.levels:
-        near = near.withColumn("bound", F.least(sure_within, F.lit(radius**2)))
-        near = near.where(squared_gap(point, box) <= F.col("bound"))
-        near = with_children(near, "other_box", level, F.lit(True))
+
+    def pruned(near: DataFrame) -> DataFrame:
+        bounded = near.withColumn("bound", F.least(sure_within, F.lit(radius**2)))
+        return bounded.where(squared_gap(point, box) <= F.col("bound"))
+
+    extents = tree.without_spots()
+    near = pruned(_boxes_in_reach(points, extents, radius))
+    for level in extents.levels:
+        near = pruned(with_children(near, "other_box", level, F.lit(True)))
+    near = near.select("x", "y", "other_box.path").join(broadcast_if_small(tree.leaves()), "path")
     ranked = F.transform(
         box.spots, lambda spot: F.struct(_distance_to(spot).alias("far"), spot.alias("spot"))
     )
