@@ -15,6 +15,7 @@ from typing import NamedTuple
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ WITH RECURSIVE positions(word, start, stop, token, settled) AS (
         LEFT JOIN minimum USING (word)
     )
 )
-SELECT word, token FROM positions WHERE settled ORDER BY start
+SELECT word, start, token FROM positions WHERE settled ORDER BY start
 """
 
 SPELL_TOKENS = """
@@ -72,6 +73,9 @@ GROUP BY document
 
 _QUERY_BYTES = 1024 * 1024
 
+# A word of more bytes than this is encoded in sections, each of which reaches into the next.
+_LONG_WORD, _SECTION, _OVERLAP = 2048, 96, 32
+
 
 class Vocabulary(NamedTuple):
     """``tokens`` spells each token with one Latin-1 letter per byte; ``merges`` pairs them up."""
@@ -111,7 +115,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) ->
     @F.arrow_udf(", ".join(f"{name} binary" for name in names))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _connect(vocabulary.value) as database:
-            words = WordCache(lambda new: _contract(database, new))
+            words = WordCache(lambda new: _encode_words(database, new))
             chunks = WordCache(lambda new: arrays.as_lists(*words(_split(new))))
             for texts in batches:
                 for part in arrays.slices(texts, 2 * _QUERY_BYTES):
@@ -181,18 +185,47 @@ def _split(chunks: pa.Array) -> Words:
     return Words(words, arrays.offsets_of(np.fromiter(map(len, matches), np.int64)))
 
 
-def _contract(database: duckdb.DuckDBPyConnection, words: pa.Array) -> pa.ListArray:
-    encoded = []
-    for part in arrays.slices(words, _QUERY_BYTES // 2):
-        data, offsets = arrays.flat_bytes(words[part])
-        word = arrays.owners(offsets).astype(np.int32)
-        # A free position after each word keeps its last byte apart from the next word's first.
-        start = np.arange(len(data), dtype=np.int32) + word
-        database.register("letters", pa.table({"word": word, "start": start, "byte": data}))
-        found = database.execute(CONTRACT_PAIRS).fetchnumpy()
-        bounds = np.searchsorted(found["word"], np.arange(len(offsets)))
-        encoded.append(arrays.as_lists(found["token"], bounds))
-    return pa.concat_arrays(encoded)
+def _encode_words(database: duckdb.DuckDBPyConnection, words: pa.Array) -> pa.ListArray:
+    is_long = pc.binary_length(words).to_numpy() > _LONG_WORD
+    usual, encoded = words.filter(~is_long), []
+    for part in arrays.slices(usual, _QUERY_BYTES // 2):
+        word, _, token = _contract(database, *arrays.flat_bytes(usual[part]))
+        encoded.append(arrays.as_lists(token, arrays.groups(word)[1]))
+    for text in words.filter(is_long):
+        token = _contract_in_sections(database, np.frombuffer(text.as_buffer(), np.uint8))
+        encoded.append(arrays.as_lists(token, np.array([0, len(token)])))
+    return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_long, kind="stable")))
+
+
+def _contract(
+    database: duckdb.DuckDBPyConnection, data: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of some words in order: their word, their first byte in it, and their id."""
+    word = arrays.owners(offsets).astype(np.int32)
+    # A free position after each word keeps its last byte apart from the next word's first.
+    start = np.arange(len(data), dtype=np.int32) + word
+    database.register("letters", pa.table({"word": word, "start": start, "byte": data}))
+    word, start, token = database.execute(CONTRACT_PAIRS).fetchnumpy().values()
+    return word, start - word - offsets[word], token
+
+
+def _contract_in_sections(database: duckdb.DuckDBPyConnection, data: np.ndarray) -> np.ndarray:
+    """Encode a long word in few steps, by splicing its sections where two agree on a token.
+
+    A sequence is the right encoding if every two neighbours in it are, so the splice is exact. If
+    two sections agree nowhere, as in a run of one letter, the word is encoded whole.
+    """
+    starts = np.arange(0, len(data) - _OVERLAP, _SECTION)
+    lengths = np.minimum(_SECTION + _OVERLAP, len(data) - starts)
+    sections = data[arrays.ranges(starts, lengths)]
+    section, place, token = _contract(database, sections, arrays.offsets_of(lengths))
+    place += starts[section]
+    placed, votes = np.unique(place << 32 | token, return_counts=True)
+    agreed = placed[votes > 1] >> 32
+    seams = agreed[arrays.changes(agreed // _SECTION)]
+    if len(seams) < len(starts) - 1:
+        return _contract(database, data, np.array([0, len(data)]))[2]
+    return token[np.searchsorted(seams, place, "right") == section]
 
 
 def _spell(database: duckdb.DuckDBPyConnection, token_ids: pa.Array) -> pa.Array:

@@ -3,6 +3,7 @@
 import base64
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -27,7 +28,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
         *odd_documents(),
         *((n, "".join(draw.choices(letters, k=n % 30))) for n in range(1500)),
         *enumerate(runs),
+        *((0, "".join(draw.choices(few, k=9_000))) for few in (ascii_lowercase, "ab", "日本語", "-=")),
         (0, "a" * 300_001),
+        (0, " " + "a" * 9_000),
     ]
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
