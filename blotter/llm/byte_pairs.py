@@ -10,7 +10,6 @@ import base64
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
-from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -77,15 +76,11 @@ _QUERY_BYTES = 1024 * 1024
 _LONG_WORD, _SECTION, _OVERLAP = 2048, 96, 32
 
 
-class Vocabulary(NamedTuple):
-    """``tokens`` spells each token with one Latin-1 letter per byte; ``merges`` pairs them up."""
+def read_vocabulary(ranks_path: str) -> dict[str, pa.Table]:
+    """Read a ranks file, in which each line holds a token's bytes in Base64 and its rank.
 
-    tokens: pa.Table
-    merges: pa.Table
-
-
-def read_vocabulary(ranks_path: str) -> Vocabulary:
-    """Read a ranks file, in which each line holds a token's bytes in Base64 and its rank."""
+    The table ``tokens`` spells each with one Latin-1 letter per byte, and ``merges`` pairs them up.
+    """
     lines = filter(None, map(bytes.split, Path(ranks_path).read_bytes().splitlines()))
     ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
     if any(chr(byte) not in ranks for byte in range(256)):
@@ -96,10 +91,11 @@ def read_vocabulary(ranks_path: str) -> Vocabulary:
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
     ]
-    return Vocabulary(
-        pa.table({"token": pa.array(ranks.values(), pa.int32()), "spelling": list(ranks)}),
-        pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["head", "tail", "merged"]),
-    )
+    columns = np.array(merges, np.int32).reshape(-1, 3).T
+    return {
+        "tokens": pa.table({"token": pa.array(ranks.values(), pa.int32()), "spelling": [*ranks]}),
+        "merges": pa.table([*columns], ["head", "tail", "merged"]),
+    }
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
@@ -142,11 +138,11 @@ def decode_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-def _connect(vocabulary: Vocabulary) -> duckdb.DuckDBPyConnection:
+def _connect(vocabulary: dict[str, pa.Table]) -> duckdb.DuckDBPyConnection:
     """A task's own in-memory DuckDB, on the one core that the task has."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-    database.from_arrow(vocabulary.tokens).create("tokens")
-    database.from_arrow(vocabulary.merges).create("merges")
+    for name, table in vocabulary.items():
+        database.from_arrow(table).create(name)
     database.execute(
         "CREATE TABLE single_bytes AS "
         "SELECT unicode(spelling)::UTINYINT AS byte, token FROM tokens WHERE length(spelling) = 1"

@@ -38,25 +38,14 @@ class CountMin:
         """A sketch with room for this many items."""
         return cls(2 + items // ITEMS_PER_SHARD)
 
-    def answers(self, corpus: BlockedCorpus, items: Callable[[Block], np.ndarray]) -> DataFrame:
-        """Sketch every block's items, merge the sketches, and address the estimates to blocks."""
-        parts = corpus.scan(
-            lambda block: self._sketch(block.number, items(block)),
-            "shard long, block long, addresses binary, counts binary",
-        )
-        return parts.groupBy("shard").applyInArrow(_merge, "shard long, block long, counts binary")
-
     def estimates(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """How often each of the items that a block has sketched may occur in the corpus."""
         counts = answers.sort_by("shard")["counts"].combine_chunks()
         _, entries = np.unique(self._keys(hashes), return_inverse=True)
         return arrays.from_binaries(counts, np.uint16)[0][entries]
 
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Each item's shard in the high half, and its address in the low one."""
-        return (arrays.mixed(hashes) >> np.uint64(4)) % np.uint64(self.shards << 32)
-
-    def _sketch(self, block: int, hashes: np.ndarray) -> pa.Table:
+    def parts(self, block: int, hashes: np.ndarray) -> pa.Table:
+        """A block's own sketch: by shard, the addresses that it has counted and their counts."""
         keys, counts = np.unique(self._keys(hashes), return_counts=True)
         shards, offsets = arrays.groups((keys >> np.uint64(32)).astype(np.int64))
         return pa.table(
@@ -68,6 +57,21 @@ class CountMin:
             }
         )
 
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        """Each item's shard in the high half, and its address in the low one."""
+        return (arrays.mixed(hashes) >> np.uint64(4)) % np.uint64(self.shards << 32)
+
+
+def merged_answers(
+    sketch: CountMin, corpus: BlockedCorpus, items: Callable[[Block], np.ndarray]
+) -> DataFrame:
+    """Sketch every block's items, merge the sketches, and address the estimates to the blocks."""
+    parts = corpus.scan(
+        lambda block: sketch.parts(block.number, items(block)),
+        "shard long, block long, addresses binary, counts binary",
+    )
+    return parts.groupBy("shard").applyInArrow(_merge, "shard long, block long, counts binary")
+
 
 def _merge(parts: pa.Table) -> pa.Table:
     addresses, offsets = arrays.from_binaries(parts["addresses"].combine_chunks(), np.uint32)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from blotter.llm import arrays
 from blotter.llm.blocks import Block, BlockedCorpus
 from blotter.llm.corpus import document_key
-from blotter.llm.count_min import CountMin
+from blotter.llm.count_min import CountMin, merged_answers
 from blotter.llm.count_tree import Box, Points, is_similar
 from blotter.llm.words import split_words, word_hashes
 from blotter.operators.bounded import broadcast_if_small
@@ -97,7 +97,7 @@ def _grouped_rows(
     sketch = CountMin.sized_for(corpus.n_words)
     profiles = work.store(
         corpus.deliver(
-            sketch.answers(corpus, lambda block: _shingle_sets(block, width)[0]),
+            merged_answers(sketch, corpus, lambda block: _shingle_sets(block, width)[0]),
             lambda block, answers: _profiles(block, answers, sketch, width, threshold),
             "row long, doc_id long, size long, digest binary, "
             "n_shared long, shared binary, prefix array<long>",

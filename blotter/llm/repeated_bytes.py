@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import arrays
 from blotter.llm.blocks import Block, BlockedCorpus
-from blotter.llm.count_min import CountMin
+from blotter.llm.count_min import CountMin, merged_answers
 from blotter.llm.prefix_free import (
     MEAN_PHRASE_BYTES,
     TRIGGER_BYTES,
@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400, crowded: int = 2000
     sketch = CountMin.sized_for(2 * corpus.n_bytes // MEAN_PHRASE_BYTES)
     with FreshFolder(docs.sparkSession, "excerpts") as work:
         excerpts = corpus.deliver(
-            sketch.answers(corpus, lambda block: _whole_phrases(block)[0]),
+            merged_answers(sketch, corpus, lambda block: _whole_phrases(block)[0]),
             lambda block, answers: _excerpts(block, answers, sketch, width),
             "key long, block long, start long, excerpt binary",
         )

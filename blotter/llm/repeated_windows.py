@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from blotter.llm import arrays
 from blotter.llm.blocks import Block, BlockedCorpus
-from blotter.llm.count_min import CountMin
+from blotter.llm.count_min import CountMin, merged_answers
 from blotter.llm.spans import SPANS, Spans
 from blotter.llm.words import split_words, word_hashes
 from blotter.storage import FreshFolder
@@ -35,8 +35,9 @@ def remove_repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
     folder = FreshFolder(docs.sparkSession, "windows")
     corpus = BlockedCorpus.store(docs, folder)
     sketch = CountMin.sized_for(corpus.n_words)
+    estimates = merged_answers(sketch, corpus, lambda block: _windows(block, width, halves=1)[1][0])
     suspects = corpus.deliver(
-        folder.store(sketch.answers(corpus, lambda block: _windows(block, width, halves=1)[1][0])),
+        folder.store(estimates),
         lambda block, answers: _suspects(block, answers, sketch, width),
         "shard long, block long, starts binary, digests binary",
     )

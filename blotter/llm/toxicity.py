@@ -203,11 +203,12 @@ def _nearest(examples: DataFrame, rarity: np.ndarray, k: int) -> Column:
     vectors = _unit_vectors(table["vector"].combine_chunks(), rarity)
     about = (table[name].to_numpy() for name in ("doc_id", "label"))
     context = examples.sparkSession.sparkContext
-    model = context.broadcast((BlockMaxIndex.of(*vectors, len(rarity)), *about))
+    model = context.broadcast((vars(BlockMaxIndex.of(*vectors, len(rarity))), *about))
 
     @F.arrow_udf(_EVIDENCE)
     def nearest(batch: pa.Array) -> pa.Array:
-        index, doc_ids, labels = model.value
+        contents, doc_ids, labels = model.value
+        index = BlockMaxIndex(**contents)
         terms, weights, offsets = _unit_vectors(batch, rarity)
         found, cosines = np.zeros((len(batch), k), np.int64), np.zeros((len(batch), k))
         for row in np.flatnonzero(np.diff(offsets)):

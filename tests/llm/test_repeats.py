@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from blotter.llm import arrays
 from blotter.llm.blocks import BlockedCorpus
-from blotter.llm.count_min import CountMin
+from blotter.llm.count_min import CountMin, merged_answers
 from blotter.llm.prefix_free import suffix_order
 from blotter.llm.repeated_bytes import remove_repeated_bytes
 from blotter.llm.repeated_windows import remove_repeated_windows
@@ -121,7 +121,7 @@ def test_the_sketch_never_underestimates_and_seldom_overestimates(spark):
     with FreshFolder(spark, "sketch") as folder:
         corpus = BlockedCorpus.store(documents(spark, rows), folder)
         found = corpus.deliver(
-            sketch.answers(corpus, hashes), estimated, "word string, estimate long"
+            merged_answers(sketch, corpus, hashes), estimated, "word string, estimate long"
         )
         estimates = found.distinct().collect()
     counts = Counter(word for _, text in rows for word in words_of(text))
