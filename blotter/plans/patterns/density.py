@@ -152,7 +152,7 @@ def _with_nearest(points: DataFrame, tree: BoxTree, radius: int) -> DataFrame:
         near = pruned(with_children(near, "other_box", level, F.lit(True)))
     near = near.select("x", "y", "other_box.path").join(broadcast_if_small(tree.leaves()), "path")
     ranked = F.transform(
-        box.spots, lambda spot: F.struct(_distance_to(spot).alias("far"), spot.alias("spot"))
+        "spots", lambda spot: F.struct(_distance_to(spot).alias("far"), spot.alias("spot"))
     )
     nearest = near.groupBy("x", "y").agg(F.min(F.array_min(ranked)).alias("nearest"))
     return (

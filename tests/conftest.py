@@ -1,3 +1,4 @@
+import contextlib
 import os
 from collections.abc import Iterator
 
@@ -17,7 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
     }
-    session = local_session(min(os.cpu_count() or 1, 8), settings)
+    # Started elsewhere, Python workers cannot import the library, just as on a bare cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = local_session(min(os.cpu_count() or 1, 8), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
