@@ -8,7 +8,6 @@ source is spread over all tasks however large it is, and the result does not dep
 input is partitioned.
 """
 
-import os
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -19,9 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm import arrays
-from blotter.llm.corpus import whole_text
 from blotter.llm.round_robin import RoundRobin
-from blotter.llm.words import WordCache, split_words
+from blotter.llm.tokenizing import token_ids
 from blotter.operators.bounded import sized_for_join
 from blotter.session import shuffle_partitions
 from blotter.storage import FreshFolder
@@ -30,7 +28,6 @@ _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, "
     "sequence_id long, offset long, token_ids binary"
 )
-_WORDS_PER_CALL = 2000
 
 
 def pack_documents(
@@ -66,7 +63,7 @@ def pack_documents(
             F.col("doc_id").cast("long"),
             source,
             F.xxhash64("doc_id", source, "text").alias("draw"),
-            _token_ids(docs, tokenizer, end_id, id_type).alias("ids"),
+            token_ids(spark, tokenizer, end_id, id_type).alias("ids"),
         ).withColumn("doc_tokens", (F.length("ids") / id_type.itemsize).cast("long"))
     )
 
@@ -105,41 +102,6 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     )
 
 
-def _token_ids(docs: DataFrame, tokenizer: Tokenizer, end_id: int, id_type: np.dtype) -> Column:
-    """Tokenize each text. A tokenizer that drops white space is asked only about new words."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probes = _encode(tokenizer, pa.array([" a\t\nb\x0b\x0c\r c  ", "a", "b", "c"])).to_pylist()
-    by_word = probes[0] == sum(probes[1:], [])
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-
-    @F.arrow_udf("binary")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(definition.value)
-        cache = WordCache(lambda words: _encode(own, words))
-        for texts in batches:
-            for part in arrays.slices(texts):
-                if by_word:
-                    ids, offsets = cache(split_words(texts[part]))
-                else:
-                    encoded = _encode(own, texts[part])
-                    ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-                ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
-                yield arrays.as_binaries(ended, offsets + np.arange(len(offsets)))
-
-    return tokenize(whole_text())
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    encoded = []
-    for start in range(0, len(texts), _WORDS_PER_CALL):
-        some = texts[start : start + _WORDS_PER_CALL].to_numpy(False).tolist()
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-    return pa.concat_arrays(encoded)
-
-
 def _largest_sources(tokenized: DataFrame, count: int) -> list[str]:
     sizes = tokenized.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("n"))
     return [source for source, _ in sizes.orderBy(F.desc("n"), "source").limit(count).collect()]
