@@ -38,7 +38,7 @@ def pack_documents(
     shares: Mapping[str | None, float] | None = None,
     max_queues: int = 64,
 ) -> DataFrame:
-    """Cut all documents, each followed by ``end_id``, into pieces of sequences of ``window`` tokens.
+    """Cut all documents, each ended by ``end_id``, into pieces of sequences of ``window`` tokens.
 
     A piece has its ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` in the document and its
     ``length``, its ``sequence_id`` and ``offset`` there, and its ``token_ids`` as little-endian
@@ -113,8 +113,8 @@ def _with_queue_places(queued: DataFrame) -> DataFrame:
     queued = queued.withColumn("section", F.shiftright("draw", 64 - bits))
 
     def ahead(groups: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("doc_tokens").over(earlier) - F.col("doc_tokens")
+        so_far = Window.partitionBy(groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
 
     sections = (
         queued.groupBy("queue", "section")
