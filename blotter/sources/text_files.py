@@ -72,7 +72,8 @@ def _placed_split_by_split(spark: SparkSession, pattern: str) -> DataFrame:
     """
     reader = spark.newSession()
     for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
-        reader.conf.set(key, value)
+        if reader.conf.isModifiable(key) or not key.startswith("spark."):
+            reader.conf.set(key, value)
     split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
     reader.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     reader.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
