@@ -39,15 +39,30 @@ def with_valid_times(tmp_path_factory):
     return write_awkward_dataset(tmp_path_factory.mktemp("valid"), invalid_times=False)
 
 
+def with_sound_plan(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checked_steps(spark):
+    """Also look at the plan of everything that a query checkpoints or writes on its way."""
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda rows: checkpoint(with_sound_plan(rows)))
+        patch.setattr(frames, "write", property(lambda rows: write(with_sound_plan(rows))))
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, with_invalid_times, with_valid_times):
+def comparisons(request, spark, checked_steps, with_invalid_times, with_valid_times):
     """Start all selected comparisons. Small queries mostly wait, so several run side by side."""
 
     def compare(name, data):
         awkward = with_valid_times if name in FAILING_ON_INVALID_TIMES else with_invalid_times
         data_dir = awkward if data == "awkward" else dataset(data)
-        result = QUERIES[name](spark.newSession(), data_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        result = with_sound_plan(QUERIES[name](spark.newSession(), data_dir))
         assert_matches_sql(result, STATEMENTS[name], data_dir)
 
     selected = [
