@@ -10,6 +10,9 @@ from blotter.llm.expressions import indexes, leading_count, let
 
 MAX_EDITS = 30
 
+# Segments are cut from UTF-32, in which a character's place takes no search.
+_LETTER_BYTES = 4
+
 
 def segment_keys(text: Column, edits: int, band: int, scope: Column) -> Column:
     """The keys under which a text is indexed, ``edits + 1`` of them, and then those it also probes.
@@ -20,28 +23,35 @@ def segment_keys(text: Column, edits: int, band: int, scope: Column) -> Column:
     alike, which spares a set of probes for every single length. Only equal scopes share keys.
     """
 
-    def keys(length: Column, level: Column, shifted: bool) -> list[Column]:
-        width = F.floor(level * band / (edits + 1)).cast("int")
-        found = []
-        for number in range(edits + 1):
-            after = edits - number
-            start = number * width if number <= after else length - (after + 1) * width
-            reach = min(number, after)
-            for shift in (s for s in range(-reach, reach + 1) if bool(s) == shifted):
-                segment = F.substring(text, start + shift + 1, width)
-                found.append(F.xxhash64(scope, level, F.least(width, F.lit(1)) * number, segment))
-        return found
-
-    def for_length(length: Column) -> Column:
-        own = F.floor(length / band)
-        nearby = F.sequence(F.floor((length - edits) / band), F.floor((length + edits) / band))
-        others = F.transform(
-            F.filter(nearby, lambda level: (level != own) & (level >= 0)),
-            lambda level: F.array(*keys(length, level, False), *keys(length, level, True)),
-        )
-        return F.concat(F.array(*keys(length, own, False), *keys(length, own, True)), F.flatten(others))
+    def keys(cut: Column) -> Column:
+        letters, level, width = cut["letters"], cut["level"], cut["width"]
 
-    return let(F.length(text), for_length)
+        def key(number: int, shift: int) -> Column:
+            after = edits - number
+            start = number * width if number <= after else F.length(letters) - (after + 1) * width
+            segment = F.substring(letters, start + (shift * _LETTER_BYTES + 1), width)
+            return F.xxhash64(scope, level, number * width, segment)
+
+        places = [
+            (number, shift)
+            for shift in sorted(range(-edits, edits + 1), key=abs)
+            for number in range(abs(shift), edits + 1 - abs(shift))
+        ]
+        return F.array(*(key(*place) for place in places))
+
+    def for_nearby_lengths(letters: Column) -> Column:
+        def level(change: int) -> Column:
+            return ((F.length(letters) / _LETTER_BYTES + change) / band).cast("int")
+
+        def cut(level: Column) -> Column:
+            width = (level * band / (edits + 1)).cast("int") * _LETTER_BYTES
+            return F.struct(letters.alias("letters"), level.alias("level"), width.alias("width"))
+
+        nearby = F.sequence(F.greatest(level(-edits), F.lit(0)), level(edits))
+        levels = F.array_union(F.array(level(0)), nearby)
+        return F.flatten(F.transform(F.transform(levels, cut), keys))
+
+    return let(F.encode(text, "UTF-32"), for_nearby_lengths)
 
 
 def pair_parities(text: Column) -> Column:
