@@ -129,8 +129,10 @@ def _meeting(docs: DataFrame, distinct: DataFrame, work: FreshFolder, edits: int
         .groupBy("digest", "place")
         .agg(F.collect_list(F.struct("key", "indexed", "members")).alias("entries"))
     )
-    fetched = _lines(docs).join(broadcast_if_small(wanted.select("place")), "place", "left_semi")
-    suspects = fetched.distinct().join(wanted, "place")
+    mark = F.xxhash64("place").alias("mark")
+    marks = broadcast_if_small(wanted.select(mark))
+    fetched = _lines(docs).select("*", mark).join(marks, "mark", "left_semi")
+    suspects = fetched.drop("mark").distinct().join(wanted, "place")
     suspects = work.store(suspects.withColumn("parities", pair_parities(F.col("line"))))
     return suspects.select("digest", "place", "line", "parities", F.inline("entries"))
 
