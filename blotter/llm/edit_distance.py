@@ -1,5 +1,6 @@
 """Edit distance within a threshold, and segment keys that find its candidates, as expressions."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -23,39 +24,22 @@ def segment_keys(text: Column, edits: int, band: int, scope: Column) -> Column:
     alike, which spares a set of probes for every single length. Only equal scopes share keys.
     """
 
-    def keys(cut: Column) -> Column:
-        letters, level, width = cut["letters"], cut["level"], cut["width"]
+    def key(cut: Column, number: int, start: Column) -> Column:
+        segment = F.substring(cut["letters"], start + 1, cut["width"])
+        return F.xxhash64(scope, cut["level"], number * cut["width"], segment)
 
-        def key(number: int, shift: int) -> Column:
-            after = edits - number
-            start = number * width if number <= after else F.length(letters) - (after + 1) * width
-            segment = F.substring(letters, start + (shift * _LETTER_BYTES + 1), width)
-            return F.xxhash64(scope, level, number * width, segment)
+    return _for_segments(text, edits, band, key)
 
-        places = [
-            (number, shift)
-            for shift in sorted(range(-edits, edits + 1), key=abs)
-            for number in range(abs(shift), edits + 1 - abs(shift))
-        ]
-        return F.array(*(key(*place) for place in places))
 
-    def for_nearby_lengths(letters: Column) -> Column:
-        def level(change: int) -> Column:
-            return ((F.length(letters) / _LETTER_BYTES + change) / band).cast("int")
-
-        def cut(level: Column) -> Column:
-            width = (level * band / (edits + 1)).cast("int") * _LETTER_BYTES
-            return F.struct(letters.alias("letters"), level.alias("level"), width.alias("width"))
-
-        nearby = F.sequence(F.greatest(level(-edits), F.lit(0)), level(edits))
-        levels = F.array_union(F.array(level(0)), nearby)
-        return F.flatten(F.transform(F.transform(levels, cut), keys))
-
-    return let(F.encode(text, "UTF-32"), for_nearby_lengths)
+def segment_starts(text: Column, edits: int, band: int) -> Column:
+    """How many characters lie before the segment behind each of the :func:`segment_keys`."""
+    return _for_segments(
+        text, edits, band, lambda _cut, _number, start: (start / _LETTER_BYTES).cast("int")
+    )
 
 
 def pair_parities(text: Column) -> Column:
-    """64 bits, of which each pair of neighbouring characters flips one; an edit flips at most four."""
+    """64 bits, of which every two neighbouring characters flip one, and an edit at most four."""
 
     def flipped(letters: Column, bits: Column, at: Column) -> Column:
         bit = F.hash(letters[at], letters[at + 1]).bitwiseAND(63)
@@ -78,7 +62,7 @@ def common_prefix(a: Column, b: Column) -> Column:
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether at most ``edits`` insertions, deletions and substitutions of code points part two texts."""
+    """Whether two texts differ by at most ``edits`` inserted, deleted or replaced code points."""
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"the threshold must be from 0 to {MAX_EDITS} edits")
 
@@ -94,12 +78,44 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return let(letters, lambda both: _banded_distance(both[0], both[1], edits)) <= edits
 
 
+def _for_segments(
+    text: Column, edits: int, band: int, describe: Callable[[Column, int, Column], Column]
+) -> Column:
+    """Describe each segment by its cut, number and first byte, wherever it is probed."""
+    places = [
+        (number, shift)
+        for shift in sorted(range(-edits, edits + 1), key=abs)
+        for number in range(abs(shift), edits + 1 - abs(shift))
+    ]
+
+    def start(cut: Column, number: int, shift: int) -> Column:
+        from_end = F.length(cut["letters"]) - (edits + 1 - number) * cut["width"]
+        return (number * cut["width"] if 2 * number <= edits else from_end) + shift * _LETTER_BYTES
+
+    def segments(cut: Column) -> Column:
+        return F.array(*(describe(cut, n, start(cut, n, shift)) for n, shift in places))
+
+    def for_nearby_lengths(letters: Column) -> Column:
+        def level(change: int) -> Column:
+            return ((F.length(letters) / _LETTER_BYTES + change) / band).cast("int")
+
+        def cut(level: Column) -> Column:
+            width = (level * band / (edits + 1)).cast("int") * _LETTER_BYTES
+            return F.struct(letters.alias("letters"), level.alias("level"), width.alias("width"))
+
+        nearby = F.sequence(F.greatest(level(-edits), F.lit(0)), level(edits))
+        levels = F.array_union(F.array(level(0)), nearby)
+        return F.flatten(F.transform(F.transform(levels, cut), segments))
+
+    return let(F.encode(text, "UTF-32"), for_nearby_lengths)
+
+
 def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:
     """The distance of two arrays if it is at most ``edits``, and else some greater number.
 
     This is Myers' bit-parallel recurrence on a band that slides down the diagonal (Hyyrö, 2003).
-    Bit ``k`` stands for the row ``k - edits`` below the diagonal; ``up`` and ``down`` mark where the
-    distance rises or falls from the row above.
+    Bit ``k`` stands for the row ``k - edits`` below the diagonal; ``up`` and ``down`` mark where
+    the distance rises or falls from the row above.
     """
     band = (1 << 2 * edits + 1) - 1
     excess = F.size(rows) - F.size(columns)
@@ -121,7 +137,8 @@ def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:
             rises, falls = down.bitwiseOR(neither(level, up)), level.bitwiseAND(up)
             slid = F.shiftright(level, 1)
             cost = 1 - F.getbit(level, edits + excess)
-            return state(falls.bitwiseOR(neither(slid, rises)), slid.bitwiseAND(rises), distance + cost)
+            new_up, new_down = falls.bitwiseOR(neither(slid, rises)), slid.bitwiseAND(rises)
+            return state(new_up, new_down, distance + cost)
 
         matches = (
             F.when(F.get(rows, at + bit - edits) == columns[at], 1 << bit).otherwise(0).cast("long")

@@ -5,18 +5,22 @@ and probes the segments of lines of about its length. Only lines that meet under
 text fetched, and these are verified by banded bit-parallel edit distance. Everything is done with
 built-in functions.
 
-Many lines can share a segment, as those made from one template do. Such a crowd loses its common
-prefix and suffix and is keyed anew by the rest. What is still crowded is salted into tiles. A line
-probes more and more of these only until it has found one partner, and pairs are never written out.
+Many lines can share a segment, as those made from one template do. Such a crowd is keyed anew by
+the parts in which its lines differ. What is still crowded is salted into tiles. A line probes more
+and more of these only until it has found one partner, and pairs are never written out.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import document_key, with_text
-from blotter.llm.edit_distance import common_prefix, pair_parities, segment_keys, within_edits
+from blotter.llm.edit_distance import (
+    common_prefix,
+    pair_parities,
+    segment_keys,
+    segment_starts,
+    within_edits,
+)
 from blotter.llm.expressions import indexes, let
 from blotter.operators.bounded import broadcast_if_small
 from blotter.storage import FreshFolder
@@ -25,6 +29,7 @@ _WORD = r"[^\x20\x09-\x0D]"
 _LENGTH_BAND = 16
 _CROWD_LENGTH_BAND = 4
 _TILE_GROWTH = 16
+_SUSPECT = ("digest", "place", "line", "parities")
 
 
 def remove_repeated_lines(
@@ -32,8 +37,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Remove from ``text`` every line within ``max_edits`` edits of an earlier line of the corpus.
 
-    Lines end at a line feed and are ordered by ``doc_id``, nulls last, and then by their place. They
-    are judged on the input, so the earlier line may itself be removed. A line of fewer than
+    Lines end at a line feed and are ordered by ``doc_id``, nulls last, and then by their place.
+    They are judged on the input, so the earlier line may itself be removed. A line of fewer than
     ``min_length`` characters matches only its exact copies, and one without a word always stays.
     ``tile_lines`` bounds the indexed lines that meet in one group and does not change the result.
 
@@ -42,8 +47,9 @@ def remove_repeated_lines(
     with the same text too they are one document, and each gets its result.
     """
     cleaned = _cleaned(docs, max_edits, min_length, tile_lines)
-    results = ("text", "n_lines", "n_removed")
-    document = reduce(lambda row, name: row.withField(name, F.col(name)), results, F.col("document"))
+    document = F.col("document")
+    for name in ("text", "n_lines", "n_removed"):
+        document = document.withField(name, F.col(name))
     return with_text(cleaned.select(F.inline(F.array(document))), F.col("text"))
 
 
@@ -67,26 +73,29 @@ def _cleaned(docs: DataFrame, edits: int, min_length: int, tile_lines: int) -> D
         )
     numbers = F.coalesce("numbers", F.array())
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
-    lines = F.split("document.text", "\n")
-    kept = let(
-        lines, lambda own: F.transform(F.array_except(indexes(F.size(own)), numbers), lambda n: own[n])
-    )
+    text = F.col("document.text")
+    lines = F.split(text, "\n")
+
+    def kept(own: Column) -> Column:
+        return F.transform(F.array_except(indexes(F.size(own)), numbers), lambda at: own[at])
+
+    shortened = F.when(F.size(numbers) > 0, F.array_join(let(lines, kept), "\n"))
     return keyed.join(broadcast_if_small(removals), "key", "left").select(
         "document",
-        F.array_join(kept, "\n").alias("text"),
+        shortened.otherwise(text).alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.size(numbers).cast("long").alias("n_removed"),
-    ).withColumn("text", F.when(F.col("document.text").isNotNull(), F.col("text")))
+    )
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that has a word, with its ``place`` in the order of the corpus."""
-    doc_id = F.col("doc_id")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "number")
     return (
-        docs.select(doc_id, document_key().alias("key"), "text")
-        .select(doc_id, "key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        docs.select("doc_id", document_key().alias("key"), "text")
+        .select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(_WORD))
-        .select(F.struct(doc_id.isNull().alias("last"), doc_id, "key", "number").alias("place"), "line")
+        .select(place.alias("place"), "line")
     )
 
 
@@ -98,77 +107,91 @@ def _removed_places(
     occurrences = work.store(
         _lines(docs).select("place", F.unhex(F.md5(line)).alias("digest"), keys.alias("keys"))
     )
-    distinct = work.store(
-        occurrences.groupBy("digest").agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
-    )
-    entries = _spread_crowds(_meeting(docs, distinct, work, edits), work, edits, tile_lines)
+    first = [F.min("place").alias("place"), F.first("keys").alias("keys")]
+    distinct = work.store(occurrences.groupBy("digest").agg(*first))
+    entries = _spread_crowds(_suspects(docs, distinct, work, edits), work, edits, tile_lines)
     near = _near_an_earlier_line(entries, work, edits, tile_lines)
     staying = distinct.join(near, "digest", "left_anti").select("place")
     return occurrences.join(staying, "place", "left_anti")
 
 
-def _entries(keys: Column, edits: int) -> Column:
-    """A row per key, ``indexed`` if it is one of the line's own segments."""
-    return F.inline(
-        F.transform(keys, lambda key, at: F.struct(key.alias("key"), (at <= edits).alias("indexed")))
-    )
+def _entries(lines: DataFrame, edits: int) -> DataFrame:
+    """A row for each of a line's ``keys``, which is ``indexed`` if it is of its own segments."""
+    others = lines.drop("keys").columns
+    entries = lines.select(*others, F.posexplode("keys").alias("at", "key"))
+    return entries.withColumn("indexed", F.col("at") <= edits)
 
 
 def _shared_keys(entries: DataFrame) -> DataFrame:
-    """The keys under which an indexed line meets another, with the number of ``members`` indexed."""
-    counts = entries.groupBy("key").agg(F.count_if("indexed").alias("members"), F.count("*").alias("all"))
-    return counts.where("members > 0 AND all > 1").drop("all")
+    """The keys under which an indexed line meets another, and how many ``members`` are indexed."""
+    counts = [F.count_if("indexed").alias("members"), F.count("*").alias("entries")]
+    return entries.groupBy("key").agg(*counts).where("members > 0 AND entries > 1").drop("entries")
 
 
-def _meeting(docs: DataFrame, distinct: DataFrame, work: FreshFolder, edits: int) -> DataFrame:
-    """The entries of the keys that several lines share, with those lines' text."""
-    entries = distinct.select("digest", "place", F.posexplode("keys").alias("at", "key"))
-    entries = entries.withColumn("indexed", F.col("at") <= edits)
+def _suspects(docs: DataFrame, distinct: DataFrame, work: FreshFolder, edits: int) -> DataFrame:
+    """The lines that meet others, with their text and their ``entries`` under the shared keys."""
+    entries = _entries(distinct, edits)
     wanted = work.store(
         entries.join(broadcast_if_small(work.store(_shared_keys(entries))), "key")
         .groupBy("digest", "place")
-        .agg(F.collect_list(F.struct("key", "indexed", "members")).alias("entries"))
+        .agg(F.collect_list(F.struct("key", "at", "indexed", "members")).alias("entries"))
     )
     mark = F.xxhash64("place").alias("mark")
     marks = broadcast_if_small(wanted.select(mark))
     fetched = _lines(docs).select("*", mark).join(marks, "mark", "left_semi")
     suspects = fetched.drop("mark").distinct().join(wanted, "place")
-    suspects = work.store(suspects.withColumn("parities", pair_parities(F.col("line"))))
-    return suspects.select("digest", "place", "line", "parities", F.inline("entries"))
-
-
-def _spread_crowds(entries: DataFrame, work: FreshFolder, edits: int, tile_lines: int) -> DataFrame:
-    """Key anew the lines of each crowded key that have over half of their text in common."""
-    line, head, tail = F.col("line"), F.col("head"), F.col("tail")
-    crowds = entries.where(F.col("members") > tile_lines)
-    extremes = crowds.groupBy("key").agg(
-        F.min(F.length(line)).alias("shortest"),
-        F.array(F.min(line), F.max(line)).alias("forward"),
-        F.array(F.min(F.reverse(line)), F.max(F.reverse(line))).alias("backward"),
-    )
-    prefix, suffix = (common_prefix(F.col(n)[0], F.col(n)[1]) for n in ("forward", "backward"))
+    return work.store(suspects.withColumn("parities", pair_parities(F.col("line"))))
+
+
+def _spread_crowds(suspects: DataFrame, work: FreshFolder, edits: int, tile: int) -> DataFrame:
+    """All entries, with those of a template's lines replaced by entries for what varies in them.
+
+    Lines that match under a key are aligned at its segment. So they are cut there, and what all
+    have in common at the ends of both sides can go without adding to any distance.
+    """
+    line = F.col("line")
+    crowded = F.filter("entries", lambda entry: entry["indexed"] & (entry["members"] > tile))
+    entries = suspects.select(*_SUSPECT, F.size(crowded).alias("crowded"), F.inline("entries"))
+    cut = F.greatest(segment_starts(line, edits, _LENGTH_BAND)[F.col("at")], F.lit(0))
+    sides = {"before": F.left(line, F.col("cut")), "after": F.substr(line, F.col("cut") + 1)}
+    crowds = entries.where(F.col("members") > tile).withColumn("cut", cut).withColumns(sides)
+
+    # Near copies are crowded all along their length, and new keys would only add to their work.
+    common = sum(F.col(f"{side}_ends.head") + F.col(f"{side}_ends.tail") for side in sides)
+    explains_crowding = F.col("crowded") < 1 + (edits + 1) * common / F.col("length")
     templates = work.store(
-        extremes.withColumn("head", prefix)
-        .withColumn("tail", F.least(suffix, F.col("shortest") - head))
-        .where(2 * (head + tail) > F.col("shortest"))
-        .select("key", head, tail)
+        crowds.groupBy("key")
+        .agg(
+            F.avg("crowded").alias("crowded"),
+            F.min(F.length(line)).alias("length"),
+            *(_common_ends(F.col(side)).alias(f"{side}_ends") for side in sides),
+        )
+        .where(explains_crowding)
     )
-    templates = broadcast_if_small(templates)
+    templates = broadcast_if_small(templates.drop("crowded", "length"))
+
+    fixed, varying = [], []
+    for side in sides:
+        head, tail = F.col(f"{side}_ends.head"), F.col(f"{side}_ends.tail")
+        fixed += [F.left(side, head), F.right(side, tail)]
+        varying.append(F.substring(side, head + 1, F.length(side) - head - tail))
     cores = crowds.join(templates, "key").select(
-        "digest",
-        "place",
-        F.substring(line, head + 1, F.length(line) - head - tail).alias("line"),
-        F.xxhash64(F.left(line, head), head, F.right(line, tail)).alias("template"),
+        *_SUSPECT, F.concat(*varying).alias("core"), F.xxhash64(F.concat(*fixed)).alias("template")
     )
-    keys = segment_keys(line, edits, _CROWD_LENGTH_BAND, F.col("template"))
+    keys = segment_keys(F.col("core"), edits, _CROWD_LENGTH_BAND, F.col("template"))
     spread = (
-        cores.distinct()
-        .select("digest", "place", line, pair_parities(line).alias("parities"), keys.alias("keys"))
-        .select("digest", "place", line, "parities", _entries(F.col("keys"), edits))
-        .groupBy("digest", "place", line, "parities", "key")
+        _entries(cores.distinct().select(*_SUSPECT, keys.alias("keys")), edits)
+        .groupBy(*_SUSPECT, "key")
         .agg(F.bool_or("indexed").alias("indexed"))
     )
-    return work.store(entries.join(templates, "key", "left_anti").drop("members").unionByName(spread))
+    others = entries.join(templates, "key", "left_anti")
+    return work.store(spread.union(others.select(spread.columns)))
+
+
+def _common_ends(text: Column) -> Column:
+    """An aggregate: how long the ``head`` and the ``tail`` are that all texts have in common."""
+    head, tail = (common_prefix(F.min(read), F.max(read)) for read in (text, F.reverse(text)))
+    return F.struct(head.alias("head"), F.least(tail, F.min(F.length(text)) - head).alias("tail"))
 
 
 def _near_an_earlier_line(
@@ -176,8 +199,8 @@ def _near_an_earlier_line(
 ) -> DataFrame:
     """The ``digest`` of every line that is near an earlier one under one of its keys."""
     tiles = F.col("tiles")
-    sizes = _shared_keys(entries).select("key", F.ceil(F.col("members") / tile_lines).alias("tiles"))
-    sizes = work.store(sizes)
+    needed = F.ceil(F.col("members") / tile_lines)
+    sizes = work.store(_shared_keys(entries).select("key", needed.alias("tiles")))
     ((most_tiles,),) = sizes.agg(F.max(tiles)).collect()
     waiting = entries.join(broadcast_if_small(sizes), "key").withColumns(
         {"tile": F.pmod(F.xxhash64("digest"), tiles), "length": F.length("line")}

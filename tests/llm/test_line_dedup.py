@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm import line_dedup
 from blotter.llm.corpus import document_key
 from blotter.llm.edit_distance import segment_keys, within_edits
 from blotter.llm.line_dedup import keep_new_lines, remove_repeated_lines
@@ -63,6 +64,7 @@ def test_removed_lines_match_brute_force(spark, tile_lines):
                 ),
                 f"This page was made from a template for visitor {draw.randrange(10**6)}, welcome.",
                 f"Another template ends in a rather long number {draw.getrandbits(40):x}",
+                f"{draw.randrange(999)} is one of two numbers in this line: {draw.randrange(999)}",
                 draw.choice(["", " ", "short", "shorts", prose(draw.randrange(10**6), 9)]),
             ]
         )
@@ -90,6 +92,24 @@ def test_removed_lines_match_brute_force(spark, tile_lines):
     assert_same(actual, [(row[0], *results[row]) for row in rows])
 
 
+def test_unlike_lines_of_one_template_are_not_compared_pairwise(spark, monkeypatch):
+    draw, near, largest = random.Random(0), line_dedup._near_an_earlier_line, []
+
+    def measured(entries, *arguments):
+        largest.append(entries.groupBy("key").count().agg(F.max("count")).first()[0])
+        return near(entries, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_near_an_earlier_line", measured)
+    lines = [
+        template.format(draw.randbytes(12).hex(), draw.randbytes(12).hex(), prose(seed, 12))
+        for seed, template in enumerate(["{0}{2}", "{0}{2}{1}", "{2}{0}{2}", "{0}{1}{0}{1}{2}"])
+        for _ in range(700)
+    ]
+    rows = list(enumerate(lines))
+    assert remove_repeated_lines(documents(spark, rows)).where("n_removed > 0").isEmpty()
+    assert largest[0] < 10
+
+
 def test_only_documents_that_lose_every_word_are_dropped(spark):
     rows = [
         (1, "one\ntwo"), (2, "two\n\none"), (3, "two\nthree"), (4, ""), (5, None), (None, "one")
