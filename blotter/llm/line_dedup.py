@@ -31,6 +31,9 @@ _CROWD_LENGTH_BAND = 4
 _TILE_GROWTH = 16
 _SUSPECT = ("digest", "place", "line", "parities")
 
+# Parities rule out most pairs cheaply, but pay only for a line that meets more lines than this.
+_FEW_LINES = 8
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 3, min_length: int = 32, tile_lines: int = 512
@@ -140,7 +143,9 @@ def _suspects(docs: DataFrame, distinct: DataFrame, work: FreshFolder, edits: in
     marks = broadcast_if_small(wanted.select(mark))
     fetched = _lines(docs).select("*", mark).join(marks, "mark", "left_semi")
     suspects = fetched.drop("mark").distinct().join(wanted, "place")
-    return work.store(suspects.withColumn("parities", pair_parities(F.col("line"))))
+    meets_many = F.array_max("entries.members") > _FEW_LINES
+    parities = F.when(meets_many, pair_parities(F.col("line")))
+    return work.store(suspects.withColumn("parities", parities))
 
 
 def _spread_crowds(suspects: DataFrame, work: FreshFolder, edits: int, tile: int) -> DataFrame:
@@ -207,9 +212,10 @@ def _near_an_earlier_line(
     )
     index = waiting.where("indexed").select("key", "tile", F.struct("*").alias("other"))
     other = F.col("other")
+    flips = F.bit_count(F.col("parities").bitwiseXOR(other["parities"]))
     may_match = (
         (F.abs(F.col("length") - other["length"]) <= edits)
-        & (F.bit_count(F.col("parities").bitwiseXOR(other["parities"])) <= 4 * edits)
+        & (F.coalesce(flips, F.lit(0)) <= 4 * edits)
         & (other["place"] < F.col("place"))
     )
     matches = F.when(may_match, within_edits(F.col("line"), other["line"], edits)).otherwise(False)
