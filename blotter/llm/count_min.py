@@ -15,10 +15,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from blotter.llm import arrays
 from blotter.llm.blocks import Block, BlockedCorpus
+from blotter.session import shuffle_partitions
 
 _ROWS, _COUNTER_BITS, _LINE_BITS = 4, 3, 20
 _MAX_COUNT = np.iinfo(np.uint16).max
@@ -70,7 +72,14 @@ def merged_answers(
         lambda block: sketch.parts(block.number, items(block)),
         "shard long, block long, addresses binary, counts binary",
     )
-    return parts.groupBy("shard").applyInArrow(_merge, "shard long, block long, counts binary")
+    return by_shard(sketch, parts).applyInArrow(_merge, "shard int, block long, counts binary")
+
+
+def by_shard(sketch: CountMin, parts: DataFrame) -> GroupedData:
+    """Group rows by their ``shard``. Shards are equally large, so tasks take them in turn."""
+    tasks = min(sketch.shards, 2 * shuffle_partitions(parts.sparkSession))
+    numbered = parts.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def _merge(parts: pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from blotter.llm import arrays
 from blotter.llm.blocks import Block, BlockedCorpus
-from blotter.llm.count_min import CountMin, merged_answers
+from blotter.llm.count_min import CountMin, by_shard, merged_answers
 from blotter.llm.spans import SPANS, Spans
 from blotter.llm.words import split_words, word_hashes
 from blotter.storage import FreshFolder
@@ -41,7 +41,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
         lambda block, answers: _suspects(block, answers, sketch, width),
         "shard long, block long, starts binary, digests binary",
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_confirm, "block long, starts binary")
+    repeats = by_shard(sketch, suspects).applyInArrow(_confirm, "block long, starts binary")
     return corpus.deliver(
         folder.store(repeats),
         lambda block, own: _cut_out(block, own, width),
