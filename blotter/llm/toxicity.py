@@ -22,6 +22,7 @@ from blotter.llm import arrays
 from blotter.llm.block_max import BlockMaxIndex
 from blotter.llm.corpus import label_sample, whole_text
 from blotter.llm.words import Words, split_words
+from blotter.session import shuffle_partitions
 from blotter.storage import FreshFolder
 
 STEM_LETTERS = (4, 5)
@@ -78,7 +79,9 @@ def score_toxicity(
     votes = left_out.toArrow()
     offset, slope = _fit_curve(votes["vote"].to_numpy(), votes["label"].to_numpy())
     score = 1 / (1 + F.exp(-offset - slope * _vote(F.col("evidence"))))
-    return counted.withColumn("evidence", F.slice(nearest, 1, neighbours)).select(
+    # Vectors are so small that a split of their table would be far too much work for one task.
+    queries = counted.repartition(shuffle_partitions(spark))
+    return queries.withColumn("evidence", F.slice(nearest, 1, neighbours)).select(
         "doc_id", score.alias("score"), "evidence"
     )
 
