@@ -1,14 +1,14 @@
 """Distance joins on a grid. Callers reduce rows to distinct points first, so no point is hot."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import cell_index, each_within, squared_length
-from blotter.operators.bounded import sized_for_join, small_table
+from blotter.operators.bounded import broadcast_if_small, sized_for_join, small_table
 from blotter.storage import materialize_measured
 
 # Up to this many sites are compared inside one expression; more are searched through the grid.
@@ -16,6 +16,9 @@ INLINE_SITES = 200
 
 _GRID = ["_grid_x", "_grid_y"]
 
+# In the search for a remote point's site, a cell opens into eight by eight smaller ones.
+_BITS_PER_LEVEL = 3
+
 
 class Site(NamedTuple):
     """A named spot on the map."""
@@ -78,25 +81,65 @@ def with_nearest_site(points: DataFrame, sites: Sequence[Site]) -> DataFrame:
 
 
 def search_nearest_site(points: DataFrame, sites: DataFrame, radius: int = 1000) -> DataFrame:
-    """:func:`with_nearest_site` for a non-empty table of any number of sites.
+    """:func:`with_nearest_site` for a non-empty, stored table of any number of sites.
 
-    The search starts within ``radius`` and widens, each time only for the points still unmatched.
+    Most points have a site within ``radius``. The others meet only the sites that face them.
     """
-    columns, found = points.columns, []
     closest = F.min(F.when(F.col("site_id").isNotNull(), F.struct("squared_distance", "site_id")))
     unmatched = F.col("closest").isNull()
-    while True:
-        candidates = within_reach(points, sites, radius)
-        searched, measured = materialize_measured(
-            candidates.unionByName(points, allowMissingColumns=True)
-            .groupBy(*columns)
-            .agg(closest.alias("closest")),
-            unmatched=F.count_if(unmatched),
+    searched, measured = materialize_measured(
+        within_reach(points, sites, radius)
+        .unionByName(points, allowMissingColumns=True)
+        .groupBy(points.columns)
+        .agg(closest.alias("closest")),
+        unmatched=F.count_if(unmatched),
+    )
+    found = searched.where(~unmatched)
+    if measured["unmatched"]:
+        remote = with_facing_sites(searched.where(unmatched).drop("closest"), sites, radius)
+        found = found.union(remote.groupBy(points.columns).agg(closest))
+    return found.select(*points.columns, "closest.*")
+
+
+def with_facing_sites(points: DataFrame, sites: DataFrame, side: int) -> DataFrame:
+    """Join each point to the sites in those cells of ``side`` that can hold its nearest site.
+
+    Cells are opened level by level, starting from one that covers all sites. A cell stays closed if
+    its whole extent is farther away than some site of another, so a remote point sees only a rim.
+    """
+    x, y, site_x, site_y, box = map(F.col, ("x", "y", "site_x", "site_y", "_box"))
+    extent = [
+        F.min(site_x).alias("west"),
+        F.max(site_x).alias("east"),
+        F.min(site_y).alias("south"),
+        F.max(site_y).alias("north"),
+    ]
+    ((west, east, south, north),) = sites.agg(*extent).collect()
+    cells_across = int(max(east - west, north - south) / side) + 1
+
+    def cell(level: int) -> Column:
+        indexes = (cell_index(offset, side) for offset in (site_x - west, site_y - south))
+        return F.array(*(F.shiftright(index, level * _BITS_PER_LEVEL) for index in indexes))
+
+    gap = squared_length(
+        F.greatest(box.west - x, x - box.east, F.lit(0)),
+        F.greatest(box.south - y, y - box.north, F.lit(0)),
+    )
+    to_member = squared_length(x - box.member.site_x, y - box.member.site_y)
+    is_open = gap <= F.min(to_member).over(Window.partitionBy("x", "y"))
+    near = points.withColumn("_cell", F.lit([0, 0]).cast("array<long>"))
+    for level in reversed(range(math.ceil(cells_across.bit_length() / _BITS_PER_LEVEL))):
+        children = sites.groupBy(cell(level + 1).alias("_cell"), cell(level).alias("_child")).agg(
+            F.struct(*extent, F.min(F.struct(site_x, site_y)).alias("member")).alias("_box")
         )
-        found.append(searched.where(~unmatched))
-        if not measured["unmatched"]:
-            return reduce(DataFrame.union, found).select(*columns, "closest.*")
-        points, radius = searched.where(unmatched).select(columns), radius * 4
+        near = (
+            near.join(sized_for_join(children), "_cell")
+            .select(*points.columns, F.col("_child").alias("_cell"), is_open.alias("_is_open"))
+            .where("_is_open")
+            .drop("_is_open")
+        )
+    facing = near.join(broadcast_if_small(sites.withColumn("_cell", cell(0))), "_cell")
+    return _with_distance(facing.drop("_cell"))
 
 
 def _squared_gap(axis: str, coordinate: float) -> str:
@@ -104,10 +147,11 @@ def _squared_gap(axis: str, coordinate: float) -> str:
     return f"({axis} - {literal}) * ({axis} - {literal})"
 
 
-def _close_enough(candidates: DataFrame, radius: int) -> DataFrame:
+def _with_distance(candidates: DataFrame) -> DataFrame:
     distance = squared_length(F.col("x") - F.col("site_x"), F.col("y") - F.col("site_y"))
-    return (
-        candidates.drop(*_GRID)
-        .withColumn("squared_distance", distance)
-        .where(F.col("squared_distance") <= min(radius * radius, 2**63 - 1))
-    )
+    return candidates.withColumn("squared_distance", distance)
+
+
+def _close_enough(candidates: DataFrame, radius: int) -> DataFrame:
+    in_reach = F.col("squared_distance") <= min(radius * radius, 2**63 - 1)
+    return _with_distance(candidates.drop(*_GRID)).where(in_reach)

@@ -16,6 +16,8 @@ from blotter.operators.polygons import with_enclosing_polygon
 from blotter.operators.proximity import (
     INLINE_SITES,
     Site,
+    search_nearest_site,
+    with_facing_sites,
     with_nearest_site,
     within_reach,
     within_reach_of_sites,
@@ -26,7 +28,6 @@ from blotter.operators.series import fill_gaps, recorded_days
 from blotter.session import session_settings
 from blotter.sources.datasets import read_incidents
 from blotter.storage import materialize
-from blotter.session import session_settings
 from tests.support import dataset, plan_of, rows_of
 
 
@@ -152,6 +153,25 @@ def test_the_nearest_site_is_found_however_far_and_however_many(spark, dice, num
     assert rows_of(result.select("x", "y", "site_id")) == expected
 
 
+@pytest.mark.parametrize(("kind", "shift"), [("long", 0), ("double", 0.1)])
+def test_a_remote_point_meets_few_sites_and_all_that_tie_for_nearest(spark, kind, shift):
+    lattice = [(x, y) for x in range(-500, 500, 10) for y in range(-500, 500, 10)]
+    around_a_lake = [(x + shift, y + shift) for x, y in lattice if x * x + y * y >= 100**2]
+    sites = [(-key, *spot) for key, spot in enumerate(around_a_lake)]
+    points = [(0, 0), (900_000_000, 5), (-70_000, -70_000), (15, 3_000), (201, 202)]
+    tables = (
+        small_table(spark, points, "x long, y long"),
+        small_table(spark, sites, f"site_id long, site_x {kind}, site_y {kind}"),
+    )
+    expected = [
+        (x, y, *min(((x - a) * (x - a) + (y - b) * (y - b), key) for key, a, b in sites))
+        for x, y in points
+    ]
+    assert rows_of(search_nearest_site(*tables, radius=20)) == sorted(expected)
+    met = with_facing_sites(*tables, side=20).groupBy("x", "y").count()
+    assert max(count for *_, count in rows_of(met)) < len(sites) / 20
+
+
 @pytest.mark.parametrize("radius", [1, 5, 500, 1000])
 def test_a_clique_cell_is_as_large_as_the_radius_allows(radius):
     side = clique_side(radius)
