@@ -12,8 +12,12 @@ shingle, and each page is indexed by an R-tree. Sets then visit pages in two rou
 So a huge group of near copies costs about two visits per member, and still no link is lost. Pairs
 that pass the tree's bound are verified on the shingles' 64-bit hashes unless they are connected
 already; only a spanning forest leaves a task.
+
+To count links, a set also visits every page that holds one of its prefix shingles. Each partner has
+one home page, so it is met exactly once, and only a sum for each visitor leaves a task.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -21,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from blotter.llm import arrays
@@ -39,13 +43,18 @@ _SHINGLES_PER_PLACE = 2000
 
 
 def similar_groups(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, page_size: int = 400
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    page_size: int = 400,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that a chain of Jaccard similarities of ``threshold`` or more links.
 
     A document's set is its distinct shingles, with A to Z in lower case; fewer words than a shingle
     make one. Each row gives ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its
-    group.
+    group. ``count_links`` adds ``n_links``, the exact number of other rows that are that similar to
+    it. Equal sets are counted at no cost, but every link between different ones has to be verified.
 
     A text that is null or has no words links with nothing. Every row is a document of its own, also
     with a null or repeated id; a group with null ids only has a null ``component_id``. Other
@@ -54,10 +63,10 @@ def similar_groups(
     spark = docs.sparkSession
     with FreshFolder(spark, "shingles") as work:
         corpus = BlockedCorpus.store(docs, work)
-        rows = _grouped_rows(corpus, work, threshold, shingle_words, page_size)
+        rows = _grouped_rows(corpus, work, threshold, shingle_words, page_size, count_links)
         names = work.store(rows.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-        named = rows.join(names, "group").select("doc_id", "n_shingles", "component_id")
-        return FreshFolder(spark, "groups").store(named)
+        columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else [])]
+        return FreshFolder(spark, "groups").store(rows.join(names, "group").select(columns))
 
 
 def keep_one_per_group(
@@ -88,7 +97,12 @@ def keep_one_per_group(
 
 
 def _grouped_rows(
-    corpus: BlockedCorpus, work: FreshFolder, similarity: float, width: int, page_size: int
+    corpus: BlockedCorpus,
+    work: FreshFolder,
+    similarity: float,
+    width: int,
+    page_size: int,
+    count_links: bool = False,
 ) -> DataFrame:
     """Every ``row`` with its ``doc_id``, ``n_shingles`` and the number of its ``group``."""
     if not 0 < similarity <= 1 or width < 1:
@@ -106,18 +120,23 @@ def _grouped_rows(
     linkable = profiles.where(F.col("digest").isNotNull())
     leaders = work.store(linkable.groupBy("digest").agg(F.min("row").alias("node")))
     sets = linkable.withColumnRenamed("row", "node")
-    labels = _PagedJoin(sets, leaders.select("node"), work, threshold, page_size).components()
-    grouped = linkable.join(leaders.join(labels, "node", "left"), "digest")
+    join = _PagedJoin(sets, leaders.select("node"), work, threshold, page_size)
+    findings = leaders.join(join.components(), "node", "left")
+    columns = [
+        "row",
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.col("digest").isNotNull().alias("may_link"),
+        F.coalesce("label", "node", "row").alias("group"),
+    ]
+    if count_links:
+        counts = linkable.groupBy("digest").agg(F.count("*").alias("copies"))
+        copies = work.store(leaders.join(counts, "digest").drop("digest"))
+        findings = findings.join(join.link_counts(copies), "node")
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
     alone = profiles.where(F.col("digest").isNull())
-    return work.store(
-        grouped.unionByName(alone, allowMissingColumns=True).select(
-            "row",
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.col("digest").isNotNull().alias("may_link"),
-            F.coalesce("label", "node", "row").alias("group"),
-        )
-    )
+    rows = linkable.join(findings, "digest").unionByName(alone, allowMissingColumns=True)
+    return work.store(rows.select(columns))
 
 
 class _PagedJoin:
@@ -151,6 +170,18 @@ class _PagedJoin:
         homes = self._after(self._homes.withColumn("page", nearby), self._homes)
         return self._after(self._visits_of_stragglers(homes), homes).select("node", "label")
 
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """The ``n_links`` of one row of each ``node``, given how many ``copies`` each has."""
+        homes = self._homes.join(copies, "node")
+        entries = self._work.store(self._entries.join(homes.drop("size"), "node"))
+        threshold = self._threshold
+        meetings = self._meetings(self._visits(entries, entries, "copies"), homes, "copies")
+        with_others = meetings.applyInArrow(
+            lambda page: _partner_counts(page, threshold), "node long, n_links long"
+        )
+        with_copies = copies.select("node", F.col("copies") - 1)
+        return with_others.union(with_copies).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
     def _in_parts(self, members: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Salt each key's members into a ``part`` that fits a page, and count its ``parts``."""
         members = self._work.store(members)
@@ -171,37 +202,45 @@ class _PagedJoin:
             .where("labels > 1")
         )
         entries = entries.join(disputed, "token")
+        visits = self._visits(entries.where(F.col("label") != F.col("main")), entries, "label")
+        return visits.where(F.col("page") != F.col("home"))
+
+    def _visits(self, visiting: DataFrame, entries: DataFrame, carried: str) -> DataFrame:
+        """Each ``page`` on which the sets of the ``visiting`` entries may have a partner."""
         pages = entries.groupBy("token", "page").agg(
             F.min("size").alias("smallest"), F.max("rest").alias("longest")
         )
         # From the first shingle that two sets share, they overlap by no more than either has left.
         overlap = F.least("rest", "longest")
         return (
-            entries.where(F.col("label") != F.col("main"))
-            .withColumnRenamed("page", "home")
+            visiting.withColumnRenamed("page", "home")
             .join(pages, "token")
-            .where(F.col("page") != F.col("home"))
             .where(is_similar(overlap, F.col("size"), F.col("smallest"), self._threshold))
-            .select("node", "size", "label", "page")
+            .select("node", "size", carried, "home", "page")
             .distinct()
         )
 
-    def _after(self, visits: DataFrame, homes: DataFrame) -> DataFrame:
-        """The homes with their labels merged along the links that these visits find."""
+    def _meetings(self, visits: DataFrame, homes: DataFrame, carried: str) -> GroupedData:
+        """Each page's residents together with one part of its visitors, with their sets."""
 
         def role(is_visitor: bool) -> list[Column | str]:
-            return ["page", "part", "node", "label", F.lit(is_visitor).alias("is_visitor")]
+            return ["page", "part", "node", carried, F.lit(is_visitor).alias("is_visitor")]
 
         visitors, parts = self._in_parts(visits, "page")
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         residents = homes.join(parts, "page").withColumn("part", every_part)
-        threshold = self._threshold
-        links = (
+        return (
             visitors.select(role(True))
             .union(residents.select(role(False)))
             .join(self._sets.select("node", "size", "shared"), "node")
             .groupBy("page", "part")
-            .applyInArrow(lambda page: _spanning_links(page, threshold), "a long, b long")
+        )
+
+    def _after(self, visits: DataFrame, homes: DataFrame) -> DataFrame:
+        """The homes with their labels merged along the links that these visits find."""
+        threshold = self._threshold
+        links = self._meetings(visits, homes, "label").applyInArrow(
+            lambda page: _spanning_links(page, threshold), "a long, b long"
         )
         merged = connected_components(self._work.store(links)).toDF("label", "merged")
         relabelled = homes.join(merged, "label", "left")
@@ -254,20 +293,44 @@ def _profiles(
     )
 
 
+class _PageSearch:
+    """The search of a page's tree for its visitors. Sets are known by their place in the table."""
+
+    def __init__(self, page: pa.Table, threshold: Fraction):
+        tokens, offsets = arrays.from_binaries(page["shared"].combine_chunks(), np.uint64)
+        self._sets = [tokens[start:stop] for start, stop in pairwise(offsets)]
+        self._points = Points.of(tokens, offsets, page["size"].to_numpy())
+        self._is_visitor, self._threshold = page["is_visitor"].to_numpy(), threshold
+
+    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Leaf by leaf, the pairs of a visitor and a resident that pass the tree's bound."""
+        tree = Box.around(np.flatnonzero(~self._is_visitor), self._points)
+        return tree.candidates(np.flatnonzero(self._is_visitor), self._points, self._threshold)
+
+    def are_similar(self, a: int, b: int) -> bool:
+        """Verify a pair on its shingles."""
+        overlap = len(np.intersect1d(self._sets[a], self._sets[b], assume_unique=True))
+        return is_similar(overlap, self._points.sizes[a], self._points.sizes[b], self._threshold)
+
+
 def _spanning_links(page: pa.Table, threshold: Fraction) -> pa.Table:
-    """Search a page's tree for its visitors, and link the labels of the pairs that are verified."""
-    tokens, offsets = arrays.from_binaries(page["shared"].combine_chunks(), np.uint64)
-    sets = [tokens[start:stop] for start, stop in pairwise(offsets)]
-    points = Points.of(tokens, offsets, page["size"].to_numpy())
-    labels, is_visitor = page["label"].to_numpy().copy(), page["is_visitor"].to_numpy()
-    tree = Box.around(np.flatnonzero(~is_visitor), points)
-    links = []
-    for visitors, residents in tree.candidates(np.flatnonzero(is_visitor), points, threshold):
+    """Link the labels of a page's similar pairs, verifying only those that are still apart."""
+    search, labels, links = _PageSearch(page, threshold), page["label"].to_numpy().copy(), []
+    for visitors, residents in search.candidates():
         apart = labels[visitors] != labels[residents]
         for a, b in zip(visitors[apart], residents[apart]):
-            if labels[a] != labels[b]:
-                overlap = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if is_similar(overlap, points.sizes[a], points.sizes[b], threshold):
-                    links.append((labels[a], labels[b]))
-                    labels[labels == labels[a]] = labels[b]
+            if labels[a] != labels[b] and search.are_similar(a, b):
+                links.append((labels[a], labels[b]))
+                labels[labels == labels[a]] = labels[b]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _partner_counts(page: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each visitor with partners on a page, the number of rows that these stand for."""
+    search, links = _PageSearch(page, threshold), np.zeros(len(page), np.int64)
+    nodes, copies = page["node"].to_numpy(), page["copies"].to_numpy()
+    for visitors, residents in search.candidates():
+        for a, b in zip(visitors, residents):
+            if nodes[a] != nodes[b] and search.are_similar(a, b):
+                links[a] += copies[b]
+    return pa.table({"node": nodes, "n_links": links}).filter(links > 0)

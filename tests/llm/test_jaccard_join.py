@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -30,16 +31,18 @@ def brute_force(rows, percent, width):
         words = tuple(words_of((text or "").translate(LOWER)))
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({words[at : at + width] for at in starts})
-    groups = [{n} for n in range(len(rows))]
+    groups, links = [{n} for n in range(len(rows))], Counter()
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         shared = len(a & b)
         if shared and 100 * shared >= percent * (len(a) + len(b) - shared):
+            links.update((i, j))
             merged = groups[i] | groups[j]
             for n in merged:
                 groups[n] = merged
     ids = [[rows[n][0] for n in group if rows[n][0] is not None] for group in groups]
     return [
-        (row[0], len(own), min(group, default=None)) for row, own, group in zip(rows, sets, ids)
+        (doc_id, len(sets[n]), min(ids[n], default=None), links[n])
+        for n, (doc_id, _) in enumerate(rows)
     ]
 
 
@@ -51,7 +54,7 @@ def edited(text, seed, edits):
 
 
 @pytest.mark.parametrize(("percent", "width", "page_size"), [(75, 5, 400), (75, 5, 3), (50, 2, 8)])
-def test_groups_match_brute_force(spark, percent, width, page_size):
+def test_groups_and_link_counts_match_brute_force(spark, percent, width, page_size):
     chain, edge = prose(1, 400).split(), prose(2, 44).split()
     rows = [
         *generated_documents(),
@@ -61,10 +64,12 @@ def test_groups_match_brute_force(spark, percent, width, page_size):
         (3000, " ".join(edge)),
         (3001, " ".join(edge[:34])),
         (3002, " ".join(edge[11:])),
+        *[(3003, " ".join(edge))] * 3,
         *enumerate(["Two words", "two\n WORDS ", "two words more", "É", "é"], start=4000),
     ]
+    docs = documents(spark, rows)
     with unmerged_partitions(spark):
-        result = similar_groups(documents(spark, rows), percent / 100, width, page_size)
+        result = similar_groups(docs, percent / 100, width, page_size, count_links=True)
     assert_same(result.collect(), brute_force(rows, percent, width))
 
 
@@ -79,7 +84,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 
 def test_no_documents_give_no_groups(spark):
-    assert similar_groups(documents(spark, [])).collect() == []
+    assert similar_groups(documents(spark, []), count_links=True).collect() == []
 
 
 def test_the_tree_keeps_every_similar_pair_and_prunes_the_rest():
