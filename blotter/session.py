@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     # The JVM's own Unicode case tables spare every executor the seconds that loading ICU takes.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations repeat their plans, so their generated classes are worth keeping. The
+    # jobs add no classes of their own, and so need no class loader for each session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SINGLE_MACHINE_SETTINGS = {

@@ -17,6 +17,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        # One session runs thousands of queries, and no test reads their history.
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
     }
     # Started elsewhere, Python workers cannot import the library, just as on a bare cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
