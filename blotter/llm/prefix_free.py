@@ -27,28 +27,31 @@ def rolling_hashes(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Parse:
-    """The phrases of texts that lie one after the other, and which of them end a text."""
+    """The phrases of consecutive texts, and which of them open on a trigger or end a text."""
 
     starts: np.ndarray
     ends: np.ndarray
+    on_trigger: np.ndarray
     is_last: np.ndarray
 
     @classmethod
     def of(cls, hashes: np.ndarray, offsets: np.ndarray) -> Self:
         """Parse texts, given the :func:`rolling_hashes` of their bytes."""
-        is_start = hashes < np.uint64(2**64 // MEAN_PHRASE_BYTES)
+        is_trigger = hashes < np.uint64(2**64 // MEAN_PHRASE_BYTES)
         tails = np.minimum(np.diff(offsets), TRIGGER_BYTES - 1)
-        is_start[arrays.ranges(offsets[1:] - tails, tails)] = False
+        is_trigger[arrays.ranges(offsets[1:] - tails, tails)] = False
+        is_start = is_trigger.copy()
         is_start[offsets[:-1][tails > 0]] = True
         starts = np.flatnonzero(is_start)
         following = np.append(starts, len(hashes))[1:]
         is_last = np.zeros(len(starts), bool)
         is_last[np.searchsorted(following, offsets[1:][tails > 0])] = True
-        return cls(starts, np.where(is_last, following, following + TRIGGER_BYTES), is_last)
+        ends = np.where(is_last, following, following + TRIGGER_BYTES)
+        return cls(starts, ends, is_trigger[starts], is_last)
 
     def is_whole(self) -> np.ndarray:
         """Which phrases lie between two triggers, and so are phrases wherever their bytes occur."""
-        return ~self.is_last & ~np.roll(self.is_last, 1)
+        return self.on_trigger & ~self.is_last
 
 
 def suffix_order(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:

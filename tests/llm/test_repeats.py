@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from blotter.llm import arrays
 from blotter.llm.blocks import BlockedCorpus
 from blotter.llm.count_min import CountMin, merged_answers
-from blotter.llm.prefix_free import suffix_order
+from blotter.llm.prefix_free import Parse, rolling_hashes, suffix_order
 from blotter.llm.repeated_bytes import remove_repeated_bytes
 from blotter.llm.repeated_windows import remove_repeated_windows
 from blotter.llm.words import split_words, word_hashes
@@ -89,6 +89,26 @@ def test_byte_strings_match_brute_force(spark, width, crowded):
     assert_same(plain(remove_repeated_bytes(documents(spark, rows), width, crowded)), expected)
 
 
+def test_a_passage_that_opens_one_text_is_found_inside_another(spark):
+    trigger = "Is the e"
+    data, offsets = arrays.flat_bytes(pa.array([f" {trigger}".encode()]))
+    assert Parse.of(rolling_hashes(data), offsets).starts.tolist() == [0, 1]
+
+    draw, texts = random.Random(2), []
+    for opening in (trigger, ""):
+        for length in (399, 400, 401, 900):
+            passage = opening + "".join(draw.choices("abcdefghij ", k=length - len(opening)))
+            texts += [passage, f"Title\n{passage}"]
+    tail = prose(2, 100)
+    texts += [trigger + tail, "", trigger[1:] + tail, trigger]
+    encoded = [text.encode() for text in texts]
+    expected = [
+        (doc_id, len(encoded[doc_id]), removed, spans, bytes(kept))
+        for doc_id, (removed, spans, kept) in enumerate(brute_force(encoded, 400))
+    ]
+    assert_same(plain(remove_repeated_bytes(documents(spark, list(enumerate(texts))))), expected)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_bytes])
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]], ids=["no rows", "no text"])
 def test_a_corpus_without_text_loses_nothing(spark, remove, rows):
