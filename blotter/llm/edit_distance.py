@@ -61,8 +61,11 @@ def common_prefix(a: Column, b: Column) -> Column:
     return let(shorter, lambda most: leading_count(most, lambda n: F.left(a, n) == F.left(b, n)))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two texts differ by at most ``edits`` inserted, deleted or replaced code points."""
+def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None) -> Column:
+    """Whether two texts differ by at most ``edits`` inserted, deleted or replaced code points.
+
+    ``allowed`` gives each row a threshold of its own, which must not exceed ``edits``.
+    """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"the threshold must be from 0 to {MAX_EDITS} edits")
 
@@ -75,7 +78,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     # Neither a common prefix or suffix nor the direction of reading changes the distance.
     cores = let(let(F.array(a, b), turned_without_prefix), turned_without_prefix)
     letters = F.transform(cores, lambda text: F.array_remove(F.split(text, ""), ""))
-    return let(letters, lambda both: _banded_distance(both[0], both[1], edits)) <= edits
+    distance = let(letters, lambda both: _banded_distance(both[0], both[1], edits))
+    return distance <= (edits if allowed is None else allowed)
 
 
 def _for_segments(

@@ -5,11 +5,18 @@ and probes the segments of lines of about its length. Only lines that meet under
 text fetched, and these are verified by banded bit-parallel edit distance. Everything is done with
 built-in functions.
 
+Short lines are allowed fewer edits, and so are cut into fewer segments. Each way of cutting is a
+*tier*. A line takes part in every tier in which it can have a partner.
+
 Many lines can share a segment, as those made from one template do. Such a crowd is keyed anew by
 the parts in which its lines differ. What is still crowded is salted into tiles. A line probes more
 and more of these only until it has found one partner, and pairs are never written out.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +33,7 @@ from blotter.operators.bounded import broadcast_if_small
 from blotter.storage import FreshFolder
 
 _WORD = r"[^\x20\x09-\x0D]"
+_CHARS_PER_EDIT = 8
 _LENGTH_BAND = 16
 _CROWD_LENGTH_BAND = 4
 _TILE_GROWTH = 16
@@ -35,42 +43,51 @@ _SUSPECT = ("digest", "place", "line", "parities")
 _FEW_LINES = 8
 
 
-def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 3, min_length: int = 32, tile_lines: int = 512
-) -> DataFrame:
-    """Remove from ``text`` every line within ``max_edits`` edits of an earlier line of the corpus.
+@dataclass(frozen=True)
+class _Tier:
+    """Lines of some lengths, cut for so many ``edits`` and alike within a ``band`` of lengths."""
+
+    edits: int
+    band: int
+    shortest: int
+    longest: float
+
+
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, tile_lines: int = 512) -> DataFrame:
+    """Remove from ``text`` every line within a few edits of an earlier line of the corpus.
+
+    A line is allowed ``min(max_edits, length // 8)`` edits by its own length, as a fixed number
+    would make all short words alike. Under eight characters it thus goes only as an exact copy.
 
     Lines end at a line feed and are ordered by ``doc_id``, nulls last, and then by their place.
-    They are judged on the input, so the earlier line may itself be removed. A line of fewer than
-    ``min_length`` characters matches only its exact copies, and one without a word always stays.
-    ``tile_lines`` bounds the indexed lines that meet in one group and does not change the result.
+    They are judged on the input, so the earlier line may itself be removed. A line without a word
+    always stays. ``tile_lines`` bounds the indexed lines that meet in one group and does not change
+    the result.
 
     ``n_lines`` and ``n_removed`` are added or replaced, and all rows and other columns stay. A null
     text stays null and has no lines. Rows with the same id are ordered by a digest of their text;
     with the same text too they are one document, and each gets its result.
     """
-    cleaned = _cleaned(docs, max_edits, min_length, tile_lines)
+    cleaned = _cleaned(docs, max_edits, tile_lines)
     document = F.col("document")
     for name in ("text", "n_lines", "n_removed"):
         document = document.withField(name, F.col(name))
     return with_text(cleaned.select(F.inline(F.array(document))), F.col("text"))
 
 
-def keep_new_lines(
-    docs: DataFrame, max_edits: int = 3, min_length: int = 32, tile_lines: int = 512
-) -> DataFrame:
+def keep_new_lines(docs: DataFrame, max_edits: int = 3, tile_lines: int = 512) -> DataFrame:
     """Like :func:`remove_repeated_lines`, but adds no column and drops rows that lost all words."""
-    cleaned = _cleaned(docs, max_edits, min_length, tile_lines)
+    cleaned = _cleaned(docs, max_edits, tile_lines)
     document = F.col("document").withField("text", F.col("text"))
     stays = (F.col("n_removed") == 0) | F.col("text").rlike(_WORD)
     return with_text(cleaned.select(F.inline(F.when(stays, F.array(document)))), F.col("text"))
 
 
-def _cleaned(docs: DataFrame, edits: int, min_length: int, tile_lines: int) -> DataFrame:
+def _cleaned(docs: DataFrame, edits: int, tile_lines: int) -> DataFrame:
     """Each row as a ``document`` struct, with its new ``text``, ``n_lines`` and ``n_removed``."""
     spark = docs.sparkSession
     with FreshFolder(spark, "lines") as work:
-        removed = _removed_places(docs, work, edits, min_length, tile_lines)
+        removed = _removed_places(docs, work, edits, tile_lines)
         removals = FreshFolder(spark, "removals").store(
             removed.groupBy("place.key").agg(F.collect_set("place.number").alias("numbers"))
         )
@@ -102,27 +119,54 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _removed_places(
-    docs: DataFrame, work: FreshFolder, edits: int, min_length: int, tile_lines: int
-) -> DataFrame:
-    line = F.col("line")
-    keys = F.when(F.length(line) >= min_length, segment_keys(line, edits, _LENGTH_BAND, F.lit(0)))
+def _tiers(edits: int) -> list[_Tier]:
+    """Tiers such that a line and any other within its allowed edits have one in common.
+
+    Short lines get segments as wide as their exact length permits. Long ones can spare characters,
+    and are cut by wider bands, which takes fewer probes.
+    """
+    long = max(2 * _LENGTH_BAND, edits * _CHARS_PER_EDIT)
+    bounds = [*(n * _CHARS_PER_EDIT for n in range(edits + 1)), long]
+    short = [_Tier(n, n + 1, bounds[n] - n, bounds[n + 1] - 1 + n) for n in range(1, edits + 1)]
+    return [*short, _Tier(edits, _LENGTH_BAND, long, inf)]
+
+
+def _tier_numbers(line: Column, tiers: list[_Tier]) -> Column:
+    """The tiers in which a line takes part, looked up by its length."""
+    last = tiers[-1].shortest + tiers[-1].edits
+    by_length = (
+        F.lit([n for n, tier in enumerate(tiers) if tier.shortest <= length <= tier.longest])
+        for length in range(last + 1)
+    )
+    return F.array(*by_length)[F.least(F.length(line), F.lit(last))]
+
+
+def _by_tier(tiers: list[_Tier], value: Callable[[_Tier], Column | int]) -> Column:
+    """The value for each row's ``tier``."""
+    return F.coalesce(*(F.when(F.col("tier") == n, value(tier)) for n, tier in enumerate(tiers)))
+
+
+def _removed_places(docs: DataFrame, work: FreshFolder, edits: int, tile_lines: int) -> DataFrame:
+    line, tiers = F.col("line"), _tiers(edits)
+    keys = _by_tier(tiers, lambda tier: segment_keys(line, tier.edits, tier.band, F.col("tier")))
     occurrences = work.store(
-        _lines(docs).select("place", F.unhex(F.md5(line)).alias("digest"), keys.alias("keys"))
+        _lines(docs)
+        .withColumn("tier", F.explode_outer(_tier_numbers(line, tiers)))
+        .select("place", F.unhex(F.md5(line)).alias("digest"), "tier", keys.alias("keys"))
     )
     first = [F.min("place").alias("place"), F.first("keys").alias("keys")]
-    distinct = work.store(occurrences.groupBy("digest").agg(*first))
-    entries = _spread_crowds(_suspects(docs, distinct, work, edits), work, edits, tile_lines)
+    distinct = work.store(occurrences.groupBy("digest", "tier").agg(*first))
+    entries = _spread_crowds(_suspects(docs, distinct, work, tiers), work, tiers, tile_lines)
     near = _near_an_earlier_line(entries, work, edits, tile_lines)
     staying = distinct.join(near, "digest", "left_anti").select("place")
     return occurrences.join(staying, "place", "left_anti")
 
 
-def _entries(lines: DataFrame, edits: int) -> DataFrame:
+def _entries(lines: DataFrame, tiers: list[_Tier]) -> DataFrame:
     """A row for each of a line's ``keys``, which is ``indexed`` if it is of its own segments."""
     others = lines.drop("keys").columns
     entries = lines.select(*others, F.posexplode("keys").alias("at", "key"))
-    return entries.withColumn("indexed", F.col("at") <= edits)
+    return entries.withColumn("indexed", F.col("at") <= _by_tier(tiers, lambda tier: tier.edits))
 
 
 def _shared_keys(entries: DataFrame) -> DataFrame:
@@ -131,12 +175,14 @@ def _shared_keys(entries: DataFrame) -> DataFrame:
     return entries.groupBy("key").agg(*counts).where("members > 0 AND entries > 1").drop("entries")
 
 
-def _suspects(docs: DataFrame, distinct: DataFrame, work: FreshFolder, edits: int) -> DataFrame:
+def _suspects(
+    docs: DataFrame, distinct: DataFrame, work: FreshFolder, tiers: list[_Tier]
+) -> DataFrame:
     """The lines that meet others, with their text and their ``entries`` under the shared keys."""
-    entries = _entries(distinct, edits)
+    entries = _entries(distinct, tiers)
     wanted = work.store(
         entries.join(broadcast_if_small(work.store(_shared_keys(entries))), "key")
-        .groupBy("digest", "place")
+        .groupBy("digest", "place", "tier")
         .agg(F.collect_list(F.struct("key", "at", "indexed", "members")).alias("entries"))
     )
     mark = F.xxhash64("place").alias("mark")
@@ -148,7 +194,9 @@ def _suspects(docs: DataFrame, distinct: DataFrame, work: FreshFolder, edits: in
     return work.store(suspects.withColumn("parities", parities))
 
 
-def _spread_crowds(suspects: DataFrame, work: FreshFolder, edits: int, tile: int) -> DataFrame:
+def _spread_crowds(
+    suspects: DataFrame, work: FreshFolder, tiers: list[_Tier], tile: int
+) -> DataFrame:
     """All entries, with those of a template's lines replaced by entries for what varies in them.
 
     Lines that match under a key are aligned at its segment. So they are cut there, and what all
@@ -156,16 +204,20 @@ def _spread_crowds(suspects: DataFrame, work: FreshFolder, edits: int, tile: int
     """
     line = F.col("line")
     crowded = F.filter("entries", lambda entry: entry["indexed"] & (entry["members"] > tile))
-    entries = suspects.select(*_SUSPECT, F.size(crowded).alias("crowded"), F.inline("entries"))
-    cut = F.greatest(segment_starts(line, edits, _LENGTH_BAND)[F.col("at")], F.lit(0))
+    entries = suspects.select(
+        *_SUSPECT, "tier", F.size(crowded).alias("crowded"), F.inline("entries")
+    )
+    starts = _by_tier(tiers, lambda tier: segment_starts(line, tier.edits, tier.band))
+    cut = F.greatest(starts[F.col("at")], F.lit(0))
     sides = {"before": F.left(line, F.col("cut")), "after": F.substr(line, F.col("cut") + 1)}
     crowds = entries.where(F.col("members") > tile).withColumn("cut", cut).withColumns(sides)
 
     # Near copies are crowded all along their length, and new keys would only add to their work.
     common = sum(F.col(f"{side}_ends.head") + F.col(f"{side}_ends.tail") for side in sides)
-    explains_crowding = F.col("crowded") < 1 + (edits + 1) * common / F.col("length")
+    segments = _by_tier(tiers, lambda tier: tier.edits + 1)
+    explains_crowding = F.col("crowded") < 1 + segments * common / F.col("length")
     templates = work.store(
-        crowds.groupBy("key")
+        crowds.groupBy("key", "tier")
         .agg(
             F.avg("crowded").alias("crowded"),
             F.min(F.length(line)).alias("length"),
@@ -180,16 +232,20 @@ def _spread_crowds(suspects: DataFrame, work: FreshFolder, edits: int, tile: int
         head, tail = F.col(f"{side}_ends.head"), F.col(f"{side}_ends.tail")
         fixed += [F.left(side, head), F.right(side, tail)]
         varying.append(F.substring(side, head + 1, F.length(side) - head - tail))
-    cores = crowds.join(templates, "key").select(
-        *_SUSPECT, F.concat(*varying).alias("core"), F.xxhash64(F.concat(*fixed)).alias("template")
+    cores = crowds.join(templates, ["key", "tier"]).select(
+        *_SUSPECT,
+        "tier",
+        F.concat(*varying).alias("core"),
+        F.xxhash64("tier", F.concat(*fixed)).alias("template"),
     )
-    keys = segment_keys(F.col("core"), edits, _CROWD_LENGTH_BAND, F.col("template"))
+    core, scope = F.col("core"), F.col("template")
+    keys = _by_tier(tiers, lambda tier: segment_keys(core, tier.edits, _CROWD_LENGTH_BAND, scope))
     spread = (
-        _entries(cores.distinct().select(*_SUSPECT, keys.alias("keys")), edits)
+        _entries(cores.distinct().select(*_SUSPECT, "tier", keys.alias("keys")), tiers)
         .groupBy(*_SUSPECT, "key")
         .agg(F.bool_or("indexed").alias("indexed"))
     )
-    others = entries.join(templates, "key", "left_anti")
+    others = entries.join(templates, ["key", "tier"], "left_anti")
     return work.store(spread.union(others.select(spread.columns)))
 
 
@@ -213,12 +269,14 @@ def _near_an_earlier_line(
     index = waiting.where("indexed").select("key", "tile", F.struct("*").alias("other"))
     other = F.col("other")
     flips = F.bit_count(F.col("parities").bitwiseXOR(other["parities"]))
+    allowed = F.least(F.lit(edits), (F.col("length") / _CHARS_PER_EDIT).cast("int"))
     may_match = (
-        (F.abs(F.col("length") - other["length"]) <= edits)
-        & (F.coalesce(flips, F.lit(0)) <= 4 * edits)
+        (F.abs(F.col("length") - other["length"]) <= allowed)
+        & (F.coalesce(flips, F.lit(0)) <= 4 * allowed)
         & (other["place"] < F.col("place"))
     )
-    matches = F.when(may_match, within_edits(F.col("line"), other["line"], edits)).otherwise(False)
+    is_near = within_edits(F.col("line"), other["line"], edits, allowed)
+    matches = F.when(may_match, is_near).otherwise(False)
     meets = (F.col("key") == other["key"]) & (F.col("probed") == other["tile"])
 
     found, probed = entries.select("digest").where(F.lit(False)), 0

@@ -98,7 +98,7 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within three edits of an earlier line."""
+    """Each document without the lines near an earlier one: an edit per 8 characters, up to 3."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 

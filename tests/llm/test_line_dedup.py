@@ -76,7 +76,7 @@ def test_removed_lines_match_brute_force(spark, tile_lines):
     for doc_id, text in dict.fromkeys(map(tuple, ordered.collect())):
         lines, kept = [] if text is None else text.split("\n"), []
         for own in lines:
-            near = len(own) >= 32 and any(len(x) >= 32 and is_within(own, x, 3) for x in earlier)
+            near = any(is_within(own, x, min(3, len(own) // 8)) for x in earlier)
             if not (words_of(own) and (near or own in earlier)):
                 kept.append(own)
             earlier.add(own)
@@ -92,6 +92,48 @@ def test_removed_lines_match_brute_force(spark, tile_lines):
     assert_same(actual, [(row[0], *results[row]) for row in rows])
 
 
+def test_short_lines_are_allowed_one_edit_for_every_eight_characters(spark):
+    goes = {
+        "Copyright 2021 Example Corp.": False,
+        "Copyright 2022 Example Corp.": True,
+        "Page 1 of 20": False,
+        "Page 2 of 20": True,
+        "Page 3 of 21": False,
+        "Subscribe to our weekly notes": False,
+        "Subscribe to our weekly notes...": True,
+        "Contact": False,
+        "Contacts": True,
+        "cat": False,
+        "car": False,
+    }
+    result = remove_repeated_lines(documents(spark, list(enumerate(goes)))).orderBy("doc_id")
+    assert dict(zip(goes, (row.n_removed == 1 for row in result.collect()))) == goes
+
+
+@pytest.mark.parametrize(("edits", "tile_lines"), [(3, 512), (3, 4), (5, 512)])
+def test_lines_of_every_length_match_brute_force(spark, edits, tile_lines):
+    draw = random.Random(edits)
+    lines = [
+        *(mutated(prose(n, 20)[: n // 2], draw, k) for n in range(2, 96) for k in range(edits + 3)),
+        *(f"Page {draw.randrange(10**4)}" for _ in range(80)),
+        *(f"Visitor number {draw.randrange(10**5)}" for _ in range(80)),
+        *(
+            f"{draw.randrange(10**4)} of our many pages, no {draw.randrange(10**4)}"
+            for _ in range(80)
+        ),
+    ]
+    draw.shuffle(lines)
+
+    def goes(at: int, own: str) -> bool:
+        allowed = min(edits, len(own) // 8)
+        return bool(words_of(own)) and any(is_within(own, x, allowed) for x in lines[:at])
+
+    rows = list(enumerate(lines))
+    result = remove_repeated_lines(documents(spark, rows), edits, tile_lines=tile_lines)
+    expected = [(at, int(goes(at, own))) for at, own in rows]
+    assert_same(result.select("doc_id", "n_removed").collect(), expected)
+
+
 def test_unlike_lines_of_one_template_are_not_compared_pairwise(spark, monkeypatch):
     draw, near, largest = random.Random(0), line_dedup._near_an_earlier_line, []
 
