@@ -51,7 +51,9 @@ _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _ACCOUNT_NAMES = "user(?:_?name|_?id)?|login|client_?id|account_?(?:id|name)|key_?id"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _SECRET_ASSIGNMENT = _assignment(_SECRET_NAMES, f"{_VALUE}+")
-_SHORT_ASSIGNMENT = _assignment(f"{_SECRET_NAMES}|pwd", f"{_VALUE}{{4,11}}(?!{_VALUE})")
+_SHORT_ASSIGNMENT = _assignment(_SECRET_NAMES, f"{_VALUE}{{4,11}}(?!{_VALUE})")
+# "pwd" also names a working directory, so its value is weak however long it is.
+_PWD_ASSIGNMENT = _assignment("pwd", f"{_VALUE}{{4,}}")
 _URL = r"""(?:https?|ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>]+"""
 _ADDRESS = r"\d(?<![\d.]\d)\d{0,2}(?:\.\d{1,3}){3}(?::\d{1,5})?(?!\.?\d)"
 
@@ -60,7 +62,7 @@ KINDS = (
     Kind("assign", "secret", _SECRET_ASSIGNMENT, check=_has_long_value),
     Kind("access", "identifier", "AKIA[A-Z0-9]{14,}"),
     Kind("hex", "secret", "[0-9a-f]{16,}"),
-    Kind("password", "secret", _SHORT_ASSIGNMENT, weak=True),
+    Kind("password", "secret", f"{_SHORT_ASSIGNMENT}|{_PWD_ASSIGNMENT}", weak=True),
     Kind("key", "secret", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}", True, _looks_random),
     Kind("account", "identifier", _assignment(_ACCOUNT_NAMES, "[A-Za-z0-9_.@-]{3,}"), weak=True),
     Kind("url", "endpoint", _URL, weak=True),

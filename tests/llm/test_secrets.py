@@ -68,6 +68,18 @@ def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
     assert dict(found.select("text", "secrets.kind").collect()) == cases
 
 
+def test_a_pwd_of_any_length_is_found_beside_an_account(spark):
+    # The passwords are made up for the test.
+    values = ["made", "made-up-pwd", "made-up-word", "Summer2024Rain", "made.up." * 40]
+    linked = [f"user=admin pwd={value}" for value in values]
+    others = ["user=admin pwd=abc", "pwd=Summer2024Rain"]
+    docs = documents(spark, list(enumerate(linked + others)))
+    kinds = dict(find_secrets(docs).select("text", "secrets.kind").collect())
+    assert kinds == dict.fromkeys(linked, ["account", "password"]) | dict.fromkeys(others, [])
+    redacted = [row.text for row in redact_secrets(docs).orderBy("doc_id").collect()]
+    assert redacted == [f"{REDACTED} {REDACTED}"] * len(linked) + others
+
+
 def test_redaction_replaces_exactly_the_spans(spark):
     docs = documents(spark, [*odd_documents(), *crowded_texts()])
     expected, kinds = [], set()
