@@ -6,6 +6,9 @@ merges the queues into one stream, which is cut into windows. All but the last a
 Texts are tokenized once. A document's place in its queue is a prefix sum taken in two levels, so a
 source is spread over all tasks however large it is, and the result does not depend on how the
 input is partitioned.
+
+Every task holds the schedule of the largest sources. The others are merged into one *pooled* queue
+first, by a second level of deficit round-robin that is kept in a table, so any number of them fits.
 """
 
 from collections.abc import Iterator, Mapping
@@ -46,8 +49,8 @@ def pack_documents(
 
     ``shares`` gives the target proportions by source, under ``None`` for all others together. A
     source that runs out leaves its room to the rest, and those without a share wait for that. By
-    default each source gets its share of the corpus, which every window can meet. The
-    ``max_queues`` largest sources then have a queue each, and the others one together.
+    default each source gets its share of the corpus, which every window can meet. That holds for
+    any number of sources: ``max_queues`` only bounds how many are scheduled in a task's memory.
 
     A null text is empty, and a null source counts among the others. Every row is packed, also with
     a null or repeated id. Other columns are ignored, and an empty table gives no pieces.
@@ -69,7 +72,9 @@ def pack_documents(
 
     names = sorted(shares.keys() - {None}) if shares else _largest_sources(tokenized, max_queues)
     place = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    queued = tokenized.withColumn("queue", F.coalesce(place, F.lit(0)))
+    queued = tokenized.withColumns(
+        {"queue": F.coalesce(place, F.lit(0)), "tokens": F.col("doc_tokens")}
+    )
     totals = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
     lengths = [totals.get(queue, 0) for queue in range(len(names) + 1)]
     weights = [shares.get(name, 0) for name in (None, *names)] if shares else lengths
@@ -80,7 +85,13 @@ def pack_documents(
             for part in arrays.slices(batch["ids"]):
                 yield _pieces(batch[part], rounds, window, id_type)
 
-    return _with_queue_places(queued).mapInArrow(cut, _PIECES)
+    has_pool = not shares and len(names) == max_queues and lengths[0] > 0
+    is_pooled = F.lit(has_pool) & (F.col("queue") == 0)
+    placed = _in_drawn_order(queued.where(~is_pooled)).withColumn("skipped", F.lit(0))
+    if has_pool:
+        parts = _pooled_parts(queued.where(is_pooled), window, sum(lengths), id_type)
+        placed = placed.unionByName(parts.select(placed.columns))
+    return placed.mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -107,22 +118,69 @@ def _largest_sources(tokenized: DataFrame, count: int) -> list[str]:
     return [source for source, _ in sizes.orderBy(F.desc("n"), "source").limit(count).collect()]
 
 
-def _with_queue_places(queued: DataFrame) -> DataFrame:
+def _in_drawn_order(queued: DataFrame) -> DataFrame:
     """Add ``ahead``, the number of tokens before each document in its queue."""
     bits = shuffle_partitions(queued.sparkSession).bit_length() + 1
-    queued = queued.withColumn("section", F.shiftright("draw", 64 - bits))
+    return _with_queue_places(queued, F.shiftright("draw", 64 - bits), ["draw"])
+
 
-    def ahead(groups: list[str], order: str) -> Column:
-        so_far = Window.partitionBy(groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
+def _pooled_parts(pooled: DataFrame, window: int, total: int, id_type: np.dtype) -> DataFrame:
+    """Cut documents where their source's turn ends, and line the parts up by turns in queue 0.
+
+    A part has ``tokens`` ids, after ``skipped`` of its document and ``ahead`` of the queue. Quanta
+    and deficits count ``total`` parts to a token. Each deficit starts at a drawn fraction, or else
+    the sources with less than a token a round would all send in the same rounds.
+    """
+    # Wrapped in a struct, a null source joins like any other.
+    pooled = pooled.withColumn("queue", F.struct("source"))
+    quanta = pooled.groupBy("queue").agg((F.sum("tokens") * window).alias("quantum"))
+    docs = _in_drawn_order(pooled).join(sized_for_join(quanta), "queue")
+    deficit = F.pmod(F.xxhash64("source"), F.lit(total))
+
+    def turn_of(token: Column, quantum: Column) -> Column:
+        owed = (token + 1).cast("decimal(19)") * total - deficit
+        return F.call_function("div", owed - 1, quantum)
+
+    def sent_before(turn: Column, quantum: Column) -> Column:
+        return F.call_function("div", turn.cast("decimal(19)") * quantum + deficit, F.lit(total))
+
+    # A quantum below a token gives the same cuts as one of a token, which has no idle turns.
+    busy = F.greatest("quantum", F.lit(total))
+    ahead, end, step = F.col("ahead"), F.col("ahead") + F.col("tokens"), F.col("step")
+    steps = F.explode(F.sequence(turn_of(ahead, busy), turn_of(end - 1, busy)))
+    bounds = {
+        "first": F.greatest(sent_before(step, busy), ahead),
+        "stop": F.least(sent_before(step + 1, busy), end),
+    }
+    skipped, tokens = F.col("first") - ahead, F.col("stop") - F.col("first")
+    own = {
+        "queue": F.lit(0),
+        "turn": turn_of(F.col("first"), F.col("quantum")),
+        "skipped": skipped,
+        "tokens": tokens,
+        "ids": F.substring("ids", skipped * id_type.itemsize + 1, tokens * id_type.itemsize),
+    }
+    parts = docs.withColumn("step", steps).withColumns(bounds).withColumns(own)
+    section_turns = total // (4 * window * shuffle_partitions(pooled.sparkSession)) + 1
+    section = F.floor(F.col("turn") / section_turns)
+    return _with_queue_places(parts, section, ["turn", "source", "first"])
+
+
+def _with_queue_places(queued: DataFrame, section: Column, order: list[str]) -> DataFrame:
+    """Set ``ahead`` to the ``tokens`` before each row in its queue, by section and then order."""
+    queued = queued.drop("ahead").withColumn("section", section)
+
+    def ahead(groups: list[str], by: list[str]) -> Column:
+        so_far = Window.partitionBy(groups).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("tokens").over(so_far) - F.col("tokens")
 
     sections = (
         queued.groupBy("queue", "section")
-        .agg(F.sum("doc_tokens").alias("doc_tokens"))
-        .select("queue", "section", ahead(["queue"], "section").alias("ahead"))
+        .agg(F.sum("tokens").alias("tokens"))
+        .select("queue", "section", ahead(["queue"], ["section"]).alias("ahead"))
     )
     return queued.join(sized_for_join(sections), ["queue", "section"]).withColumn(
-        "ahead", F.col("ahead") + ahead(["queue", "section"], "draw")
+        "ahead", F.col("ahead") + ahead(["queue", "section"], order)
     )
 
 
@@ -130,7 +188,8 @@ def _pieces(
     docs: pa.RecordBatch, rounds: RoundRobin, window: int, id_type: np.dtype
 ) -> pa.RecordBatch:
     """Cut documents where their queue's turn ends, and those parts where a window ends."""
-    queue, ahead, tokens = (docs[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
+    queue, ahead, tokens = (docs[name].to_numpy() for name in ("queue", "ahead", "tokens"))
+    skipped = docs["skipped"].to_numpy()
     sending = rounds.without_idle_turns()
     doc, turn = _spread(sending.turn_of(queue, ahead), sending.turn_of(queue, ahead + tokens - 1))
     first = np.maximum(sending.sent_before(queue[doc], turn), ahead[doc])
@@ -145,7 +204,7 @@ def _pieces(
     return pa.record_batch(
         {
             **{name: docs[name].take(doc[part]) for name in ("doc_id", "source", "doc_tokens")},
-            "start": (first - ahead[doc] - begin)[part] + place,
+            "start": (skipped[doc] + first - ahead[doc] - begin)[part] + place,
             "length": length,
             "sequence_id": sequence,
             "offset": place - sequence * window,

@@ -82,5 +82,26 @@ def test_windows_meet_the_shares_however_the_input_is_partitioned(spark):
     assert set(windows[max(windows)]) == {"unlisted"}
 
 
+def test_each_of_many_sources_keeps_to_its_share_of_the_corpus(spark):
+    sources = [None, *(f"site {n}" for n in range(99))] * 2
+    docs = documents(spark, [(n, prose(n, 2 + n % 100)) for n in range(200)], sources)
+    pieces, again = (
+        pack_documents(rows, tokenizer_file(TOKENIZER), 2, 1024).collect()
+        for rows in (docs, docs.repartition(2, "text"))
+    )
+    assert_same(pieces, again)
+    windows, totals, so_far = defaultdict(Counter), Counter(), Counter()
+    for piece in pieces:
+        windows[piece.sequence_id][piece.source] += piece.length
+        totals[piece.source] += piece.length
+    for number in range(totals.total() // 1024):
+        assert windows[number].total() == 1024
+        so_far += windows[number]
+        for source, tokens in totals.items():
+            quantum = 1024 * tokens / totals.total()
+            # A window may end within a round, which puts a source one turn ahead at most.
+            assert abs(so_far[source] - (number + 1) * quantum) < quantum + 1
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), 2).collect() == []
