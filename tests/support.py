@@ -4,8 +4,9 @@ import csv
 import io
 import math
 import os
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,10 +16,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.equivalent_sql import with_shared_views
-from blotter.schema import DATASET_SCHEMAS, INCIDENT_COLUMNS
+from blotter.schema import DATASET_SCHEMAS, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.sources.warehouse import read_table
 
 HEADER = ",".join(INCIDENT_COLUMNS)
@@ -75,6 +77,15 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], name: str = "incidents")
     return spark.createDataFrame(arrow_table(name, rows), DATASET_SCHEMAS[name])
 
 
+def many_reports(spark: SparkSession, count: int) -> DataFrame:
+    """Reports with the ids from 0 and short codes, whose three months take turns row by row."""
+    values = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(50)) for name in INCIDENT_COLUMNS}
+    values["id"] = F.col("id")
+    values["date_text"] = F.format_string("%02d/01/2020 01:00:00 AM", F.col("id") % 3 + 1)
+    columns = (values[part.name].cast(part.dataType).alias(part.name) for part in INCIDENT_SCHEMA)
+    return spark.range(count, numPartitions=4).select(*columns)
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a dataset; the tables that are not given have no rows."""
     for name in DATASET_SCHEMAS:
@@ -103,6 +114,21 @@ def plan_of(result: DataFrame) -> str:
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and return how many bytes its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in a fixed order, in which floating-point values count last."""
     if isinstance(result, DataFrame):

@@ -15,6 +15,7 @@ from blotter.plans.refresh.load import load_raw_table
 from blotter.plans.refresh.marts import MartTables, publish_all_counts, publish_category_totals
 from blotter.plans.refresh.retention import RetainingRefresh
 from blotter.plans.refresh.tables import preview_limit
+from blotter.sources import packs
 from blotter.sources.connectors import OutsideWarehouse
 from blotter.sources.datasets import read_incidents
 from blotter.sources.warehouse import (
@@ -32,9 +33,11 @@ from tests.support import (
     delivered,
     files_by_partition,
     frame,
+    many_reports,
     plan_of,
     report,
     rows_of,
+    shuffled_bytes,
     write_csv,
 )
 
@@ -202,6 +205,16 @@ def test_retention_frees_only_the_jobs_own_expired_versions(spark, tables, reten
         assert rows_of(read_table(spark, table).select("id")) == [(4,)]
 
 
+def test_a_large_refresh_shuffles_under_half_of_what_its_rows_take(spark, namespace, monkeypatch):
+    monkeypatch.setattr(packs, "PACKED_FROM_BYTES", 100_000)
+    reports = many_reports(spark, 30_000)
+    job = RetainingRefresh(spark, f"{namespace}.raw", f"{namespace}.curated")
+    plain = shuffled_bytes(spark, with_dates(reports).repartition("month").toArrow)
+    assert 0 < shuffled_bytes(spark, lambda: job.run(reports, date(2023, 1, 1))) < plain / 2
+    assert rows_of(read_table(spark, f"{namespace}.curated")) == rows_of(with_dates(reports))
+    assert [*map(len, files_by_partition(spark, f"{namespace}.curated").values())] == [1, 1, 1]
+
+
 def test_a_load_takes_invalid_times_but_curating_them_changes_no_table(spark, namespace, tmp_path):
     dated, curated = f"{namespace}.dated", f"{namespace}.curated"
     replace_table(frame(spark, YESTERDAY), f"{namespace}.raw")
