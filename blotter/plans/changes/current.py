@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import broadcast_if_small, partition_values
+from blotter.operators.bounded import broadcast_if_small, partition_values, sieve, without_keys
 from blotter.operators.dating import with_dates
 from blotter.operators.versions import as_versions, ranked_version, winning_versions
 from blotter.schema import INCIDENT_COLUMNS
@@ -57,7 +57,7 @@ def latest_rows(incidents: DataFrame) -> DataFrame:
 
 def start_from_export(incidents: DataFrame, tables: CurrentTables) -> None:
     """Replace the three tables with the state of a full export."""
-    current = _stored_form(winning_versions(as_versions(incidents)))
+    current = _one_row_per_id(incidents)
     replace_table(_without_id(incidents), tables.unidentified)
     replace_table(current, tables.current, CURATED)
     create_empty_table(current.sparkSession, tables.deletions, current.select("id", *_RANK).schema)
@@ -77,8 +77,7 @@ def merge_messages(messages: DataFrame, tables: CurrentTables) -> list[date | No
     touched = displacing.select("stored.month").union(arriving.select("month"))
     months = partition_values(touched, "month")
     if months:
-        leaving = broadcast_if_small(displacing.select("id"))
-        staying = stored.where(CURATED.holding(months)).join(leaving, "id", "left_anti")
+        staying = without_keys(stored.where(CURATED.holding(months)), displacing, "id")
         replace_partitions(staying.unionByName(arriving), tables.current, CURATED, months)
 
     # Deletions are noted after they are applied; the other way, a rerun would take them as stale.
@@ -107,6 +106,13 @@ def _without_id(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("id").isNull()).select(*INCIDENT_COLUMNS, no_message)
 
 
+def _one_row_per_id(incidents: DataFrame) -> DataFrame:
+    """Each id's winner in stored form. A row that is alone with its id wins without a shuffle."""
+    ids = incidents.where(F.col("id").isNotNull()).groupBy("id").count()
+    alone, contested = map(as_versions, sieve(incidents, ids.where(F.col("count") > 1), "id"))
+    return _stored_form(alone.unionByName(winning_versions(contested)))
+
+
 def _stored_form(winners: DataFrame) -> DataFrame:
     return with_dates(winners.select(*INCIDENT_COLUMNS, *_RANK), strict=False)
 

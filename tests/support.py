@@ -126,7 +126,9 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    # A long session forgets its skipped stages first, and those have written nothing.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:

@@ -3,13 +3,25 @@ from pathlib import Path
 
 import pytest
 
+from blotter.operators import bounded
 from blotter.plans.changes import current
 from blotter.plans.changes.current import CurrentTables, merge_messages, start_from_export
 from blotter.plans.changes.ledger import adjust_marts, compact_ledger, open_ledger, record_batch
 from blotter.plans.refresh.marts import MartTables
+from blotter.schema import INCIDENT_COLUMNS
 from blotter.session import session_settings
+from blotter.sources import packs
 from blotter.sources.warehouse import read_table
-from tests.support import files_by_partition, frame, message, report, rows_of, time_text
+from tests.support import (
+    files_by_partition,
+    frame,
+    many_reports,
+    message,
+    report,
+    rows_of,
+    shuffled_bytes,
+    time_text,
+)
 
 JANUARY, FEBRUARY, MARCH = (datetime(2020, month, 1) for month in (1, 2, 3))
 
@@ -62,6 +74,32 @@ def test_only_a_newer_message_revives_a_report_deleted_in_an_earlier_merge(spark
     assert standing_ids(spark, tables) == [1, 2]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [bounded.BROADCAST_BYTES, 0])
+def test_uncontested_rows_are_not_shuffled_by_id(spark, namespace, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(packs, "PACKED_FROM_BYTES", 0)
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", broadcast_bytes)
+    tables = CurrentTables.in_namespace(namespace)
+    export = many_reports(spark, 30_000).union(frame(spark, EXPORT))
+    plain = shuffled_bytes(spark, export.repartition("id").toArrow)
+    messages = feed(spark, MOVE, DELETE)
+    assert 0 < shuffled_bytes(spark, lambda: start_from_export(export, tables)) < plain / 2
+    assert 0 < shuffled_bytes(spark, lambda: merge_messages(messages, tables)) < plain / 2
+    assert standing_ids(spark, tables) == [0, 1, *range(3, 30_000)]
+
+
+def test_rows_that_only_share_a_hash_with_a_changed_id_stay(spark, namespace, monkeypatch):
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(bounded, "_SIEVE_WORDS", 1)
+    tables = CurrentTables.in_namespace(namespace)
+    others = [report(JANUARY, id=-number) for number in range(500)]
+    winner = report(MARCH, id=3, updated_on=edited(2))
+    rivals = [report(JANUARY, id=3, updated_on=edited(1)), winner, winner]
+    start_from_export(frame(spark, EXPORT + others + rivals), tables)
+    merge_messages(feed(spark, MOVE, DELETE), tables)
+    stored = read_table(spark, tables.current).select(*INCIDENT_COLUMNS)
+    assert rows_of(stored) == rows_of(frame(spark, [*others, winner, MOVE]))
+
+
 def test_an_interrupted_merge_is_completed_by_running_it_again(spark, tables, monkeypatch):
     def stop(*_):
         raise InterruptedError
